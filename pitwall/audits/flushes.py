@@ -1,0 +1,63 @@
+"""When the records of a topic fall due for bronze under a size and a time limit."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitwall.functions.numbers import quotient
+from pitwall.operators.sliced_window import position, sliced_window
+from pitwall.plans.messages import decode, is_decodable
+from pitwall.schemas import MESSAGE_ID, TOPIC_PARTITION
+from pitwall.scratch import reusable
+from pitwall.sources.shard_names import SHARD, route
+
+FLUSH_RECORDS = 20
+FLUSH_SECONDS = 3
+
+
+def flush_log(messages: DataFrame, max_records: int = FLUSH_RECORDS, max_seconds: float = FLUSH_SECONDS) -> DataFrame:
+    """One row per flush of each partition, with its `cause`, records, shards, offsets and longest wait.
+
+    Time is the messages' own, in intervals aligned to the clock as a processing-time trigger's are.
+    A shard is flushed as soon as it holds `max_records` (`size`); what all shards still hold is
+    flushed together when the interval ends (`time`). Every landed record is in exactly one flush, so
+    the log shows how many files, and how much delay, a choice of limits brings.
+    """
+    interval_us = round(max_seconds * 1_000_000)
+    sent_us = F.unix_micros("msg_timestamp")
+    interval_end = F.timestamp_micros(sent_us - F.pmod(sent_us, F.lit(interval_us)) + interval_us)
+    records = (
+        decode(messages, ["session", "Driver"])
+        .where(is_decodable())
+        .withColumns(route(F.col("session"), F.col("driver")))
+        .select(*MESSAGE_ID, "msg_timestamp", *SHARD, interval_end.alias("interval_end"))
+    )
+
+    interval = [*TOPIC_PARTITION, "interval_end"]
+    buffers = (
+        sliced_window(reusable(records), [*interval, *SHARD], ["msg_offset"], arrival=position())
+        .groupBy(*interval, *SHARD, quotient(F.col("arrival") - 1, max_records))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.min("msg_timestamp").alias("first_sent"),
+            F.max("msg_timestamp").alias("last_sent"),
+        )
+    )
+
+    is_full = F.col("records") == max_records
+    due_at = F.max(F.when(is_full, F.col("last_sent")).otherwise(F.col("interval_end")))
+    return (
+        buffers.groupBy(*interval, F.when(is_full, F.col("last_offset")).alias("filled_at_offset"))
+        .agg(
+            due_at.alias("due_at"),
+            F.when(F.bool_or(is_full), "size").otherwise("time").alias("cause"),
+            F.sum("records").alias("records"),
+            F.count("*").alias("shards"),
+            F.max("records").alias("max_shard_records"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            (F.unix_millis(due_at) - F.unix_millis(F.min("first_sent"))).alias("max_wait_ms"),
+        )
+        .drop("interval_end", "filled_at_offset")
+    )

@@ -1,0 +1,14 @@
+-- uses: landed_messages
+WITH buffered AS (
+    SELECT *, (epoch_us(msg_timestamp) // 3000000 + 1) * 3 AS interval_end,
+           (row_number() OVER (PARTITION BY topic, msg_partition, interval_end, shard ORDER BY msg_offset) - 1) // 20 AS fill
+    FROM landed_messages
+), caused AS (
+    SELECT *, count(*) OVER (PARTITION BY topic, msg_partition, interval_end, shard, fill) = 20 AS is_full FROM buffered
+)
+SELECT topic, msg_partition, CASE WHEN is_full THEN max(msg_timestamp) ELSE to_timestamp(interval_end) END AS due_at,
+       CASE WHEN is_full THEN 'size' ELSE 'time' END AS cause, count(*) AS records, count(DISTINCT shard) AS shards,
+       list_max(map_values(histogram(shard)))::BIGINT AS max_shard_records,
+       min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       epoch_us(due_at) // 1000 - min(_kafka_timestamp) AS max_wait_ms
+FROM caused GROUP BY topic, msg_partition, interval_end, is_full, CASE WHEN is_full THEN (shard, fill) END
