@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans.extract import one_session, publish_laps
+from pitwall.plans.extract import publish_laps
 from pitwall.plans.gold import GoldFolder, gold_totals, rebuild_gold
 from pitwall.plans.silver import SILVER_KEY, rebuild_silver, silver_laps
 from pitwall.schemas import SESSION
@@ -91,10 +91,8 @@ def add_new_laps(records: DataFrame, lake: Lakehouse) -> DataFrame:
     return new_laps
 
 
-def backfill_session(
-    source_laps: DataFrame, topic: Topic, lake: Lakehouse, race_year: int, race_round: int, session: str
-) -> DataFrame:
-    """Load one session from the timing source into existing silver and gold, and return its new laps."""
+def backfill(source_laps: DataFrame, topic: Topic, lake: Lakehouse) -> DataFrame:
+    """Load source laps, usually one session's, into existing silver and gold, and return the new ones."""
     run_id = new_run_id()
-    publish_and_land(one_session(source_laps, race_year, race_round, session), topic, lake.bronze, run_id)
+    publish_and_land(source_laps, topic, lake.bronze, run_id)
     return add_new_laps(lake.bronze.records(run_id), lake)

@@ -249,8 +249,8 @@ def session_backfill(
 ) -> DataFrame:
     """Load one session of the timing source into stored silver and gold; return driver pace and `laps_added`."""
     lake = _lake_with_history(spark, data_dir)
-    source_laps = load(spark, data_dir, "source_laps")
-    new_laps = medallion.backfill_session(source_laps, _empty_topic(spark), lake, race_year, race_round, session)
+    source_laps = extract.one_session(load(spark, data_dir, "source_laps"), race_year, race_round, session)
+    new_laps = medallion.backfill(source_laps, _empty_topic(spark), lake)
     added = new_laps.groupBy(*SESSION_DRIVER).agg(F.count("*").alias("laps_added"))
     return join_on(lake.gold.table(gold.DRIVER_PACE).read(), added, SESSION_DRIVER, "left").fillna(0, ["laps_added"])
 
