@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pitwall.operators.picks import first_per_key
 from pitwall.schemas import LAP, RACE_SESSION, SECTORS, SESSION_DRIVER
 
+_PUBLISHING_ORDER = ("event_timestamp", "record_id")
+
 
 def current(laps: DataFrame, session: str | None = None) -> DataFrame:
     """The current version of every silver lap, in all sessions or in those of one kind."""
     if session is not None:
         laps = laps.where(F.col("session") == session)
-    return first_per_key(laps, LAP, [F.desc("event_timestamp"), F.desc("record_id")])
+    return first_per_key(laps, LAP, [F.desc(name) for name in _PUBLISHING_ORDER])
 
 
 def current_race_laps(laps: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def own_laps_so_far() -> WindowSpec:
 
 def resolve_corrections(laps: DataFrame) -> DataFrame:
     """Each lap's current version, its number of `versions`, and its `correction_ms` since the first."""
-    published = F.struct("event_timestamp", "record_id")
+    published = F.struct(*_PUBLISHING_ORDER)
     version = F.struct("record_id", "event_timestamp", "lap_time_ms", *SECTORS, "tire_compound")
     resolved = laps.groupBy(*LAP).agg(
         F.max_by(version, published).alias("latest"),
@@ -46,3 +48,29 @@ def resolve_corrections(laps: DataFrame) -> DataFrame:
     )
     correction = F.col("latest.lap_time_ms") - F.col("first_ms")
     return resolved.select(*LAP, "latest.*", "versions", correction.alias("correction_ms"))
+
+
+def impact_on_gold(laps: DataFrame) -> DataFrame:
+    """For each driver with a corrected lap in a session, their pace in gold beside that of their current laps.
+
+    Gold counts every version of a lap, so it may show a fastest lap that was later withdrawn.
+    """
+    lap_totals = laps.groupBy(*LAP).agg(
+        F.count("*").alias("versions"),
+        F.sum(F.col("lap_time_ms").cast("double")).alias("total_ms"),
+        F.min("lap_time_ms").alias("least_ms"),
+        F.max_by("lap_time_ms", F.struct(*_PUBLISHING_ORDER)).alias("current_ms"),
+    )
+    return (
+        lap_totals.groupBy(*SESSION_DRIVER)
+        .agg(
+            F.count_if(F.col("versions") > 1).alias("corrected_laps"),
+            F.sum("versions").alias("gold_laps"),
+            F.count("*").alias("current_laps"),
+            (F.sum("total_ms") / F.sum("versions")).alias("gold_avg_ms"),
+            F.avg("current_ms").alias("current_avg_ms"),
+            F.min("least_ms").alias("gold_fastest_ms"),
+            F.min("current_ms").alias("current_fastest_ms"),
+        )
+        .where(F.col("corrected_laps") > 0)
+    )

@@ -11,6 +11,11 @@ def current_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.resolve_corrections(load(spark, data_dir, "lap_times"))
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far timing corrections have moved each driver's true pace from the one that gold shows."""
+    return corrections.impact_on_gold(load(spark, data_dir, "lap_times"))
+
+
 def session_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers of every session ranked by their best lap, with the gap to the fastest."""
     return results.leaderboard(load(spark, data_dir, "lap_times"))
@@ -26,6 +31,11 @@ def lap_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.running_order(load(spark, data_dir, "lap_times"))
 
 
+def race_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells that drivers spent in the lead of each race."""
+    return results.leading_spells(load(spark, data_dir, "lap_times"))
+
+
 def overtake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passes that each driver made and suffered in each race."""
     return results.overtakes(load(spark, data_dir, "lap_times"))

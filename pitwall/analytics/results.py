@@ -86,6 +86,26 @@ def running_order(laps: DataFrame) -> DataFrame:
     )
 
 
+def leading_spells(laps: DataFrame) -> DataFrame:
+    """Who led each race when: one row per unbroken spell in first place of `running_order`.
+
+    A leader is a minimum, so the field is never sorted.
+    """
+    leader = F.min_by("driver", F.struct("race_time_ms", "driver")).alias("driver")
+    leaders = _race_progress(laps).groupBy(*RACE, "lap_index").agg(leader)
+    lap_by_lap = Window.partitionBy(*RACE).orderBy("lap_index")
+    return (
+        leaders.withColumn("takes_lead", ~F.col("driver").eqNullSafe(F.lag("driver").over(lap_by_lap)))
+        .withColumn("spell_no", F.count_if("takes_lead").over(lap_by_lap).cast("int"))
+        .groupBy(*RACE, "spell_no", "driver")
+        .agg(
+            F.min("lap_index").alias("first_lap_index"),
+            F.max("lap_index").alias("last_lap_index"),
+            F.count("*").alias("laps_led"),
+        )
+    )
+
+
 def overtakes(laps: DataFrame) -> DataFrame:
     """How often each driver passed another, or was passed, in each race. Tyre stops count; ties do not."""
     # Everyone starts the first lap at time zero, and a tie is no pass.

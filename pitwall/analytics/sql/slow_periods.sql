@@ -8,5 +8,6 @@ WITH times AS (
 )
 SELECT race_year, race_round, min(lap_number) AS first_lap, max(lap_number) AS last_lap, normal_ms,
        max(median_ms) AS slowest_median_ms
-FROM (SELECT *, lap_number - row_number() OVER (PARTITION BY race_year, race_round ORDER BY lap_number) AS run FROM slow)
+FROM (SELECT *, lap_number - row_number()
+    OVER (PARTITION BY race_year, race_round ORDER BY lap_number) AS run FROM slow)
 GROUP BY race_year, race_round, normal_ms, run

@@ -6,5 +6,6 @@ FROM (
     FROM tire_stints WHERE session = 'R' GROUP BY ALL
 ) s
 JOIN race_classification c
-  ON s.race_year IS NOT DISTINCT FROM c.race_year AND s.race_round IS NOT DISTINCT FROM c.race_round AND s.driver = c.driver
+  ON s.race_year IS NOT DISTINCT FROM c.race_year AND s.race_round IS NOT DISTINCT FROM c.race_round
+      AND s.driver = c.driver
 GROUP BY ALL

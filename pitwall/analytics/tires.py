@@ -24,7 +24,8 @@ def opens_stint() -> Column:
     return compound.isNotNull() & ~compound.eqNullSafe(F.last(compound, ignorenulls=True).over(earlier))
 
 
-def _stint_laps(current_laps: DataFrame) -> DataFrame:
+def stint_laps(current_laps: DataFrame) -> DataFrame:
+    """The laps that have a compound, each with its `stint_no`."""
     return (
         current_laps.where(F.isnotnull("tire_compound"))
         .withColumn("opens", opens_stint())
@@ -35,7 +36,7 @@ def _stint_laps(current_laps: DataFrame) -> DataFrame:
 def stints(laps: DataFrame) -> DataFrame:
     """Every stint of every session, with its laps and pace."""
     return (
-        _stint_laps(current(laps))
+        stint_laps(current(laps))
         .groupBy(*STINT)
         .agg(
             F.min("lap_number").alias("first_lap"),
@@ -56,7 +57,7 @@ def degradation(laps: DataFrame) -> DataFrame:
     time = positive(F.col("lap_time_ms").cast("double"))
     tire_age = F.col("lap_number").cast("long") - F.min("lap_number").over(whole_stint)
     return (
-        _stint_laps(current_race_laps(laps))
+        stint_laps(current_race_laps(laps))
         .withColumns({"best_ms": F.min(time).over(whole_stint), "tire_age": tire_age})
         .where(time * 100 <= F.col("best_ms") * QUICK_LAP_PERCENT)
         .groupBy(*STINT)

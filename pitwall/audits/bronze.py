@@ -16,7 +16,7 @@ from pitwall.operators.runs import covered_runs, gaps_before_runs
 from pitwall.operators.sliced_window import max_before, sliced_window
 from pitwall.schemas import DURATION_TEXTS, LAP_EVENT, SESSION
 from pitwall.scratch import reusable
-from pitwall.sources.shard_names import matches_shard_glob, name_tokens, route
+from pitwall.sources.shard_names import is_shard_file, name_tokens, route
 
 _PARTITION = ("_kafka_topic", "_kafka_partition")
 _MESSAGE = (*_PARTITION, "_kafka_offset")
@@ -28,11 +28,12 @@ def inventory(lines: DataFrame) -> DataFrame:
     text, name = F.col("line_text"), F.col("file_name")
     address = parse_object(text, T.StructType([LAP_EVENT["session"], LAP_EVENT["Driver"]]))
     # A file's lines name few addresses, so tokens are derived after counting.
-    kinds = compute_once(lines, address=address).groupBy(name, "address", is_blank(text).alias("blank")).count()
+    kind = (F.isnotnull("address").alias("is_record"), is_blank(text).alias("blank"))
+    kinds = compute_once(lines, address=address).groupBy(name, "address.session", "address.Driver", *kind).count()
 
     tokens = name_tokens(name)
-    proper = route(F.col("address.session"), F.col("address.Driver"))
-    is_record = F.isnotnull("address")
+    proper = route(F.col("session"), F.col("Driver"))
+    is_record = F.col("is_record")
     counted = {
         "records": is_record,
         "blank_lines": F.col("blank"),
@@ -42,7 +43,7 @@ def inventory(lines: DataFrame) -> DataFrame:
     files = kinds.groupBy(name).agg(
         *(F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(kind) for kind, applies in counted.items())
     )
-    described = files.withColumns({"read_by_silver": matches_shard_glob(name), **tokens})
+    described = files.withColumns({"read_by_silver": is_shard_file(name), **tokens})
     misrouted = F.when(F.isnotnull("session_token"), F.col("misrouted"))
     return described.withColumn("misrouted", misrouted).select(name, "read_by_silver", *tokens, *counted)
 

@@ -87,4 +87,5 @@ def sector_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each session's laps have not yet reached the next layer."""
-    return laps.reconcile_layers(*(load(spark, data_dir, name) for name in ("lap_messages", "bronze_laps", "lap_times")))
+    layers = (load(spark, data_dir, name) for name in ("lap_messages", "bronze_laps", "lap_times"))
+    return laps.reconcile_layers(*layers)

@@ -1,7 +1,8 @@
 -- uses: landed_messages
 WITH buffered AS (
     SELECT *, (epoch_us(msg_timestamp) // 3000000 + 1) * 3 AS interval_end,
-           (row_number() OVER (PARTITION BY topic, msg_partition, interval_end, shard ORDER BY msg_offset) - 1) // 20 AS fill
+           (row_number()
+               OVER (PARTITION BY topic, msg_partition, interval_end, shard ORDER BY msg_offset) - 1) // 20 AS fill
     FROM landed_messages
 ), caused AS (
     SELECT *, count(*) OVER (PARTITION BY topic, msg_partition, interval_end, shard, fill) = 20 AS is_full FROM buffered

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.functions.json_text import object_members
+from pitwall.functions.json_text import object_members, outline
 from pitwall.functions.numbers import quotient
 from pitwall.functions.timestamps import parse_timestamp
 from pitwall.operators.projection import compute_once
@@ -30,17 +30,18 @@ _OFFSETS_PER_BLOCK = 1024
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per payload field and JSON type: its `status` under the lap event schema, and how often and when it came.
 
-    Messages are counted by their whole shape first. Shapes are few, so only they are split into fields.
+    Messages are counted by their whole outline first. Outlines are few, so only they are split into fields.
     """
     shapes = (
         decode(messages, fields=())
         .where(is_decodable())
-        .groupBy(object_members(message_text()).alias("members"))
+        .groupBy(outline(message_text()).alias("outline"))
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_timestamp").alias("first_seen"),
             F.max("msg_timestamp").alias("last_seen"),
         )
+        .withColumn("members", object_members(F.col("outline")))
     )
 
     def is_last_of_its_name(member: Column, index: Column) -> Column:

@@ -1,6 +1,8 @@
 """The command line: one subcommand per job, for a shell, `spark-submit` or a scheduler's task."""
 
 import argparse
+import logging
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pitwall.sources.bronze_folder import BronzeFolder
 from pitwall.sources.topics import DEFAULT_TOPIC, EARLIEST, LATEST, FolderTopic, KafkaTopic, Topic
 from pitwall.streaming import layers
 from pitwall.streaming.ingest import DEFAULT_GROUP, BronzeConsumer
+from pitwall.streaming.runner import finish
 
 Arguments = argparse.Namespace
 
@@ -25,6 +28,8 @@ def _topic(spark: SparkSession, args: Arguments) -> Topic:
 
 def _source_laps(spark: SparkSession, args: Arguments) -> DataFrame:
     laps = spark.read.parquet(args.source)
+    if "LapTime" in laps.columns:
+        laps = extract.from_export(laps)
     return extract.one_session(laps, *args.session) if args.session else laps
 
 
@@ -37,7 +42,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land the topic's messages in bronze."""
     bronze = medallion.Lakehouse(spark, args.lake).bronze
     consumer = BronzeConsumer(_topic(spark, args), bronze, args.group, args.start, args.run_id)
-    print(consumer.run(args.interval, args.clear_session))
+    print(consumer.run(args.interval, args.clear_session, args.idle))
 
 
 def _silver(spark: SparkSession, args: Arguments) -> None:
@@ -82,14 +87,22 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Carry the topic through bronze and silver to driver pace as one streaming job."""
-    print(layers.live_pace_consumer(_topic(spark, args), medallion.Lakehouse(spark, args.lake)).run(args.interval))
+    consumer = layers.live_pace_consumer(_topic(spark, args), medallion.Lakehouse(spark, args.lake))
+    print(consumer.run(args.interval, idle_seconds=args.idle))
+
+
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Keep silver up to date as shards land in bronze."""
+    lake = medallion.Lakehouse(spark, args.lake)
+    finish(layers.maintain_silver(lake.bronze.stream_records(args.batch_files), lake.silver, args.interval))
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold the change sets of silver and gold, and optionally copy bronze into fewer files."""
+    """Fold silver's and gold's changes into plain Parquet, and optionally copy bronze into fewer files."""
     lake = medallion.Lakehouse(spark, args.lake)
     for table in (lake.silver, *map(lake.gold.table, gold.GOLD_TABLES)):
-        table.compact()
+        if table.exists():
+            print(table.compact())
     if args.bronze_copy:
         maintenance.compact_shards(lake.bronze.lines(), BronzeFolder(spark, args.bronze_copy))
 
@@ -115,12 +128,13 @@ _OPTIONS: dict[str, dict] = {
     "--topic": dict(default=DEFAULT_TOPIC, help="name of the topic"),
     "--partitions": dict(type=int, default=1, help="number of the topic's partitions"),
     "--batch-messages": dict(type=int, default=1_000_000, help="most messages per batch from Kafka"),
-    "--batch-files": dict(type=int, default=1000, help="most files per batch from a topic folder"),
+    "--batch-files": dict(type=int, default=1000, help="most files per batch from a folder"),
     "--group": dict(default=DEFAULT_GROUP, help="consumer group whose progress is continued"),
     "--start": dict(choices=(EARLIEST, LATEST), default=EARLIEST, help="where a new group starts"),
     "--run-id": dict(help="the run whose bronze files are written or read"),
     "--clear-session": dict(metavar="SESSION", help="withdraw this session's shards before reading"),
     "--interval": dict(help="keep running with a batch this often, as in '3 seconds'; default: drain and stop"),
+    "--idle": dict(type=float, default=math.inf, metavar="SECONDS", help="with --interval: stop when quiet this long"),
     "--files": dict(type=int, help="files per table; default: sized by Spark"),
     "--keep-rejects": dict(action="store_true", help="also store the invalid records with their reasons"),
     "--gate": dict(type=float, metavar="PERCENT", help="check laps first; hold back sessions with more failures"),
@@ -131,15 +145,17 @@ _OPTIONS: dict[str, dict] = {
     "--output": dict(help="new Parquet folder for the result; default: print its first rows"),
 }
 _TOPIC = ("--topic", "--partitions", "--batch-messages", "--batch-files")
+_PACING = ("--interval", "--idle")
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {
     "publish": (_publish, ("--source", "--session", *_TOPIC)),
-    "ingest": (_ingest, ("--lake", *_TOPIC, "--group", "--start", "--run-id", "--clear-session", "--interval")),
+    "ingest": (_ingest, ("--lake", *_TOPIC, "--group", "--start", "--run-id", "--clear-session", *_PACING)),
     "silver": (_silver, ("--lake", "--files", "--run-id", "--keep-rejects")),
     "gold": (_gold, ("--lake", "--files", "--gate")),
     "run": (_run, ("--source", "--session", "--lake", *_TOPIC, "--run-id", "--files", "--retry-delay")),
     "backfill": (_backfill, ("--source", "--session", "--lake", *_TOPIC)),
     "refresh": (_refresh, ("--lake", "--run-id")),
-    "live": (_live, ("--lake", *_TOPIC, "--interval")),
+    "live": (_live, ("--lake", *_TOPIC, *_PACING)),
+    "follow": (_follow, ("--lake", "--batch-files", "--interval")),
     "compact": (_compact, ("--lake", "--bronze-copy")),
     "query": (_query, ("name", "--data", "--output")),
 }
@@ -162,5 +178,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig()
+    logging.getLogger("pitwall").setLevel(logging.INFO)
     with scratch_scope():
         args.job(SparkSession.getActiveSession() or build_session(), args)

@@ -43,7 +43,9 @@ def upsert_drivers(changes: DataFrame, dimension: Table) -> None:
     if dimension.exists():
         candidates = candidates.unionByName(dimension.read(matching=candidates.select("driver").distinct()))
     newest = F.max_by(F.struct(*ATTRIBUTES, "valid_from", "change_id"), F.struct("valid_from", "change_id"))
-    merged = candidates.groupBy("driver").agg(newest.alias("newest"), F.min("first_valid_from").alias("first_valid_from"))
+    merged = candidates.groupBy("driver").agg(
+        newest.alias("newest"), F.min("first_valid_from").alias("first_valid_from")
+    )
     dimension.upsert(merged.select("driver", "newest.*", "first_valid_from"), ["driver"])
 
 

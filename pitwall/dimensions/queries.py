@@ -1,6 +1,7 @@
 """Dimension jobs and reports on the input tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.dimensions import drivers, races, reports
 from pitwall.scratch import work_folder
@@ -23,7 +24,7 @@ def dim_race(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_driver_upsert(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Apply the roster's change feed, batch by batch, to a stored table of each driver's newest state."""
     table = Table(spark, work_folder(spark, "dim-driver"))
-    for changes in split_in_order(load(spark, data_dir, "driver_roster"), "change_id", batches):
+    for changes in split_in_order(load(spark, data_dir, "driver_roster"), F.col("change_id"), batches):
         drivers.upsert_drivers(changes, table)
     return table.read()
 
@@ -42,7 +43,8 @@ def teammate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pace_with_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver pace with race, circuit, name, team on race day and mean speed."""
-    return reports.described_pace(*_load_all(spark, data_dir, "lap_times", "race_calendar", "circuits", "driver_roster"))
+    tables = _load_all(spark, data_dir, "lap_times", "race_calendar", "circuits", "driver_roster")
+    return reports.described_pace(*tables)
 
 
 def dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,8 @@ def circuit_records(laps: DataFrame, calendar: DataFrame, circuits: DataFrame, c
     # A circuit's best laps are among the best of its races, so only those need a circuit.
     contenders = top_per_key(current_race_laps(laps).where(has_plausible_time()), RACE, order, count)
     located = contenders.select(*lap_columns).join(race_circuits(calendar, circuits), list(RACE))
-    return top_per_key(located, ["circuit_id"], order, count).select("circuit_id", "circuit_name", "place", *lap_columns)
+    placed = top_per_key(located, ["circuit_id"], order, count)
+    return placed.select("circuit_id", "circuit_name", "place", *lap_columns)
 
 
 def compound_gaps(laps: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -1,11 +1,7 @@
-"""Strict reading, and lossless extension, of JSON text.
-
-Spark's JSON functions stop after the first value and ignore what follows it, so two events glued
-together would pass as one. To notice that, the text is parsed as the first item of an array whose
-second item, the *seal*, is the text's own hash: only exactly one value leaves the seal in place.
-"""
+"""Strict reading, and lossless extension, of JSON text."""
 
 from collections.abc import Mapping
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,37 +10,45 @@ from pyspark.sql import types as T
 from pitwall.functions.binding import let
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "__seal__"
+_FAULT = "_fault"
 _JSON_SPACE = " \t\r\n"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _STRING_MARK = "s"
-_FLAT_WITHOUT_ESCAPES = r"\A\{[^\\{\[\x00-\x1f]*+\z"
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one value of standard JSON."""
+    """Whether the text is exactly one value of standard JSON.
+
+    Spark stops after the first value and ignores what follows, so two events glued together would
+    pass as one. The text is therefore parsed as the first item of an array whose second item is the
+    text's own hash: only exactly one value leaves that seal in its place.
+    """
     seal = F.xxhash64(text).cast("string")
     items = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STANDARD_JSON)
     return F.slice(items, 2, 2).eqNullSafe(F.array(seal))
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """The text as a struct, or null unless it is exactly one JSON object.
+    """A struct with the fields of `schema`, or null unless the text is exactly one JSON object.
 
     Names match exactly. A value of the wrong type nulls only its own field, except that a string
     field takes any value as text.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    item = T.StructType([*schema, T.StructField(_SEAL, T.StringType())])
+    with_fault = T.StructType([*schema, T.StructField(_FAULT, T.StringType())])
+    parsed = F.from_json(text, with_fault, {**_STANDARD_JSON, "columnNameOfCorruptRecord": _FAULT})
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
 
-    def unsealed(items: Column) -> Column:
-        intact = (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == seal)
-        # A typed parse takes a syntax error inside a string or nested value for a wrong type and
-        # carries on, so the few texts that could hide one are parsed again.
-        return F.when(intact & (text.rlike(_FLAT_WITHOUT_ESCAPES) | is_json(text)), F.get(items, 0))
+    def if_one_object(fields: Column) -> Column:
+        # Nearly every text is plain, and is parsed only once. A fault may be a wrong type or bad syntax.
+        is_plain = text.startswith("{") & fields[_FAULT].isNull() & ends_at_first_brace
+        return F.when(is_plain | (text.rlike(r"\A\s*\{") & is_json(text)), fields)
 
-    return let(F.from_json(sealed, T.ArrayType(item), _STANDARD_JSON), unsealed)
+    return let(parsed, if_one_object)
+
+
+def outline(text: Column) -> Column:
+    """Valid JSON with the same names and types, but with strings emptied and numbers cut to single digits."""
+    return F.regexp_replace(text, rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")|(\d)\d*+', "$1$2$3$4")
 
 
 def object_members(text: Column) -> Column:
@@ -53,7 +57,7 @@ def object_members(text: Column) -> Column:
     The type is `string`, `integer`, `number`, `boolean`, `null`, `object` or `array`.
     """
     # Read as text, "7" and 7 look alike, so every string is first given a leading mark.
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
+    marked = F.regexp_replace(text, f'"({_STRING_CONTENT})"', f'"{_STRING_MARK}$1"')
 
     def described(member: Column) -> Column:
         value = member["value"]
@@ -73,15 +77,12 @@ def object_members(text: Column) -> Column:
 
 def extend_object(text: Column, fields: Mapping[str, Column]) -> Column:
     """A JSON object on one line, with `fields` added in place of any members of the same names."""
-    may_clash = F.lit(False)
-    for name in fields:
-        may_clash |= text.contains(f'"{name}"')
+    # One search for what the names begin with spares nearly every text a search for each of them.
+    named = F.greatest(F.lit(False), *(text.contains(f'"{name}"') for name in fields))
+    may_clash = text.contains(f'"{commonprefix(list(fields))}') & named
+    own = F.when(may_clash, _members_except(text, list(fields))).when(text.contains('"'), _members_text(text))
     added = F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"})
-
-    def joined(own: Column) -> Column:
-        return F.concat(F.lit("{"), own, F.when(own == "", "").otherwise(","), F.substr(added, F.lit(2)))
-
-    return let(F.when(may_clash, _members_except(text, list(fields))).otherwise(_members_text(text)), joined)
+    return F.concat(F.lit("{"), F.concat_ws(",", own, F.ltrim(added, F.lit("{"))))
 
 
 def _entries(text: Column) -> Column:
@@ -90,13 +91,14 @@ def _entries(text: Column) -> Column:
 
 def _members_text(text: Column) -> Column:
     """What stands between an object's braces. In valid JSON a raw line break is only ever padding."""
-    braced = F.btrim(text, F.lit(_JSON_SPACE))
-    inside = F.substr(braced, F.lit(2), F.length(braced) - 2)
-    return F.trim(F.replace(F.replace(inside, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" ")))
+    # Bytes are cut without first being counted as characters.
+    braced = F.btrim(text, F.lit(_JSON_SPACE)).cast("binary")
+    inside = F.substr(braced, F.lit(2), F.length(braced) - 2).cast("string")
+    return F.replace(F.replace(inside, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
 def _members_except(text: Column, names: list[str]) -> Column:
-    """Like `_members_text`, but written anew without the members called `names`."""
+    """Like `_members_text`, but written anew without the members called `names`; null if none is left."""
 
     def quoted(string: Column) -> Column:
         return F.btrim(F.to_json(F.array(string)), F.lit("[]"))
@@ -105,4 +107,5 @@ def _members_except(text: Column, names: list[str]) -> Column:
         value = F.when(member["json_type"].isin("string", "null"), quoted(entry["value"])).otherwise(entry["value"])
         return F.when(~entry["key"].isin(names), F.concat(quoted(entry["key"]), F.lit(":"), value))
 
-    return F.array_join(F.zip_with(_entries(text), object_members(text), written), ",")
+    members = F.array_join(F.zip_with(_entries(text), object_members(text), written), ",")
+    return let(members, lambda kept: F.when(kept != "", kept))

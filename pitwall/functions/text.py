@@ -25,7 +25,11 @@ def is_blank(text: Column) -> Column:
 def path_token(text: Column, fallback: str) -> Column:
     """Stripped text with each run of unsafe characters as one underscore; `fallback` if none is left."""
     stripped = F.regexp_replace(text, rf"\A{_WHITE_SPACE}+|{_WHITE_SPACE}+\z", "")
-    return F.when(~is_blank(text), F.regexp_replace(stripped, _UNSAFE_RUN, "_")).otherwise(fallback)
+    return (
+        F.when(text.rlike(rf"\A[{TOKEN_CHARACTERS}]+\z"), text)
+        .when(~is_blank(text), F.regexp_replace(stripped, _UNSAFE_RUN, "_"))
+        .otherwise(fallback)
+    )
 
 
 def argument_token(text: str | None) -> str | None:

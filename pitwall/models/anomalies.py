@@ -74,8 +74,8 @@ class NormalRanges:
 
         The score is 0 at the median, 1 at the end of the normal range, and grows logarithmically.
         """
-        strongest = F.greatest(*(F.struct(self._score(name).alias("score"), F.lit(name).alias("name")) for name in _SIGNALS))
-        return signals.withColumn("strongest", strongest).select(
+        scores = (F.struct(self._score(name).alias("score"), F.lit(name).alias("name")) for name in _SIGNALS)
+        return signals.withColumn("strongest", F.greatest(*scores)).select(
             *signals.drop("trusted", *_SIGNALS).columns,
             F.col("strongest.score").alias("anomaly_score"),
             F.col("strongest.name").alias("strongest_signal"),

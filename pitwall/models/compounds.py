@@ -85,16 +85,19 @@ def infer_compounds(evidence: DataFrame, laps: DataFrame) -> DataFrame:
     An outing with labelled laps takes their compound; the forest decides the others.
     """
     found = stage(outings(evidence))
-    training = found.where(F.isnotnull("known_compound")).withColumn("label", compound_number(F.col("known_compound")) - 1)
+    known = F.col("known_compound")
+    training = found.where(known.isNotNull()).withColumn("label", compound_number(known) - 1)
     if training.isEmpty():
         classified = found.withColumn("prediction", F.lit(0))
     else:
-        forest = RandomForestClassifier(numTrees=30, maxDepth=7, minInstancesPerNode=3, weightCol="labelled_laps", seed=0)
+        forest = RandomForestClassifier(
+            numTrees=30, maxDepth=7, minInstancesPerNode=3, weightCol="labelled_laps", seed=0
+        )
         classified = forest.fit(training).transform(found)
 
     learned = F.get(F.lit(list(COMPOUNDS)), F.col("prediction").cast("int"))
     decided = classified.select(
-        *SESSION_DRIVER, "first_lap", "last_lap", F.coalesce("known_compound", learned).alias("predicted_compound")
+        *SESSION_DRIVER, "first_lap", "last_lap", F.coalesce(known, learned).alias("predicted_compound")
     )
     in_outing = F.col("lap_number").between(F.col("first_lap"), F.col("last_lap"))
     return join_on(laps, decided, SESSION_DRIVER).where(in_outing).drop("first_lap", "last_lap")

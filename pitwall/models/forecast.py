@@ -64,13 +64,14 @@ def forecast_examples(laps: DataFrame) -> DataFrame:
     )
 
     previous, field_slowed = F.col("previous_ms"), F.col("field_slowed") > 0.5
+    anchor = F.when(field_slowed & ~F.col("tire_age").eqNullSafe(1), previous).otherwise(F.col("pace_ms"))
     return join_on(history.where(previous.isNotNull()), field, [*RACE, "previous_lap"]).select(
         "record_id",
         *RACE_DRIVER,
         "lap_number",
         "lap_time_ms",
         previous,
-        F.when(field_slowed & ~F.col("tire_age").eqNullSafe(1), previous).otherwise(F.col("pace_ms")).alias("anchor_ms"),
+        anchor.alias("anchor_ms"),
         feature_vector(
             field_slowed,
             previous - F.col("pace_ms"),
@@ -93,7 +94,8 @@ class LapTimeModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> "LapTimeModel":
         error = F.col("lap_time_ms") - F.col("anchor_ms")
-        training = stage(examples.select("features", error.alias("error"), F.asinh(error / _ERROR_SCALE_MS).alias("label")))
+        label = F.asinh(error / _ERROR_SCALE_MS)
+        training = stage(examples.select("features", error.alias("error"), label.alias("label")))
         if training.isEmpty():
             return cls()
         tree = DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=10, leafCol="leaf", seed=0).fit(training)

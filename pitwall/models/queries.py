@@ -7,7 +7,8 @@ to the true values, so that their result shows how good they are.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.models import anomalies, compounds, forecast, ratings, stops, styles
+from pitwall.dimensions.races import race_circuits
+from pitwall.models import anomalies, compounds, forecast, ratings, stops, styles, wear
 from pitwall.models.features import in_held_out_race
 from pitwall.scratch import stage
 from pitwall.sources.catalog import load
@@ -23,6 +24,12 @@ def driver_elo_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.elo_ratings(load(spark, data_dir, "lap_times"), load(spark, data_dir, "race_calendar"))
 
 
+def fuel_corrected_wear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that each compound loses per lap at each circuit, once the gain from burning fuel is taken out."""
+    circuits = race_circuits(load(spark, data_dir, "race_calendar"), load(spark, data_dir, "circuits"))
+    return wear.wear_by_circuit(load(spark, data_dir, "lap_times"), circuits)
+
+
 def lap_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out race lap's time as forecast from the race so far, beside the previous lap's."""
     examples = forecast.forecast_examples(load(spark, data_dir, "lap_times"))

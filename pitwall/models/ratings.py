@@ -61,9 +61,8 @@ def elo_ratings(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     for (number,) in sorted(results.select("month").distinct().collect()):
         ratings = stage(_after_month(ratings, results.where(F.col("month") == number)))
-    return ratings.select(
-        "driver", "races", (ELO_START + F.col("gain")).alias("rating"), (ELO_START + F.col("peak_gain")).alias("peak_rating")
-    )
+    rating, peak_rating = (ELO_START + F.col(name) for name in ("gain", "peak_gain"))
+    return ratings.select("driver", "races", rating.alias("rating"), peak_rating.alias("peak_rating"))
 
 
 def _after_month(ratings: DataFrame, results: DataFrame) -> DataFrame:

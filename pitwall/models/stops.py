@@ -57,7 +57,8 @@ class StopModel:
         training = examples.select("features", F.col("changes_tire").cast("double").alias("label"))
         if training.isEmpty():
             return cls()
-        return cls(RandomForestRegressor(numTrees=8, maxDepth=5, maxBins=64, minInstancesPerNode=5, seed=0).fit(training))
+        forest = RandomForestRegressor(numTrees=8, maxDepth=5, maxBins=64, minInstancesPerNode=5, seed=0)
+        return cls(forest.fit(training))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Replace `features` by `stop_probability`."""

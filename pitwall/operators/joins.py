@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.scratch import reads_little
+from pitwall.sizing import reads_little
 
 _LOOKUP_COPIES = 32
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators.joins import join_on
-from pitwall.scratch import reads_little, reusable
+from pitwall.scratch import reusable
+from pitwall.sizing import reads_little
 
 SLICE_ROWS_SETTING = "spark.pitwall.minSliceRows"
 DEFAULT_SLICE_ROWS = 8192
@@ -91,12 +92,12 @@ def sliced_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Value],
     Rows that tie in `order` share a slice, so it should end in a tie-breaker. `rows` is read more
     than once: pass it through `reusable` unless it is little more than a scan.
     """
-    place = F.struct(_tuple(keys).alias("group"), _tuple(order).alias("order"))
-    slice_number = None if reads_little(rows) else _slice_number(rows, place)
-    if slice_number is None:
+    place = _tuple([*keys, *order])
+    cuts = [] if reads_little(rows) else _draw_cuts(rows, keys, place)
+    if not cuts:
         return rows.withColumns(_over(Window.partitionBy(*keys).orderBy(*order), measures))
 
-    sliced = rows.withColumn(_SLICE, slice_number)
+    sliced = _with_slice(rows, place, cuts)
     within_slices = sliced.withColumns(_over(Window.partitionBy(_SLICE, *keys).orderBy(*order), measures))
     # Only slices that touch a cut have a carry: at most twice `_MAX_CUTS` rows.
     carries = F.broadcast(_carries(sliced, keys, measures))
@@ -132,35 +133,40 @@ def _over(window: WindowSpec, measures: Mapping[str, Measure]) -> dict[str, Colu
     }
 
 
-def _slice_number(rows: DataFrame, place: Column) -> Column | None:
-    """The number of cuts at or before `place`, or None if no group is large enough to be cut."""
+def _draw_cuts(rows: DataFrame, keys: Sequence[str], place: Column) -> list[str]:
+    """At most `_MAX_CUTS` random places within the large groups, ascending, as JSON texts."""
     settings = rows.sparkSession.conf
     wanted_cuts = min(_CUTS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")), _MAX_CUTS // 2)
     total = rows.count()
     slice_rows = max(int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), total / wanted_cuts)
     if total < slice_rows * _MIN_CUTS_PER_GROUP:
-        return None
-
-    drawn = rows.select(place.alias("cut")).sample(1 / slice_rows, seed=0).limit(_MAX_CUTS)
-    count, packed = (
-        drawn.withColumn("draws", F.count("*").over(Window.partitionBy("cut.group")))
-        .where(F.col("draws") >= _MIN_CUTS_PER_GROUP)
-        .agg(F.count("*"), F.to_json(F.collect_list("cut")))
-        .first()
-    )
-    if count == 0:
-        return None
-
-    # The optimizer folds this into one constant array, which each row then searches by halving.
-    cuts = F.sort_array(F.from_json(F.lit(packed), T.ArrayType(drawn.schema["cut"].dataType)))
-    steps = F.lit([2**bit for bit in reversed(range(count.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed),
+        return []
+
+    drawn = rows.select(*keys, place.alias("_cut")).sample(1 / slice_rows, seed=0).limit(_MAX_CUTS)
+    return (
+        drawn.withColumn("_draws", F.count("*").over(Window.partitionBy(*keys)))
+        .where(F.col("_draws") >= _MIN_CUTS_PER_GROUP)
+        .agg(F.transform(F.sort_array(F.collect_list("_cut")), lambda cut: F.to_json(cut)))
+        .first()[0]
     )
 
 
+def _with_slice(rows: DataFrame, place: Column, cuts: list[str]) -> DataFrame:
+    """Add the number of cuts at or before the row's place, found by halving.
+
+    Each halving is a projection of its own over a constant array of the cuts that it can meet, so
+    the whole search is compiled into the stage and the plan holds every cut once.
+    """
+    searched = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
+    cut_array = T.ArrayType(searched.schema["_place"].dataType)
+    for level in reversed(range(len(cuts).bit_length())):
+        step = 2**level
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_array)
+        upper_half = F.when(F.get(pivots, _SLICE) <= F.col("_place"), 1).otherwise(0)
+        searched = searched.withColumn(_SLICE, F.col(_SLICE) * 2 + upper_half)
+    return searched.drop("_place")
+
+
 def _carries(sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """For each slice of a cut group, each measure over the earlier slices, or over all of them."""
     summaries = sliced.groupBy(_SLICE, *keys).agg(

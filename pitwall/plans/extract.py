@@ -17,6 +17,30 @@ from pitwall.sources.topics import Topic
 LAP_COLUMNS = ("driver", "lapnumber", "laptime_us", "sector1_us", "sector2_us", "sector3_us", "compound")
 SEND_ORDER = ("race_time_us", "driver", "lapnumber", "source_row")
 
+# The duration columns of a timing tool's own lap table, by the names they have here.
+_EXPORTED_DURATIONS = {
+    "laptime_us": "LapTime",
+    "sector1_us": "Sector1Time",
+    "sector2_us": "Sector2Time",
+    "sector3_us": "Sector3Time",
+}
+
+
+def from_export(export: DataFrame) -> DataFrame:
+    """Source laps from a timing tool's own table: `Driver`, `LapNumber`, `Compound` and four intervals.
+
+    A pandas frame with timedelta columns becomes such a table. A lap number that is no number counts
+    as missing. The table's order is kept as `source_row`; `one_session` then names its session.
+    """
+    seconds = {name: F.col(exported).cast("decimal(20,6)") for name, exported in _EXPORTED_DURATIONS.items()}
+    return export.select(
+        F.monotonically_increasing_id().alias("source_row"),
+        F.col("Driver").alias("driver"),
+        F.col("LapNumber").try_cast("double").alias("lapnumber"),
+        *((value * 1_000_000).cast("long").alias(name) for name, value in seconds.items()),
+        F.col("Compound").alias("compound"),
+    )
+
 
 def is_missing(column: str) -> Column:
     """Whether one of `LAP_COLUMNS` is null or NaN. Blank text is present."""

@@ -4,7 +4,7 @@ Every silver row counts, each version of a corrected lap included. Text is compa
 null in a key is a group of its own.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +15,9 @@ from pitwall.schemas import SECTORS, SESSION, SESSION_DRIVER
 from pitwall.scratch import scratch_scope, stage
 from pitwall.sources.tables import Table
 
+# The silver columns that gold is made from.
+GOLD_INPUT = (*SESSION_DRIVER, "tire_compound", "lap_time_ms", *SECTORS)
+
 _SESSION_COMPOUND = (*SESSION, "tire_compound")
 
 
@@ -45,9 +48,10 @@ class GoldTable:
         """This table alone, from silver laps."""
         return laps.groupBy(*self.keys).agg(*gold_measures(self.measures))
 
-    def from_totals(self, totals: DataFrame) -> DataFrame:
+    def from_totals(self, totals: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
         """This table's rows and columns of `gold_totals`."""
-        return totals.where(F.col("per_driver") == ("driver" in self.keys)).select(*self.keys, *self.measures)
+        own_rows = totals.where(F.col("per_driver") == ("driver" in self.keys))
+        return own_rows.select(*self.keys, *more_keys, *self.measures)
 
 
 DRIVER_PACE = GoldTable(
@@ -82,17 +86,17 @@ class GoldFolder:
             self.table(gold_table).overwrite(gold_table.from_totals(totals), files)
 
     @scratch_scope()
-    def upsert(self, totals: DataFrame) -> None:
+    def upsert(self, totals: DataFrame, more_keys: Sequence[str] = ()) -> None:
         """Replace the groups of `gold_totals` in all three tables, and leave the others as stored."""
         totals = stage(totals)
         for gold_table in GOLD_TABLES:
-            self.table(gold_table).upsert(gold_table.from_totals(totals), gold_table.keys)
+            self.table(gold_table).upsert(gold_table.from_totals(totals, more_keys), [*gold_table.keys, *more_keys])
 
-    def stacked(self) -> DataFrame:
+    def stacked(self, more_keys: Sequence[str] = ()) -> DataFrame:
         """The three tables below each other, told apart by `gold_table`."""
         named = (self.table(each).read().withColumn("gold_table", F.lit(each.name)) for each in GOLD_TABLES)
         stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
-        return stacked.select("gold_table", *SESSION_DRIVER, "tire_compound", *_measures())
+        return stacked.select("gold_table", *SESSION_DRIVER, "tire_compound", *more_keys, *_measures())
 
 
 def rebuild_gold(laps: DataFrame, gold: GoldFolder, files: int | None = None) -> None:

@@ -6,8 +6,9 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.plans.extract import publish_laps
+from pitwall.plans.extract import is_incomplete, publish_laps
 from pitwall.plans.gold import GoldFolder, gold_totals, rebuild_gold
 from pitwall.plans.silver import SILVER_KEY, rebuild_silver, silver_laps
 from pitwall.schemas import SESSION
@@ -36,18 +37,37 @@ def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 
-def publish_and_land(source_laps: DataFrame, topic: Topic, bronze: BronzeFolder, run_id: str) -> None:
-    """Send laps over the topic into bronze files of their own run.
+def run_consumer(topic: Topic, bronze: BronzeFolder, run_id: str) -> BronzeConsumer:
+    """The consumer of one run: a new group that skips all earlier messages and writes files of its own."""
+    return BronzeConsumer(topic, bronze, group=f"bronze-{run_id}", start=LATEST, run_id=run_id)
 
-    The run's consumer takes its place at the end of the topic before anything is sent, so it gets
-    all of this run's messages and none of the earlier ones.
+
+def publish_and_land(source_laps: DataFrame, consumer: BronzeConsumer) -> None:
+    """Send laps over the consumer's topic into its bronze folder.
+
+    The consumer takes its place before anything is sent, so even from `latest` it misses none of them.
     """
-    consumer = BronzeConsumer(topic, bronze, group=f"bronze-{run_id}", start=LATEST, run_id=run_id)
     consumer.run()
-    publish_laps(source_laps, topic)
+    publish_laps(source_laps, consumer.topic)
     consumer.run()
 
 
+def delivery_report(source_laps: DataFrame, records: DataFrame) -> DataFrame:
+    """Per session, the complete source laps `sent`, the bronze records `landed`, and where on the topic."""
+    sent = source_laps.where(~is_incomplete()).select(*SESSION, F.lit(True).alias("is_source"))
+    return (
+        sent.unionByName(records, allowMissingColumns=True)
+        .groupBy(*SESSION)
+        .agg(
+            F.count("is_source").alias("sent"),
+            F.count_if(F.isnull("is_source")).alias("landed"),
+            F.min("_kafka_partition").alias("msg_partition"),
+            F.min("_kafka_offset").alias("first_offset"),
+            F.max("_kafka_offset").alias("last_offset"),
+        )
+    )
+
+
 def run_medallion(
     source_laps: DataFrame,
     topic: Topic,
@@ -63,7 +83,7 @@ def run_medallion(
     """
     run_id = run_id or new_run_id()
     stages: dict[str, Callable[[], None]] = {
-        "ingest": lambda: publish_and_land(source_laps, topic, lake.bronze, run_id),
+        "ingest": lambda: publish_and_land(source_laps, run_consumer(topic, lake.bronze, run_id)),
         "silver": lambda: rebuild_silver(lake.bronze, lake.silver, files),
         "gold": lambda: rebuild_gold(lake.silver.read(), lake.gold, files),
     }
@@ -83,6 +103,8 @@ def add_new_laps(records: DataFrame, lake: Lakehouse) -> DataFrame:
     attempt, which computes the same gold rows again.
     """
     incoming = reusable(silver_laps(records))
+    if not lake.silver.exists():
+        lake.silver.overwrite(incoming.limit(0))
     known = lake.silver.read(matching=incoming.select(*SILVER_KEY))
     new_laps = stage(incoming.join(known, list(SILVER_KEY), "left_anti"))
     stored_laps = lake.silver.read(matching=new_laps.select(*SESSION).distinct())
@@ -94,5 +116,5 @@ def add_new_laps(records: DataFrame, lake: Lakehouse) -> DataFrame:
 def backfill(source_laps: DataFrame, topic: Topic, lake: Lakehouse) -> DataFrame:
     """Load source laps, usually one session's, into existing silver and gold, and return the new ones."""
     run_id = new_run_id()
-    publish_and_land(source_laps, topic, lake.bronze, run_id)
+    publish_and_land(source_laps, run_consumer(topic, lake.bronze, run_id))
     return add_new_laps(lake.bronze.records(run_id), lake)

@@ -19,9 +19,19 @@ from pitwall.sources.catalog import load, table_path
 from pitwall.sources.replay import replay_topic
 from pitwall.sources.shard_names import SHARD, is_session_file, name_tokens
 from pitwall.sources.tables import Table
-from pitwall.sources.topics import FolderTopic, collect_offsets, end_offsets, offset_in
+from pitwall.sources.topics import (
+    DEFAULT_TOPIC,
+    EARLIEST,
+    FolderTopic,
+    KafkaTopic,
+    collect_offsets,
+    end_offsets,
+    offset_in,
+)
 from pitwall.streaming.ingest import DEFAULT_GROUP, BronzeConsumer, committed_positions
 
+KAFKA_SERVERS_SETTING = "spark.pitwall.kafka.servers"
+
 _SCHEDULED_RUN = datetime(2026, 11, 20, tzinfo=timezone.utc)
 
 
@@ -124,12 +134,40 @@ def bronze_session_replace(spark: SparkSession, data_dir: str, session: str = "Q
         BronzeConsumer(replay_topic(spark, data_dir), bronze).run(clear_session=session)
 
     cleared = F.when(is_session_file(F.col("file_name"), argument_token(session) or ""), F.col("records"))
-    before = maintenance.shard_file_sizes(archive).withColumns({"lines_before": F.col("records"), "lines_cleared": cleared})
+    archived = maintenance.shard_file_sizes(archive)
+    before = archived.withColumns({"lines_before": F.col("records"), "lines_cleared": cleared})
     after = maintenance.shard_file_sizes(bronze.lines()).withColumnRenamed("records", "lines_after")
     counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("lines_before", "lines_cleared", "lines_after"))
     return before.unionByName(after, allowMissingColumns=True).groupBy(*SHARD).agg(*counts)
 
 
+def broker_publish_consume(
+    spark: SparkSession,
+    data_dir: str,
+    servers: str | None = None,
+    topic_name: str = DEFAULT_TOPIC,
+    group: str = DEFAULT_GROUP,
+    start: str = EARLIEST,
+    partitions: int = 1,
+) -> DataFrame:
+    """Send the timing source's laps over a broker into bronze, and compare what was sent and landed per session.
+
+    The broker is the Kafka cluster that `servers`, or else the setting `spark.pitwall.kafka.servers`,
+    names. Without either, a folder takes its place; `transport` says which of the two it was.
+    """
+    servers = servers or spark.conf.get(KAFKA_SERVERS_SETTING, None)
+    source_laps = load(spark, data_dir, "source_laps")
+    bronze = _empty_lake(spark).bronze
+    with scratch_scope():
+        if servers:
+            topic = KafkaTopic(spark, servers, topic_name, partitions)
+        else:
+            topic = FolderTopic(spark, work_folder(spark, "topic"), topic_name, partitions)
+        medallion.publish_and_land(source_laps, BronzeConsumer(topic, bronze, group, start))
+    report = medallion.delivery_report(source_laps, bronze.records())
+    return report.withColumn("transport", F.lit("kafka" if servers else "folder"))
+
+
 def bronze_shard_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived bronze folder and read its shards with the fixed schema."""
     bronze = _empty_lake(spark).bronze

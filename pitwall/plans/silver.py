@@ -12,7 +12,7 @@ from pitwall.functions.text import clean_code
 from pitwall.functions.timestamps import parse_timestamp
 from pitwall.operators.picks import first_per_key
 from pitwall.operators.projection import compute_once
-from pitwall.schemas import SILVER
+from pitwall.schemas import LAP, SILVER
 from pitwall.scratch import reusable, scratch_scope
 from pitwall.sources.bronze_folder import BronzeFolder
 from pitwall.sources.tables import ACTION, INSERTED, UPDATED, Table
@@ -72,19 +72,29 @@ def valid_laps(records: DataFrame) -> DataFrame:
     return valid.select(*(derived.get(name, F.col(name)).alias(name) for name in SILVER.names))
 
 
-def arrival_rank(order: Sequence[str] = ARRIVAL_ORDER) -> Column:
-    """A value that is less for the earlier of two copies."""
-    return F.struct(*(part for name in order for part in (F.isnull(name).alias(f"no{name}"), F.col(name))))
+def arrival_rank(order: Sequence[str] = ARRIVAL_ORDER, then: Sequence[str] = ()) -> Column:
+    """A struct that is less for the earlier of two copies. It holds the columns of `order` and `then` by name."""
+    nulls_last = (part for name in order for part in (F.isnull(name).alias(f"no{name}"), F.col(name)))
+    return F.struct(*nulls_last, *then)
+
+
+def tie_breakers(order: Sequence[str] = ARRIVAL_ORDER) -> list[str]:
+    """The columns that decide between copies that arrived alike, so that every run keeps the same one."""
+    return [name for name in SILVER.names if name not in (*SILVER_KEY, *order)]
 
 
 def silver_laps(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The earliest valid copy of each lap. Validation comes first, so a bad copy never hides a good one."""
-    return first_per_key(valid_laps(records), SILVER_KEY, [F.asc_nulls_last(name) for name in order])
+    return first_per_key(valid_laps(records), SILVER_KEY, [*map(F.asc_nulls_last, order), *tie_breakers(order)])
 
 
 def rebuild_silver(bronze: BronzeFolder, silver: Table, files: int | None = None) -> None:
-    """Overwrite silver from all of bronze."""
-    silver.overwrite(silver_laps(bronze.records()), files)
+    """Overwrite silver from all of bronze.
+
+    Removing duplicates scatters the laps by id. Storing them in lap order instead lets every later
+    job sum a driver's laps before it shuffles them, and skip the files of races that it does not need.
+    """
+    silver.overwrite(silver_laps(bronze.records()), files, sort_by=(*LAP, *SILVER_KEY))
 
 
 def silver_changes(silver: Table, incoming: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
@@ -94,7 +104,8 @@ def silver_changes(silver: Table, incoming: DataFrame, order: Sequence[str] = AR
     """
     if not silver.exists():
         return incoming.withColumn(ACTION, F.lit(INSERTED))
-    stored = silver.read(matching=incoming.select(*SILVER_KEY)).select(*SILVER_KEY, arrival_rank(order).alias("_stored"))
+    known = silver.read(matching=incoming.select(*SILVER_KEY))
+    stored = known.select(*SILVER_KEY, arrival_rank(order).alias("_stored"))
     action = F.when(F.isnull("_stored"), INSERTED).when(arrival_rank(order) < F.col("_stored"), UPDATED)
     compared = incoming.join(stored, list(SILVER_KEY), "left").select(*SILVER.names, action.alias(ACTION))
     return compared.where(F.isnotnull(ACTION))

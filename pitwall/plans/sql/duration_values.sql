@@ -2,7 +2,8 @@
 WITH texts AS (
     SELECT duration_text, count(*) AS uses,
            regexp_extract(duration_text, '^(\d\d):(\d\d):(\d\d:\d{4})$', ['h', 'm', 's']) AS modern,
-           regexp_extract(duration_text, '^(?:(\d+)\s+days\s+)?(\d\d):(\d\d):(\d+(?:\.\d+)?)$', ['d', 'h', 'm', 's']) AS legacy
+           regexp_extract(duration_text, '^(?:(\d+)\s+days\s+)?(\d\d):(\d\d):(\d+(?:\.\d+)?)$', ['d', 'h', 'm', 's'])
+               AS legacy
     FROM (SELECT unnest([laptime, sector1time, sector2time, sector3time]) AS duration_text FROM $rows)
     WHERE duration_text IS NOT NULL GROUP BY duration_text
 )

@@ -5,5 +5,8 @@ SELECT record_id, race_year, race_round, session, event_timestamp, bronze_writte
        tire_compound, _kafka_topic, _kafka_partition, _kafka_offset, _kafka_timestamp
 FROM typed WHERE reasons = ''
 QUALIFY row_number() OVER (
-    PARTITION BY record_id ORDER BY _kafka_timestamp, _kafka_partition, _kafka_offset, bronze_written_at, _kafka_topic
+    PARTITION BY record_id ORDER BY _kafka_timestamp, _kafka_partition, _kafka_offset, bronze_written_at,
+        race_year NULLS FIRST, race_round NULLS FIRST, session NULLS FIRST, event_timestamp, driver_id, lap_number,
+        lap_time_ms, sector1_ms NULLS FIRST, sector2_ms NULLS FIRST, sector3_ms NULLS FIRST,
+        tire_compound NULLS FIRST, _kafka_topic NULLS FIRST
 ) = 1

@@ -4,7 +4,8 @@ WITH rounded AS (
            (whole + (rest > 0.5 OR (rest = 0.5 AND whole % 2 = 1))::INT)::BIGINT AS t
     FROM durations WHERE form = 'legacy'
 ), rewritten AS (
-    SELECT duration_text, printf('%02d:%02d:%02d:%04d', t // 36000000, t // 600000 % 60, t // 10000 % 60, t % 10000) AS modern
+    SELECT duration_text, printf('%02d:%02d:%02d:%04d', t // 36000000, t // 600000 % 60, t // 10000 % 60, t % 10000)
+        AS modern
     FROM rounded
 )
 SELECT b.record_id AS old_record_id,

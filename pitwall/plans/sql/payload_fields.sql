@@ -11,7 +11,8 @@ SELECT *, payload ->> 'Driver' AS driver,
             THEN try_cast(payload ->> 'race_round' AS INT) END AS race_round,
        payload ->> 'session' AS session, payload ->> 'record_id' AS record_id,
        [coalesce(
-            nullif(regexp_replace(regexp_replace(payload ->> name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '[^\w-]+', '_', 'g'), ''),
+            nullif(regexp_replace(regexp_replace(payload ->> name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'),
+                '[^\w-]+', '_', 'g'), ''),
             'UNKNOWN_' || upper(name)
         ) FOR name IN ['session', 'Driver']] AS shard
 FROM $rows

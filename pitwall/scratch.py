@@ -8,10 +8,9 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.filesystem import Location, OwnLocation
+from pitwall.sizing import reads_little
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SMALL_INPUT_SETTING = "spark.pitwall.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 _scope: ContextVar[list[OwnLocation] | None] = ContextVar("scratch_scope", default=None)
 
@@ -60,13 +59,6 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether everything that `rows` reads is known to be less than one task's worth of bytes."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(int(inputs.apply(index).computeStats().sizeInBytes()) <= limit for index in range(inputs.size()))
-
-
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows` in a form that is cheap to read repeatedly: staged, unless recomputing costs less."""
     return rows if reads_little(rows) else stage(rows)

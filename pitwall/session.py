@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs more than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a job that spans the layers generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -29,5 +31,12 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # Streams share the session's generated code instead of compiling their own.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # On a local disk, Hadoop's defaults start a process for every checksum file and every rename.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     return build_session({**local, **(settings or {})})

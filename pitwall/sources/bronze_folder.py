@@ -1,5 +1,6 @@
 """The bronze layer: an append-only folder of NDJSON shards."""
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -11,8 +12,12 @@ from pitwall.functions.json_text import parse_object
 from pitwall.functions.text import argument_token, is_blank
 from pitwall.operators.projection import compute_once
 from pitwall.schemas import BRONZE_RECORD
-from pitwall.sources.named_files import PART_PREFIX, write_named_files
-from pitwall.sources.shard_names import SHARD_GLOB, is_session_file, run_glob, storable_name
+from pitwall.sizing import input_bytes
+from pitwall.sources.named_files import scanned_folder, scanned_name, write_named_files
+from pitwall.sources.shard_names import is_session_file, is_shard_file, storable_name
+
+_READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_MIN_TASK_BYTES = 16 * 1024 * 1024
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -27,7 +32,7 @@ class BronzeFolder:
     """Shards at any depth of one folder.
 
     Files never change once written. Each append adds a *segment*, a subfolder with its own files for
-    the shards it touches; shards that another tool put directly in the folder are read alongside.
+    the shards it touches; shards that another tool put in the folder are read alongside.
     """
 
     def __init__(self, spark: SparkSession, path: object):
@@ -45,18 +50,21 @@ class BronzeFolder:
         """Recreate the files of a folder that was archived as `file_name`, `line_id` and `line_text`."""
         self.append(archive.withColumn("file_name", storable_name(F.col("file_name"))), "restored", ["line_id"])
 
-    def lines(self, glob: str = SHARD_GLOB) -> DataFrame:
-        """The `file_name` and `line_text` of every line in the files whose names match `glob`."""
-        return self._as_lines(self.spark.read.options(**self._options(glob)).text(str(self.location)))
+    def lines(self, run_id: str | None = None) -> DataFrame:
+        """The `file_name` and `line_text` of every line in the shards of all runs, or of one."""
+        text = self.spark.read.options(**_READ_OPTIONS).text(str(self.location))
+        # Spark gives a task only a few dozen files however small they are, and most shards are tiny.
+        tasks = max(self.spark.sparkContext.defaultParallelism * 2, math.ceil(input_bytes(text) / _MIN_TASK_BYTES))
+        return self._shard_lines(text, run_id).coalesce(tasks)
 
     def records(self, run_id: str | None = None) -> DataFrame:
         """The bronze records of all runs, or of one, typed by the fixed schema but not cleaned."""
-        return parse_lines(self.lines(run_glob(run_id)).select("line_text"))
+        return parse_lines(self.lines(run_id).select("line_text"))
 
     def stream_records(self, batch_files: int = 10_000) -> DataFrame:
         """`records` as a stream that picks up each new segment."""
-        reader = self.spark.readStream.options(**self._options(SHARD_GLOB), maxFilesPerTrigger=batch_files)
-        return parse_lines(self._as_lines(reader.text(str(self.location))).select("line_text"))
+        reader = self.spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=batch_files)
+        return parse_lines(self._shard_lines(reader.text(str(self.location))).select("line_text"))
 
     def clear_session(self, session: str | None) -> int:
         """Withdraw a session's present shards, for every driver and run, and return how many files that is.
@@ -65,28 +73,33 @@ class BronzeFolder:
         every reader of this class skip them, and compaction leaves them behind.
         """
         token = argument_token(session)
-        entries = self.location.names()
-        if token is None or not entries:
+        if token is None or not (entries := self.location.names()):
             return 0
-        files = self.spark.read.format("binaryFile").options(**self._options(SHARD_GLOB)).load(str(self.location))
-        cleared = files.where(is_session_file(F.col("_metadata.file_name"), token) & ~self._is_cleared()).count()
-        segments = [name for name in entries if not name.endswith(".ndjson")]
-        (self._clearings / f"{uuid.uuid4().hex}.json").write_json({"session_token": token, "segments": segments})
+        files = self.spark.read.format("binaryFile").options(**_READ_OPTIONS).load(str(self.location))
+        present = files.where(is_session_file(scanned_name(), token) & ~self._is_cleared())
+        cleared, newest_us = present.agg(F.count("*"), F.max(_modified_us())).first()
+        if cleared:
+            segments = [name for name in entries if not name.endswith(".ndjson")]
+            note = {"session_token": token, "segments": segments, "newest_us": newest_us}
+            (self._clearings / f"{uuid.uuid4().hex}.json").write_json(note)
         return cleared
 
-    @staticmethod
-    def _options(glob: str) -> dict[str, str]:
-        return {"pathGlobFilter": glob, "recursiveFileLookup": "true", "lineSep": "\n"}
-
-    def _as_lines(self, text: DataFrame) -> DataFrame:
-        return text.where(~self._is_cleared()).select("_metadata.file_name", F.col("value").alias("line_text"))
+    def _shard_lines(self, text: DataFrame, run_id: str | None = None) -> DataFrame:
+        """The conditions use file metadata alone, which lets Spark skip other files without opening them."""
+        shards = text.where(is_shard_file(scanned_name(), run_id) & ~self._is_cleared())
+        return shards.select(scanned_name().alias("file_name"), F.col("value").alias("line_text"))
 
     def _is_cleared(self) -> Column:
-        """A condition on file metadata alone, which lets Spark skip the files without opening them."""
-        segment = F.regexp_extract("_metadata.file_path", rf"/([^/]+)/{PART_PREFIX}\w+/[^/]+\z", 1)
         cleared = F.lit(False)
         for name in self._clearings.names():
             note = (self._clearings / name).read_json()
-            of_session = is_session_file(F.col("_metadata.file_name"), note["session_token"])
-            cleared |= of_session & segment.isin("", *note["segments"])
+            # Another tool's file is in no segment, so only its age tells whether it was already there.
+            was_there = F.when(scanned_folder().isNull(), _modified_us() <= note["newest_us"]).otherwise(
+                scanned_folder().isin(note["segments"])
+            )
+            cleared |= is_session_file(scanned_name(), note["session_token"]) & was_there
         return cleared
+
+
+def _modified_us() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")

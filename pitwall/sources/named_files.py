@@ -1,7 +1,9 @@
 """A text sink whose rows choose their file's name.
 
-Bronze shards are identified by file name, which Spark's text writer cannot set; partitioning by
-shard instead would create, commit and later list a folder for every driver of every session.
+Bronze shards are identified by file name, which Spark's text writer cannot set. It can only make a
+folder per name, and creating, committing and later listing a folder for every driver of every
+session costs many times more than the lines do. So the tasks write the files themselves wherever
+Arrow reaches the storage, and Spark's writer serves everywhere else.
 """
 
 import re
@@ -11,41 +13,68 @@ from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.filesystem import Location, OwnLocation
 
-PART_PREFIX = "part-"
+_TASK_FOLDER = "part-"
+_NAME_FOLDER = "file_name="
 
 _Batches = Iterator[pa.RecordBatch]
 
 
 def write_named_files(lines: DataFrame, folder: Location, order: Sequence[str] = ()) -> None:
-    """Write each `line_text` to `<folder>/part-*/<file_name>`, sorted by `order` within a file.
+    """Write each `line_text` under its `file_name` into a new folder, sorted by `order` within a file.
 
     Lines are shuffled by file name, and adaptive execution spreads an oversized name over several
-    parts. Every task attempt writes a part of its own in a hidden place. Only the parts of the
-    attempts that Spark accepted are kept, and `folder` appears when all of them are there, so lost
-    executors and speculation can neither lose nor double a line.
+    tasks. Every task attempt writes to a hidden place of its own. Only the files of the attempts that
+    Spark accepted are kept, and `folder` appears when all of them are there, so lost executors and
+    speculation can neither lose nor double a line.
     """
-    arranged = (
-        lines.hint("rebalance", "file_name")
-        .sortWithinPartitions("file_name", *order)
-        .select("file_name", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
-    )
+    arranged = lines.hint("rebalance", "file_name").sortWithinPartitions("file_name", *order)
     with folder.draft() as draft:
         attempts = OwnLocation(folder.spark, draft, "_attempts")
         attempts.make_folder()
-        for task in arranged.mapInArrow(_part_writer(attempts.uri()), "part string").collect():
-            (attempts / task.part).move_to(draft / task.part)
+        if uri := _arrow_uri(attempts):
+            encoded = arranged.select("file_name", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
+            for task in encoded.mapInArrow(_part_writer(uri), "part string").collect():
+                (attempts / task.part).move_to(draft / task.part)
+        else:
+            arranged.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(str(draft))
         attempts.remove()
 
 
+def scanned_name() -> Column:
+    """In a scan of files: the name that the row was written under, by this sink or by any other tool."""
+    parent = _path_step(2)
+    folder_name = F.substr(parent, F.lit(len(_NAME_FOLDER) + 1))
+    return F.when(parent.startswith(_NAME_FOLDER), folder_name).otherwise(F.col("_metadata.file_name"))
+
+
+def scanned_folder() -> Column:
+    """In a scan of files: the name of the folder that this sink made for the row; null if it made none."""
+    parent = _path_step(2)
+    return F.when(parent.startswith(_TASK_FOLDER) | parent.startswith(_NAME_FOLDER), _path_step(3))
+
+
+def _path_step(from_end: int) -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -from_end), "/", 1)
+
+
+def _arrow_uri(folder: Location) -> str | None:
+    """The URI under which Arrow finds a folder that Spark has made, or None if it does not find it."""
+    uri = re.sub(r"\As3[an]:", "s3:", folder.uri())
+    try:
+        files, path = FileSystem.from_uri(uri)
+        return uri if files.get_file_info(path).type == FileType.Directory else None
+    except (OSError, pa.ArrowException):
+        return None
+
+
 def _part_writer(folder_uri: str) -> Callable[[_Batches], _Batches]:
-    """A task that writes its sorted lines to a new part and yields that part's name."""
-    arrow_uri = re.sub(r"\As3[an]:", "s3:", folder_uri)
+    """A task that writes its sorted lines to a new subfolder and yields that subfolder's name."""
 
     def chunks(batches: _Batches) -> Iterator[tuple[str, bytes]]:
         for batch in batches:
@@ -54,8 +83,8 @@ def _part_writer(folder_uri: str) -> Callable[[_Batches], _Batches]:
             yield from zip(runs.values.to_pylist(), pc.binary_join(lines, b"").to_pylist())
 
     def write_part(batches: _Batches) -> _Batches:
-        files, folder = FileSystem.from_uri(arrow_uri)
-        part = f"{PART_PREFIX}{uuid.uuid4().hex}"
+        files, folder = FileSystem.from_uri(folder_uri)
+        part = f"{_TASK_FOLDER}{uuid.uuid4().hex}"
         files.create_dir(f"{folder}/{part}")
         for name, pieces in groupby(chunks(batches), key=lambda chunk: chunk[0]):
             with files.open_output_stream(f"{folder}/{part}/{name}", compression=None) as stream:

@@ -7,9 +7,10 @@ it lies; one with too few is first copied, row for row, into more files in a wor
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.timestamps import parse_timestamp
 from pitwall.scratch import work_folder
 from pitwall.sources.catalog import load, table_path
 from pitwall.sources.topics import FolderTopic
@@ -17,7 +18,7 @@ from pitwall.sources.topics import FolderTopic
 DEFAULT_BATCHES = 3
 
 _MAX_BATCH_FILES = 10_000
-_COPY_FILE_ROWS = 250_000
+_MIN_FILE_ROWS, _MAX_FILE_ROWS = 4_000, 250_000
 
 
 def replay_table(
@@ -35,18 +36,21 @@ def replay_topic(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATC
     return FolderTopic(spark, path, batch_files=batch_files)
 
 
-def replay_in_order(rows: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """`rows` as a stream whose batches follow the numeric column `arrival`, as a watermark needs."""
-    folder = work_folder(rows.sparkSession, "replay")
-    batch_files = max(1, min(math.ceil(rows.count() / batches / _COPY_FILE_ROWS), _MAX_BATCH_FILES))
-    for batch in split_in_order(rows, arrival, batches):
+def replay_as_sent(records: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Bronze records as a stream whose batches follow the order of sending, as a watermark needs.
+
+    A record that has lost its send time takes its place by its arrival or, failing that, its event time.
+    """
+    other_times = (F.unix_millis(parse_timestamp(F.col(name))) for name in ("_bronze_written_at", "event_ts"))
+    folder = work_folder(records.sparkSession, "replay")
+    batch_files, _ = _copy_layout(records, batches)
+    for batch in split_in_order(records, F.coalesce("_kafka_timestamp", *other_times), batches):
         batch.repartition(batch_files).write.mode("append").parquet(str(folder))
-    return _file_stream(rows, str(folder), batch_files)
+    return _file_stream(records, str(folder), batch_files)
 
 
-def split_in_order(rows: DataFrame, column: str, batches: int) -> Iterator[DataFrame]:
-    """All of `rows` in consecutive ranges of a numeric column, of similar size. Nulls come first."""
-    value = F.col(column)
+def split_in_order(rows: DataFrame, value: Column, batches: int) -> Iterator[DataFrame]:
+    """All of `rows` in consecutive ranges of a number, of similar size. Nulls come first."""
     fractions = [index / batches for index in range(batches)]
     lowest_values = rows.agg(F.percentile_approx(value, fractions, 100)).first()[0] or []
     cuts = sorted(set(lowest_values))[1:]
@@ -62,11 +66,19 @@ def _in_batches(rows: DataFrame, path: str, batches: int) -> tuple[str, int]:
     files = len(rows.inputFiles())
     if files < batches:
         copy = work_folder(rows.sparkSession, "replay") / "rows"
-        file_rows = min(math.ceil(rows.count() / batches), _COPY_FILE_ROWS)
+        _, file_rows = _copy_layout(rows, batches)
         rows.write.option("maxRecordsPerFile", file_rows).parquet(str(copy))
         path, files = str(copy), len(copy.names())
     return path, min(math.ceil(files / batches), _MAX_BATCH_FILES)
 
 
+def _copy_layout(rows: DataFrame, batches: int) -> tuple[int, int]:
+    """The files per batch and the rows per file of a copy: a file for every core, unless they would be tiny."""
+    batch_rows = max(rows.count(), 1) / batches
+    one_per_core = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(batch_rows / _MIN_FILE_ROWS))
+    batch_files = max(one_per_core, math.ceil(batch_rows / _MAX_FILE_ROWS))
+    return batch_files, math.ceil(batch_rows / batch_files)
+
+
 def _file_stream(rows: DataFrame, path: str, batch_files: int) -> DataFrame:
     return rows.sparkSession.readStream.schema(rows.schema).option("maxFilesPerTrigger", batch_files).parquet(path)

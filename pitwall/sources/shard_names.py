@@ -27,11 +27,6 @@ def _ending(run_id: str | None) -> str:
     return f".run-{run_token}.ndjson" if run_token else ".ndjson"
 
 
-def run_glob(run_id: str | None) -> str:
-    """The pattern of one run's shards or, without a run id, of all shards."""
-    return SHARD_GLOB.removesuffix(".ndjson") + _ending(run_id)
-
-
 def shard_name(run_id: str | None = None) -> Column:
     """The file name for the row's `session_token` and `driver_token`.
 
@@ -54,8 +49,9 @@ def name_tokens(file_name: Column) -> dict[str, Column]:
     }
 
 
-def matches_shard_glob(file_name: Column) -> Column:
-    return file_name.like(SHARD_GLOB.replace("*", "%"))
+def is_shard_file(file_name: Column, run_id: str | None = None) -> Column:
+    """Whether the name matches `SHARD_GLOB` and, if a run is given, is that of one of the run's files."""
+    return file_name.like(SHARD_GLOB.replace("*", "%")) & file_name.endswith(_ending(run_id))
 
 
 def is_session_file(file_name: Column, session_token: str) -> Column:
@@ -68,7 +64,7 @@ def storable_name(file_name: Column) -> Column:
     escaped = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
     digest = F.sha1(file_name)
     shortened = F.when(
-        matches_shard_glob(file_name), F.replace(F.lit(SHARD_GLOB), F.lit("*"), F.concat(F.lit("+"), digest))
+        is_shard_file(file_name), F.replace(F.lit(SHARD_GLOB), F.lit("*"), F.concat(F.lit("+"), digest))
     ).otherwise(digest)
     return (
         F.when(F.length(escaped) > _MAX_NAME_LENGTH, shortened)

@@ -1,20 +1,23 @@
 """Parquet tables that can be rebuilt whole or changed by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.filesystem import Location
 from pitwall.operators.joins import join_on
 from pitwall.operators.picks import first_per_key
+from pitwall.sizing import reads_little
 
 ACTION = "action"
 KEPT, INSERTED, UPDATED, UPSERTED, DELETED = "kept", "inserted", "updated", "upserted", "deleted"
 
 _VERSION = "_version"
 _SNAPSHOT = "-snapshot"
+_MAX_LISTED_VALUES = 1000
 
 
 class Table:
@@ -22,8 +25,8 @@ class Table:
 
     A rebuilt table is plain Parquet that any tool can read. A change writes only the changed rows
     and appears all at once, so it costs the same however large the table is, and an interrupted one
-    leaves nothing behind. `read` lays the changes over the stored rows; other tools do not see
-    them. One job at a time may write to a table.
+    leaves nothing behind. `read` lays the changes over the stored rows; other tools see them only
+    in the snapshot that `compact` writes. One job at a time may write to a table.
     """
 
     def __init__(self, spark: SparkSession, path: object):
@@ -35,11 +38,15 @@ class Table:
     def exists(self) -> bool:
         return bool(self._changes.names() or self.location.names())
 
-    def overwrite(self, rows: DataFrame, files: int | None = None) -> None:
+    def overwrite(self, rows: DataFrame, files: int | None = None, sort_by: Sequence[str] = ()) -> None:
         """Replace the table. Adaptive execution sizes the files unless their number is given."""
         # Unlike `coalesce`, a shuffle keeps the work that produces the rows parallel.
-        sized = rows if files is None else rows.repartition(files)
-        sized.write.mode("overwrite").parquet(str(self.location))
+        if sort_by:
+            ranges = rows.repartitionByRange(*sort_by) if files is None else rows.repartitionByRange(files, *sort_by)
+            rows = ranges.sortWithinPartitions(*sort_by)
+        elif files is not None:
+            rows = rows.repartition(files)
+        rows.write.mode("overwrite").parquet(str(self.location))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows`, one per key, in place of any stored rows with the same keys. Null equals null."""
@@ -60,11 +67,15 @@ class Table:
         with (self._changes / version).draft() as draft:
             changes.withColumn(_VERSION, F.lit(version)).write.parquet(str(draft))
 
-    def compact(self) -> None:
-        """Store the current rows as a snapshot, so that reads skip everything older."""
+    def compact(self) -> Location:
+        """Store the current rows as a snapshot, so that reads skip everything older, and return its folder.
+
+        That folder is plain Parquet, for other tools to read.
+        """
         if self._current_files()[1]:
             with (self._changes / f"{self._next_version()}{_SNAPSHOT}").draft() as draft:
                 self.read().write.parquet(str(draft))
+        return self._current_files()[0]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that equal a row of `matching` in all of its columns."""
@@ -72,10 +83,7 @@ class Table:
 
     def read_with_actions(self, matching: DataFrame | None = None) -> DataFrame:
         """`read`, with the last `action` on each row since the table was rebuilt or compacted."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else join_on(rows, matching, matching.columns, "left_semi")
-
+        wanted = _selector(matching)
         base, change_sets = self._current_files()
         if not change_sets:
             return wanted(self.spark.read.parquet(str(base))).withColumn(ACTION, F.lit(KEPT))
@@ -108,3 +116,27 @@ class Table:
     def _next_version(self) -> str:
         versions = [int(name.removesuffix(_SNAPSHOT)) for name in self._changes.names()]
         return f"{max(versions, default=0) + 1:012d}"
+
+
+def _selector(matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of a scan that equal a row of `matching`, or all rows for None."""
+    if matching is None:
+        return lambda rows: rows
+    listed = cache(lambda: _among_integers_of(matching))
+
+    def select(rows: DataFrame) -> DataFrame:
+        candidates = rows if reads_little(rows) else rows.where(listed())
+        return join_on(candidates, matching, matching.columns, "left_semi")
+
+    return select
+
+
+def _among_integers_of(matching: DataFrame) -> Column:
+    """A condition that all matches meet and that Parquet can skip files by, such as a short list of races."""
+    condition = F.lit(True)
+    names = [field.name for field in matching.schema if isinstance(field.dataType, T.IntegralType)]
+    if names and len(found := matching.select(*names).distinct().take(_MAX_LISTED_VALUES + 1)) <= _MAX_LISTED_VALUES:
+        for name in names:
+            values = {row[name] for row in found}
+            condition &= F.col(name).isin(values - {None}) | (F.isnull(name) & (None in values))
+    return condition

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.plans.gold import DRIVER_PACE, GoldFolder, gold_totals
 from pitwall.plans.medallion import Lakehouse
-from pitwall.plans.silver import SILVER_KEY, arrival_rank, silver_changes, silver_laps, valid_laps
-from pitwall.schemas import SESSION_DRIVER
+from pitwall.plans.silver import SILVER_KEY, arrival_rank, silver_changes, silver_laps, tie_breakers, valid_laps
+from pitwall.schemas import SESSION_DRIVER, SILVER
 from pitwall.scratch import stage
 from pitwall.sources.tables import ACTION, UPDATED, Table
 from pitwall.sources.topics import Topic
@@ -24,10 +24,9 @@ def maintain_silver(records: DataFrame, silver: Table, interval: str | None = No
     The best copy so far lives in Spark's state store, so a batch costs one lookup per id and never a
     scan of the table. There is no watermark: a copy that comes weeks later must still be recognised.
     """
-    laps = valid_laps(records)
-    earliest = F.min_by(F.struct(*laps.drop(*SILVER_KEY).columns), arrival_rank())
-    kept = laps.groupBy(*SILVER_KEY).agg(earliest.alias("lap")).select(*SILVER_KEY, "lap.*")
-    return upsert_into(kept, silver, SILVER_KEY, interval)
+    earliest = F.min(arrival_rank(then=tie_breakers())).alias("lap")
+    kept = valid_laps(records).groupBy(*SILVER_KEY).agg(earliest).select(*SILVER_KEY, "lap.*")
+    return upsert_into(kept.select(*SILVER.names), silver, SILVER_KEY, interval)
 
 
 def maintain_gold(laps: DataFrame, gold: GoldFolder, interval: str | None = None) -> StreamingQuery:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.dimensions.races import race_circuits
-from pitwall.plans.gold import DRIVER_PACE, GoldFolder
+from pitwall.plans.gold import DRIVER_PACE, GOLD_INPUT, GoldFolder
 from pitwall.plans.medallion import Lakehouse
-from pitwall.schemas import MESSAGE_ID, RACE, SECTORS, SESSION, SESSION_DRIVER, TRANSPORT
+from pitwall.schemas import MESSAGE_ID, RACE, SESSION, TRANSPORT
 from pitwall.scratch import scratch_scope, work_folder
 from pitwall.sources.catalog import load
-from pitwall.sources.replay import replay_in_order, replay_table, replay_topic
+from pitwall.sources.replay import replay_as_sent, replay_table, replay_topic
 from pitwall.sources.tables import Table
 from pitwall.streaming import layers, live_timing, monitors, watermarked, windows
 from pitwall.streaming.runner import finish
@@ -35,8 +35,7 @@ def stream_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three gold tables, kept up to date from a stream of silver laps, stacked."""
     gold = GoldFolder(spark, work_folder(spark, "gold"))
     with scratch_scope():
-        laps = replay_table(spark, data_dir, "lap_times", [*SESSION_DRIVER, "tire_compound", "lap_time_ms", *SECTORS])
-        finish(layers.maintain_gold(laps, gold))
+        finish(layers.maintain_gold(replay_table(spark, data_dir, "lap_times", GOLD_INPUT), gold))
     return gold.stacked()
 
 
@@ -49,13 +48,12 @@ def stream_topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions that the watermark has closed. `late_laps_dropped` is the whole job's count."""
-    table = _empty_table(spark)
+    """The gold rows that the watermark has closed, stacked. `late_laps_dropped` is the whole job's count."""
+    gold = GoldFolder(spark, work_folder(spark, "gold"))
     with scratch_scope():
-        records = replay_in_order(load(spark, data_dir, "bronze_laps"), "_kafka_timestamp")
-        watermarked.run_watermarked_gold(records, table)
-    dropped = watermarked.late_laps(table).agg(F.zeroifnull(F.sum("dropped")))
-    return table.read().withColumn("late_laps_dropped", dropped.scalar())
+        watermarked.run_watermarked_gold(replay_as_sent(load(spark, data_dir, "bronze_laps")), gold)
+    dropped = watermarked.late_laps(gold).agg(F.zeroifnull(F.sum("dropped")))
+    return gold.stacked(watermarked.PERIOD).withColumn("late_laps_dropped", dropped.scalar())
 
 
 def stream_windowed_pace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pitwall.scratch import scratch_scope
 from pitwall.sources.tables import Table
 
-# State is kept on the executors' disks instead of their heaps, and only its changes are uploaded.
 _STATE_DEFAULTS = {
+    # State is kept on the executors' disks instead of their heaps, and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Session windows are summed before the shuffle, so a busy key sends one row per task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -52,11 +56,11 @@ def upsert_into(stream: DataFrame, table: Table, keys: Sequence[str], interval:
     return for_each_batch(stream, checkpoint_in(table.location), lambda rows, _: table.upsert(rows, keys), interval)
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. A failure or an interrupt stops them all."""
+def finish(*queries: StreamingQuery, stop_when: Callable[[], bool] = lambda: False) -> None:
+    """Wait for the queries to end. A failure, an interrupt or `stop_when` stops them all."""
     try:
         pending = list(queries)
-        while pending:
+        while pending and not stop_when():
             pending = [query for query in pending if not query.awaitTermination(1)]
     finally:
         for query in queries:

@@ -5,5 +5,6 @@ WITH instants AS (
 )
 SELECT race_year, race_round, session, min(sent_ms) AS first_sent_ms, max(sent_ms) AS last_sent_ms,
        sum(records)::BIGINT AS records
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY race_year, race_round, session ORDER BY sent_ms) AS burst FROM instants)
+FROM (SELECT *, count(*) FILTER (opens)
+    OVER (PARTITION BY race_year, race_round, session ORDER BY sent_ms) AS burst FROM instants)
 GROUP BY race_year, race_round, session, burst

@@ -1,2 +1,2 @@
--- uses: landed_messages, laps = earliest_valid_laps(landed_messages), pace = pace_per_driver(laps)
+-- uses: first_sent_laps, pace = pace_per_driver(first_sent_laps)
 SELECT * FROM pace

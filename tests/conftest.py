@@ -12,8 +12,16 @@ from tests.support.settings import LARGE_DATA_PLANS, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    shared_folder = tmp_path_factory.mktemp("shared")
-    session = local_session(settings={"spark.checkpoint.dir": str(shared_folder)})
+    session = local_session(
+        settings={
+            # Every task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.shuffle.partitions": "3",
+            # No job here runs long enough to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        }
+    )
     yield session
     session.stop()
 

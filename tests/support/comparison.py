@@ -1,14 +1,19 @@
 """Comparison of results with each other and with their SQL definitions."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.sql_definitions import definition
+from tests.support.rows import frame
 
 
 def run_sql(statement: str, data_dir: object) -> pa.Table:
@@ -57,3 +62,15 @@ def values(rows: DataFrame, *columns: str) -> list:
     """The given columns in ascending order, nulls first: plain values for one column, else tuples."""
     collected = rows.select(*columns).orderBy(*columns).collect()
     return [row[0] if len(columns) == 1 else tuple(row) for row in collected]
+
+
+def evaluated(spark: SparkSession, expression: Callable[[Column], Column], inputs: Iterable, kind="string") -> list:
+    """A column expression's value for each of the inputs, in their order."""
+    rows = frame(spark, T.StructType.fromDDL(f"input {kind}"), ({"input": each} for each in inputs))
+    return [row[0] for row in rows.select(expression(F.col("input"))).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

@@ -54,7 +54,10 @@ _PAYLOAD_FAULTS = [
     {"_kafka_offset": -5, "_kafka_topic": "own", "flags": []},
     {"note": 'quoted " and \\ and \n'},
 ]
-_BROKEN_TEXTS = ["", "  ", "not json", '{"Driver": "D1", "LapNumber"', "[1]", "[]", "null", "7", '"text"', "{} {}", "{'a': 1}"]
+_BROKEN_TEXTS = [
+    *("", "  ", "not json", '{"Driver": "D1", "LapNumber"', "[1]", "[]"),
+    *("null", "7", '"text"', "{} {}", "{'a': 1}"),
+]
 
 
 def _events(random: Random, number: int, typed: bool) -> list[dict]:
@@ -64,7 +67,8 @@ def _events(random: Random, number: int, typed: bool) -> list[dict]:
         session = random.choice(_SESSIONS * 2 + _ODD_SESSIONS)
         faults = {name: random.choice(options) for name, options in _FIELD_FAULTS.items() if random.random() < 0.12}
         fields = {**session, "event_ts": at(random.randrange(-4000, 100)).isoformat(), **faults}
-        lap_event = event(random.choice(_RAW_DRIVERS), float(random.randint(1, 5)), random.choice([90_000, 91_001]), **fields)
+        driver, lap_number = random.choice(_RAW_DRIVERS), float(random.randint(1, 5))
+        lap_event = event(driver, lap_number, random.choice([90_000, 91_001]), **fields)
         if random.random() < 0.33:
             lap_event["record_id"] = "much-copied"
         if not typed and random.random() < 0.2:
@@ -153,7 +157,7 @@ def _shard_lines(random: Random) -> list[dict]:
 
 
 def _laps(random: Random) -> list[dict]:
-    other_races = [{"race_year": 2025, "race_round": number, "session": kind} for number in range(2, 7) for kind in "RQ"]
+    other_races = [{"race_year": 2025, "race_round": n, "session": kind} for n in range(2, 7) for kind in "RQ"]
     fields = [(OPENER, [*_DRIVERS, *(f"OPEN{number}" for number in range(60))])]
     fields += [(session, random.sample(_DRIVERS, 9)) for session in [_SESSIONS[3], *other_races, *_ODD_SESSIONS]]
     laps = []
@@ -197,8 +201,8 @@ def _roster(random: Random) -> list[dict]:
     teams = ["Large", "Large", "Large", "Small", "small", None]
     changes = [change(driver, random.choice(teams), date(2025, 1, 1)) for driver in _DRIVERS[3:]]
     changes += [change(random.choice(_RAW_DRIVERS), random.choice(teams), _day(random)) for _ in range(80)]
-    links = random.sample(range(20), 20)
-    changes += [change(f"LINK{name}", f"Chain {place + side}", None) for place, name in enumerate(links) for side in (0, 1)]
+    for place, name in enumerate(random.sample(range(20), 20)):
+        changes += [change(f"LINK{name}", f"Chain {place + side}", None) for side in (0, 1)]
     random.shuffle(changes)
     return [{"change_id": change_id, **row} for change_id, row in enumerate(changes)]
 

@@ -106,6 +106,12 @@ def frame(spark: SparkSession, schema: T.StructType, rows: Iterable[dict]) -> Da
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame of tuples, whose `columns` are written as in SQL."""
+    schema = T.StructType.fromDDL(columns)
+    return frame(spark, schema, (dict(zip(schema.names, row)) for row in rows))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Make `folder` a data folder with the given input tables."""
     for name, rows in tables.items():

@@ -1,0 +1,46 @@
+"""The physical plans keep the properties that matter on a cluster."""
+
+import re
+
+import pytest
+
+from pitwall.analytics import queries as analytics
+from pitwall.audits import queries as audits
+from pitwall.dimensions import queries as dimensions
+from pitwall.plans import gold, messages, silver
+from pitwall.registry import QUERIES
+from pitwall.sources.catalog import load
+from tests.support.comparison import physical_plan
+
+_REPORT_MODULES = {module.__name__ for module in (analytics, audits, dimensions)}
+
+
+def operators(plan: str, name: str) -> int:
+    return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
+
+
+def test_all_gold_tables_come_from_one_narrow_scan_and_one_shuffle(spark, odd_dir):
+    plan = physical_plan(gold.gold_totals(load(spark, odd_dir, "lap_times")))
+    assert operators(plan, "Scan") == operators(plan, "Exchange") == 1
+    assert set(re.findall(r"(\w+):", re.search(r"ReadSchema: (.*)", plan)[1])) == set(gold.GOLD_INPUT)
+    assert "partial_avg" in plan
+
+
+def test_silver_drops_copies_before_its_only_shuffle(spark, odd_dir):
+    plan = physical_plan(silver.silver_laps(load(spark, odd_dir, "bronze_laps")))
+    assert operators(plan, "Exchange") == 1
+    assert "row_number(), 1, Partial" in plan and "IsNotNull(record_id)" in plan
+
+
+def test_a_filter_on_decoded_messages_does_not_parse_them_again(spark, odd_dir):
+    decoded = messages.decode(load(spark, odd_dir, "lap_messages")).where(messages.is_decodable())
+    assert physical_plan(decoded).count("from_json(StructField(Driver") == 1
+
+
+def test_race_reports_read_only_race_laps(spark, odd_dir):
+    assert "EqualTo(session,R)" in physical_plan(analytics.lap_chart(spark, odd_dir))
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ in _REPORT_MODULES])
+def test_reports_need_no_cross_join_and_no_python(spark, odd_dir, name):
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", physical_plan(QUERIES[name](spark, odd_dir)))
