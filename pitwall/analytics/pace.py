@@ -41,10 +41,13 @@ def combined_pace() -> list[Column]:
 
 def rollup(laps: DataFrame) -> DataFrame:
     """The pace of all silver rows at each `grain`: `session`, `race`, `season` and `all`."""
-    grains = F.lit(["session", "race", "season", "all"])
-    grain = F.get(grains, F.bit_count(F.grouping_id())).alias("grain")
-    totals = driver_totals(laps).rollup(*SESSION).agg(grain, *combined_pace())
-    return totals.select("grain", *totals.drop("grain").columns)
+    totals = driver_totals(laps)
+    grain = F.get(F.lit(["session", "race", "season"]), F.bit_count(F.grouping_id())).alias("grain")
+    subtotals = totals.groupingSets([SESSION, RACE, ["race_year"]], *SESSION).agg(grain, *combined_pace())
+    # As a grouping set, the grand total would be missing for an empty table.
+    grand_total = totals.agg(F.lit("all").alias("grain"), *combined_pace())
+    all_grains = subtotals.unionByName(grand_total, allowMissingColumns=True)
+    return all_grains.select("grain", *all_grains.drop("grain").columns)
 
 
 def approximate_quantiles(laps: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -19,7 +19,7 @@ from pitwall.operators.sliced_window import (
 from pitwall.plans.messages import decode, is_decodable, message_text
 from pitwall.schemas import LAP_EVENT, MESSAGE_ID, TOPIC_PARTITION
 from pitwall.scratch import reusable
-from pitwall.streaming.ingest import committed_positions
+from pitwall.sources.topics import committed_positions
 
 ALLOWED_LATENESS_SECONDS = (1, 10, 60, 600, 3600, 86400)
 

@@ -12,7 +12,7 @@ from pitwall.functions.numbers import quotient
 
 # The two text forms of a duration: HH:MM:SS:FFFF, and [D days ]HH:MM:SS[.fraction].
 MODERN_FORM = r"\A\d{2}:\d{2}:\d{2}:\d{4}\z"
-LEGACY_FORM = r"\A(?:(\d+)\s+days\s+)?(\d{2}):(\d{2}):(\d+)(?:\.(\d+))?\z"
+LEGACY_FORM = r"\A(?:\d+\s+days\s+)?\d{2}:\d{2}:\d+(?:\.\d+)?\z"
 
 _TICKS_PER_SECOND = 10_000
 _TICKS_PER_MINUTE = 60 * _TICKS_PER_SECOND
@@ -31,22 +31,21 @@ def is_legacy(text: Column) -> Column:
 
 def duration_ms(text: Column) -> Column:
     """Either form cut to whole milliseconds; null if invalid or beyond 64 bits. No range is checked."""
-    hours, minutes, seconds = (F.substring(text, start, 2).try_cast("long") for start in (1, 4, 7))
-    modern = hours * 3_600_000 + minutes * 60_000 + seconds * 1000 + F.substring(text, 10, 3).try_cast("long")
-    legacy = _legacy_units(text, decimals=3).try_cast("long")
-    return F.when(text.rlike(MODERN_FORM), modern).when(text.rlike(LEGACY_FORM), legacy)
+    modern = F.concat(F.substring(text, 7, 2), F.substring(text, 10, 3))
+    seconds = F.when(text.rlike(MODERN_FORM), modern).when(text.rlike(LEGACY_FORM), _legacy_seconds(text, decimals=3))
+    return _plus_larger_fields(text, seconds, "long", per_second=1000)
 
 
 def format_duration(micros: Column) -> Column:
     """Microseconds in the modern form, rounded half to even; null if negative."""
-    # Rounding only what lies beyond an even tick keeps the greatest durations from overflowing.
-    ticks = quotient(micros, 200) * 2 + quotient(F.bround(micros % 200, -2), 100)
-    return F.when(micros >= 0, _modern_text(quotient(ticks, _TICKS_PER_HOUR), ticks % _TICKS_PER_HOUR))
+    rounds_up = (micros % 100 > 50) | (micros % 200 == 150)
+    ticks = F.when(micros >= 0, quotient(micros, 100) + rounds_up.cast("int"))
+    return _modern_text(quotient(ticks, _TICKS_PER_HOUR), ticks % _TICKS_PER_HOUR)
 
 
 def modernize_duration(text: Column) -> Column:
     """Legacy text in the modern form, rounded half to even. Any other text stays as it is."""
-    whole_ticks = _legacy_units(text, decimals=4)
+    whole_ticks = _plus_larger_fields(text, _legacy_seconds(text, decimals=4), "decimal(38,0)", _TICKS_PER_SECOND)
     beyond = F.regexp_extract(text, r"\.\d{4}(\d*[1-9])", 1)
     rounds_up = (beyond > "5") | ((beyond == "5") & text.rlike(r"\.\d{3}[13579]"))
 
@@ -59,15 +58,19 @@ def modernize_duration(text: Column) -> Column:
     return F.coalesce(F.when(is_legacy(text), modern), text)
 
 
-def _legacy_units(text: Column, decimals: int) -> Column:
-    """Legacy text as a whole number of `10 ** -decimals` seconds, typed as a wide decimal."""
-    days, hours, minutes, seconds, fraction = (F.regexp_extract(text, LEGACY_FORM, n) for n in range(1, 6))
-    whole_seconds = (
-        F.concat(F.lit("0"), days).try_cast("decimal(24,0)") * 86_400
-        + (hours.try_cast("int") * 3600 + minutes.try_cast("int") * 60)
-        + seconds.try_cast("decimal(28,0)")
-    )
-    return whole_seconds * 10**decimals + F.rpad(fraction, decimals, "0").try_cast("int")
+def _legacy_seconds(text: Column, decimals: int) -> Column:
+    """The digits of legacy text's seconds, followed by exactly `decimals` digits of their fraction."""
+    whole = F.substring_index(F.substring_index(text, ":", -1), ".", 1)
+    fraction = F.when(text.contains("."), F.substring_index(text, ".", -1)).otherwise("")
+    return F.concat(whole, F.rpad(fraction, decimals, "0"))
+
+
+def _plus_larger_fields(text: Column, seconds: Column, kind: str, per_second: int) -> Column:
+    """The digits `seconds` plus the text's minutes, hours and days in the same unit; null beyond the type `kind`."""
+    hours, minutes = (F.substring(F.substring_index(text, ":", field), -2, 2).try_cast("long") for field in (1, 2))
+    days = F.when(text.contains("d"), F.substring_index(text, "d", 1).try_cast(kind)).otherwise(0)
+    within_day = F.try_add(seconds.try_cast(kind), (hours * 60 + minutes) * (60 * per_second))
+    return F.try_add(within_day, F.try_multiply(days, F.lit(86_400 * per_second)))
 
 
 def _modern_text(hours: Column, ticks_within_hour: Column) -> Column:

@@ -1,15 +1,12 @@
 """ISO 8601 text and UTC dates, independent of the session's time zone."""
 
-from datetime import datetime, timezone
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMPLETE = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})\z"
-_ANY_ISO = (
-    r"\A\s*(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?(Z|[+-]\d{2}(?::?\d{2})?)?)?\s*\z"
-)
+_DATE, _MINUTE, _SECOND = r"\d{4}-\d\d-\d\d", r"[T ]\d\d:\d\d", r":\d\d(?:\.\d++)?"
+_OFFSET = r"(?:[+-]\d\d(?::?\d\d)?|Z)"
+_MIDNIGHT = "yyyy-mm-ddT00:00:00"
+_PADDING = " \t\r\n\f\v"
 _MS_PER_DAY = 86_400_000
 
 
@@ -20,14 +17,17 @@ def parse_timestamp(text: Column) -> Column:
     apply the session's zone instead, and would read `12:00` as a time of the current day.
     """
 
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ANY_ISO, group)
-        return F.when(found == "", default).otherwise(found)
+    def has_form(pattern: str) -> Column:
+        return text.rlike(rf"\A\s*{pattern}\s*\z")
 
-    completed = F.concat(
-        F.regexp_extract(text, _ANY_ISO, 1), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z")
+    bare = F.btrim(text, F.lit(_PADDING))
+    in_utc = F.concat(bare, F.substr(F.lit(_MIDNIGHT), F.length(bare) + 1), F.lit("Z"))
+    return (
+        F.when(has_form(_DATE + _MINUTE + _SECOND + _OFFSET), text)
+        .when(has_form(f"{_DATE}(?:{_MINUTE}(?:{_SECOND})?)?"), in_utc)
+        .when(has_form(_DATE + _MINUTE + _OFFSET), F.overlay(bare, F.lit(":00"), len("yyyy-mm-ddThh:mm") + 1, 0))
+        .try_cast("timestamp")
     )
-    return F.when(text.rlike(_COMPLETE), text).when(text.rlike(_ANY_ISO), completed).try_cast("timestamp")
 
 
 def utc_date(epoch_ms: Column) -> Column:
@@ -36,5 +36,7 @@ def utc_date(epoch_ms: Column) -> Column:
 
 
 def now_text() -> Column:
-    """The present as ISO 8601 UTC text. It is a constant, so a retried task writes the same rows."""
-    return F.lit(datetime.now(timezone.utc).isoformat(timespec="microseconds"))
+    """The start of the query or micro-batch as ISO 8601 UTC text. A repeated task or batch gets the same."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), epoch)
+    return F.concat(F.replace(utc_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("+00:00"))

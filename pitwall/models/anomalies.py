@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitwall.models.features import sector_excess_ms
 from pitwall.operators.joins import join_on
 from pitwall.plans.quality import has_plausible_time, has_sound_sectors, sector_sum_error_ms
-from pitwall.schemas import LAP, SECTORS, SESSION
+from pitwall.schemas import LAP, PLAUSIBLE_LAP_MS, SECTORS, SESSION
 from pitwall.scratch import stage
 
 SUSPECT_SCORE = 1.5
@@ -27,16 +27,21 @@ _SIGNALS = {
     "first_sector_loss": 2000.0,
     "last_sector_loss": 2000.0,
     "sector_sum": 2.0,
+    "impossible_time": 1.0,
 }
-_NORMAL_QUANTILES = (0.001, 0.5, 0.999)
+# Stops and slow laps are far more common than one lap in a hundred, and faults far less.
+_NORMAL_QUANTILES = (0.01, 0.5, 0.99)
+# Everything ordinary makes a lap slower, so an undisturbed time lies below the median.
+_USUAL_QUANTILE = 0.3
 
 
 def lap_signals(laps: DataFrame) -> DataFrame:
-    """Every silver lap with its signals against the medians of its session; null where a time is missing."""
+    """Every silver lap with its signals against its session's usual times; null where either is unknown."""
     times = ("lap_time_ms", *SECTORS)
     trusted = F.coalesce(has_plausible_time() & has_sound_sectors(), F.lit(False))
-    medians = (F.percentile_approx(name, 0.5, 200).alias(f"usual_{name}") for name in times)
-    usual = stage(laps.where(trusted).groupBy(*SESSION).agg(*medians))
+    usual_times = (F.percentile_approx(name, _USUAL_QUANTILE, 200).alias(f"usual_{name}") for name in times)
+    usual = stage(laps.dropna(subset=list(SESSION)).where(trusted).groupBy(*SESSION).agg(*usual_times))
+    lap_ms, (shortest_ms, longest_ms) = F.col("lap_time_ms").cast("double"), PLAUSIBLE_LAP_MS
 
     def pace(name: str) -> Column:
         return F.log(F.when(F.col(name) < 1, 1).otherwise(F.col(name)) / F.col(f"usual_{name}"))
@@ -54,6 +59,7 @@ def lap_signals(laps: DataFrame) -> DataFrame:
         loss("sector1_ms").alias("first_sector_loss"),
         loss("sector3_ms").alias("last_sector_loss"),
         sector_sum_error_ms().alias("sector_sum"),
+        F.greatest(shortest_ms - lap_ms, lap_ms - longest_ms, F.lit(0.0)).alias("impossible_time"),
     )
 
 

@@ -29,7 +29,7 @@ _EXPORTED_DURATIONS = {
 def from_export(export: DataFrame) -> DataFrame:
     """Source laps from a timing tool's own table: `Driver`, `LapNumber`, `Compound` and four intervals.
 
-    A pandas frame with timedelta columns becomes such a table. A lap number that is no number counts
+    An Arrow table with duration columns becomes such a frame. A lap number that is no number counts
     as missing. The table's order is kept as `source_row`; `one_session` then names its session.
     """
     seconds = {name: F.col(exported).cast("decimal(20,6)") for name, exported in _EXPORTED_DURATIONS.items()}

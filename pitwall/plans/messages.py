@@ -10,6 +10,7 @@ from pitwall.functions.json_text import extend_object, is_json, parse_object
 from pitwall.functions.timestamps import now_text
 from pitwall.operators.projection import compute_once
 from pitwall.schemas import LAP_EVENT, MESSAGE
+from pitwall.sources.shard_names import SHARD, route, shard_name
 
 
 def message_text() -> Column:
@@ -48,17 +49,22 @@ def undecodable(decoded: DataFrame) -> DataFrame:
     return decoded.where(~is_decodable()).select(*MESSAGE.names, "reason")
 
 
-def transport_fields() -> dict[str, Column]:
-    """The metadata that a bronze record takes from its message, stamped with the present as arrival."""
-    return {
+def as_bronze(decoded: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Add the transport fields of a bronze record, its `line_text`, and the `file_name` of its shard.
+
+    The line is the message's own text, unknown fields included, plus the transport fields. It takes
+    the place of `msg_value`, which only the undecodable messages keep.
+    """
+    transport = {
         "_kafka_topic": F.col("topic"),
         "_kafka_partition": F.col("msg_partition"),
         "_kafka_offset": F.col("msg_offset"),
         "_kafka_timestamp": F.unix_millis("msg_timestamp"),
         "_bronze_written_at": now_text(),
     }
-
-
-def bronze_line(transport: dict[str, Column]) -> Column:
-    """A decodable message as a bronze line: its own text, unknown fields included, plus `transport`."""
-    return extend_object(message_text(), transport)
+    line = {
+        "file_name": shard_name(run_id),
+        "line_text": F.when(is_decodable(), extend_object(message_text(), transport)),
+        "msg_value": F.when(~is_decodable(), F.col("msg_value")),
+    }
+    return decoded.withColumns(route(F.col("session"), F.col("driver"))).withColumns({**transport, **line}).drop(*SHARD)

@@ -25,10 +25,11 @@ from pitwall.sources.topics import (
     FolderTopic,
     KafkaTopic,
     collect_offsets,
+    committed_positions,
     end_offsets,
     offset_in,
 )
-from pitwall.streaming.ingest import DEFAULT_GROUP, BronzeConsumer, committed_positions
+from pitwall.streaming.ingest import DEFAULT_GROUP, BronzeConsumer
 
 KAFKA_SERVERS_SETTING = "spark.pitwall.kafka.servers"
 

@@ -15,6 +15,7 @@ SHARD = ("session_token", "driver_token")
 _TOKEN = f"([{TOKEN_CHARACTERS}]+)"
 _SHARD_NAME = rf"\Alaps\.ndjson\.session-{_TOKEN}\.driver-{_TOKEN}(?:\.run-{_TOKEN})?\.ndjson\z"
 _MAX_NAME_LENGTH = 240
+_HASH_LENGTH = 40
 
 
 def route(session: Column, driver: Column) -> dict[str, Column]:
@@ -38,7 +39,8 @@ def shard_name(run_id: str | None = None) -> Column:
         return F.concat(F.lit("laps.ndjson.session-"), session, F.lit(".driver-"), driver, F.lit(_ending(run_id)))
 
     plain = name(*map(F.col, SHARD))
-    return F.when(F.octet_length(plain) <= _MAX_NAME_LENGTH, plain).otherwise(name(*map(F.sha1, SHARD)))
+    short = (F.when(F.length(token) > _HASH_LENGTH, F.sha1(token)).otherwise(F.col(token)) for token in SHARD)
+    return F.when(F.octet_length(plain) <= _MAX_NAME_LENGTH, plain).otherwise(name(*short))
 
 
 def name_tokens(file_name: Column) -> dict[str, Column]:

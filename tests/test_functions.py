@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 from fractions import Fraction
 
 import hypothesis
@@ -15,7 +15,7 @@ from pitwall.functions.identity import lap_record_id
 from pitwall.functions.json_text import extend_object, is_json, object_members, outline, parse_object
 from pitwall.functions.numbers import decimal_text
 from pitwall.functions.text import argument_token, clean_code, path_token
-from pitwall.functions.timestamps import parse_timestamp, utc_date
+from pitwall.functions.timestamps import now_text, parse_timestamp, utc_date
 from pitwall.schemas import BRONZE, LAP_EVENT
 from tests.support.comparison import evaluated
 from tests.support.rows import frame, sha1_of
@@ -116,6 +116,8 @@ def test_times_are_read_as_utc_in_any_session_zone(spark):
         "2026-03-09T07:19:49.090215+02:00": micros("2026-03-09T05:19:49.090215"),
         " 2026-03-09 07:19:49 ": micros("2026-03-09T07:19:49"),
         "2026-03-09T07:19Z": micros("2026-03-09T07:19:00"),
+        "2026-03-09 07:19-0130": micros("2026-03-09T08:49:00"),
+        "\t2026-03-08T02:30:00.5\n": micros("2026-03-08T02:30:00.500000"),
         "2026-03-09": micros("2026-03-09T00:00:00"),
         **dict.fromkeys(["2026-02-30T00:00:00Z", "12:00", "2026", "now", "", None]),
     }
@@ -124,6 +126,13 @@ def test_times_are_read_as_utc_in_any_session_zone(spark):
         assert_maps(spark, utc_date, {0: date(1970, 1, 1), -1: date(1969, 12, 31), None: None}, "bigint")
 
 
+def test_the_present_is_written_in_utc_in_any_session_zone(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Australia/Lord_Howe"}):
+        stamp = datetime.fromisoformat(spark.range(1).select(now_text()).first()[0])
+    assert stamp.utcoffset() == timedelta(0)
+    assert abs(stamp - datetime.now(timezone.utc)) < timedelta(minutes=5)
+
+
 def test_codes_lose_spaces_but_not_tabs(spark):
     assert_maps(spark, clean_code, {" ver ": "VER", "\täb": "\tÄB", "  ": "", None: None})
 

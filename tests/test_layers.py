@@ -81,8 +81,8 @@ def test_rebuilds_read_another_tools_shards_and_write_the_chosen_number_of_files
 
 def test_gold_has_the_worked_values(spark):
     laps = [lap("A", 2, 90_000), lap("A", 3, 93_000, None, sector1_ms=None), lap("B", 2, 96_000, sector1_ms=None)]
-    found = [values(each.aggregate(frame(spark, SILVER, laps)), each.keys[-1], *each.measures) for each in gold.GOLD_TABLES]
-    assert found == [
+    rows = frame(spark, SILVER, laps)
+    assert [values(each.aggregate(rows), each.keys[-1], *each.measures) for each in gold.GOLD_TABLES] == [
         [("A", 91_500, 90_000, pytest.approx(1500 * math.sqrt(2)), 2), ("B", 96_000, 96_000, None, 1)],
         [(None, 93_000, 1), ("SOFT", 93_000, 2)],
         [("A", 30_000, 30_500, 30_500), ("B", None, 32_000, 32_000)],

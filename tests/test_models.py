@@ -91,7 +91,8 @@ def test_inferred_compounds_beat_the_commonest_one(spark, sample_dir):
 def test_held_out_compounds_are_not_learned_from(spark, tmp_path):
     laps = [lap(compound="HARD"), lap(number=3, compound="?"), lap(compound="WET", race_round=HELD_OUT_EVERY)]
     found = queries.compound_classifier(spark, write_tables(tmp_path, lap_times=laps))
-    assert values(found, "held_out", "tire_compound", "predicted_compound") == [(False, "?", "HARD"), (True, "WET", "HARD")]
+    assert values(found, "held_out", "tire_compound") == [(False, "?"), (True, "WET")]
+    assert values(found, "predicted_compound") == ["HARD", "HARD"]
 
 
 def test_every_odd_lap_that_calls_for_a_prediction_gets_one(spark, odd_dir):

@@ -3,7 +3,7 @@
 import json
 from datetime import datetime, timedelta
 
-import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,9 +55,11 @@ def test_sessions_are_sent_in_order_of_completion_and_offsets_continue(source_la
 
 
 def test_a_timing_tools_own_table_becomes_source_laps(spark):
-    times = dict.fromkeys(("Sector1Time", "Sector2Time", "Sector3Time"), timedelta(seconds=30))
-    lap_times = [timedelta(days=1, microseconds=7), timedelta(seconds=90), None]
-    export = pd.DataFrame({"Driver": "A", "LapNumber": ["2", "?", "4"], "LapTime": lap_times, **times, "Compound": ""})
+    sectors = dict.fromkeys(("Sector1Time", "Sector2Time", "Sector3Time"), timedelta(seconds=30))
+    lap_times = {"2": timedelta(days=1, microseconds=7), "?": timedelta(seconds=90), "4": None}
+    export = pa.Table.from_pylist(
+        [{"Driver": "A", "LapNumber": n, "LapTime": time, **sectors, "Compound": ""} for n, time in lap_times.items()]
+    )
     laps = extract.one_session(extract.from_export(spark.createDataFrame(export)), 2026, 1, "Q")
     timed = values(extract.timed_laps(laps), *SESSION, "lapnumber", "laptime_us", "sector3_us")
     assert timed == [(2026, 1, "Q", 2.0, 86_400_000_007, 30_000_000)]

@@ -59,9 +59,8 @@ def test_the_latest_change_of_a_key_wins(spark, stored, either_plan):
 
 
 def test_a_failed_change_leaves_no_trace(spark, stored):
-    failing = spark.range(1, 5, numPartitions=4).select(
-        F.col("id").cast("int").alias("key"), F.when(F.col("id") < 4, "new").otherwise(F.raise_error(CRASH)).alias("text")
-    )
+    text = F.when(F.col("id") < 4, "new").otherwise(F.raise_error(CRASH))
+    failing = spark.range(1, 5, numPartitions=4).select(F.col("id").cast("int").alias("key"), text.alias("text"))
     with pytest.raises(Exception, match=CRASH):
         stored.upsert(failing, ["key"])
     assert values(stored.read(), "text") == ["old"] * 3
