@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitwall.functions.durations import duration_form, duration_ms
 from pitwall.functions.identity import lap_record_id
-from pitwall.functions.json_text import parse_object
 from pitwall.functions.text import is_blank
 from pitwall.functions.timestamps import parse_timestamp, utc_date
 from pitwall.operators.joins import join_on
@@ -14,9 +12,9 @@ from pitwall.operators.projection import compute_once
 from pitwall.operators.quantiles import cumulative_histogram, histogram_mean, histogram_percentile
 from pitwall.operators.runs import covered_runs, gaps_before_runs
 from pitwall.operators.sliced_window import max_before, sliced_window
-from pitwall.schemas import DURATION_TEXTS, LAP_EVENT, SESSION
+from pitwall.schemas import DURATION_TEXTS, SESSION
 from pitwall.scratch import reusable
-from pitwall.sources.shard_names import is_shard_file, name_tokens, route
+from pitwall.sources.shard_names import is_shard_file, line_address, name_tokens, route
 
 _PARTITION = ("_kafka_topic", "_kafka_partition")
 _MESSAGE = (*_PARTITION, "_kafka_offset")
@@ -26,7 +24,7 @@ _PAYLOAD = ("driver", "lapnumber", *DURATION_TEXTS, "compound", *SESSION)
 def inventory(lines: DataFrame) -> DataFrame:
     """Per file name: whether silver reads it, its tokens, and its sound, blank, broken and misrouted lines."""
     text, name = F.col("line_text"), F.col("file_name")
-    address = parse_object(text, T.StructType([LAP_EVENT["session"], LAP_EVENT["Driver"]]))
+    address = line_address(text)
     # A file's lines name few addresses, so tokens are derived after counting.
     kind = (F.isnotnull("address").alias("is_record"), is_blank(text).alias("blank"))
     kinds = compute_once(lines, address=address).groupBy(name, "address.session", "address.Driver", *kind).count()

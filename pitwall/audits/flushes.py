@@ -8,7 +8,7 @@ from pitwall.operators.sliced_window import position, sliced_window
 from pitwall.plans.messages import decode, is_decodable
 from pitwall.schemas import MESSAGE_ID, TOPIC_PARTITION
 from pitwall.scratch import reusable
-from pitwall.sources.shard_names import SHARD, route
+from pitwall.sources.shard_names import ADDRESS_FIELDS, SHARD, route
 
 FLUSH_RECORDS = 20
 FLUSH_SECONDS = 3
@@ -26,7 +26,7 @@ def flush_log(messages: DataFrame, max_records: int = FLUSH_RECORDS, max_seconds
     sent_us = F.unix_micros("msg_timestamp")
     interval_end = F.timestamp_micros(sent_us - F.pmod(sent_us, F.lit(interval_us)) + interval_us)
     records = (
-        decode(messages, ["session", "Driver"])
+        decode(messages, ADDRESS_FIELDS)
         .where(is_decodable())
         .withColumns(route(F.col("session"), F.col("driver")))
         .select(*MESSAGE_ID, "msg_timestamp", *SHARD, interval_end.alias("interval_end"))

@@ -8,6 +8,7 @@ from pitwall.operators.joins import join_on
 from pitwall.operators.runs import covered_runs, gaps_before_runs
 from pitwall.plans.extract import LAP_COLUMNS, is_incomplete, is_missing
 from pitwall.plans.messages import decode
+from pitwall.plans.silver import is_rejected, with_required_fields
 from pitwall.schemas import SECTORS, SESSION, SESSION_DRIVER
 from pitwall.scratch import reusable
 
@@ -25,6 +26,28 @@ def incomplete_laps(source_laps: DataFrame) -> DataFrame:
     )
 
 
+def rejection_losses(records: DataFrame) -> DataFrame:
+    """Per session with rejected records: how many of their laps a valid copy saves, and how many are lost.
+
+    A record without an id cannot be matched with any copy, and is counted apart.
+    """
+    verdicts = reusable(with_required_fields(records).select("record_id", *SESSION, is_rejected().alias("rejected")))
+    rejects = verdicts.where("rejected").groupBy("record_id", *SESSION).count()
+    # Rejects are few, so the valid ids are cut down to theirs before anything else is done with them.
+    valid_copies = verdicts.where(~F.col("rejected")).join(rejects.select("record_id"), "record_id", "left_semi")
+    saved = valid_copies.select("record_id", F.lit(True).alias("saved")).distinct()
+    return (
+        rejects.join(saved, "record_id", "left")
+        .groupBy(*SESSION)
+        .agg(
+            F.sum("count").alias("rejected_records"),
+            F.sum(F.when(F.isnull("record_id"), F.col("count")).otherwise(0)).alias("without_id"),
+            F.count("saved").alias("laps_saved"),
+            (F.count("record_id") - F.count("saved")).alias("laps_lost"),
+        )
+    )
+
+
 def missing_laps(laps: DataFrame) -> DataFrame:
     """The ranges of lap numbers that silver lacks, from lap 1 to each driver's last."""
     runs = covered_runs(laps.where(F.col("lap_number") >= 1), SESSION_DRIVER, "lap_number")

@@ -75,6 +75,11 @@ def approx_hot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.hot_sessions(load(spark, data_dir, "bronze_laps"))
 
 
+def lost_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each session's rejected laps reach silver through another copy, and how many never do."""
+    return laps.rejection_losses(load(spark, data_dir, "bronze_laps"))
+
+
 def missing_lap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps missing from each driver's sequence in silver, as ranges to fetch again."""
     return laps.missing_laps(load(spark, data_dir, "lap_times"))

@@ -43,6 +43,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     bronze = medallion.Lakehouse(spark, args.lake).bronze
     consumer = BronzeConsumer(_topic(spark, args), bronze, args.group, args.start, args.run_id)
     print(consumer.run(args.interval, args.clear_session, args.idle))
+    if args.recover:
+        maintenance.recover_quarantine(consumer.quarantine(), bronze)
 
 
 def _silver(spark: SparkSession, args: Arguments) -> None:
@@ -104,7 +106,8 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
         if table.exists():
             print(table.compact())
     if args.bronze_copy:
-        maintenance.compact_shards(lake.bronze.lines(), BronzeFolder(spark, args.bronze_copy))
+        lines = maintenance.rerouted(lake.bronze.lines()) if args.reroute else lake.bronze.lines()
+        maintenance.compact_shards(lines, BronzeFolder(spark, args.bronze_copy))
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -133,6 +136,7 @@ _OPTIONS: dict[str, dict] = {
     "--start": dict(choices=(EARLIEST, LATEST), default=EARLIEST, help="where a new group starts"),
     "--run-id": dict(help="the run whose bronze files are written or read"),
     "--clear-session": dict(metavar="SESSION", help="withdraw this session's shards before reading"),
+    "--recover": dict(action="store_true", help="afterwards land the quarantined messages that can be repaired"),
     "--interval": dict(help="keep running with a batch this often, as in '3 seconds'; default: drain and stop"),
     "--idle": dict(type=float, default=math.inf, metavar="SECONDS", help="with --interval: stop when quiet this long"),
     "--files": dict(type=int, help="files per table; default: sized by Spark"),
@@ -140,15 +144,17 @@ _OPTIONS: dict[str, dict] = {
     "--gate": dict(type=float, metavar="PERCENT", help="check laps first; hold back sessions with more failures"),
     "--retry-delay": dict(type=float, default=120, metavar="SECONDS", help="wait before retrying a failed stage"),
     "--bronze-copy": dict(metavar="FOLDER", help="empty folder for the compacted bronze"),
+    "--reroute": dict(action="store_true", help="in that copy, move misplaced records to their proper shards"),
     "name": dict(choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
     "--data": dict(required=True, help="folder of input tables"),
     "--output": dict(help="new Parquet folder for the result; default: print its first rows"),
 }
 _TOPIC = ("--topic", "--partitions", "--batch-messages", "--batch-files")
+_CONSUMER = ("--group", "--start", "--run-id", "--clear-session", "--recover")
 _PACING = ("--interval", "--idle")
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {
     "publish": (_publish, ("--source", "--session", *_TOPIC)),
-    "ingest": (_ingest, ("--lake", *_TOPIC, "--group", "--start", "--run-id", "--clear-session", *_PACING)),
+    "ingest": (_ingest, ("--lake", *_TOPIC, *_CONSUMER, *_PACING)),
     "silver": (_silver, ("--lake", "--files", "--run-id", "--keep-rejects")),
     "gold": (_gold, ("--lake", "--files", "--gate")),
     "run": (_run, ("--source", "--session", "--lake", *_TOPIC, "--run-id", "--files", "--retry-delay")),
@@ -156,7 +162,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "refresh": (_refresh, ("--lake", "--run-id")),
     "live": (_live, ("--lake", *_TOPIC, *_PACING)),
     "follow": (_follow, ("--lake", "--batch-files", "--interval")),
-    "compact": (_compact, ("--lake", "--bronze-copy")),
+    "compact": (_compact, ("--lake", "--bronze-copy", "--reroute")),
     "query": (_query, ("name", "--data", "--output")),
 }
 

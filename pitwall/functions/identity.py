@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.numbers import decimal_text
 
-# The hashed text is year|round|session|driver|lap number|lap time, with a null written as None.
+# The hashed text is these fields joined by the separator, with a null written as None.
+ID_FIELDS = ("race_year", "race_round", "session", "driver", "lapnumber", "laptime")
 _SEPARATOR = "|"
 _NULL_TEXT = "None"
 
@@ -16,12 +17,6 @@ def lap_record_id(lap_time_text: Column) -> Column:
     Sectors, compound and timestamps stay out of it: a replayed lap keeps its id, while a lap whose
     time was corrected gets a new one.
     """
-    parts = [
-        F.col("race_year").cast("string"),
-        F.col("race_round").cast("string"),
-        F.col("session"),
-        F.col("driver"),
-        decimal_text(F.col("lapnumber")),
-        lap_time_text,
-    ]
+    spelled = {"lapnumber": decimal_text(F.col("lapnumber")), "laptime": lap_time_text}
+    parts = (spelled.get(name, F.col(name).cast("string")) for name in ID_FIELDS)
     return F.sha1(F.concat_ws(_SEPARATOR, *(F.coalesce(part, F.lit(_NULL_TEXT)) for part in parts)))

@@ -85,6 +85,17 @@ def extend_object(text: Column, fields: Mapping[str, Column]) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", own, F.ltrim(added, F.lit("{"))))
 
 
+def close_object(text: Column) -> Column:
+    """A flat JSON object that was cut off, closed after its last whole member; null if the text begins none.
+
+    A number is whole only if a comma follows it. Members that are not valid UTF-8 give null too.
+    """
+    string = f'"{_STRING_CONTENT}"'
+    member = rf"\s*{string}\s*:\s*(?:{string}|true|false|null|[-+.\deE]++(?=,))"
+    whole_members = F.regexp_extract(text, rf"\A\s*\{{{member}(?:\s*,{member})*+", 0)
+    return let(whole_members, lambda kept: F.when((kept != "") & text.startswith(kept), F.concat(kept, F.lit("}"))))
+
+
 def _entries(text: Column) -> Column:
     return F.map_entries(F.from_json(text, "map<string,string>", _STANDARD_JSON))
 

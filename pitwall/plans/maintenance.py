@@ -1,4 +1,7 @@
-"""Upkeep of bronze: compaction of its files, and migration of legacy durations."""
+"""Upkeep of bronze: compacting and rerouting its lines, recovering cut messages, and migrating legacy durations."""
+
+import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +10,12 @@ from pitwall.functions.durations import is_legacy, modernize_duration
 from pitwall.functions.identity import lap_record_id
 from pitwall.functions.text import is_blank
 from pitwall.operators.projection import compute_once
+from pitwall.plans.messages import as_bronze, decode, repair_cut_events
 from pitwall.schemas import DURATION_TEXTS
 from pitwall.sources.bronze_folder import BronzeFolder
-from pitwall.sources.shard_names import SHARD, name_tokens, shard_name
+from pitwall.sources.shard_names import ADDRESS_FIELDS, SHARD, line_address, name_tokens, route, shard_name
+
+RECOVERY_RUN = "recovered"
 
 
 def in_shards(files: DataFrame) -> DataFrame:
@@ -17,15 +23,21 @@ def in_shards(files: DataFrame) -> DataFrame:
     return compute_once(files, **name_tokens(F.col("file_name"))).where(F.isnotnull("session_token"))
 
 
-def shard_file_sizes(lines: DataFrame) -> DataFrame:
-    """Per shard file name, its tokens and its numbers of `lines`, non-blank `records` and `bytes`."""
+def file_sizes(lines: DataFrame) -> DataFrame:
+    """Per `file_name`, its numbers of `lines`, non-blank `records` and `bytes`."""
     text = F.col("line_text")
-    sizes = lines.groupBy("file_name").agg(
+    return lines.groupBy("file_name").agg(
         F.count("*").alias("lines"),
         F.count_if(~is_blank(text)).alias("records"),
         F.sum(F.octet_length(text)).alias("bytes"),
     )
-    return in_shards(sizes)
+
+
+def sum_per_shard(*file_counts: DataFrame) -> DataFrame:
+    """Counts per `file_name` from several frames, side by side per shard: summed over its runs, 0 if none."""
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), file_counts)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in stacked.drop("file_name").columns)
+    return in_shards(stacked).groupBy(*SHARD).agg(*sums)
 
 
 def compact_shards(lines: DataFrame, target: BronzeFolder) -> None:
@@ -40,7 +52,29 @@ def compact_shards(lines: DataFrame, target: BronzeFolder) -> None:
     target.append(distinct.select(shard_name().alias("file_name"), "line_text"), "compacted")
 
 
+def rerouted(lines: DataFrame) -> DataFrame:
+    """The lines of all shards, each record under the `file_name` that its own session and driver call for.
+
+    Clearing a session goes by file name, so it misses a record that lies in another session's shard.
+    Records keep their run, broken lines stay where they are, and `old_file_name` tells where each was.
+    """
+    addressed = compute_once(in_shards(lines), address=line_address(F.col("line_text")))
+    proper = addressed.withColumns(route(F.col("address.session"), F.col("address.Driver")))
+    file_name = F.when(F.isnull("address"), F.col("file_name")).otherwise(shard_name(F.col("run_token")))
+    return proper.select(F.col("file_name").alias("old_file_name"), file_name.alias("file_name"), "line_text")
+
+
+def recover_quarantine(quarantined: DataFrame, bronze: BronzeFolder) -> None:
+    """Land the quarantined messages that can be repaired, as the run `RECOVERY_RUN`.
+
+    They keep their offsets and ids, so silver counts them once however often this is done.
+    """
+    repaired = as_bronze(decode(repair_cut_events(quarantined), ADDRESS_FIELDS), RECOVERY_RUN)
+    bronze.append(repaired, f"{RECOVERY_RUN}-{uuid.uuid4().hex}")
+
+
 def has_legacy_duration() -> Column:
+    """Whether any of a bronze record's four durations has the legacy form."""
     return F.greatest(*(is_legacy(F.col(name)) for name in DURATION_TEXTS))
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.functions.json_text import extend_object, is_json, parse_object
+from pitwall.functions.identity import ID_FIELDS, lap_record_id
+from pitwall.functions.json_text import close_object, extend_object, is_json, parse_object
+from pitwall.functions.text import argument_token
 from pitwall.functions.timestamps import now_text
 from pitwall.operators.projection import compute_once
 from pitwall.schemas import LAP_EVENT, MESSAGE
@@ -49,6 +51,17 @@ def undecodable(decoded: DataFrame) -> DataFrame:
     return decoded.where(~is_decodable()).select(*MESSAGE.names, "reason")
 
 
+def repair_cut_events(quarantined: DataFrame) -> DataFrame:
+    """The messages that were cut off after all the fields that identify their lap, as whole messages again.
+
+    What was cut stays missing, except that a lost id is worked out as the producer would have.
+    """
+    closed = quarantined.select(*MESSAGE.names).withColumn("msg_value", close_object(message_text()).cast("binary"))
+    record_id = F.coalesce("record_id", lap_record_id(F.col("laptime")))
+    with_id = extend_object(message_text(), {"record_id": record_id}).cast("binary")
+    return decode(closed).dropna(subset=list(ID_FIELDS)).withColumn("msg_value", with_id).select(*MESSAGE.names)
+
+
 def as_bronze(decoded: DataFrame, run_id: str | None = None) -> DataFrame:
     """Add the transport fields of a bronze record, its `line_text`, and the `file_name` of its shard.
 
@@ -63,7 +76,7 @@ def as_bronze(decoded: DataFrame, run_id: str | None = None) -> DataFrame:
         "_bronze_written_at": now_text(),
     }
     line = {
-        "file_name": shard_name(run_id),
+        "file_name": shard_name(argument_token(run_id)),
         "line_text": F.when(is_decodable(), extend_object(message_text(), transport)),
         "msg_value": F.when(~is_decodable(), F.col("msg_value")),
     }

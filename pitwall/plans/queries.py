@@ -9,11 +9,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.identity import ID_FIELDS
 from pitwall.functions.text import argument_token
 from pitwall.operators.joins import join_on
 from pitwall.plans import extract, gold, maintenance, medallion, messages, quality, silver
 from pitwall.schemas import DURATION_TEXTS, LAP_EVENT, MESSAGE_ID, SESSION, SESSION_DRIVER, TOPIC_PARTITION, TRANSPORT
-from pitwall.scratch import scratch_scope, work_folder
+from pitwall.scratch import reusable, scratch_scope, work_folder
 from pitwall.sources.bronze_folder import parse_lines
 from pitwall.sources.catalog import load, table_path
 from pitwall.sources.replay import replay_topic
@@ -78,6 +79,14 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select(*MESSAGE_ID, "msg_timestamp", "reason", value_bytes)
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the messages that were cut off but still identify their lap, land them, and list those records."""
+    bronze = _empty_lake(spark).bronze
+    decoded = messages.decode(load(spark, data_dir, "lap_messages"), fields=())
+    maintenance.recover_quarantine(messages.undecodable(decoded), bronze)
+    return bronze.records().select("_kafka_topic", "_kafka_partition", "_kafka_offset", "record_id", *ID_FIELDS)
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the whole topic in bronze, and list each record with its metadata and its shard."""
     bronze = _empty_lake(spark).bronze
@@ -122,7 +131,7 @@ def bronze_run_scoped_ingest(spark: SparkSession, data_dir: str, scheduled_at: d
         topic = replay_topic(spark, data_dir)
         BronzeConsumer(topic, bronze).run()
         BronzeConsumer(topic, bronze, f"bronze-{run_id}", start=latest_then, run_id=run_id).run()
-    files = maintenance.shard_file_sizes(bronze.lines())
+    files = maintenance.in_shards(maintenance.file_sizes(bronze.lines()))
     return files.select(*SHARD, F.coalesce("run_token", F.lit("")).alias("run_token"), "records")
 
 
@@ -135,11 +144,11 @@ def bronze_session_replace(spark: SparkSession, data_dir: str, session: str = "Q
         BronzeConsumer(replay_topic(spark, data_dir), bronze).run(clear_session=session)
 
     cleared = F.when(is_session_file(F.col("file_name"), argument_token(session) or ""), F.col("records"))
-    archived = maintenance.shard_file_sizes(archive)
-    before = archived.withColumns({"lines_before": F.col("records"), "lines_cleared": cleared})
-    after = maintenance.shard_file_sizes(bronze.lines()).withColumnRenamed("records", "lines_after")
-    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("lines_before", "lines_cleared", "lines_after"))
-    return before.unionByName(after, allowMissingColumns=True).groupBy(*SHARD).agg(*counts)
+    before = maintenance.file_sizes(archive).select(
+        "file_name", F.col("records").alias("lines_before"), cleared.alias("lines_cleared")
+    )
+    after = maintenance.file_sizes(bronze.lines()).select("file_name", F.col("records").alias("lines_after"))
+    return maintenance.sum_per_shard(before, after)
 
 
 def broker_publish_consume(
@@ -181,15 +190,27 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = load(spark, data_dir, "shard_lines")
     compacted = _empty_lake(spark).bronze
     maintenance.compact_shards(archive, compacted)
-    before = (
-        maintenance.shard_file_sizes(archive)
-        .groupBy(*SHARD)
-        .agg(F.count("*").alias("files_before"), F.sum("lines").alias("lines_before"))
+    before = maintenance.file_sizes(archive).select(
+        "file_name", F.lit(1).alias("files_before"), F.col("lines").alias("lines_before")
     )
-    after = maintenance.shard_file_sizes(compacted.lines()).select(
-        *SHARD, F.col("lines").alias("lines_after"), F.col("bytes").alias("bytes_after")
+    after = maintenance.file_sizes(compacted.lines()).select(
+        "file_name", F.col("lines").alias("lines_after"), F.col("bytes").alias("bytes_after")
     )
-    return before.join(after, list(SHARD), "left").fillna(0)
+    return maintenance.sum_per_shard(before, after)
+
+
+def bronze_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the archived bronze folder with every record in its proper shard, and count the lines that moved."""
+    lines = reusable(maintenance.rerouted(load(spark, data_dir, "shard_lines")))
+    copy = _empty_lake(spark).bronze
+    copy.append(lines, "rerouted")
+
+    moves = lines.groupBy("old_file_name", "file_name").count()
+    moved = F.when(F.col("file_name") != F.col("old_file_name"), F.col("count"))
+    leaving = moves.select("old_file_name", "count", moved).toDF("file_name", "lines_before", "moved_out")
+    arriving = moves.select("file_name", moved.alias("moved_in"))
+    after = copy.lines().groupBy("file_name").agg(F.count("*").alias("lines_after"))
+    return maintenance.sum_per_shard(leaving, arriving, after)
 
 
 def legacy_duration_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pitwall.functions.json_text import parse_object
 from pitwall.functions.text import TOKEN_CHARACTERS, argument_token, path_token
+from pitwall.schemas import LAP_EVENT
 
 # The files that silver reads, and the tokens of records that name no session or no driver.
 SHARD_GLOB = "laps.ndjson.session-*.driver-*.ndjson"
@@ -11,6 +14,8 @@ UNKNOWN_SESSION = "UNKNOWN_SESSION"
 UNKNOWN_DRIVER = "UNKNOWN_DRIVER"
 
 SHARD = ("session_token", "driver_token")
+# The fields of a lap event that decide its shard.
+ADDRESS_FIELDS = ("session", "Driver")
 
 _TOKEN = f"([{TOKEN_CHARACTERS}]+)"
 _SHARD_NAME = rf"\Alaps\.ndjson\.session-{_TOKEN}\.driver-{_TOKEN}(?:\.run-{_TOKEN})?\.ndjson\z"
@@ -18,25 +23,26 @@ _MAX_NAME_LENGTH = 240
 _HASH_LENGTH = 40
 
 
+def line_address(line: Column) -> Column:
+    """The `ADDRESS_FIELDS` of a bronze line as a struct; null unless the line is one JSON object."""
+    return parse_object(line, T.StructType([LAP_EVENT[name] for name in ADDRESS_FIELDS]))
+
+
 def route(session: Column, driver: Column) -> dict[str, Column]:
     """The `session_token` and `driver_token` of the shard that a record belongs in."""
     return {"session_token": path_token(session, UNKNOWN_SESSION), "driver_token": path_token(driver, UNKNOWN_DRIVER)}
 
 
-def _ending(run_id: str | None) -> str:
-    run_token = argument_token(run_id)
-    return f".run-{run_token}.ndjson" if run_token else ".ndjson"
-
-
-def shard_name(run_id: str | None = None) -> Column:
-    """The file name for the row's `session_token` and `driver_token`.
+def shard_name(run_token: Column | str | None = None) -> Column:
+    """The file name for the row's `session_token` and `driver_token`, and for a run unless that is null.
 
     Tokens too long for any file system give way to their hashes, so that one absurd record cannot
     stop the consumer.
     """
+    run = F.coalesce(F.concat(F.lit(".run-"), F.lit(run_token)), F.lit(""))
 
     def name(session: Column, driver: Column) -> Column:
-        return F.concat(F.lit("laps.ndjson.session-"), session, F.lit(".driver-"), driver, F.lit(_ending(run_id)))
+        return F.concat(F.lit("laps.ndjson.session-"), session, F.lit(".driver-"), driver, run, F.lit(".ndjson"))
 
     plain = name(*map(F.col, SHARD))
     short = (F.when(F.length(token) > _HASH_LENGTH, F.sha1(token)).otherwise(F.col(token)) for token in SHARD)
@@ -53,7 +59,8 @@ def name_tokens(file_name: Column) -> dict[str, Column]:
 
 def is_shard_file(file_name: Column, run_id: str | None = None) -> Column:
     """Whether the name matches `SHARD_GLOB` and, if a run is given, is that of one of the run's files."""
-    return file_name.like(SHARD_GLOB.replace("*", "%")) & file_name.endswith(_ending(run_id))
+    matches, run_token = file_name.like(SHARD_GLOB.replace("*", "%")), argument_token(run_id)
+    return matches & file_name.endswith(f".run-{run_token}.ndjson") if run_token else matches
 
 
 def is_session_file(file_name: Column, session_token: str) -> Column:

@@ -104,7 +104,9 @@ def _messages(random: Random) -> list[dict]:
         sent = index * 200 + random.choice([0, 0.0005, -9000])
         messages.append(message(value, first_offsets[partition] + index, partition, sent))
     burst = [message(event("D0", float(offset)), offset, 0, offset / 100, topic="other") for offset in range(45)]
-    return messages + burst
+    whole = json.dumps(event("ÄBC", race_round=12), ensure_ascii=False).encode()
+    cut_off = [message(whole[:length], length, 1, topic="other") for length in range(len(whole))]
+    return messages + burst + cut_off
 
 
 def _commits(random: Random) -> list[dict]:

@@ -30,7 +30,7 @@ def pitwall(spark, tmp_path, lake, capsys):
 
 def test_the_stages_can_be_run_one_by_one(pitwall, spark, lake):
     pitwall("publish SOURCE TOPIC")
-    assert "received=2, written=2" in pitwall("ingest TOPIC LAKE")
+    assert "received=2, written=2" in pitwall("ingest TOPIC LAKE --recover")
     pitwall("silver LAKE --keep-rejects")
     assert "held back: 0" in pitwall("gold LAKE --gate 5")
     assert values(spark.read.parquet(f"{lake.root}/gold/driver_pace"), "session") == ["Q", "R"]
@@ -41,7 +41,7 @@ def test_a_lake_grows_session_by_session_and_is_compacted(pitwall, spark, tmp_pa
     pitwall("run SOURCE TOPIC LAKE --session 2026/1/R")
     assert "laps added: 1" in pitwall("backfill SOURCE TOPIC LAKE --session 2026/1/Q")
     assert "laps added: 0" in pitwall("refresh LAKE")
-    for snapshot in pitwall(f"compact LAKE --bronze-copy {tmp_path}/copy").splitlines():
+    for snapshot in pitwall(f"compact LAKE --bronze-copy {tmp_path}/copy --reroute").splitlines():
         assert values(spark.read.parquet(snapshot), "session") == ["Q", "R"]
     assert BronzeFolder(spark, tmp_path / "copy").records().count() == 2
 

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pitwall.filesystem import Location
-from pitwall.plans.maintenance import compact_shards
+from pitwall.plans.maintenance import compact_shards, rerouted
 from pitwall.scratch import SHARED_FOLDER_SETTING, scratch_scope, stage, work_folder
 from pitwall.sources import named_files
 from pitwall.sources.bronze_folder import BronzeFolder
@@ -127,6 +127,11 @@ def test_compaction_merges_runs_and_changes_nothing_the_second_time(spark, bronz
         compact_shards(bronze.lines(), again)
 
 
+def test_a_rerouted_record_keeps_its_run_and_a_broken_line_its_file(spark):
+    misplaced = lines(spark, (QUALIFYING_B_RUN, json.dumps(event("A"))), (QUALIFYING_B_RUN, "cut"))
+    assert values(rerouted(misplaced), "file_name") == [QUALIFYING_B_RUN, RACE_A_RUN]
+
+
 def test_the_files_of_a_failed_task_are_not_kept(spark, tmp_path, monkeypatch):
     part_writer = named_files._part_writer
 
