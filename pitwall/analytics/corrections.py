@@ -4,23 +4,30 @@ A corrected lap has a new id, so silver holds it beside the original. The *curre
 is the one published last, with the greater id breaking a tie.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pitwall.operators.gathering import gather_unless_skewed
 from pitwall.operators.picks import first_per_key
-from pitwall.schemas import LAP, RACE_SESSION, SECTORS, SESSION_DRIVER
+from pitwall.schemas import LAP, RACE_DRIVER, RACE_SESSION, SECTORS, SESSION_DRIVER
 
 _PUBLISHING_ORDER = ("event_timestamp", "record_id")
 
 
+def latest_versions(laps: DataFrame) -> DataFrame:
+    """The current version of every silver lap."""
+    return first_per_key(laps, LAP, [F.desc(name) for name in _PUBLISHING_ORDER])
+
+
 def current(laps: DataFrame, session: str | None = None) -> DataFrame:
-    """The current version of every silver lap, in all sessions or in those of one kind."""
+    """`latest_versions` in all sessions, or in those of one kind, arranged for further work per driver."""
     if session is not None:
         laps = laps.where(F.col("session") == session)
-    return first_per_key(laps, LAP, [F.desc(name) for name in _PUBLISHING_ORDER])
+    return latest_versions(gather_unless_skewed(laps, RACE_DRIVER))
 
 
 def current_race_laps(laps: DataFrame) -> DataFrame:
+    """The `current` laps of the races themselves, without practice, qualifying or sprints."""
     return current(laps, RACE_SESSION)
 
 
@@ -34,6 +41,7 @@ def own_laps() -> WindowSpec:
 
 
 def own_laps_so_far() -> WindowSpec:
+    """`own_laps` up to and including the row's."""
     return own_laps().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -41,7 +49,7 @@ def resolve_corrections(laps: DataFrame) -> DataFrame:
     """Each lap's current version, its number of `versions`, and its `correction_ms` since the first."""
     published = F.struct(*_PUBLISHING_ORDER)
     version = F.struct("record_id", "event_timestamp", "lap_time_ms", *SECTORS, "tire_compound")
-    resolved = laps.groupBy(*LAP).agg(
+    resolved = _versions_per_lap(laps).agg(
         F.max_by(version, published).alias("latest"),
         F.min_by("lap_time_ms", published).alias("first_ms"),
         F.count("*").alias("versions"),
@@ -55,7 +63,7 @@ def impact_on_gold(laps: DataFrame) -> DataFrame:
 
     Gold counts every version of a lap, so it may show a fastest lap that was later withdrawn.
     """
-    lap_totals = laps.groupBy(*LAP).agg(
+    lap_totals = _versions_per_lap(laps).agg(
         F.count("*").alias("versions"),
         F.sum(F.col("lap_time_ms").cast("double")).alias("total_ms"),
         F.min("lap_time_ms").alias("least_ms"),
@@ -74,3 +82,7 @@ def impact_on_gold(laps: DataFrame) -> DataFrame:
         )
         .where(F.col("corrected_laps") > 0)
     )
+
+
+def _versions_per_lap(laps: DataFrame) -> GroupedData:
+    return gather_unless_skewed(laps, RACE_DRIVER).groupBy(*LAP)

@@ -32,7 +32,7 @@ def rejection_losses(records: DataFrame) -> DataFrame:
     A record without an id cannot be matched with any copy, and is counted apart.
     """
     verdicts = reusable(with_required_fields(records).select("record_id", *SESSION, is_rejected().alias("rejected")))
-    rejects = verdicts.where("rejected").groupBy("record_id", *SESSION).count()
+    rejects = reusable(verdicts.where("rejected").groupBy("record_id", *SESSION).count())
     # Rejects are few, so the valid ids are cut down to theirs before anything else is done with them.
     valid_copies = verdicts.where(~F.col("rejected")).join(rejects.select("record_id"), "record_id", "left_semi")
     saved = valid_copies.select("record_id", F.lit(True).alias("saved")).distinct()

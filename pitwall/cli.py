@@ -183,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that `argv`, or else the process's arguments, name."""
     args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("pitwall").setLevel(logging.INFO)

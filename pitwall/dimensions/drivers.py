@@ -72,7 +72,7 @@ def driver_history(roster: DataFrame) -> DataFrame:
 def with_race_day(facts: DataFrame, races: DataFrame, roster: DataFrame) -> DataFrame:
     """Add the columns of `races`, and the driver's state on its `race_date`. No row is added or lost."""
     dated = reusable(join_on(facts, races, RACE, "left"))
-    return join_as_of(dated, daily_states(roster), "driver", on_day="race_date", valid_from="valid_from")
+    return join_as_of(dated, daily_states(roster), ["driver"], at="race_date", valid_from="valid_from")
 
 
 def networks(roster: DataFrame) -> DataFrame:

@@ -105,7 +105,6 @@ def compound_gaps(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     medians = (
         current(laps)
         .where((F.col("lap_time_ms") > 0) & compound.isin(*COMPOUNDS))
-        .repartition(*SESSION_DRIVER)
         .groupBy(*SESSION_DRIVER, compound)
         .agg(F.median("lap_time_ms").alias("median_ms"))
         .groupBy(*SESSION_DRIVER)

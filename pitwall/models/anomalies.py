@@ -71,6 +71,7 @@ class NormalRanges:
 
     @classmethod
     def fit(cls, signals: DataFrame) -> "NormalRanges":
+        """Learn the ranges from the trusted rows of `lap_signals`, in one pass."""
         quantiles = (F.percentile_approx(name, _NORMAL_QUANTILES, 5000).alias(name) for name in _SIGNALS)
         learned = signals.where("trusted").agg(*quantiles).first()
         return cls({name: tuple(learned[name] or (0.0, 0.0, 0.0)) for name in _SIGNALS})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.analytics.corrections import current, own_laps, own_laps_so_far
 from pitwall.models.features import compound_number, feature_vector, sector_excess_ms, sector_ratio
-from pitwall.operators.joins import join_on
+from pitwall.operators.joins import join_as_of
 from pitwall.plans.quality import has_plausible_time
 from pitwall.schemas import COMPOUNDS, RACE_SESSION, SESSION_DRIVER
 from pitwall.scratch import stage
@@ -23,6 +23,7 @@ _CLEAN_FACTOR = 1.035
 
 
 def has_known_compound() -> Column:
+    """Whether the lap's compound is exactly one of `COMPOUNDS`; false for null."""
     return F.isnotnull("tire_compound") & F.col("tire_compound").isin(*COMPOUNDS)
 
 
@@ -43,7 +44,7 @@ def _outing_laps(laps: DataFrame) -> DataFrame:
 
 
 def outings(laps: DataFrame) -> DataFrame:
-    """Each outing's range of laps, its `features`, and the `known_compound` of most of its labelled laps."""
+    """Each outing's `first_lap`, its `features`, and the `known_compound` of most of its labelled laps."""
     keys = [*SESSION_DRIVER, "outing"]
     time = F.when(has_plausible_time(), F.col("lap_time_ms"))
     clean_time = F.when(time <= F.col("best_ms") * _CLEAN_FACTOR, time)
@@ -76,7 +77,7 @@ def outings(laps: DataFrame) -> DataFrame:
         best - F.lag(best).over(in_turn),
         best - F.lead(best).over(in_turn),
     )
-    return summaries.select(*SESSION_DRIVER, "first_lap", "last_lap", "known_compound", "labelled_laps", features)
+    return summaries.select(*SESSION_DRIVER, "first_lap", "known_compound", "labelled_laps", features)
 
 
 def infer_compounds(evidence: DataFrame, laps: DataFrame) -> DataFrame:
@@ -96,8 +97,5 @@ def infer_compounds(evidence: DataFrame, laps: DataFrame) -> DataFrame:
         classified = forest.fit(training).transform(found)
 
     learned = F.get(F.lit(list(COMPOUNDS)), F.col("prediction").cast("int"))
-    decided = classified.select(
-        *SESSION_DRIVER, "first_lap", "last_lap", F.coalesce(known, learned).alias("predicted_compound")
-    )
-    in_outing = F.col("lap_number").between(F.col("first_lap"), F.col("last_lap"))
-    return join_on(laps, decided, SESSION_DRIVER).where(in_outing).drop("first_lap", "last_lap")
+    decided = classified.select(*SESSION_DRIVER, "first_lap", F.coalesce(known, learned).alias("predicted_compound"))
+    return join_as_of(laps, decided, SESSION_DRIVER, at="lap_number", valid_from="first_lap")

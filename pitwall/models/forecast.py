@@ -93,6 +93,7 @@ class LapTimeModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "LapTimeModel":
+        """Learn from rows of `forecast_examples`."""
         error = F.col("lap_time_ms") - F.col("anchor_ms")
         label = F.asinh(error / _ERROR_SCALE_MS)
         training = stage(examples.select("features", error.alias("error"), label.alias("label")))

@@ -54,6 +54,7 @@ class StopModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "StopModel":
+        """Learn from rows of `stop_examples`."""
         training = examples.select("features", F.col("changes_tire").cast("double").alias("label"))
         if training.isEmpty():
             return cls()

@@ -22,28 +22,28 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def join_as_of(rows: DataFrame, states: DataFrame, key: str, on_day: str, valid_from: str) -> DataFrame:
-    """Give each row the state of its `key` with the latest `valid_from` on or before `on_day`.
+def join_as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], at: str, valid_from: str) -> DataFrame:
+    """Give each row the state of its `keys` with the latest `valid_from` on or before its column `at`.
 
-    `states` has one row per key and day; its other columns are added, null where no state applies.
-    The distinct days asked for are merged into each key's timeline, so the work per key is bounded
-    by the calendar and never multiplies its rows by its states. `rows` is read twice.
+    `states` has one row per key and `valid_from`; its other columns are added, null where no state
+    applies. The distinct points asked for, such as days, are merged into each key's timeline, so a
+    key's rows are never multiplied by its states. `rows` is read twice.
     """
-    attributes = [name for name in states.columns if name not in (key, valid_from)]
-    changes = states.select(key, F.col(valid_from).alias(on_day), F.struct(*attributes).alias("_change"))
-    questions = rows.select(key, on_day).dropna().distinct()
+    attributes = [name for name in states.columns if name not in (*keys, valid_from)]
+    changes = states.select(*keys, F.col(valid_from).alias(at), F.struct(*attributes).alias("_change"))
+    questions = rows.select(*keys, at).where(F.isnotnull(at)).distinct()
     so_far = (
-        Window.partitionBy(key)
-        .orderBy(on_day, F.col("_change").isNull())
+        Window.partitionBy(*keys)
+        .orderBy(at, F.col("_change").isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answers = (
         changes.unionByName(questions, allowMissingColumns=True)
         .withColumn("_state", F.last("_change", ignorenulls=True).over(so_far))
         .where(F.col("_change").isNull())
-        .select(key, on_day, "_state.*")
+        .select(*keys, at, "_state.*")
     )
-    return join_on(rows, answers, [key, on_day], "left")
+    return join_on(rows, answers, [*keys, at], "left")
 
 
 def look_up(stream: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,8 +4,10 @@ Spark applies a small limit on `row_number` in every map task before the shuffle
 billions of rows sends only a few of them per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,3 +23,17 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in `order`, whole."""
     return top_per_key(rows, keys, order, 1, place="_place").drop("_place")
+
+
+def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Of the rows that share a key and a batch of a task's input, only the first.
+
+    Streaming deduplication has no step before its shuffle. After this one, a much-repeated key sends
+    a few rows from each task instead of all of them to one.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(firsts, rows.schema)

@@ -16,10 +16,7 @@ from pyspark.sql import types as T
 
 from pitwall.operators.joins import join_on
 from pitwall.scratch import reusable
-from pitwall.sizing import reads_little
-
-SLICE_ROWS_SETTING = "spark.pitwall.minSliceRows"
-DEFAULT_SLICE_ROWS = 8192
+from pitwall.sizing import min_slice_rows, reads_little
 
 _MAX_CUTS = 16_384
 _CUTS_PER_TASK = 32
@@ -135,10 +132,10 @@ def _over(window: WindowSpec, measures: Mapping[str, Measure]) -> dict[str, Colu
 
 def _draw_cuts(rows: DataFrame, keys: Sequence[str], place: Column) -> list[str]:
     """At most `_MAX_CUTS` random places within the large groups, ascending, as JSON texts."""
-    settings = rows.sparkSession.conf
-    wanted_cuts = min(_CUTS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")), _MAX_CUTS // 2)
+    spark = rows.sparkSession
+    wanted_cuts = min(_CUTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_CUTS // 2)
     total = rows.count()
-    slice_rows = max(int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), total / wanted_cuts)
+    slice_rows = max(min_slice_rows(spark), total / wanted_cuts)
     if total < slice_rows * _MIN_CUTS_PER_GROUP:
         return []
 

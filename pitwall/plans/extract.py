@@ -48,6 +48,7 @@ def is_missing(column: str) -> Column:
 
 
 def is_incomplete() -> Column:
+    """Whether the source lap lacks any of `LAP_COLUMNS`, and so is not published."""
     return reduce(or_, map(is_missing, LAP_COLUMNS))
 
 

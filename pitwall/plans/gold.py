@@ -40,6 +40,8 @@ def gold_measures(names: Iterable[str] | None = None) -> list[Column]:
 
 @dataclass(frozen=True)
 class GoldTable:
+    """What one gold table is called, what it groups by and what it measures."""
+
     name: str
     keys: tuple[str, ...]
     measures: tuple[str, ...]

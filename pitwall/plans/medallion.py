@@ -34,6 +34,7 @@ class Lakehouse:
 
 
 def new_run_id() -> str:
+    """The present UTC time as a token."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 

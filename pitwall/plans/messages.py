@@ -16,6 +16,7 @@ from pitwall.sources.shard_names import SHARD, route, shard_name
 
 
 def message_text() -> Column:
+    """The message's bytes as text, unchecked: it may not be valid UTF-8."""
     return F.col("msg_value").cast("string")
 
 

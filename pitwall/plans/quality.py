@@ -24,6 +24,7 @@ BLOCKING_CHECKS = ("session_key", "lap_number_range", "lap_time_range", "sector_
 
 
 def has_plausible_time() -> Column:
+    """Whether the lap time lies within `PLAUSIBLE_LAP_MS`, ends included."""
     return F.col("lap_time_ms").between(*PLAUSIBLE_LAP_MS)
 
 

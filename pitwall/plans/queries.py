@@ -28,7 +28,7 @@ from pitwall.sources.topics import (
     collect_offsets,
     committed_positions,
     end_offsets,
-    offset_in,
+    offsets_frame,
 )
 from pitwall.streaming.ingest import DEFAULT_GROUP, BronzeConsumer
 
@@ -106,20 +106,15 @@ def bronze_ingest_resume(spark: SparkSession, data_dir: str, group: str = DEFAUL
         consumer.run()
 
     partition = list(TOPIC_PARTITION)
+    resumed = offsets_frame(spark, positions).toDF(*partition, "resumed_from")
     landed = bronze.records().groupBy("_kafka_topic", "_kafka_partition").count().toDF(*partition, "landed")
     quarantined = consumer.quarantine().groupBy(partition).count().toDF(*partition, "quarantined")
     taken = consumer.progress().select(*partition, "first_offset", "next_offset")
     report = load(spark, data_dir, "lap_messages").select(partition).distinct()
-    for counts in (landed, quarantined, taken):
+    for counts in (resumed, landed, quarantined, taken):
         report = report.join(counts, partition, "left")
-    return report.select(
-        *partition,
-        offset_in(positions).alias("resumed_from"),
-        F.zeroifnull("landed").alias("landed"),
-        F.zeroifnull("quarantined").alias("quarantined"),
-        "first_offset",
-        F.coalesce("next_offset", offset_in(positions)).alias("next_offset"),
-    )
+    next_offset = F.coalesce("next_offset", "resumed_from")
+    return report.fillna(0, ["landed", "quarantined"]).withColumn("next_offset", next_offset)
 
 
 def bronze_run_scoped_ingest(spark: SparkSession, data_dir: str, scheduled_at: datetime = _SCHEDULED_RUN) -> DataFrame:

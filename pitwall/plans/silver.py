@@ -46,6 +46,7 @@ def broken_rules() -> dict[str, Column]:
 
 
 def is_rejected() -> Column:
+    """Whether any of `broken_rules` holds."""
     return reduce(or_, broken_rules().values())
 
 

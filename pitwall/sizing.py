@@ -1,9 +1,11 @@
 """How much a DataFrame reads, known before it runs. Plans that only suit small inputs ask here first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_SETTING = "spark.pitwall.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
+SLICE_ROWS_SETTING = "spark.pitwall.minSliceRows"
+DEFAULT_SLICE_ROWS = 8192
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -15,3 +17,8 @@ def input_bytes(rows: DataFrame) -> int:
 def reads_little(rows: DataFrame) -> bool:
     """Whether everything that `rows` reads is known to be less than one task's worth of bytes."""
     return input_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+
+
+def min_slice_rows(spark: SparkSession) -> int:
+    """The fewest rows that are worth splitting off a large group."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))

@@ -7,7 +7,7 @@ it lies; one with too few is first copied, row for row, into more files in a wor
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.timestamps import parse_timestamp
@@ -39,18 +39,22 @@ def replay_topic(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATC
 def replay_as_sent(records: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Bronze records as a stream whose batches follow the order of sending, as a watermark needs.
 
-    A record that has lost its send time takes its place by its arrival or, failing that, its event time.
+    A record that has lost its send time takes its place by its arrival or, failing that, its event
+    time. Within a batch, the copies of a lap stand together in the order of sending too.
     """
     other_times = (F.unix_millis(parse_timestamp(F.col(name))) for name in ("_bronze_written_at", "event_ts"))
+    timed = records.withColumn("sent_ms", F.coalesce("_kafka_timestamp", *other_times))
     folder = work_folder(records.sparkSession, "replay")
     batch_files, _ = _copy_layout(records, batches)
-    for batch in split_in_order(records, F.coalesce("_kafka_timestamp", *other_times), batches):
-        batch.repartition(batch_files).write.mode("append").parquet(str(folder))
+    order = ("record_id", "sent_ms", "_kafka_offset")
+    for batch in split_in_order(timed, "sent_ms", batches):
+        batch.repartitionByRange(batch_files, *order).sortWithinPartitions(*order).write.parquet(str(folder), "append")
     return _file_stream(records, str(folder), batch_files)
 
 
-def split_in_order(rows: DataFrame, value: Column, batches: int) -> Iterator[DataFrame]:
-    """All of `rows` in consecutive ranges of a number, of similar size. Nulls come first."""
+def split_in_order(rows: DataFrame, column: str, batches: int) -> Iterator[DataFrame]:
+    """All of `rows` in consecutive ranges of a numeric column, of similar size. Nulls come first."""
+    value = F.col(column)
     fractions = [index / batches for index in range(batches)]
     lowest_values = rows.agg(F.percentile_approx(value, fractions, 100)).first()[0] or []
     cuts = sorted(set(lowest_values))[1:]

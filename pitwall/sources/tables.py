@@ -36,6 +36,7 @@ class Table:
         self._layout = self._changes / "_layout.json"
 
     def exists(self) -> bool:
+        """Whether anything has been written, even if it had no rows."""
         return bool(self._changes.names() or self.location.names())
 
     def overwrite(self, rows: DataFrame, files: int | None = None, sort_by: Sequence[str] = ()) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.analytics.corrections import current
+from pitwall.analytics.corrections import latest_versions
 from pitwall.functions.numbers import positive
 from pitwall.operators.sliced_window import min_before, sliced_window
 from pitwall.schemas import LAP, PLAUSIBLE_LAP_MS, SESSION, SESSION_DRIVER
@@ -41,7 +41,7 @@ def maintain_timing_board(laps: DataFrame, board: Table, interval: str | None =
         if known_laps.exists():
             known = known_laps.read(matching=batch.select(*SESSION_DRIVER).distinct())
             versions = versions.unionByName(known, allowMissingColumns=True)
-        current_laps = stage(current(versions))
+        current_laps = stage(latest_versions(versions))
         board.upsert(timing_board(current_laps), SESSION_DRIVER)
         known_laps.upsert(current_laps.where("just_arrived").select(*BOARD_INPUT), LAP)
 

@@ -5,8 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from pitwall.operators.sliced_window import SLICE_ROWS_SETTING
-from pitwall.sizing import SMALL_INPUT_SETTING
+from pitwall.sizing import SLICE_ROWS_SETTING, SMALL_INPUT_SETTING
 
 # Nothing counts as small: results are staged, joins shuffle, and a group of a dozen rows is sliced.
 LARGE_DATA_PLANS = {

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from pitwall.dimensions import drivers, reports
 from pitwall.schemas import CALENDAR_ENTRY, ROSTER_CHANGE, SILVER
 from pitwall.sources.catalog import load
@@ -23,7 +21,7 @@ def roster(spark, *changes: tuple[str, str, int]):
 
 
 def test_batches_may_come_in_any_order_and_more_than_once(spark, odd_dir, tmp_path):
-    first, second, third = split_in_order(load(spark, odd_dir, "driver_roster"), F.col("change_id"), 3)
+    first, second, third = split_in_order(load(spark, odd_dir, "driver_roster"), "change_id", 3)
     dimension = Table(spark, tmp_path / "drivers")
     for batch in (third, first, second, first):
         drivers.upsert_drivers(batch, dimension)

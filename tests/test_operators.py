@@ -13,7 +13,7 @@ from pitwall.operators import sliced_window as sliced
 from pitwall.operators.components import component_roots
 from pitwall.operators.inversions import place_changes
 from pitwall.operators.joins import join_as_of, join_on, look_up
-from pitwall.operators.picks import top_per_key
+from pitwall.operators.picks import thin_repeats, top_per_key
 from pitwall.operators.quantiles import cumulative_histogram, histogram_mean, histogram_median, histogram_percentile
 from pitwall.operators.runs import covered_runs
 from tests.support.comparison import assert_same_rows, physical_plan, values
@@ -116,7 +116,7 @@ def test_an_as_of_join_takes_the_state_of_the_day(spark):
     states = table(spark, "key string, since date, team string", [("a", second, "old"), ("a", fourth, None)])
     days = [None, first, second, third, third, fourth]
     rows = table(spark, "key string, day date", [*(("a", day) for day in days), ("b", third)])
-    joined = values(join_as_of(rows, states, "key", "day", "since"), "key", "day", "team")
+    joined = values(join_as_of(rows, states, ["key"], "day", "since"), "key", "day", "team")
     assert [team for _, _, team in joined] == [None, None, "old", "old", "old", None, None]
 
 
@@ -133,3 +133,8 @@ def test_the_top_of_each_key_is_cut_before_the_shuffle(lopsided):
     top = top_per_key(lopsided, ["key"], ["id"], 2)
     assert "row_number(), 2, Partial" in physical_plan(top)
     assert values(top, "place") == [1] * 5 + [2] * 4
+
+
+def test_thinning_keeps_each_tasks_first_row_of_every_key(spark):
+    rows = spark.range(100, numPartitions=2).withColumn("key", F.when(F.col("id") != 7, "hot"))
+    assert values(thin_repeats(rows, "key"), "id") == [0, 7, 50]

@@ -5,12 +5,16 @@ import re
 import pytest
 
 from pitwall.analytics import queries as analytics
+from pitwall.analytics import tires
 from pitwall.audits import queries as audits
 from pitwall.dimensions import queries as dimensions
 from pitwall.plans import gold, messages, silver
 from pitwall.registry import QUERIES
+from pitwall.schemas import SILVER
 from pitwall.sources.catalog import load
-from tests.support.comparison import physical_plan
+from tests.support.comparison import physical_plan, values
+from tests.support.rows import at, frame, lap
+from tests.support.settings import LARGE_DATA_PLANS, settings
 
 _REPORT_MODULES = {module.__name__ for module in (analytics, audits, dimensions)}
 
@@ -37,6 +41,15 @@ def test_a_filter_on_decoded_messages_does_not_parse_them_again(spark, odd_dir):
     assert physical_plan(decoded).count("from_json(StructField(Driver") == 1
 
 
+@pytest.mark.parametrize(("versions", "shuffles"), [(2, 1), (300, 2)])
+def test_stints_take_one_shuffle_unless_a_lap_has_very_many_versions(spark, versions, shuffles):
+    corrections = [lap(ms=80_000 + second, event_timestamp=at(second)) for second in range(versions)]
+    with settings(spark, LARGE_DATA_PLANS):
+        stints = tires.stints(frame(spark, SILVER, [*corrections, lap(number=3), lap("B")]))
+        assert operators(physical_plan(stints), "Exchange") == shuffles
+        assert values(stints, "laps", "fastest_lap_ms") == [(1, 90_000), (2, 80_000 + versions - 1)]
+
+
 def test_race_reports_read_only_race_laps(spark, odd_dir):
     assert "EqualTo(session,R)" in physical_plan(analytics.lap_chart(spark, odd_dir))
 
