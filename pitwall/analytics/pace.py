@@ -4,10 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.analytics.corrections import current, current_race_laps
-from pitwall.functions.binding import let
 from pitwall.functions.numbers import positive
 from pitwall.operators.joins import join_on
-from pitwall.operators.projection import compute_once
 from pitwall.operators.quantiles import cumulative_histogram, histogram_median
 from pitwall.schemas import LAP, RACE, SECTORS, SESSION, SESSION_DRIVER
 from pitwall.scratch import reusable
@@ -16,9 +14,6 @@ QUICK_LAP_PERCENT = 107
 SLOW_LAP_PERCENT = 120
 SLOW_LAP_MIN_DRIVERS = 3
 
-# A lap that is exactly on the clipping limit must not be lost to rounding.
-_CLIP_TOLERANCE_MS = 1e-6
-
 
 def driver_totals(laps: DataFrame) -> DataFrame:
     """Per session and driver, the parts of a pace that add up: `laps`, `total_ms` and `fastest_lap_ms`."""
@@ -150,50 +145,3 @@ def field_slowdowns(laps: DataFrame) -> DataFrame:
         )
         .drop("period")
     )
-
-
-def clipped_pace(laps: DataFrame, deviations: float = 2.0) -> DataFrame:
-    """Each driver's pace per session after removing outlying laps again and again until none is left.
-
-    The iteration runs inside one row that holds the driver's current lap times, one per lap number,
-    so it needs no shuffle of its own however long it takes to settle.
-    """
-
-    def clip(state: Column, _: Column) -> Column:
-        def advanced(kept: Column) -> Column:
-            settled = F.size(kept) == F.size(state["kept"])
-            return _clipping(kept, state["rounds"] + (~settled).cast("int"), settled)
-
-        return F.when(state["settled"], state).otherwise(let(_without_outliers(state["kept"], deviations), advanced))
-
-    times = current(laps).groupBy(*SESSION_DRIVER).agg(F.sort_array(F.collect_list("lap_time_ms")).alias("times"))
-    # Every pass that is not the last removes a lap, so one pass per lap is always enough.
-    outcome = F.aggregate("times", _clipping(F.col("times"), F.lit(0), F.lit(False)), clip)
-    kept = F.col("outcome.kept")
-    return compute_once(times, outcome=outcome).select(
-        *SESSION_DRIVER,
-        F.size("times").cast("long").alias("laps"),
-        F.size(kept).cast("long").alias("laps_kept"),
-        "outcome.rounds",
-        _array_mean(kept).alias("clipped_avg_ms"),
-        F.array_max(kept).alias("slowest_kept_ms"),
-    )
-
-
-def _clipping(kept: Column, passes: Column, settled: Column) -> Column:
-    return F.struct(kept.alias("kept"), passes.alias("rounds"), settled.alias("settled"))
-
-
-def _array_mean(times: Column) -> Column:
-    return F.aggregate(times, F.lit(0.0), lambda total, time: total + time) / F.size(times)
-
-
-def _without_outliers(times: Column, deviations: float) -> Column:
-    def around(mean: Column) -> Column:
-        def within_limit(squares: Column) -> Column:
-            limit = deviations * F.sqrt(squares / F.greatest(F.size(times) - 1, F.lit(1))) + _CLIP_TOLERANCE_MS
-            return F.filter(times, lambda time: F.abs(time - mean) <= limit)
-
-        return F.aggregate(times, F.lit(0.0), lambda total, time: total + (time - mean) * (time - mean), within_limit)
-
-    return let(_array_mean(times), around)

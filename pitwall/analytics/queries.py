@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.analytics import corrections, pace, results, tires
+from pitwall.analytics import clipping, corrections, pace, results, tires
 from pitwall.sources.catalog import load
 
 
@@ -78,7 +78,7 @@ def slow_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_clipped_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's underlying pace per session, without stops and other outlying laps."""
-    return pace.clipped_pace(load(spark, data_dir, "lap_times"))
+    return clipping.clipped_pace(load(spark, data_dir, "lap_times"))
 
 
 def tire_stints(spark: SparkSession, data_dir: str) -> DataFrame:

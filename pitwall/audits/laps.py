@@ -33,9 +33,9 @@ def rejection_losses(records: DataFrame) -> DataFrame:
     """
     verdicts = reusable(with_required_fields(records).select("record_id", *SESSION, is_rejected().alias("rejected")))
     rejects = reusable(verdicts.where("rejected").groupBy("record_id", *SESSION).count())
-    # Rejects are few, so the valid ids are cut down to theirs before anything else is done with them.
-    valid_copies = verdicts.where(~F.col("rejected")).join(rejects.select("record_id"), "record_id", "left_semi")
-    saved = valid_copies.select("record_id", F.lit(True).alias("saved")).distinct()
+    # If the rejects are few enough to broadcast, Spark applies them before it shuffles the valid ids.
+    valid_ids = verdicts.where(~F.col("rejected")).select("record_id").distinct()
+    saved = valid_ids.join(rejects.select("record_id"), "record_id", "left_semi").withColumn("saved", F.lit(True))
     return (
         rejects.join(saved, "record_id", "left")
         .groupBy(*SESSION)

@@ -35,7 +35,7 @@ def forecast_examples(laps: DataFrame) -> DataFrame:
     time, compound = F.col("lap_time_ms"), F.col("tire_compound")
     usable = current_race_laps(laps).where(F.isnotnull("race_round") & has_plausible_time())
     recent_best = F.min(time).over(own_laps().rowsBetween(-7, 0))
-    judged = with_tire_age(usable.withColumn("tire_compound", F.when(compound.isin(*COMPOUNDS), compound))).withColumns(
+    marked = with_tire_age(usable.withColumn("tire_compound", F.when(compound.isin(*COMPOUNDS), compound))).withColumns(
         {"clean_ms": F.when(time <= recent_best * _CLEAN_FACTOR, time), "slowed": time > recent_best * _SLOWED_FACTOR}
     )
 
@@ -44,7 +44,7 @@ def forecast_examples(laps: DataFrame) -> DataFrame:
 
     pace = F.coalesce(F.avg("clean_ms").over(earlier(2)), F.last("clean_ms", ignorenulls=True).over(earlier(8)))
     history = stage(
-        judged.select(
+        marked.select(
             "record_id",
             *RACE_DRIVER,
             "lap_number",

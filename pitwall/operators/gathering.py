@@ -18,9 +18,12 @@ def gather_unless_skewed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows stay where they are, so that each of those steps can reduce them before it shuffles. The
     sample reads the key columns once more, so `rows` should be little more than a scan.
     """
-    return rows.repartition(*keys) if reads_little(rows) or not _has_large_key(rows, keys) else rows
+    return rows if has_large_key(rows, keys) else rows.repartition(*keys)
 
 
-def _has_large_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+def has_large_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample finds a key whose rows should not all go to one task. A small input has none."""
+    if reads_little(rows):
+        return False
     draws = rows.select(*keys).sample(1 / min_slice_rows(rows.sparkSession), seed=0).groupBy(*keys).count()
     return not draws.where(F.col("count") >= _LARGE_KEY_SLICES).isEmpty()

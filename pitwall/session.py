@@ -33,8 +33,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.log.level": "ERROR",
         # Streams share the session's generated code instead of compiling their own.
         "spark.sql.artifact.isolation.enabled": "false",
-        # On a local disk, Hadoop's defaults start a process for every checksum file and every rename.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        # On a local disk, the default manager starts several processes for every rename.
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         ),
