@@ -47,7 +47,7 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start passing each batch's new rows, or changed aggregates, and its number to `write`."""
     writer = triggered(stream, checkpoint, interval).outputMode(mode).foreachBatch(scratch_scope()(write))
-    with _unless_set(stream.sparkSession, _STATE_DEFAULTS):
+    with _unless_set(stream.sparkSession, _state_defaults(stream.sparkSession)):
         return writer.start()
 
 
@@ -67,6 +67,14 @@ def finish(*queries: StreamingQuery, stop_when: Callable[[], bool] = lambda: Fal
             query.stop()
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition gets a state store and is never coalesced, so one machine should have one per core."""
+    context = spark.sparkContext
+    if context.master.partition("[")[0] != "local":
+        return _STATE_DEFAULTS
+    return {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the user has not chosen, for one block. A query copies them as it starts."""

@@ -92,6 +92,14 @@ def test_a_late_record_unites_two_bursts(arrive, live):
     assert bursts_after(1) == [3]
 
 
+def test_state_is_kept_on_disk_without_changing_the_callers_session(spark, arrive, live):
+    before = dict(spark.conf.getAll)
+    query = monitors.maintain_activity(arrive(BRONZE, record(event())), live)
+    finish(query)
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.getAll == before
+
+
 def test_late_laps_reach_the_side_table_once(spark, arrive, live, tmp_path: Path):
     for seconds in (601, 600):
         stream = arrive(SILVER, lap(number=seconds, bronze_written_at=at(seconds)))
