@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import join_on
-from pitwall.scratch import stage
+from pitwall.scratch import LoopState
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -17,13 +17,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
     The roots themselves have no row.
     """
     one, other = edges.columns
-    links = stage(
+    state = LoopState()
+    links = state.stage(
         edges.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
         .distinct()
     )
     while not _only_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = state.stage(_small_star(_large_star(links)))
     return links
 
 

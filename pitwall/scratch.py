@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from pitwall.filesystem import Location, OwnLocation
 from pitwall.sizing import reads_little
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[OwnLocation] | None] = ContextVar("scratch_scope", default=None)
 
@@ -24,7 +26,7 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def work_folder(spark: SparkSession, label: str) -> Location:
+def work_folder(spark: SparkSession, label: str) -> OwnLocation:
     """A new folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
     folder = OwnLocation(spark, _shared_folder(spark), f"pitwall-{label}")
     scope = _scope.get()
@@ -54,11 +56,49 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage as a checkpoint does, and later plans can also prune the table's columns
     and choose their joins by its true size.
     """
-    path = str(work_folder(rows.sparkSession, "stage") / "rows")
+    return _stage_in(work_folder(rows.sparkSession, "stage"), rows, partition_by)
+
+
+def _stage_in(folder: Location, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    path = str(folder / "rows")
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class LoopState:
+    """The table that a loop hands from one pass to the next. Staging a pass frees the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: OwnLocation | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, work_folder(rows.sparkSession, "loop")
+        staged = _stage_in(self._folder, rows)
+        if previous is not None:
+            previous.remove()
+        return staged
+
+
+def staged_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a DataFrame so that its result is staged and all that led to it is freed.
+
+    The job's own staged tables go when it returns, and each step's shuffle files when that step ends.
+    """
+
+    @wraps(job)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        folder, setting = work_folder(spark, "result"), spark.conf.get(_FREE_SHUFFLES_SETTING)
+        spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+        try:
+            with scratch_scope():
+                return _stage_in(folder, job(rows, *args, **kwargs))
+        finally:
+            spark.conf.set(_FREE_SHUFFLES_SETTING, setting)
+
+    return run
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows` in a form that is cheap to read repeatedly: staged, unless recomputing costs less."""
     return rows if reads_little(rows) else stage(rows)
