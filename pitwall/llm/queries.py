@@ -3,15 +3,74 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontamination, exact_dedup, secret_scan
+from pitwall.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    license_scan,
+    line_dedup,
+    near_dedup,
+    packing,
+    secret_scan,
+    suffix_dedup,
+)
 from pitwall.llm.corpus import load_benchmark, load_documents
 
+CLOSE_SIMILARITY = 0.85
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where and in which words it does."""
+    return license_scan.find_licenses(load_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"),
+        "notices",
+    )
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other numbers, names and units."""
     return decontamination.contamination(load_documents(spark, data_dir), load_benchmark(spark, data_dir))
 
 
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier document has."""
+    return suffix_dedup.remove_repeated_strings(load_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that has seen none of the quarter that is `held_out`."""
+    documents = load_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = language_id.fit_language_model(documents.where(~held_out))
+    predictions = language_id.identify_languages(documents, model)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "byte_share")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
+    return packing.pack_documents(load_documents(spark, data_dir)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under a similarity of 0.85 between sets of five-word shingles."""
+    return near_dedup.near_duplicates(load_documents(spark, data_dir), CLOSE_SIMILARITY)
+
+
+def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that occurred before, and the byte offsets that those lines had."""
+    return line_dedup.remove_repeated_units(load_documents(spark, data_dir))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets, counted and listed. `base_sha256` digests those found by shape alone."""
 

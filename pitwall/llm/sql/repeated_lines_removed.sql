@@ -1,0 +1,16 @@
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, list_append(regexp_extract_all(coalesce(text, ''), '[^\n]*\n|[^\n]+'), '') AS parts FROM documents)
+), judged AS (
+    SELECT *, sum(strlen(line)) OVER (PARTITION BY doc_id ORDER BY place)::BIGINT AS line_end,
+        len(words) >= 4 AND row_number() OVER (PARTITION BY words ORDER BY doc_id, place) > 1 AS repeated
+    FROM (SELECT *, regexp_extract_all(lower(line), '[^\x20\x09-\x0D]+') AS words FROM lines)
+), runs AS (
+    SELECT doc_id, {'start': min(line_end - strlen(line)), 'end': max(line_end)} AS run
+    FROM (SELECT *, count(*) FILTER (NOT repeated) OVER (PARTITION BY doc_id ORDER BY place) AS kept_before FROM judged)
+    WHERE repeated GROUP BY doc_id, kept_before
+)
+SELECT doc_id, max(line_end) AS n_bytes, coalesce(sum(strlen(line)) FILTER (repeated), 0)::BIGINT AS n_removed,
+    coalesce((SELECT list(run ORDER BY run) FROM runs WHERE runs.doc_id = judged.doc_id), []) AS removed,
+    string_agg(line, '' ORDER BY place) FILTER (NOT repeated) AS text
+FROM judged GROUP BY doc_id
