@@ -7,6 +7,7 @@ nothing that would change the licence.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,15 +30,20 @@ _NOTICES = """array<struct<
 >>"""
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W0-9_]+")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "noderivs": "noderivatives"}
-_NEGATIONS = {"not", "no", "never"}
+_NEGATIONS = {"not", "never"}
 # Words that tell a licence from its relatives, besides those of the licences' own identifiers.
 _QUALIFIERS = {"lesser", "affero", "library", "noncommercial", "sharealike", "noderivatives", "neither", "endorse"}
 
-_COMPRESSION_LEVEL = 6
+# These settings leave literals uncoded. On so few bytes, a Huffman table's cost would swamp the savings.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4, "hash_log": 12, "window_log": 17}
+# The compressor does not index the last bytes of a dictionary.
+_DICTIONARY_TAIL = bytes(8)
 # A template is worth aligning if it saves this share of what it saves on its own wording.
 _MIN_SAVING = 0.2
 # A notice may be this many times as long as its template, for its comment marks and indentation.
 _STRETCH = 2
+# Enough characters for the two words next to a place.
+_MARGIN = 24
 
 
 def find_licenses(
@@ -56,13 +62,15 @@ def find_licenses(
     Rows are scanned as they come, so repeated rows and null ids each get their own result. A null or empty
     text has no notices.
     """
-    wordings = [(name, wording) for name, variants in templates.items() for wording in variants]
-    reach = _STRETCH * max(_reach(wording, cues) for _, wording in wordings)
+    wordings = [(name, " ".join(wording.split())) for name, variants in templates.items() for wording in variants]
+    for _, wording in wordings:
+        if not re.search(cues, wording, re.IGNORECASE):
+            raise ValueError(f"no cue occurs in the template {wording!r}")
     schema = T.StructType().add("doc_id", T.LongType()).add("notices", T.DataType.fromDDL(_NOTICES))
     notices_type = to_arrow_type(schema["notices"].dataType)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = _Scanner(wordings, cues, reach, max_difference)
+        scanner = _Scanner(wordings, cues, max_difference)
         for batch in batches:
             has_cue = pc.match_substring_regex(batch["text"], cues, ignore_case=True).to_pylist()
             found = [
@@ -74,14 +82,6 @@ def find_licenses(
     return texts(documents).mapInArrow(scan, schema)
 
 
-def _reach(wording: str, cues: str) -> int:
-    """The longest stretch of a wording that has no cue."""
-    stretches = re.split(cues, " ".join(wording.split()), flags=re.IGNORECASE)
-    if len(stretches) == 1:
-        raise ValueError(f"no cue occurs in the template {wording!r}")
-    return max(map(len, stretches))
-
-
 def _normalised(word: str) -> str:
     word = word.lower().removesuffix(".0")
     return _SPELLINGS.get(word, word)
@@ -92,34 +92,75 @@ def _words(text: str) -> list[str]:
 
 
 def _compressor(words: Sequence[str] = ()) -> zstandard.ZstdCompressor:
-    primer = zstandard.ZstdCompressionDict(_joined(words), zstandard.DICT_TYPE_RAWCONTENT) if words else None
-    return zstandard.ZstdCompressor(_COMPRESSION_LEVEL, primer)
+    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    dictionary = zstandard.ZstdCompressionDict(_joined(words) + _DICTIONARY_TAIL, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 def _joined(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
 
-@dataclass(frozen=True)
 class _Template:
-    license: str
-    words: list[str]
-    compressor: zstandard.ZstdCompressor
+    def __init__(self, name: str, wording: str, qualifiers: set[str]):
+        self.license, self.words = name, _words(wording)
+        self.compressor = _compressor(self.words)
+        self.own_saving = len(_compressor().compress(_joined(self.words))) - self.size_of(self.words)
+        # Numbers matter where they are the licence's version, not where they count its clauses.
+        self.decisive = qualifiers | (set(_words(name)) & set(self.words))
+
+    def size_of(self, words: Sequence[str]) -> int:
+        return len(self.compressor.compress(_joined(words)))
+
+
+@dataclass(frozen=True)
+class _Scale:
+    """Templates of similar length. They get blocks to match, since a long block would drown a short notice."""
+
+    templates: list[_Template]
+    longest: int
+    reach: int
+
+    def blocks(self, cues: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        """The stretches within `reach` of a cue, with long ones cut so that any notice lies whole in some block."""
+        stretches: list[list[int]] = []
+        for start, end in cues:
+            if stretches and start - self.reach <= stretches[-1][1]:
+                stretches[-1][1] = end + self.reach
+            else:
+                stretches.append([max(start - self.reach, 0), end + self.reach])
+        for start, end in stretches:
+            for low in range(start, max(end - self.longest, start + 1), self.longest):
+                yield low, min(low + 2 * self.longest, end)
 
 
 class _Scanner:
-    def __init__(self, wordings: Sequence[tuple[str, str]], cues: str, reach: int, max_difference: float):
-        self._cues = re.compile(rf"(?:{cues})\w{{0,8}}", re.IGNORECASE)
-        self._reach, self._max_difference = reach, max_difference
-        self._longest = _STRETCH * max(len(wording) for _, wording in wordings)
+    def __init__(self, wordings: Sequence[tuple[str, str]], cues: str, max_difference: float):
+        self._cues = re.compile(cues, re.IGNORECASE)
+        self._max_difference = max_difference
         self._plain = _compressor()
-        self._templates = [_Template(name, _words(text), _compressor(_words(text))) for name, text in wordings]
-        self._own_savings = np.maximum([self._savings(each.words, [each])[0] for each in self._templates], 1)
-        in_names = {word for name, _ in wordings for word in _words(name) if word.isalpha()}
-        self._decisive = _NEGATIONS | _QUALIFIERS | in_names
+        qualifiers = _NEGATIONS | _QUALIFIERS | {word for name, _ in wordings for word in _words(name) if word.isalpha()}
+        by_length = defaultdict(list)
+        for name, wording in wordings:
+            by_length[len(wording).bit_length() // 2].append((name, wording))
+        self._scales = [
+            _Scale(
+                [_Template(name, wording, qualifiers) for name, wording in alike],
+                longest=_STRETCH * max(len(wording) for _, wording in alike),
+                reach=_STRETCH * max(len(part) for _, wording in alike for part in self._cues.split(wording)) + _MARGIN,
+            )
+            for alike in by_length.values()
+        ]
 
     def notices(self, text: str) -> list[dict]:
-        found = [notice for start, end in self._blocks(text) for notice in self._confirmed(text, start, end)]
+        cues = [cue.span() for cue in self._cues.finditer(text)]
+        found = [
+            notice
+            for scale in self._scales
+            for block in scale.blocks(cues)
+            for notice in self._confirmed(scale.templates, text, *block)
+        ]
         taken, standing = bytearray(len(text)), []
         for _, notice in sorted(found, key=lambda each: -each[0]):
             span = slice(notice["start"], notice["end"])
@@ -128,45 +169,23 @@ class _Scanner:
                 standing.append(notice)
         return sorted(standing, key=lambda notice: notice["start"])
 
-    def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        """The stretches near cues, with long ones cut so that any notice lies whole in some block."""
-        stretches: list[list[int]] = []
-        for cue in self._cues.finditer(text):
-            start, end = max(cue.start() - self._reach, 0), min(cue.end() + self._reach, len(text))
-            if stretches and start <= stretches[-1][1]:
-                stretches[-1][1] = end
-            else:
-                stretches.append([start, end])
-        for start, end in stretches:
-            for low in range(start, max(end - self._longest, start + 1), self._longest):
-                yield low, min(low + 2 * self._longest, end)
-
-    def _savings(self, words: Sequence[str], templates: Sequence[_Template]) -> np.ndarray:
-        block = _joined(words)
-        return len(self._plain.compress(block)) - np.array([len(each.compressor.compress(block)) for each in templates])
-
-    def _confirmed(self, text: str, start: int, end: int) -> Iterator[tuple[int, dict]]:
+    def _confirmed(self, templates: list[_Template], text: str, start: int, end: int) -> Iterator[tuple[int, dict]]:
         """A block's notices in order of saving, each with the number of words that speak for it."""
-        matches = list(_WORD.finditer(text, start, end))
+        around = _WORD.finditer(text, max(start - _MARGIN, 0), end + _MARGIN)
+        matches = [match for match in around if start < match.end() and match.start() < end]
         words = [_normalised(match[0]) for match in matches]
-        savings = self._savings(words, self._templates)
-        for index in np.argsort(-savings, kind="stable"):
-            if savings[index] < _MIN_SAVING * self._own_savings[index]:
-                continue
-            template = self._templates[index]
-            decisive = self._decisive.union(_words(template.license)).difference(_clause_numbers(template))
+        plain_size = len(self._plain.compress(_joined(words)))
+        savings = {template: plain_size - template.size_of(words) for template in templates}
+        winners = [template for template, saved in savings.items() if saved >= _MIN_SAVING * template.own_saving]
+        for template in sorted(winners, key=savings.get, reverse=True):
             for first, last, missing, added in _occurrences(template.words, words, self._max_difference):
-                if decisive.isdisjoint(missing + added) and _NEGATIONS.isdisjoint(words[max(first - 2, 0) : first]):
-                    place = {"start": matches[first].start(), "end": matches[last - 1].end()}
-                    evidence = {"saved_bytes": int(savings[index]), "missing": missing, "added": added}
+                place = {"start": matches[first].start(), "end": matches[last - 1].end()}
+                lead_in = _words(text[max(place["start"] - _MARGIN, 0) : place["start"]])[-2:]
+                if template.decisive.isdisjoint(missing + added) and _NEGATIONS.isdisjoint(lead_in):
+                    evidence = {"saved_bytes": savings[template], "missing": missing, "added": added}
                     yield len(template.words) - len(missing + added), {"license": template.license, **place, **evidence}
 
 
-def _clause_numbers(template: _Template) -> set[str]:
-    """Digits that a template does not use as a version, and that may therefore number its clauses."""
-    return set("123456789").difference(template.words)
-
-
 def _occurrences(wanted: list[str], words: list[str], max_difference: float) -> Iterator[tuple[int, int, list, list]]:
     """The stretches of `words` within a few edits of `wanted`, best first: bounds, missing and added words."""
     allowed, present = int(max_difference * len(wanted)), set(words)
