@@ -4,103 +4,49 @@ A pass removes every lap that is too many standard deviations from the mean of t
 Passes repeat until one removes nothing, however many that takes.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.analytics.corrections import latest_versions
-from pitwall.functions.binding import let
-from pitwall.operators.gathering import has_large_key
+from pitwall.analytics.corrections import current
 from pitwall.operators.joins import join_on
-from pitwall.operators.projection import compute_once
 from pitwall.schemas import SESSION_DRIVER
-from pitwall.scratch import stage
+from pitwall.scratch import LoopState, stage
 
 # A lap that is exactly on the limit must not be lost to rounding.
 _TOLERANCE_MS = 1e-6
 
 
 def clipped_pace(laps: DataFrame, deviations: float = 2.0) -> DataFrame:
-    """Per session and driver: current `laps`, `laps_kept`, the passes that removed any, and the kept laps' pace."""
-    if has_large_key(laps, SESSION_DRIVER):
-        return clip_by_joins(latest_versions(laps), deviations)
-    return clip_within_rows(latest_versions(laps.repartition(*SESSION_DRIVER)), deviations)
-
-
-def clip_within_rows(current_laps: DataFrame, deviations: float) -> DataFrame:
-    """Clip each driver's times inside one row, so that no pass needs a shuffle. Every group must fit a row."""
-
-    def state(kept: Column, passes: Column, settled: Column) -> Column:
-        # The kept times are always a range, and Spark copies the state at every step, so its ends stand for it.
-        ends = (F.array_min(kept).alias("low"), F.array_max(kept).alias("high"))
-        return F.struct(*ends, F.size(kept).alias("size"), passes.alias("passes"), settled.alias("settled"))
-
-    def kept_by(outcome: Column) -> Column:
-        return F.filter("times", lambda time: time.between(outcome["low"], outcome["high"]))
-
-    def next_pass(before: Column, _: Column) -> Column:
-        def after(kept: Column) -> Column:
-            settled = F.size(kept) == before["size"]
-            return state(kept, before["passes"] + (~settled).cast("int"), settled)
+    """Per session and driver: current `laps`, `laps_kept`, the passes that removed any, and the kept laps' pace.
 
-        remaining = let(kept_by(before), lambda times: _without_outliers(times, deviations))
-        return F.when(before["settled"], before).otherwise(let(remaining, after))
-
-    groups = current_laps.groupBy(*SESSION_DRIVER).agg(F.sort_array(F.collect_list("lap_time_ms")).alias("times"))
-    # Every pass that is not the last removes a lap, so one pass per lap is always enough.
-    outcome = F.aggregate("times", state(F.col("times"), F.lit(0), F.lit(False)), next_pass)
-    return compute_once(groups, outcome=outcome).select(
-        *SESSION_DRIVER,
-        F.size("times").cast("long").alias("laps"),
-        F.col("outcome.size").cast("long").alias("laps_kept"),
-        F.col("outcome.passes").alias("rounds"),
-        _mean(kept_by(F.col("outcome"))).alias("clipped_avg_ms"),
-        F.col("outcome.high").alias("slowest_kept_ms"),
+    The kept times are always a range, so one row per group is all that a pass hands on. Each pass is a join
+    and an aggregate over the groups that still change, and no group has to fit in a task.
+    """
+    time, mean = F.col("lap_time_ms"), F.col("mean")
+    has_outlier = F.greatest(F.col("high") - mean, mean - F.col("low")) > F.col("limit")
+    times, state = stage(current(laps).select(*SESSION_DRIVER, time)), LoopState()
+
+    whole = times.groupBy(*SESSION_DRIVER).agg(*_summary(deviations))
+    groups = state.stage(whole.withColumns({"laps": F.col("laps_kept"), "rounds": F.lit(0)}))
+    while not groups.where(has_outlier).isEmpty():
+        clipped = (
+            join_on(times, groups.where(has_outlier), SESSION_DRIVER)
+            .where(time.between(F.col("low"), F.col("high")) & (F.abs(time - mean) <= F.col("limit")))
+            .groupBy(*SESSION_DRIVER, "laps", (F.col("rounds") + 1).alias("rounds"))
+            .agg(*_summary(deviations))
+        )
+        groups = state.stage(groups.where(~has_outlier).unionByName(clipped))
+    return groups.select(
+        *SESSION_DRIVER, "laps", "laps_kept", "rounds", mean.alias("clipped_avg_ms"), F.col("high").alias("slowest_kept_ms")
     )
 
 
-def clip_by_joins(current_laps: DataFrame, deviations: float) -> DataFrame:
-    """Clip groups of any size. Each pass is an aggregate and a join over the groups that still change."""
-    time, mean = F.col("lap_time_ms"), F.col("mean")
-    summary = (
-        F.count("*").alias("size"),
+def _summary(deviations: float) -> list[Column]:
+    time = F.col("lap_time_ms")
+    return [
+        F.count("*").alias("laps_kept"),
         F.avg(time).alias("mean"),
         F.min(time).alias("low"),
         F.max(time).alias("high"),
         (deviations * F.zeroifnull(F.stddev_samp(time)) + _TOLERANCE_MS).alias("limit"),
-    )
-
-    remaining, passes = stage(current_laps.select(*SESSION_DRIVER, time)), []
-    while not passes or not remaining.isEmpty():
-        passes.append(stage(remaining.groupBy(*SESSION_DRIVER).agg(*summary)))
-        unsettled = passes[-1].where(F.greatest(F.col("high") - mean, mean - F.col("low")) > F.col("limit"))
-        kept = join_on(remaining, unsettled, SESSION_DRIVER).where(F.abs(time - mean) <= F.col("limit"))
-        remaining = stage(kept.select(*SESSION_DRIVER, time))
-
-    return (
-        reduce(DataFrame.union, passes)
-        .groupBy(*SESSION_DRIVER)
-        .agg(
-            F.max("size").alias("laps"),
-            F.min("size").alias("laps_kept"),
-            (F.count("*") - 1).cast("int").alias("rounds"),
-            F.min_by(mean, "size").alias("clipped_avg_ms"),
-            F.min("high").alias("slowest_kept_ms"),
-        )
-    )
-
-
-def _mean(times: Column) -> Column:
-    return F.aggregate(times, F.lit(0.0), lambda total, time: total + time) / F.size(times)
-
-
-def _without_outliers(times: Column, deviations: float) -> Column:
-    def around(mean: Column) -> Column:
-        def within_limit(squares: Column) -> Column:
-            limit = deviations * F.sqrt(squares / F.greatest(F.size(times) - 1, F.lit(1))) + _TOLERANCE_MS
-            return F.filter(times, lambda time: F.abs(time - mean) <= limit)
-
-        return F.aggregate(times, F.lit(0.0), lambda total, time: total + (time - mean) * (time - mean), within_limit)
-
-    return let(_mean(times), around)
+    ]

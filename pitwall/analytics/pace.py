@@ -8,7 +8,7 @@ from pitwall.functions.numbers import positive
 from pitwall.operators.joins import join_on
 from pitwall.operators.quantiles import cumulative_histogram, histogram_median
 from pitwall.schemas import LAP, RACE, SECTORS, SESSION, SESSION_DRIVER
-from pitwall.scratch import reusable
+from pitwall.scratch import stage
 
 QUICK_LAP_PERCENT = 107
 SLOW_LAP_PERCENT = 120
@@ -108,7 +108,7 @@ def ideal_laps(laps: DataFrame) -> DataFrame:
     best_sectors = [f"best_{sector}" for sector in SECTORS]
     sources = {"best_lap_ms": "lap_time_ms", **dict(zip(best_sectors, SECTORS))}
     least = [F.min(positive(F.col(source))).alias(name) for name, source in sources.items()]
-    bests = reusable(current(laps).groupBy(*SESSION_DRIVER).agg(*least))
+    bests = stage(current(laps).groupBy(*SESSION_DRIVER).agg(*least))
     session_ideals = bests.groupBy(*SESSION).agg(sum(map(F.min, best_sectors)).alias("session_ideal_ms"))
     ideal = sum(map(F.col, best_sectors))
     return join_on(bests, session_ideals, SESSION).select(

@@ -10,7 +10,7 @@ from pitwall.analytics.corrections import current, current_race_laps, own_laps,
 from pitwall.operators.inversions import place_changes
 from pitwall.operators.sliced_window import group_min, max_before, position, sliced_rank, sliced_window
 from pitwall.schemas import QUALIFYING_SESSION, RACE, RACE_DRIVER, SESSION, SESSION_DRIVER
-from pitwall.scratch import reusable
+from pitwall.scratch import stage
 
 
 def leaderboard(laps: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def leaderboard(laps: DataFrame) -> DataFrame:
         .agg(F.min(best_lap).alias("best"))
         .select(*SESSION_DRIVER, "best.*")
     )
-    ranked = sliced_rank(reusable(bests), SESSION, "best_lap_ms", "driver", "place", fastest=group_min("best_lap_ms"))
+    ranked = sliced_rank(stage(bests), SESSION, "best_lap_ms", "driver", "place", fastest=group_min("best_lap_ms"))
     gap = (F.col("best_lap_ms") - F.col("fastest")).alias("gap_ms")
     return ranked.select(*SESSION_DRIVER, "place", "best_lap_ms", "lap_number", "tire_compound", gap)
 
@@ -35,7 +35,7 @@ def place_finishers(totals: DataFrame) -> DataFrame:
     """
     distance_then_time = [(-F.col("laps")).alias("negated_laps"), F.col("race_time_ms")]
     placed = sliced_window(
-        reusable(totals),
+        stage(totals),
         RACE,
         [-F.col("laps"), "race_time_ms", "driver"],
         place=position(),
@@ -66,7 +66,7 @@ def _race_progress(laps: DataFrame) -> DataFrame:
 
 def running_order(laps: DataFrame) -> DataFrame:
     """Every driver's place after each lap of a race, with the gaps ahead and the places just gained."""
-    progress = reusable(_race_progress(laps).select(*RACE_DRIVER, "lap_index", "lap_number", "race_time_ms"))
+    progress = stage(_race_progress(laps).select(*RACE_DRIVER, "lap_index", "lap_number", "race_time_ms"))
     placed = sliced_window(
         progress,
         [*RACE, "lap_index"],

@@ -13,7 +13,7 @@ from pitwall.operators.quantiles import cumulative_histogram, histogram_mean, hi
 from pitwall.operators.runs import covered_runs, gaps_before_runs
 from pitwall.operators.sliced_window import max_before, sliced_window
 from pitwall.schemas import DURATION_TEXTS, SESSION
-from pitwall.scratch import reusable
+from pitwall.scratch import stage
 from pitwall.sources.shard_names import is_shard_file, line_address, name_tokens, route
 
 _PARTITION = ("_kafka_topic", "_kafka_partition")
@@ -91,7 +91,7 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that never reached bronze, between each partition's first and last."""
     runs = covered_runs(records.dropna(subset=list(_MESSAGE)), _PARTITION, "_kafka_offset")
-    ordered = sliced_window(reusable(runs), _PARTITION, ["run_first"], previous_last=max_before("run_last"))
+    ordered = sliced_window(stage(runs), _PARTITION, ["run_first"], previous_last=max_before("run_last"))
     return gaps_before_runs(ordered, _PARTITION, F.col("previous_last"), "offsets_missing")
 
 

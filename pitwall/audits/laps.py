@@ -10,7 +10,7 @@ from pitwall.plans.extract import LAP_COLUMNS, is_incomplete, is_missing
 from pitwall.plans.messages import decode
 from pitwall.plans.silver import is_rejected, with_required_fields
 from pitwall.schemas import SECTORS, SESSION, SESSION_DRIVER
-from pitwall.scratch import reusable
+from pitwall.scratch import stage
 
 
 def incomplete_laps(source_laps: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def rejection_losses(records: DataFrame) -> DataFrame:
 
     A record without an id cannot be matched with any copy, and is counted apart.
     """
-    verdicts = reusable(with_required_fields(records).select("record_id", *SESSION, is_rejected().alias("rejected")))
-    rejects = reusable(verdicts.where("rejected").groupBy("record_id", *SESSION).count())
+    verdicts = stage(with_required_fields(records).select("record_id", *SESSION, is_rejected().alias("rejected")))
+    rejects = stage(verdicts.where("rejected").groupBy("record_id", *SESSION).count())
     # If the rejects are few enough to broadcast, Spark applies them before it shuffles the valid ids.
     valid_ids = verdicts.where(~F.col("rejected")).select("record_id").distinct()
     saved = valid_ids.join(rejects.select("record_id"), "record_id", "left_semi").withColumn("saved", F.lit(True))
@@ -82,7 +82,7 @@ def reconcile_layers(messages: DataFrame, records: DataFrame, laps: DataFrame) -
     columns = ["record_id", *SESSION]
     layers = {"topic": decode(messages, columns), "bronze": records, "silver": laps}
     topic, bronze, silver = (rows.select(*columns, F.lit(name).alias("layer")) for name, rows in layers.items())
-    sightings = reusable(
+    sightings = stage(
         topic.union(bronze)
         .union(silver)
         .where(F.isnotnull("record_id"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.audits import bronze, flushes, laps, topic, volume
+from pitwall.audits import bronze, laps, topic, volume
 from pitwall.scratch import work_folder
 from pitwall.sources.catalog import load
 from pitwall.sources.tables import Table
@@ -28,11 +28,6 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.group_lag(load(spark, data_dir, "consumer_commits"), load(spark, data_dir, "lap_messages"))
 
 
-def ingest_flush_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flushes to bronze that fall due at 20 records per shard or after 3 seconds."""
-    return flushes.flush_log(load(spark, data_dir, "lap_messages"))
-
-
 def shard_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the archived bronze folder, with their broken and misrouted lines."""
     return bronze.inventory(load(spark, data_dir, "shard_lines"))

@@ -18,7 +18,7 @@ from pitwall.operators.sliced_window import (
 )
 from pitwall.plans.messages import decode, is_decodable, message_text
 from pitwall.schemas import LAP_EVENT, MESSAGE_ID, TOPIC_PARTITION
-from pitwall.scratch import reusable
+from pitwall.scratch import stage
 from pitwall.sources.topics import committed_positions
 
 ALLOWED_LATENESS_SECONDS = (1, 10, 60, 600, 3600, 86400)
@@ -79,7 +79,7 @@ def lateness_profile(messages: DataFrame, allowed_seconds: tuple[int, ...] = ALL
     """
     event_us = F.unix_micros(parse_timestamp(F.col("event_ts")))
     events = compute_once(decode(messages, ["event_ts"]), event_us=event_us).select(*MESSAGE_ID, "event_us").dropna()
-    ordered = sliced_window(reusable(events), TOPIC_PARTITION, ["msg_offset"], newest_us=max_before("event_us"))
+    ordered = sliced_window(stage(events), TOPIC_PARTITION, ["msg_offset"], newest_us=max_before("event_us"))
     lateness = F.greatest(F.col("newest_us") - F.col("event_us"), F.lit(0))
     losses = [
         F.struct(F.lit(seconds).alias("allowed_seconds"), F.count_if(lateness > seconds * 10**6).alias("late_messages"))
@@ -101,7 +101,7 @@ def group_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     offsets in which no group stands enter as a single row.
     """
     partition = list(TOPIC_PARTITION)
-    positions = reusable(committed_positions(commits))
+    positions = stage(committed_positions(commits))
     entered = positions.select(*partition, quotient(F.col("next_offset"), _OFFSETS_PER_BLOCK).alias("block")).distinct()
     stretches = (
         messages.withColumn("block", quotient(F.col("msg_offset"), _OFFSETS_PER_BLOCK))
@@ -117,7 +117,7 @@ def group_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     )
     line = stretches.unionByName(positions.withColumn("messages", F.lit(0)), allowMissingColumns=True)
     summed = sliced_window(
-        reusable(line),
+        stage(line),
         partition,
         # Offsets descend; a stretch has no group name, so it comes before the groups that stand on it.
         [F.bitwise_not("next_offset"), "group_name"],

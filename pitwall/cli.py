@@ -12,6 +12,7 @@ from pitwall.registry import QUERIES
 from pitwall.scratch import scratch_scope
 from pitwall.session import build_session
 from pitwall.sources.bronze_folder import BronzeFolder
+from pitwall.sources.shard_names import DEFAULT_PREFIX
 from pitwall.sources.topics import DEFAULT_TOPIC, EARLIEST, LATEST, FolderTopic, KafkaTopic, Topic
 from pitwall.streaming import layers
 from pitwall.streaming.ingest import DEFAULT_GROUP, BronzeConsumer
@@ -20,10 +21,14 @@ from pitwall.streaming.runner import finish
 Arguments = argparse.Namespace
 
 
+def _lake(spark: SparkSession, args: Arguments) -> medallion.Lakehouse:
+    return medallion.Lakehouse(spark, args.lake, args.prefix)
+
+
 def _topic(spark: SparkSession, args: Arguments) -> Topic:
     if args.servers:
-        return KafkaTopic(spark, args.servers, args.topic, args.partitions, args.batch_messages)
-    return FolderTopic(spark, args.topic_folder, args.topic, args.partitions, args.batch_files)
+        return KafkaTopic(spark, args.servers, args.partitions, args.topic, args.batch_messages)
+    return FolderTopic(spark, args.topic_folder, args.topic, args.partitions or 1, args.batch_files)
 
 
 def _source_laps(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -40,16 +45,23 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land the topic's messages in bronze."""
-    bronze = medallion.Lakehouse(spark, args.lake).bronze
+    bronze = _lake(spark, args).bronze
     consumer = BronzeConsumer(_topic(spark, args), bronze, args.group, args.start, args.run_id)
     print(consumer.run(args.interval, args.clear_session, args.idle))
     if args.recover:
         maintenance.recover_quarantine(consumer.quarantine(), bronze)
 
 
+def _deliver(spark: SparkSession, args: Arguments) -> None:
+    """Publish the timing source's laps, land them in bronze, and show what was sent and landed per session."""
+    bronze, laps = _lake(spark, args).bronze, _source_laps(spark, args)
+    medallion.publish_and_land(laps, BronzeConsumer(_topic(spark, args), bronze, args.group, args.start, args.run_id))
+    medallion.delivery_report(laps, bronze.records(args.run_id)).show()
+
+
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Rebuild silver from bronze, or merge one run's records into it."""
-    lake = medallion.Lakehouse(spark, args.lake)
+    lake = _lake(spark, args)
     if args.run_id:
         silver.merge_into_silver(lake.bronze.records(args.run_id), lake.silver)
     else:
@@ -60,7 +72,7 @@ def _silver(spark: SparkSession, args: Arguments) -> None:
 
 def _gold(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the three gold tables from silver."""
-    lake = medallion.Lakehouse(spark, args.lake)
+    lake = _lake(spark, args)
     if args.gate is None:
         gold.rebuild_gold(lake.silver.read(), lake.gold, args.files)
     else:
@@ -70,44 +82,39 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Publish, ingest, and rebuild silver and gold."""
-    lake = medallion.Lakehouse(spark, args.lake)
+    lake = _lake(spark, args)
     laps, topic = _source_laps(spark, args), _topic(spark, args)
     medallion.run_medallion(laps, topic, lake, args.run_id, args.files, args.retry_delay)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Add the timing source's new laps to existing silver and gold."""
-    lake = medallion.Lakehouse(spark, args.lake)
+    lake = _lake(spark, args)
     print(f"laps added: {medallion.backfill(_source_laps(spark, args), _topic(spark, args), lake).count()}")
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Add bronze's new laps to silver, and refresh only their sessions in gold."""
-    lake = medallion.Lakehouse(spark, args.lake)
+    """Add bronze's new laps to silver, and refresh in gold only the sessions that have changed in silver."""
+    lake = _lake(spark, args)
     print(f"laps added: {medallion.add_new_laps(lake.bronze.records(args.run_id), lake).count()}")
 
 
 def _live(spark: SparkSession, args: Arguments) -> None:
-    """Carry the topic through bronze and silver to driver pace as one streaming job."""
-    consumer = layers.live_pace_consumer(_topic(spark, args), medallion.Lakehouse(spark, args.lake))
+    """Carry the topic through bronze and silver to the gold tables as one streaming job."""
+    consumer = layers.live_consumer(_topic(spark, args), _lake(spark, args))
     print(consumer.run(args.interval, idle_seconds=args.idle))
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep silver up to date as shards land in bronze."""
-    lake = medallion.Lakehouse(spark, args.lake)
+    lake = _lake(spark, args)
     finish(layers.maintain_silver(lake.bronze.stream_records(args.batch_files), lake.silver, args.interval))
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold silver's and gold's changes into plain Parquet, and optionally copy bronze into fewer files."""
-    lake = medallion.Lakehouse(spark, args.lake)
-    for table in (lake.silver, *map(lake.gold.table, gold.GOLD_TABLES)):
-        if table.exists():
-            print(table.compact())
-    if args.bronze_copy:
-        lines = maintenance.rerouted(lake.bronze.lines()) if args.reroute else lake.bronze.lines()
-        maintenance.compact_shards(lines, BronzeFolder(spark, args.bronze_copy))
+    """Copy bronze into fewer files, with all that its consumers need to carry on there."""
+    copy = BronzeFolder(spark, args.bronze_copy, args.prefix)
+    maintenance.compact_bronze(_lake(spark, args).bronze, copy, args.reroute)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -129,13 +136,13 @@ _OPTIONS: dict[str, dict] = {
     "--source": dict(required=True, help="Parquet export of the timing source"),
     "--session": dict(type=_session_key, metavar="YEAR/ROUND/SESSION", help="take only this session, as in 2026/1/Q"),
     "--topic": dict(default=DEFAULT_TOPIC, help="name of the topic"),
-    "--partitions": dict(type=int, default=1, help="number of the topic's partitions"),
+    "--partitions": dict(type=int, help="number of the topic's partitions; required with --servers"),
     "--batch-messages": dict(type=int, default=1_000_000, help="most messages per batch from Kafka"),
     "--batch-files": dict(type=int, default=1000, help="most files per batch from a folder"),
     "--group": dict(default=DEFAULT_GROUP, help="consumer group whose progress is continued"),
     "--start": dict(choices=(EARLIEST, LATEST), default=EARLIEST, help="where a new group starts"),
     "--run-id": dict(help="the run whose bronze files are written or read"),
-    "--clear-session": dict(metavar="SESSION", help="withdraw this session's shards before reading"),
+    "--clear-session": dict(metavar="SESSION", help="withdraw this session's shards before the group first reads"),
     "--recover": dict(action="store_true", help="afterwards land the quarantined messages that can be repaired"),
     "--interval": dict(help="keep running with a batch this often, as in '3 seconds'; default: drain and stop"),
     "--idle": dict(type=float, default=math.inf, metavar="SECONDS", help="with --interval: stop when quiet this long"),
@@ -143,7 +150,7 @@ _OPTIONS: dict[str, dict] = {
     "--keep-rejects": dict(action="store_true", help="also store the invalid records with their reasons"),
     "--gate": dict(type=float, metavar="PERCENT", help="check laps first; hold back sessions with more failures"),
     "--retry-delay": dict(type=float, default=120, metavar="SECONDS", help="wait before retrying a failed stage"),
-    "--bronze-copy": dict(metavar="FOLDER", help="empty folder for the compacted bronze"),
+    "--bronze-copy": dict(required=True, metavar="FOLDER", help="empty folder for the compacted bronze"),
     "--reroute": dict(action="store_true", help="in that copy, move misplaced records to their proper shards"),
     "name": dict(choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
     "--data": dict(required=True, help="folder of input tables"),
@@ -155,6 +162,7 @@ _PACING = ("--interval", "--idle")
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {
     "publish": (_publish, ("--source", "--session", *_TOPIC)),
     "ingest": (_ingest, ("--lake", *_TOPIC, *_CONSUMER, *_PACING)),
+    "deliver": (_deliver, ("--source", "--session", "--lake", *_TOPIC, "--group", "--start", "--run-id")),
     "silver": (_silver, ("--lake", "--files", "--run-id", "--keep-rejects")),
     "gold": (_gold, ("--lake", "--files", "--gate")),
     "run": (_run, ("--source", "--session", "--lake", *_TOPIC, "--run-id", "--files", "--retry-delay")),
@@ -177,6 +185,8 @@ def _parser() -> argparse.ArgumentParser:
             transport = command.add_mutually_exclusive_group(required=True)
             transport.add_argument("--servers", help="Kafka bootstrap servers")
             transport.add_argument("--topic-folder", help="folder that stands in for the topic")
+        if "--lake" in options:
+            command.add_argument("--prefix", default=DEFAULT_PREFIX, help="what the names of bronze shards begin with")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
@@ -184,7 +194,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that `argv`, or else the process's arguments, name."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "servers", None) and not args.partitions:
+        parser.error("--servers needs --partitions, for each partition is written by one task")
     logging.basicConfig()
     logging.getLogger("pitwall").setLevel(logging.INFO)
     with scratch_scope():

@@ -12,7 +12,7 @@ from pitwall.operators.components import component_roots
 from pitwall.operators.joins import join_as_of, join_on
 from pitwall.operators.picks import first_per_key
 from pitwall.schemas import RACE
-from pitwall.scratch import reusable
+from pitwall.scratch import stage
 from pitwall.sources.tables import Table
 
 ATTRIBUTES = ("full_name", "team", "country")
@@ -71,13 +71,13 @@ def driver_history(roster: DataFrame) -> DataFrame:
 
 def with_race_day(facts: DataFrame, races: DataFrame, roster: DataFrame) -> DataFrame:
     """Add the columns of `races`, and the driver's state on its `race_date`. No row is added or lost."""
-    dated = reusable(join_on(facts, races, RACE, "left"))
+    dated = stage(join_on(facts, races, RACE, "left"))
     return join_as_of(dated, daily_states(roster), ["driver"], at="race_date", valid_from="valid_from")
 
 
 def networks(roster: DataFrame) -> DataFrame:
     """Each driver's network: everyone connected by a chain of shared teams, named after its least driver."""
-    memberships = reusable(roster_drivers(roster).select("driver", "team").distinct())
+    memberships = stage(roster_drivers(roster).select("driver", "team").distinct())
     in_teams = memberships.where(F.isnotnull("team"))
     # Linking each member to one anchor connects a team as well as linking all of its pairs would.
     anchors = in_teams.groupBy("team").agg(F.min("driver").alias("anchor"))

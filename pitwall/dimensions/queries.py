@@ -22,7 +22,7 @@ def dim_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_driver_upsert(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Apply the roster's change feed, batch by batch, to a stored table of each driver's newest state."""
-    table = Table(spark, work_folder(spark, "dim-driver"))
+    table = Table(spark, work_folder(spark, "dim-driver") / "table")
     for changes in split_in_order(load(spark, data_dir, "driver_roster"), "change_id", batches):
         drivers.upsert_drivers(changes, table)
     return table.read()

@@ -16,7 +16,7 @@ from pitwall.operators.sliced_window import group_sum, sliced_rank, sliced_windo
 from pitwall.plans.gold import gold_measures
 from pitwall.plans.quality import has_plausible_time
 from pitwall.schemas import COMPOUNDS, QUALIFYING_SESSION, RACE, RACE_DRIVER, SESSION, SESSION_DRIVER
-from pitwall.scratch import reusable
+from pitwall.scratch import stage
 
 _DUEL_BLOCK_DRIVERS = 256
 
@@ -46,7 +46,7 @@ def pace_by_team(laps: DataFrame, calendar: DataFrame, roster: DataFrame) -> Dat
         .agg(*combined_pace())
         .withColumn("is_team", F.isnotnull("team"))
     )
-    ranked = sliced_rank(reusable(teams), [*SESSION, "is_team"], "avg_lap_time_ms", "team", "pace_rank")
+    ranked = sliced_rank(stage(teams), [*SESSION, "is_team"], "avg_lap_time_ms", "team", "pace_rank")
     pace_rank = F.when(F.col("is_team"), F.col("pace_rank")).alias("pace_rank")
     return ranked.select(*SESSION, "team", "drivers", "laps", "avg_lap_time_ms", "fastest_lap_ms", pace_rank)
 
@@ -64,7 +64,7 @@ def qualifying_duels(laps: DataFrame, calendar: DataFrame, roster: DataFrame) ->
         .agg(F.min("lap_time_ms").alias("best"))
     )
     garage = [*RACE, "team"]
-    entrants = reusable(_with_team(bests, calendar, roster).where(F.isnotnull("team")))
+    entrants = stage(_with_team(bests, calendar, roster).where(F.isnotnull("team")))
     sized = sliced_window(entrants, garage, ["driver"], size=group_sum(F.lit(1))).where(F.col("size") > 1)
     blocks = F.ceil(F.col("size") / _DUEL_BLOCK_DRIVERS)
 

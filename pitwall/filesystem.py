@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -24,6 +25,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self}/{name}")
 
+    def beside(self, folder_name: str) -> "Location":
+        """The path of the same name in a neighbouring folder."""
+        parent = self._files.makeQualified(self._path).getParent().toString()
+        return Location(self.spark, parent) / folder_name / self._path.getName()
+
     def uri(self) -> str:
         """The absolute, escaped URI."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
@@ -48,6 +54,11 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def copy_to(self, target: "Location") -> None:
+        """Copy a small file or folder, byte for byte, to a path that does not exist yet."""
+        tools = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(self._files, self._path, target._files, target._path, False, False, self._files.getConf())
+
     def read_json(self) -> Any:
         stream = self._files.open(self._path)
         try:
@@ -87,3 +98,29 @@ class OwnLocation(Location):
     def remove_on_exit(self) -> None:
         self.make_folder()
         self._files.deleteOnExit(self._path)
+
+
+class NumberedEntries:
+    """Files or folders that are numbered from 0 without gaps. They are counted by probing, never listed."""
+
+    def __init__(self, folder: Location, label: str):
+        self._folder, self._label = folder, label
+
+    def name(self, number: int) -> str:
+        return f"{self._label}-{number:012d}"
+
+    def __getitem__(self, number: int) -> Location:
+        return self._folder / self.name(number)
+
+    def __len__(self) -> int:
+        bound = 1
+        while self[bound - 1].exists():
+            bound *= 2
+        return bisect_left(range(bound - 1), True, bound // 2, key=lambda number: not self[number].exists())
+
+    def next(self) -> Location:
+        return self[len(self)]
+
+    def last(self) -> Location | None:
+        count = len(self)
+        return self[count - 1] if count else None

@@ -72,7 +72,7 @@ def object_members(text: Column) -> Column:
         )
         return F.struct(F.substr(member["key"], F.lit(2)).alias("name"), json_type.alias("json_type"))
 
-    return F.transform(_entries(marked), described)
+    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>", _STANDARD_JSON)), described)
 
 
 def extend_object(text: Column, fields: Mapping[str, Column]) -> Column:
@@ -96,10 +96,6 @@ def close_object(text: Column) -> Column:
     return let(whole_members, lambda kept: F.when((kept != "") & text.startswith(kept), F.concat(kept, F.lit("}"))))
 
 
-def _entries(text: Column) -> Column:
-    return F.map_entries(F.from_json(text, "map<string,string>", _STANDARD_JSON))
-
-
 def _members_text(text: Column) -> Column:
     """What stands between an object's braces. In valid JSON a raw line break is only ever padding."""
     # Bytes are cut without first being counted as characters.
@@ -109,14 +105,15 @@ def _members_text(text: Column) -> Column:
 
 
 def _members_except(text: Column, names: list[str]) -> Column:
-    """Like `_members_text`, but written anew without the members called `names`; null if none is left."""
-
-    def quoted(string: Column) -> Column:
-        return F.btrim(F.to_json(F.array(string)), F.lit("[]"))
-
-    def written(entry: Column, member: Column) -> Column:
-        value = F.when(member["json_type"].isin("string", "null"), quoted(entry["value"])).otherwise(entry["value"])
-        return F.when(~entry["key"].isin(names), F.concat(quoted(entry["key"]), F.lit(":"), value))
-
-    members = F.array_join(F.zip_with(_entries(text), object_members(text), written), ",")
-    return let(members, lambda kept: F.when(kept != "", kept))
+    """Like `_members_text`, but with the members called `names` cut out; null if none is left."""
+
+    def on_lines(done: Column, piece: Column) -> Column:
+        depth = done["depth"] + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        written = F.when((piece == ",") & (depth == 0), "\n").otherwise(piece)
+        return F.struct(depth.alias("depth"), F.concat(done["text"], written).alias("text"))
+
+    pieces = F.regexp_extract_all(_members_text(text), F.lit(rf'(?:"{_STRING_CONTENT}"|[^"{{}}\[\],]++)++|.'), 0)
+    nothing = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    members = F.split(F.aggregate(pieces, nothing, on_lines)["text"], "\n")
+    others = F.filter(members, lambda member: ~F.regexp_extract(member, f'"({_STRING_CONTENT})"', 1).isin(names))
+    return let(F.array_join(others, ","), lambda kept: F.when(kept != "", kept))

@@ -9,7 +9,7 @@ from pitwall.dimensions.races import latest_entries
 from pitwall.operators.joins import join_on
 from pitwall.plans.quality import has_plausible_time
 from pitwall.schemas import RACE, RACE_DRIVER, SESSION, SESSION_DRIVER
-from pitwall.scratch import stage
+from pitwall.scratch import LoopState, stage
 
 ELO_START = 1500.0
 ELO_STEP = 32
@@ -29,14 +29,14 @@ def pace_factors(laps: DataFrame, iterations: int = 10) -> DataFrame:
         .groupBy(*SESSION_DRIVER)
         .agg(F.log(F.min("lap_time_ms")).alias("log_best"))
     )
-    with_factors = bests.withColumn("log_factor", F.lit(0.0))
+    with_factors, state = bests.withColumn("log_factor", F.lit(0.0)), LoopState()
     for _ in range(iterations):
         levels = (
             with_factors.groupBy(*SESSION)
             .agg(F.avg(F.col("log_best") - F.col("log_factor")).alias("log_level"), F.count("*").alias("drivers"))
             .where(F.col("drivers") > 1)
         )
-        factors = stage(
+        factors = state.stage(
             join_on(bests, levels, SESSION)
             .groupBy("driver")
             .agg(F.count("*").alias("sessions"), F.avg(F.col("log_best") - F.col("log_level")).alias("log_factor"))
@@ -59,8 +59,9 @@ def elo_ratings(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     ratings = results.limit(0).select(
         "driver", F.lit(0).cast("long").alias("races"), F.lit(0.0).alias("gain"), F.lit(0.0).alias("peak_gain")
     )
+    state = LoopState()
     for (number,) in sorted(results.select("month").distinct().collect()):
-        ratings = stage(_after_month(ratings, results.where(F.col("month") == number)))
+        ratings = state.stage(_after_month(ratings, results.where(F.col("month") == number)))
     rating, peak_rating = (ELO_START + F.col(name) for name in ("gain", "peak_gain"))
     return ratings.select("driver", "races", rating.alias("rating"), peak_rating.alias("peak_rating"))
 

@@ -8,7 +8,7 @@ from pitwall.models.features import feature_vector
 from pitwall.operators.joins import join_on
 from pitwall.plans.quality import has_sound_sectors
 from pitwall.schemas import SECTORS, SESSION, SESSION_DRIVER
-from pitwall.scratch import reusable, stage
+from pitwall.scratch import stage
 
 _INDEXES = ("sector1_index", "sector2_index", "sector3_index")
 
@@ -18,7 +18,7 @@ def sector_indexes(laps: DataFrame, min_laps: int = 10) -> DataFrame:
 
     A session's mean share is the same for all of a driver's laps in it, so shares are summed first.
     """
-    shares = reusable(
+    shares = stage(
         laps.where(has_sound_sectors())
         .groupBy(*SESSION_DRIVER)
         .agg(F.count("*").alias("laps"), *(F.sum(F.col(name) / F.col("lap_time_ms")).alias(name) for name in SECTORS))

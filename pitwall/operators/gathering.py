@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.sizing import min_slice_rows, reads_little
+from pitwall.sizing import min_slice_rows
 
 # A key is large if it would fill this many slices.
 _LARGE_KEY_SLICES = 8
@@ -18,12 +18,10 @@ def gather_unless_skewed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows stay where they are, so that each of those steps can reduce them before it shuffles. The
     sample reads the key columns once more, so `rows` should be little more than a scan.
     """
-    return rows if has_large_key(rows, keys) else rows.repartition(*keys)
+    return rows if _has_large_key(rows, keys) else rows.repartition(*keys)
 
 
-def has_large_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a sample finds a key whose rows should not all go to one task. A small input has none."""
-    if reads_little(rows):
-        return False
+def _has_large_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample finds a key whose rows should not all go to one task."""
     draws = rows.select(*keys).sample(1 / min_slice_rows(rows.sparkSession), seed=0).groupBy(*keys).count()
     return not draws.where(F.col("count") >= _LARGE_KEY_SLICES).isEmpty()

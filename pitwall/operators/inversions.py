@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.numbers import power_of_two, quotient
 from pitwall.operators.sliced_window import group_sum, position, running_sum, sliced_window
-from pitwall.scratch import reusable
+from pitwall.scratch import stage
 
 # The smallest blocks have 2 ** 6 members, one for each bit of a word.
 _WORD_LEVEL = 6
@@ -24,7 +24,7 @@ def place_changes(rows: DataFrame, keys: Sequence[str], member: str, before: str
     members and n log n beyond.
     """
     numbered = sliced_window(
-        reusable(rows.select(*keys, member, before, after)),
+        stage(rows.select(*keys, member, before, after)),
         keys,
         [before, after, member],
         old_place=position(),
@@ -46,7 +46,7 @@ def place_changes(rows: DataFrame, keys: Sequence[str], member: str, before: str
     half = quotient(block_size, 2)
     in_front_half = slot < half
     walked = sliced_window(
-        reusable(blocks),
+        stage(blocks),
         [*keys, "level", "block"],
         [after, "slot"],
         new_place=position(),

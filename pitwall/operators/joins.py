@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.sizing import reads_little
+from pitwall.sizing import can_broadcast
 
 _LOOKUP_COPIES = 32
 
@@ -22,6 +22,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A scan of a stored table, marked for broadcasting if its size allows. Otherwise a join shuffles as usual."""
+    return F.broadcast(table) if can_broadcast(table) else table
+
+
 def join_as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], at: str, valid_from: str) -> DataFrame:
     """Give each row the state of its `keys` with the latest `valid_from` on or before its column `at`.
 
@@ -52,7 +57,7 @@ def look_up(stream: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> Dat
     A stateful stream runs without adaptive execution, so the choice is made here: a dimension known
     to be small is broadcast, and any other is repeated so that one key's rows spread over its copies.
     """
-    if reads_little(dimension):
+    if can_broadcast(dimension):
         return stream.join(F.broadcast(dimension), list(keys), "left")
     copies = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_COPIES - 1))))
     spread = stream.withColumn("_copy", F.pmod(F.hash(*stream.columns), F.lit(_LOOKUP_COPIES)))

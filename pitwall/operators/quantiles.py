@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.sliced_window import group_sum, running_sum, sliced_window
-from pitwall.scratch import reusable
+from pitwall.scratch import stage
 
 
 def cumulative_histogram(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -24,7 +24,7 @@ def cumulative_histogram(rows: DataFrame, keys: Sequence[str], column: str) -> D
         .agg(F.count("*").alias("frequency"))
     )
     return sliced_window(
-        reusable(counted), keys, ["value"], at_or_below=running_sum("frequency"), total=group_sum("frequency")
+        stage(counted), keys, ["value"], at_or_below=running_sum("frequency"), total=group_sum("frequency")
     )
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators.joins import join_on
-from pitwall.scratch import reusable
-from pitwall.sizing import min_slice_rows, reads_little
+from pitwall.scratch import stage
+from pitwall.sizing import min_slice_rows
 
 _MAX_CUTS = 16_384
 _CUTS_PER_TASK = 32
@@ -87,21 +87,10 @@ def sliced_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Value],
     """Add each measure as a new column, computed per `keys` in ascending `order`.
 
     Rows that tie in `order` share a slice, so it should end in a tie-breaker. `rows` is read more
-    than once: pass it through `reusable` unless it is little more than a scan.
+    than once: pass it through `stage` unless it is little more than a scan.
     """
-    place = _tuple([*keys, *order])
-    cuts = [] if reads_little(rows) else _draw_cuts(rows, keys, place)
-    if not cuts:
-        return rows.withColumns(_over(Window.partitionBy(*keys).orderBy(*order), measures))
-
-    sliced = _with_slice(rows, place, cuts)
-    within_slices = sliced.withColumns(_over(Window.partitionBy(_SLICE, *keys).orderBy(*order), measures))
-    # Only slices that touch a cut have a carry: at most twice `_MAX_CUTS` rows.
-    carries = F.broadcast(_carries(sliced, keys, measures))
-    return join_on(within_slices, carries, [_SLICE, *keys], "left").select(
-        *rows.columns,
-        *(measure.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, measure in measures.items()),
-    )
+    sliced, large_groups = _in_slices(rows, keys, order)
+    return _measured(sliced, large_groups, keys, order, measures).drop(_SLICE)
 
 
 def sliced_rank(
@@ -112,10 +101,34 @@ def sliced_rank(
     Equal values share a rank even when there are so many that `tie_breaker` spreads them over slices.
     """
     order = [value, tie_breaker]
-    numbered = sliced_window(rows, keys, order, _position=position(), _previous=max_before(value), **measures)
+    sliced, large_groups = _in_slices(rows, keys, order)
+    helpers = {"_position": position(), "_previous": max_before(value)}
+    numbered = stage(_measured(sliced, large_groups, keys, order, {**helpers, **measures}))
     first_of_value = F.when(~F.col(value).eqNullSafe(F.col("_previous")), F.col("_position").cast("int"))
-    ranked = sliced_window(reusable(numbered), keys, order, **{rank: running_max(first_of_value)})
-    return ranked.drop("_position", "_previous")
+    return _measured(numbered, large_groups, keys, order, {rank: running_max(first_of_value)}).drop(_SLICE, *helpers)
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Value]) -> tuple[DataFrame, list[int]]:
+    """The rows with the numbers of their slices, and the `_group_hash` of each group that is cut."""
+    place = _tuple([*keys, *order])
+    cuts, large_groups = _draw_cuts(rows, keys, place)
+    return _with_slice(rows, place, cuts), large_groups
+
+
+def _measured(
+    sliced: DataFrame, large_groups: list[int], keys: Sequence[str], order: Sequence[Value], measures: dict[str, Measure]
+) -> DataFrame:
+    within_slices = sliced.withColumns(_over(Window.partitionBy(_SLICE, *keys).orderBy(*order), measures))
+    # Only slices that touch a cut have a carry: at most twice `_MAX_CUTS` rows.
+    carries = F.broadcast(_carries(sliced.where(_group_hash(keys).isin(large_groups)), keys, measures))
+    return join_on(within_slices, carries, [_SLICE, *keys], "left").select(
+        *sliced.columns,
+        *(measure.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, measure in measures.items()),
+    )
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(_tuple(keys))
 
 
 def _tuple(values: Sequence[Value]) -> Column:
@@ -130,21 +143,22 @@ def _over(window: WindowSpec, measures: Mapping[str, Measure]) -> dict[str, Colu
     }
 
 
-def _draw_cuts(rows: DataFrame, keys: Sequence[str], place: Column) -> list[str]:
-    """At most `_MAX_CUTS` random places within the large groups, ascending, as JSON texts."""
+def _draw_cuts(rows: DataFrame, keys: Sequence[str], place: Column) -> tuple[list[str], list[int]]:
+    """At most `_MAX_CUTS` random places within the large groups, ascending, as JSON texts, and those groups."""
     spark = rows.sparkSession
     wanted_cuts = min(_CUTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_CUTS // 2)
     total = rows.count()
     slice_rows = max(min_slice_rows(spark), total / wanted_cuts)
     if total < slice_rows * _MIN_CUTS_PER_GROUP:
-        return []
+        return [], []
 
     drawn = rows.select(*keys, place.alias("_cut")).sample(1 / slice_rows, seed=0).limit(_MAX_CUTS)
+    large_groups = F.collect_set(_group_hash(keys))
     return (
         drawn.withColumn("_draws", F.count("*").over(Window.partitionBy(*keys)))
         .where(F.col("_draws") >= _MIN_CUTS_PER_GROUP)
-        .agg(F.transform(F.sort_array(F.collect_list("_cut")), lambda cut: F.to_json(cut)))
-        .first()[0]
+        .agg(F.transform(F.sort_array(F.collect_list("_cut")), lambda cut: F.to_json(cut)), large_groups)
+        .first()
     )
 
 

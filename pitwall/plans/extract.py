@@ -11,7 +11,7 @@ from pitwall.functions.identity import lap_record_id
 from pitwall.functions.timestamps import now_text
 from pitwall.operators.sliced_window import max_before, position, running_sum, sliced_window
 from pitwall.schemas import SESSION, SESSION_DRIVER
-from pitwall.scratch import reusable, scratch_scope
+from pitwall.scratch import scratch_scope, stage
 from pitwall.sources.topics import Topic
 
 LAP_COLUMNS = ("driver", "lapnumber", "laptime_us", "sector1_us", "sector2_us", "sector3_us", "compound")
@@ -73,7 +73,7 @@ def race_times(source_laps: DataFrame) -> DataFrame:
 
 def send_schedule(source_laps: DataFrame) -> DataFrame:
     """Each session's complete laps numbered in order of completion, with the gap to the lap before."""
-    laps = reusable(race_times(source_laps).drop("lap_seconds"))
+    laps = stage(race_times(source_laps).drop("lap_seconds"))
     ordered = sliced_window(laps, SESSION, SEND_ORDER, send_order=position(), previous_us=max_before("race_time_us"))
     gap = F.col("race_time_us") - F.coalesce("previous_us", F.lit(0))
     return ordered.select(*laps.columns, "send_order", gap.alias("gap_us"))

@@ -4,10 +4,12 @@ Every silver row counts, each version of a corrected lap included. Text is compa
 null in a key is a group of its own.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,10 +52,10 @@ class GoldTable:
         """This table alone, from silver laps."""
         return laps.groupBy(*self.keys).agg(*gold_measures(self.measures))
 
-    def from_totals(self, totals: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
+    def from_totals(self, totals: DataFrame) -> DataFrame:
         """This table's rows and columns of `gold_totals`."""
         own_rows = totals.where(F.col("per_driver") == ("driver" in self.keys))
-        return own_rows.select(*self.keys, *more_keys, *self.measures)
+        return own_rows.select(*self.keys, *self.measures)
 
 
 DRIVER_PACE = GoldTable(
@@ -78,27 +80,40 @@ class GoldFolder:
         self.path = path
 
     def table(self, gold_table: GoldTable) -> Table:
-        return Table(self.spark, f"{self.path}/{gold_table.name}")
+        return Table(self.spark, f"{self.path}/{gold_table.name}", bucket_by=SESSION)
+
+    def exists(self) -> bool:
+        return all(self.table(each).exists() for each in GOLD_TABLES)
 
-    @scratch_scope()
     def overwrite(self, totals: DataFrame, files: int | None = None) -> None:
         """Replace all three tables by `gold_totals`."""
-        totals = stage(totals)
-        for gold_table in GOLD_TABLES:
-            self.table(gold_table).overwrite(gold_table.from_totals(totals), files)
+        self._write_each(totals, lambda each, rows: self.table(each).overwrite(rows, files))
 
-    @scratch_scope()
-    def upsert(self, totals: DataFrame, more_keys: Sequence[str] = ()) -> None:
+    def upsert(self, totals: DataFrame) -> None:
         """Replace the groups of `gold_totals` in all three tables, and leave the others as stored."""
-        totals = stage(totals)
-        for gold_table in GOLD_TABLES:
-            self.table(gold_table).upsert(gold_table.from_totals(totals, more_keys), [*gold_table.keys, *more_keys])
+        self._write_each(totals, lambda each, rows: self.table(each).replace(rows.select(*each.keys), rows))
 
-    def stacked(self, more_keys: Sequence[str] = ()) -> DataFrame:
+    def replace_sessions(self, sessions: DataFrame, totals: DataFrame) -> None:
+        """Replace all groups of the given sessions by their `gold_totals`, in all three tables."""
+        self._write_each(totals, lambda each, rows: self.table(each).replace(sessions, rows))
+
+    def stacked(self) -> DataFrame:
         """The three tables below each other, told apart by `gold_table`."""
         named = (self.table(each).read().withColumn("gold_table", F.lit(each.name)) for each in GOLD_TABLES)
         stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
-        return stacked.select("gold_table", *SESSION_DRIVER, "tire_compound", *more_keys, *_measures())
+        return stacked.select("gold_table", *SESSION_DRIVER, "tire_compound", *_measures())
+
+    @scratch_scope()
+    def _write_each(self, totals: DataFrame, write: Callable[[GoldTable, DataFrame], None]) -> None:
+        """Compute the totals once and write the tables side by side, as none is large enough to fill a cluster."""
+        totals = stage(totals)
+        with ThreadPoolExecutor(len(GOLD_TABLES)) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(write), each, each.from_totals(totals))
+                for each in GOLD_TABLES
+            ]
+        for outcome in writes:
+            outcome.result()
 
 
 def rebuild_gold(laps: DataFrame, gold: GoldFolder, files: int | None = None) -> None:

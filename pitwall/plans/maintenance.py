@@ -13,14 +13,24 @@ from pitwall.operators.projection import compute_once
 from pitwall.plans.messages import as_bronze, decode, repair_cut_events
 from pitwall.schemas import DURATION_TEXTS
 from pitwall.sources.bronze_folder import BronzeFolder
-from pitwall.sources.shard_names import ADDRESS_FIELDS, SHARD, line_address, name_tokens, route, shard_name
+from pitwall.sources.shard_names import (
+    ADDRESS_FIELDS,
+    DEFAULT_PREFIX,
+    SHARD,
+    is_shard_file,
+    line_address,
+    name_tokens,
+    route,
+    shard_name,
+)
+from pitwall.streaming.ingest import copy_groups
 
 RECOVERY_RUN = "recovered"
 
 
-def in_shards(files: DataFrame) -> DataFrame:
+def in_shards(files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The rows whose `file_name` is a well-formed shard name, with its three tokens added."""
-    return compute_once(files, **name_tokens(F.col("file_name"))).where(F.isnotnull("session_token"))
+    return compute_once(files, **name_tokens(F.col("file_name"), prefix)).where(F.isnotnull("session_token"))
 
 
 def file_sizes(lines: DataFrame) -> DataFrame:
@@ -40,28 +50,41 @@ def sum_per_shard(*file_counts: DataFrame) -> DataFrame:
     return in_shards(stacked).groupBy(*SHARD).agg(*sums)
 
 
+def compact_bronze(source: BronzeFolder, target: BronzeFolder, reroute: bool = False) -> None:
+    """Make an empty folder a compacted copy that can take the source's place, for silver and for its consumers."""
+    compact_shards(rerouted(source.lines(), source.prefix) if reroute else source.lines(), target)
+    target.succeed(source)
+    copy_groups(source, target)
+
+
 def compact_shards(lines: DataFrame, target: BronzeFolder) -> None:
     """Fill an empty folder with one shard per session and driver, from the lines of a bronze folder.
 
-    Runs are merged, and blank and repeated lines are dropped. Broken lines stay as they are, and files
-    that are not shards are left out. The source is not touched.
+    Runs are merged, and blank and repeated lines are dropped. Broken lines stay as they are. Files whose
+    names have no tokens keep all their lines, in the order of `line_id` if there is one. A shard that is
+    too large for one task becomes several files of one name.
     """
     if target.location.names():
         raise FileExistsError(f"{target.location} is not empty")
-    distinct = in_shards(lines.where(~is_blank(F.col("line_text")))).select(*SHARD, "line_text").distinct()
-    target.append(distinct.select(shard_name().alias("file_name"), "line_text"), "compacted")
+    distinct = in_shards(lines.where(~is_blank(F.col("line_text"))), target.prefix).select(*SHARD, "line_text").distinct()
+    merged = distinct.select(shard_name(prefix=target.prefix).alias("file_name"), "line_text")
+    others = lines.where(name_tokens(F.col("file_name"), target.prefix)["session_token"].isNull())
+    order = ["line_id"] if "line_id" in lines.columns else []
+    target.append(merged.unionByName(others, allowMissingColumns=True), "compacted", order)
 
 
-def rerouted(lines: DataFrame) -> DataFrame:
-    """The lines of all shards, each record under the `file_name` that its own session and driver call for.
+def rerouted(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """All lines, with each record of a shard under the `file_name` that its own session and driver call for.
 
-    Clearing a session goes by file name, so it misses a record that lies in another session's shard.
-    Records keep their run, broken lines stay where they are, and `old_file_name` tells where each was.
+    Clearing a session goes by file name, so it misses a record that lies in another session's shard. Records
+    keep their run, and `old_file_name` tells where each was. Broken lines stay where they are, as do the
+    lines of files that silver does not read.
     """
-    addressed = compute_once(in_shards(lines), address=line_address(F.col("line_text")))
-    proper = addressed.withColumns(route(F.col("address.session"), F.col("address.Driver")))
-    file_name = F.when(F.isnull("address"), F.col("file_name")).otherwise(shard_name(F.col("run_token")))
-    return proper.select(F.col("file_name").alias("old_file_name"), file_name.alias("file_name"), "line_text")
+    old_name = F.col("file_name")
+    address = F.when(is_shard_file(old_name, prefix=prefix), line_address(F.col("line_text")))
+    proper = compute_once(lines, address=address).withColumns(route(F.col("address.session"), F.col("address.Driver")))
+    new_name = F.when(F.isnull("address"), old_name).otherwise(shard_name(name_tokens(old_name, prefix)["run_token"], prefix))
+    return proper.select(old_name.alias("old_file_name"), new_name.alias("file_name"), "line_text")
 
 
 def recover_quarantine(quarantined: DataFrame, bronze: BronzeFolder) -> None:
@@ -69,7 +92,7 @@ def recover_quarantine(quarantined: DataFrame, bronze: BronzeFolder) -> None:
 
     They keep their offsets and ids, so silver counts them once however often this is done.
     """
-    repaired = as_bronze(decode(repair_cut_events(quarantined), ADDRESS_FIELDS), RECOVERY_RUN)
+    repaired = as_bronze(decode(repair_cut_events(quarantined), ADDRESS_FIELDS), RECOVERY_RUN, bronze.prefix)
     bronze.append(repaired, f"{RECOVERY_RUN}-{uuid.uuid4().hex}")
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from pitwall.plans.extract import is_incomplete, publish_laps
 from pitwall.plans.gold import GoldFolder, gold_totals, rebuild_gold
-from pitwall.plans.silver import SILVER_KEY, rebuild_silver, silver_laps
+from pitwall.plans.silver import SilverTable, merge_into_silver, rebuild_silver
 from pitwall.schemas import SESSION
-from pitwall.scratch import reusable, stage
 from pitwall.sources.bronze_folder import BronzeFolder
+from pitwall.sources.shard_names import DEFAULT_PREFIX
 from pitwall.sources.tables import Table
 from pitwall.sources.topics import LATEST, Topic
 from pitwall.streaming.ingest import BronzeConsumer
@@ -24,10 +24,10 @@ _log = logging.getLogger(__name__)
 class Lakehouse:
     """The layers under one root: `bronze`, `silver/lap_times`, `gold/<table>` and `quarantine/<name>`."""
 
-    def __init__(self, spark: SparkSession, root: object):
+    def __init__(self, spark: SparkSession, root: object, shard_prefix: str = DEFAULT_PREFIX):
         self.root = root
-        self.bronze = BronzeFolder(spark, f"{root}/bronze")
-        self.silver = Table(spark, f"{root}/silver/lap_times")
+        self.bronze = BronzeFolder(spark, f"{root}/bronze", shard_prefix)
+        self.silver = SilverTable(spark, f"{root}/silver/lap_times")
         self.gold = GoldFolder(spark, f"{root}/gold")
         self.rejected_records = Table(spark, f"{root}/quarantine/records")
         self.failed_laps = Table(spark, f"{root}/quarantine/laps")
@@ -97,20 +97,21 @@ def run_medallion(
             run_stage()
 
 
-def add_new_laps(records: DataFrame, lake: Lakehouse) -> DataFrame:
-    """Add the bronze records whose ids silver lacks, refresh their sessions in gold, and return those laps.
+def refresh_gold(lake: Lakehouse) -> None:
+    """Recompute the sessions that have changed in silver since the last refresh, whichever job changed them."""
 
-    Gold is written before silver. If the job stops in between, the laps are still new to the next
-    attempt, which computes the same gold rows again.
-    """
-    incoming = reusable(silver_laps(records))
-    if not lake.silver.exists():
-        lake.silver.overwrite(incoming.limit(0))
-    known = lake.silver.read(matching=incoming.select(*SILVER_KEY))
-    new_laps = stage(incoming.join(known, list(SILVER_KEY), "left_anti"))
-    stored_laps = lake.silver.read(matching=new_laps.select(*SESSION).distinct())
-    lake.gold.upsert(gold_totals(stored_laps.unionByName(new_laps)))
-    lake.silver.upsert(new_laps, SILVER_KEY)
+    def recompute(sessions: DataFrame) -> None:
+        lake.gold.replace_sessions(sessions, gold_totals(lake.silver.read(matching=sessions)))
+
+    if not lake.gold.exists():
+        lake.silver.changed_sessions.note(lake.silver.read().select(*SESSION))
+    lake.silver.changed_sessions.catch_up(recompute)
+
+
+def add_new_laps(records: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Add the bronze records whose ids silver lacks, refresh gold, and return those laps."""
+    new_laps = merge_into_silver(records, lake.silver, only_new=True).drop("action")
+    refresh_gold(lake)
     return new_laps
 
 

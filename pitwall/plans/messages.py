@@ -12,7 +12,7 @@ from pitwall.functions.text import argument_token
 from pitwall.functions.timestamps import now_text
 from pitwall.operators.projection import compute_once
 from pitwall.schemas import LAP_EVENT, MESSAGE
-from pitwall.sources.shard_names import SHARD, route, shard_name
+from pitwall.sources.shard_names import DEFAULT_PREFIX, SHARD, route, shard_name
 
 
 def message_text() -> Column:
@@ -63,7 +63,7 @@ def repair_cut_events(quarantined: DataFrame) -> DataFrame:
     return decode(closed).dropna(subset=list(ID_FIELDS)).withColumn("msg_value", with_id).select(*MESSAGE.names)
 
 
-def as_bronze(decoded: DataFrame, run_id: str | None = None) -> DataFrame:
+def as_bronze(decoded: DataFrame, run_id: str | None = None, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Add the transport fields of a bronze record, its `line_text`, and the `file_name` of its shard.
 
     The line is the message's own text, unknown fields included, plus the transport fields. It takes
@@ -77,7 +77,7 @@ def as_bronze(decoded: DataFrame, run_id: str | None = None) -> DataFrame:
         "_bronze_written_at": now_text(),
     }
     line = {
-        "file_name": shard_name(argument_token(run_id)),
+        "file_name": shard_name(argument_token(run_id), prefix),
         "line_text": F.when(is_decodable(), extend_object(message_text(), transport)),
         "msg_value": F.when(~is_decodable(), F.col("msg_value")),
     }

@@ -14,26 +14,15 @@ from pitwall.functions.text import argument_token
 from pitwall.operators.joins import join_on
 from pitwall.plans import extract, gold, maintenance, medallion, messages, quality, silver
 from pitwall.schemas import DURATION_TEXTS, LAP_EVENT, MESSAGE_ID, SESSION, SESSION_DRIVER, TOPIC_PARTITION, TRANSPORT
-from pitwall.scratch import reusable, scratch_scope, work_folder
+from pitwall.scratch import scratch_scope, stage, work_folder
 from pitwall.sources.bronze_folder import parse_lines
 from pitwall.sources.catalog import load, table_path
 from pitwall.sources.replay import replay_topic
 from pitwall.sources.shard_names import SHARD, is_session_file, name_tokens
 from pitwall.sources.tables import Table
-from pitwall.sources.topics import (
-    DEFAULT_TOPIC,
-    EARLIEST,
-    FolderTopic,
-    KafkaTopic,
-    collect_offsets,
-    committed_positions,
-    end_offsets,
-    offsets_frame,
-)
+from pitwall.sources.topics import FolderTopic, collect_offsets, committed_positions, end_offsets, offsets_frame
 from pitwall.streaming.ingest import DEFAULT_GROUP, BronzeConsumer
 
-KAFKA_SERVERS_SETTING = "spark.pitwall.kafka.servers"
-
 _SCHEDULED_RUN = datetime(2026, 11, 20, tzinfo=timezone.utc)
 
 
@@ -146,33 +135,6 @@ def bronze_session_replace(spark: SparkSession, data_dir: str, session: str = "Q
     return maintenance.sum_per_shard(before, after)
 
 
-def broker_publish_consume(
-    spark: SparkSession,
-    data_dir: str,
-    servers: str | None = None,
-    topic_name: str = DEFAULT_TOPIC,
-    group: str = DEFAULT_GROUP,
-    start: str = EARLIEST,
-    partitions: int = 1,
-) -> DataFrame:
-    """Send the timing source's laps over a broker into bronze, and compare what was sent and landed per session.
-
-    The broker is the Kafka cluster that `servers`, or else the setting `spark.pitwall.kafka.servers`,
-    names. Without either, a folder takes its place; `transport` says which of the two it was.
-    """
-    servers = servers or spark.conf.get(KAFKA_SERVERS_SETTING, None)
-    source_laps = load(spark, data_dir, "source_laps")
-    bronze = _empty_lake(spark).bronze
-    with scratch_scope():
-        if servers:
-            topic = KafkaTopic(spark, servers, topic_name, partitions)
-        else:
-            topic = FolderTopic(spark, work_folder(spark, "topic"), topic_name, partitions)
-        medallion.publish_and_land(source_laps, BronzeConsumer(topic, bronze, group, start))
-    report = medallion.delivery_report(source_laps, bronze.records())
-    return report.withColumn("transport", F.lit("kafka" if servers else "folder"))
-
-
 def bronze_shard_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived bronze folder and read its shards with the fixed schema."""
     bronze = _empty_lake(spark).bronze
@@ -196,7 +158,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the archived bronze folder with every record in its proper shard, and count the lines that moved."""
-    lines = reusable(maintenance.rerouted(load(spark, data_dir, "shard_lines")))
+    lines = stage(maintenance.rerouted(load(spark, data_dir, "shard_lines")))
     copy = _empty_lake(spark).bronze
     copy.append(lines, "rerouted")
 
@@ -246,8 +208,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bronze records into the stored silver table; `action` tells what became of each row."""
     table = _empty_lake(spark).silver
     table.overwrite(load(spark, data_dir, "lap_times"))
-    silver.merge_into_silver(load(spark, data_dir, "bronze_laps"), table)
-    return table.read_with_actions()
+    changes = silver.merge_into_silver(load(spark, data_dir, "bronze_laps"), table)
+    return table.read().join(changes.select("record_id", "action"), "record_id", "left").fillna("kept", ["action"])
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

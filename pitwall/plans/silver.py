@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.durations import duration_ms
@@ -12,10 +12,11 @@ from pitwall.functions.text import clean_code
 from pitwall.functions.timestamps import parse_timestamp
 from pitwall.operators.picks import first_per_key
 from pitwall.operators.projection import compute_once
-from pitwall.schemas import LAP, SILVER
-from pitwall.scratch import reusable, scratch_scope
+from pitwall.schemas import LAP, SESSION, SILVER
+from pitwall.scratch import stage
 from pitwall.sources.bronze_folder import BronzeFolder
-from pitwall.sources.tables import ACTION, INSERTED, UPDATED, Table
+from pitwall.sources.change_log import ChangeLog
+from pitwall.sources.tables import Table
 
 SILVER_KEY = ("record_id",)
 
@@ -23,6 +24,24 @@ SILVER_KEY = ("record_id",)
 ARRIVAL_ORDER = ("_kafka_timestamp", "_kafka_partition", "_kafka_offset", "bronze_written_at")
 
 
+class SilverTable(Table):
+    """The stored laps, with a log of the sessions that have changed since they were last rebuilt.
+
+    Removing duplicates scatters the laps by id. Storing them by session and in lap order instead lets every
+    later job sum a driver's laps before it shuffles them, and skip the sessions that it does not need.
+    """
+
+    def __init__(self, spark: SparkSession, path: object):
+        super().__init__(spark, path, bucket_by=SESSION, sort_by=(*LAP, *SILVER_KEY))
+        self.changed_sessions = ChangeLog(self.location / "_changed_sessions")
+
+    def replace(self, matching: DataFrame, rows: DataFrame) -> None:
+        """As for any table, but `matching` must name the sessions of the rows that go."""
+        self.prepare(SILVER)
+        self.changed_sessions.note(rows.select(*SESSION).union(matching.select(*SESSION)))
+        super().replace(matching, rows)
+
+
 def with_required_fields(records: DataFrame) -> DataFrame:
     """Add the typed values that a lap must have. Each is null where its bronze field is unreadable."""
     return compute_once(
@@ -84,35 +103,33 @@ def tie_breakers(order: Sequence[str] = ARRIVAL_ORDER) -> list[str]:
     return [name for name in SILVER.names if name not in (*SILVER_KEY, *order)]
 
 
-def silver_laps(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The earliest valid copy of each lap. Validation comes first, so a bad copy never hides a good one."""
-    return first_per_key(valid_laps(records), SILVER_KEY, [*map(F.asc_nulls_last, order), *tie_breakers(order)])
+def earliest_copies(laps: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    return first_per_key(laps, SILVER_KEY, [*map(F.asc_nulls_last, order), *tie_breakers(order)])
 
 
-def rebuild_silver(bronze: BronzeFolder, silver: Table, files: int | None = None) -> None:
-    """Overwrite silver from all of bronze.
+def silver_laps(records: DataFrame) -> DataFrame:
+    """The earliest valid copy of each lap. Validation comes first, so a bad copy never hides a good one."""
+    return earliest_copies(valid_laps(records))
 
-    Removing duplicates scatters the laps by id. Storing them in lap order instead lets every later
-    job sum a driver's laps before it shuffles them, and skip the files of races that it does not need.
-    """
-    silver.overwrite(silver_laps(bronze.records()), files, sort_by=(*LAP, *SILVER_KEY))
+
+def rebuild_silver(bronze: BronzeFolder, silver: SilverTable, files: int | None = None) -> None:
+    """Overwrite silver from all of bronze."""
+    silver.overwrite(silver_laps(bronze.records()), files)
 
 
-def silver_changes(silver: Table, incoming: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The incoming laps that are new or strictly earlier than the stored copy, with their `action`.
+def merge_into_silver(records: DataFrame, silver: SilverTable, only_new: bool = False) -> DataFrame:
+    """Merge bronze records into silver by id, and return the laps stored, each with its `action`.
 
-    Only silver's id and arrival columns are scanned, and a small batch is matched without shuffling them.
+    A lap is `inserted` if its id is new. Unless `only_new`, it is `updated` if it came strictly earlier than
+    the stored copy. That copy may lie under any session, so silver's id and arrival columns are scanned, but
+    only its matches are shuffled. A repeated merge changes nothing, so it is safe to rerun.
     """
-    if not silver.exists():
-        return incoming.withColumn(ACTION, F.lit(INSERTED))
-    known = silver.read(matching=incoming.select(*SILVER_KEY))
-    stored = known.select(*SILVER_KEY, arrival_rank(order).alias("_stored"))
-    action = F.when(F.isnull("_stored"), INSERTED).when(arrival_rank(order) < F.col("_stored"), UPDATED)
-    compared = incoming.join(stored, list(SILVER_KEY), "left").select(*SILVER.names, action.alias(ACTION))
-    return compared.where(F.isnotnull(ACTION))
-
-
-@scratch_scope()
-def merge_into_silver(records: DataFrame, silver: Table) -> None:
-    """Merge bronze records into silver by id. A repeated merge changes nothing, so it is safe to rerun."""
-    silver.apply(silver_changes(silver, reusable(silver_laps(records))), SILVER_KEY)
+    incoming, keys = stage(silver_laps(records)), list(SILVER_KEY)
+    silver.prepare(SILVER)
+    known = silver.read(matching=incoming.select(*keys))
+    stored = known.select(*keys, arrival_rank().alias("stored_rank"), F.struct(*SESSION).alias("stored_in"))
+    is_earlier = F.lit(not only_new) & (arrival_rank() < F.col("stored_rank"))
+    action = F.when(F.isnull("stored_rank"), "inserted").when(is_earlier, "updated").alias("action")
+    changes = stage(incoming.join(stored, keys, "left").select(*SILVER.names, action, "stored_in").dropna(subset="action"))
+    silver.replace(changes.dropna(subset="stored_in").select(*keys, "stored_in.*"), changes.select(*SILVER.names))
+    return changes.drop("stored_in")

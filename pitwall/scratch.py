@@ -9,7 +9,6 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.filesystem import Location, OwnLocation
-from pitwall.sizing import reads_little
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -99,11 +98,6 @@ def staged_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """`rows` in a form that is cheap to read repeatedly: staged, unless recomputing costs less."""
-    return rows if reads_little(rows) else stage(rows)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions of one block. Lost partitions are recomputed from the lineage."""

@@ -1,9 +1,9 @@
-"""How much a DataFrame reads, known before it runs. Plans that only suit small inputs ask here first."""
+"""How much a DataFrame reads, known before it runs, and how finely large groups are cut."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-SMALL_INPUT_SETTING = "spark.pitwall.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
+BROADCAST_SETTING = "spark.pitwall.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
 SLICE_ROWS_SETTING = "spark.pitwall.minSliceRows"
 DEFAULT_SLICE_ROWS = 8192
 
@@ -14,9 +14,9 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether everything that `rows` reads is known to be less than one task's worth of bytes."""
-    return input_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether everything that `rows` reads is known to be small enough to send to every executor."""
+    return input_bytes(rows) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def min_slice_rows(spark: SparkSession) -> int:

@@ -13,8 +13,9 @@ from pitwall.functions.text import argument_token, is_blank
 from pitwall.operators.projection import compute_once
 from pitwall.schemas import BRONZE_RECORD
 from pitwall.sizing import input_bytes
+from pitwall.sources import shard_names
+from pitwall.sources.file_streams import file_stream_reader
 from pitwall.sources.named_files import scanned_folder, scanned_name, write_named_files
-from pitwall.sources.shard_names import is_session_file, is_shard_file, storable_name
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _MIN_TASK_BYTES = 16 * 1024 * 1024
@@ -29,77 +30,116 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 class BronzeFolder:
-    """Shards at any depth of one folder.
+    """The shards whose names begin with `prefix`, at any depth of one folder.
 
     Files never change once written. Each append adds a *segment*, a subfolder with its own files for
-    the shards it touches; shards that another tool put in the folder are read alongside.
+    the shards it touches; shards that another tool put in the folder are read alongside. A name that
+    no file system could hold is stored under an alias, and `lines` gives the true name back.
     """
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: object, prefix: str = shard_names.DEFAULT_PREFIX):
         self.spark = spark
         self.location = Location(spark, path)
-        self._clearings = self.location / "_cleared"
+        self.prefix = shard_names.checked_prefix(prefix)
+        self._aliases = self.location / "_aliases"
+        self._clearings = self.location / f"_cleared/{prefix}"
+        self._folded = self.location / "_folded.json"
 
     def append(self, lines: DataFrame, segment: str, order: Sequence[str] = ()) -> None:
         """Add rows of `file_name` and `line_text` as one segment, unless that segment is already there."""
-        folder = self.location / segment
-        if not folder.exists():
-            write_named_files(lines, folder, order)
+        if (self.location / segment).exists() or segment in self._folded_segments():
+            return
+        name = F.col("file_name")
+        is_aliased, alias = shard_names.needs_alias(name), shard_names.alias(name, self.prefix)
+        aliases = lines.where(is_aliased).select(alias.alias("file_name"), name.alias("true_name"))
+        if aliases.count():
+            aliases.distinct().write.parquet(str(self._aliases), "append")
+        storable = lines.withColumn("file_name", F.when(is_aliased, alias).otherwise(name))
+        write_named_files(storable, self.location / segment, order)
 
     def restore(self, archive: DataFrame) -> None:
         """Recreate the files of a folder that was archived as `file_name`, `line_id` and `line_text`."""
-        self.append(archive.withColumn("file_name", storable_name(F.col("file_name"))), "restored", ["line_id"])
+        self.append(archive, "restored", ["line_id"])
+
+    def succeed(self, source: "BronzeFolder") -> None:
+        """Note that this folder holds the lines of all segments of `source`, so that none is appended again."""
+        self._folded.write_json(source._segments() + source._folded_segments())
 
     def lines(self, run_id: str | None = None) -> DataFrame:
         """The `file_name` and `line_text` of every line in the shards of all runs, or of one."""
-        text = self.spark.read.options(**_READ_OPTIONS).text(str(self.location))
-        # Spark gives a task only a few dozen files however small they are, and most shards are tiny.
-        tasks = max(self.spark.sparkContext.defaultParallelism * 2, math.ceil(input_bytes(text) / _MIN_TASK_BYTES))
-        return self._shard_lines(text, run_id).coalesce(tasks)
+        lines = self._stored_lines(run_id)
+        if not self._aliases.exists():
+            return lines
+        aliases = self.spark.read.schema("file_name string, true_name string").parquet(str(self._aliases)).distinct()
+        named = lines.join(aliases, "file_name", "left")
+        return named.select(F.coalesce("true_name", "file_name").alias("file_name"), "line_text")
 
     def records(self, run_id: str | None = None) -> DataFrame:
         """The bronze records of all runs, or of one, typed by the fixed schema but not cleaned."""
-        return parse_lines(self.lines(run_id).select("line_text"))
+        return parse_lines(self._stored_lines(run_id).select("line_text"))
 
     def stream_records(self, batch_files: int = 10_000) -> DataFrame:
-        """`records` as a stream that picks up each new segment."""
-        reader = self.spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=batch_files)
-        return parse_lines(self._shard_lines(reader.text(str(self.location))).select("line_text"))
+        """`records` as a stream that picks up each new file."""
+        text = file_stream_reader(self.spark, batch_files).options(**_READ_OPTIONS).text(str(self.location))
+        return parse_lines(self._visible(text, self._is_shard()).select("line_text"))
 
     def clear_session(self, session: str | None) -> int:
-        """Withdraw a session's present shards, for every driver and run, and return how many files that is.
+        """Withdraw the lines in a session's shards, for every driver and run, and return how many files had any.
 
-        A blank session clears nothing. The files are not destroyed: a note under `_cleared` makes
-        every reader of this class skip them, and compaction leaves them behind.
+        A blank session clears nothing. The files are not destroyed: every reader of this class skips them,
+        and compaction leaves them behind. Segments are skipped by name. Another tool may append to its own
+        files or copy them, so there the withdrawn lines are recognised by their digests.
         """
         token = argument_token(session)
-        if token is None or not (entries := self.location.names()):
+        if token is None or not self.location.exists():
             return 0
-        files = self.spark.read.format("binaryFile").options(**_READ_OPTIONS).load(str(self.location))
-        present = files.where(is_session_file(scanned_name(), token) & ~self._is_cleared())
-        cleared, newest_us = present.agg(F.count("*"), F.max(_modified_us())).first()
+        segments = self._segments()
+        lines = self._visible(self._text(), shard_names.is_session_file(scanned_name(), token, self.prefix))
+        cleared = lines.select("path").distinct().count()
         if cleared:
-            segments = [name for name in entries if not name.endswith(".ndjson")]
-            note = {"session_token": token, "segments": segments, "newest_us": newest_us}
-            (self._clearings / f"{uuid.uuid4().hex}.json").write_json(note)
+            with (self._clearings / uuid.uuid4().hex).draft() as draft:
+                lines.select(_line_digest().alias("digest")).distinct().write.parquet(str(draft))
+                (draft / "_note.json").write_json({"session_token": token, "segments": segments})
         return cleared
 
-    def _shard_lines(self, text: DataFrame, run_id: str | None = None) -> DataFrame:
-        """The conditions use file metadata alone, which lets Spark skip other files without opening them."""
-        shards = text.where(is_shard_file(scanned_name(), run_id) & ~self._is_cleared())
-        return shards.select(scanned_name().alias("file_name"), F.col("value").alias("line_text"))
-
-    def _is_cleared(self) -> Column:
-        cleared = F.lit(False)
-        for name in self._clearings.names():
-            note = (self._clearings / name).read_json()
-            # Another tool's file is in no segment, so only its age tells whether it was already there.
-            was_there = F.when(scanned_folder().isNull(), _modified_us() <= note["newest_us"]).otherwise(
-                scanned_folder().isin(note["segments"])
-            )
-            cleared |= is_session_file(scanned_name(), note["session_token"]) & was_there
-        return cleared
+    def _segments(self) -> list[str]:
+        return [name for name in self.location.names() if not name.endswith(".ndjson")]
 
+    def _folded_segments(self) -> list[str]:
+        return self._folded.read_json() if self._folded.exists() else []
 
-def _modified_us() -> Column:
-    return F.unix_micros("_metadata.file_modification_time")
+    def _text(self) -> DataFrame:
+        return self.spark.read.options(**_READ_OPTIONS).text(str(self.location))
+
+    def _is_shard(self, run_id: str | None = None) -> Column:
+        return shard_names.is_shard_file(scanned_name(), run_id, self.prefix)
+
+    def _stored_lines(self, run_id: str | None) -> DataFrame:
+        text = self._text()
+        # Spark gives a task only a few dozen files however small they are, and most shards are tiny.
+        tasks = max(self.spark.sparkContext.defaultParallelism * 2, math.ceil(input_bytes(text) / _MIN_TASK_BYTES))
+        return self._visible(text, self._is_shard(run_id)).drop("path").coalesce(tasks)
+
+    def _visible(self, text: DataFrame, is_wanted: Column) -> DataFrame:
+        """The lines of the wanted files that were not cleared. Files are skipped by their paths, unopened."""
+
+        def lines_where(condition: Column) -> DataFrame:
+            path, name = F.col("_metadata.file_path").alias("path"), scanned_name().alias("file_name")
+            return text.where(is_wanted & condition).select(path, name, F.col("value").alias("line_text"))
+
+        clearings = [self._clearings / name for name in self._clearings.names()]
+        is_cleared = in_doubt = F.lit(False)
+        for note in ((clearing / "_note.json").read_json() for clearing in clearings):
+            in_session = shard_names.is_session_file(scanned_name(), note["session_token"], self.prefix)
+            is_cleared |= in_session & scanned_folder().isNotNull() & scanned_folder().isin(note["segments"])
+            in_doubt |= in_session & scanned_folder().isNull()
+        certain = lines_where(~is_cleared & ~in_doubt)
+        if not clearings:
+            return certain
+        digests = self.spark.read.schema("digest binary").parquet(*map(str, clearings))
+        return certain.union(lines_where(in_doubt).join(digests, _line_digest() == F.col("digest"), "left_anti"))
+
+
+def _line_digest() -> Column:
+    """The digest of a line together with the session that its file is named after."""
+    return F.unhex(F.sha1(F.concat_ws("\n", F.substring_index("file_name", ".driver-", 1), "line_text")))

@@ -3,10 +3,9 @@
 Bronze shards are identified by file name, which Spark's text writer cannot set. It can only make a
 folder per name, and creating, committing and later listing a folder for every driver of every
 session costs many times more than the lines do. So the tasks write the files themselves wherever
-Arrow reaches the storage, and Spark's writer serves everywhere else.
+Arrow can rename a folder, and Spark's writer and committer serve everywhere else, object stores included.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
@@ -14,6 +13,7 @@ from itertools import groupby
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +29,9 @@ def write_named_files(lines: DataFrame, folder: Location, order: Sequence[str] =
     """Write each `line_text` under its `file_name` into a new folder, sorted by `order` within a file.
 
     Lines are shuffled by file name, and adaptive execution spreads an oversized name over several
-    tasks. Every task attempt writes to a hidden place of its own. Only the files of the attempts that
-    Spark accepted are kept, and `folder` appears when all of them are there, so lost executors and
-    speculation can neither lose nor double a line.
+    tasks. Every attempt of a task writes to a hidden place of its own, and the first to finish gives that
+    the task's name. `folder` appears when all tasks have, so lost executors and speculation can neither
+    lose nor double a line.
     """
     arranged = lines.hint("rebalance", "file_name").sortWithinPartitions("file_name", *order)
     with folder.draft() as draft:
@@ -39,8 +39,7 @@ def write_named_files(lines: DataFrame, folder: Location, order: Sequence[str] =
         attempts.make_folder()
         if uri := _arrow_uri(attempts):
             encoded = arranged.select("file_name", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
-            for task in encoded.mapInArrow(_part_writer(uri), "part string").collect():
-                (attempts / task.part).move_to(draft / task.part)
+            encoded.mapInArrow(_part_writer(uri), "part string").write.format("noop").mode("append").save()
         else:
             arranged.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(str(draft))
         attempts.remove()
@@ -64,8 +63,10 @@ def _path_step(from_end: int) -> Column:
 
 
 def _arrow_uri(folder: Location) -> str | None:
-    """The URI under which Arrow finds a folder that Spark has made, or None if it does not find it."""
-    uri = re.sub(r"\As3[an]:", "s3:", folder.uri())
+    """The URI of a folder that Spark has made, or None unless Arrow finds it on a file system with renames."""
+    uri = folder.uri()
+    if not uri.startswith(("file:", "hdfs:", "viewfs:")):
+        return None
     try:
         files, path = FileSystem.from_uri(uri)
         return uri if files.get_file_info(path).type == FileType.Directory else None
@@ -73,8 +74,8 @@ def _arrow_uri(folder: Location) -> str | None:
         return None
 
 
-def _part_writer(folder_uri: str) -> Callable[[_Batches], _Batches]:
-    """A task that writes its sorted lines to a new subfolder and yields that subfolder's name."""
+def _part_writer(attempts_uri: str) -> Callable[[_Batches], _Batches]:
+    """A task that writes its sorted lines to a new folder among the attempts, and then moves that up."""
 
     def chunks(batches: _Batches) -> Iterator[tuple[str, bytes]]:
         for batch in batches:
@@ -83,13 +84,18 @@ def _part_writer(folder_uri: str) -> Callable[[_Batches], _Batches]:
             yield from zip(runs.values.to_pylist(), pc.binary_join(lines, b"").to_pylist())
 
     def write_part(batches: _Batches) -> _Batches:
-        files, folder = FileSystem.from_uri(folder_uri)
-        part = f"{_TASK_FOLDER}{uuid.uuid4().hex}"
-        files.create_dir(f"{folder}/{part}")
+        files, attempts = FileSystem.from_uri(attempts_uri)
+        # The name is a hidden one, because HDFS puts the loser of a race for the task's name inside the winner.
+        attempt = f"{attempts}/_{uuid.uuid4().hex}"
+        files.create_dir(attempt)
         for name, pieces in groupby(chunks(batches), key=lambda chunk: chunk[0]):
-            with files.open_output_stream(f"{folder}/{part}/{name}", compression=None) as stream:
+            with files.open_output_stream(f"{attempt}/{name}", compression=None) as stream:
                 for _, content in pieces:
                     stream.write(content)
+
+        part = f"{attempts.rpartition('/')[0]}/{_TASK_FOLDER}{TaskContext.get().partitionId():05d}"
+        if files.get_file_info(part).type == FileType.NotFound:
+            files.move(attempt, part)
         yield pa.record_batch({"part": [part]})
 
     return write_part

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.timestamps import parse_timestamp
 from pitwall.scratch import work_folder
 from pitwall.sources.catalog import load, table_path
+from pitwall.sources.file_streams import file_stream_reader
 from pitwall.sources.topics import FolderTopic
 
 DEFAULT_BATCHES = 3
@@ -85,4 +86,4 @@ def _copy_layout(rows: DataFrame, batches: int) -> tuple[int, int]:
 
 
 def _file_stream(rows: DataFrame, path: str, batch_files: int) -> DataFrame:
-    return rows.sparkSession.readStream.schema(rows.schema).option("maxFilesPerTrigger", batch_files).parquet(path)
+    return file_stream_reader(rows.sparkSession, batch_files).schema(rows.schema).parquet(path)

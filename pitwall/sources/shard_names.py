@@ -1,4 +1,6 @@
-"""The names of bronze shards: `laps.ndjson.session-S.driver-D[.run-R].ndjson`."""
+"""The names of bronze shards: `PREFIX.session-S.driver-D[.run-R].ndjson`."""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,8 +10,8 @@ from pitwall.functions.json_text import parse_object
 from pitwall.functions.text import TOKEN_CHARACTERS, argument_token, path_token
 from pitwall.schemas import LAP_EVENT
 
-# The files that silver reads, and the tokens of records that name no session or no driver.
-SHARD_GLOB = "laps.ndjson.session-*.driver-*.ndjson"
+DEFAULT_PREFIX = "laps.ndjson"
+# The tokens of records that name no session or no driver.
 UNKNOWN_SESSION = "UNKNOWN_SESSION"
 UNKNOWN_DRIVER = "UNKNOWN_DRIVER"
 
@@ -18,11 +20,17 @@ SHARD = ("session_token", "driver_token")
 ADDRESS_FIELDS = ("session", "Driver")
 
 _TOKEN = f"([{TOKEN_CHARACTERS}]+)"
-_SHARD_NAME = rf"\Alaps\.ndjson\.session-{_TOKEN}\.driver-{_TOKEN}(?:\.run-{_TOKEN})?\.ndjson\z"
 _MAX_NAME_LENGTH = 240
+_MAX_PREFIX_LENGTH = 80
 _HASH_LENGTH = 40
 
 
+def checked_prefix(prefix: str) -> str:
+    if not re.fullmatch(_plain_name(_MAX_PREFIX_LENGTH), prefix):
+        raise ValueError(f"{prefix!r} cannot begin the name of a file")
+    return prefix
+
+
 def line_address(line: Column) -> Column:
     """The `ADDRESS_FIELDS` of a bronze line as a struct; null unless the line is one JSON object."""
     return parse_object(line, T.StructType([LAP_EVENT[name] for name in ADDRESS_FIELDS]))
@@ -33,50 +41,66 @@ def route(session: Column, driver: Column) -> dict[str, Column]:
     return {"session_token": path_token(session, UNKNOWN_SESSION), "driver_token": path_token(driver, UNKNOWN_DRIVER)}
 
 
-def shard_name(run_token: Column | str | None = None) -> Column:
-    """The file name for the row's `session_token` and `driver_token`, and for a run unless that is null.
-
-    Tokens too long for any file system give way to their hashes, so that one absurd record cannot
-    stop the consumer.
-    """
-    run = F.coalesce(F.concat(F.lit(".run-"), F.lit(run_token)), F.lit(""))
-
-    def name(session: Column, driver: Column) -> Column:
-        return F.concat(F.lit("laps.ndjson.session-"), session, F.lit(".driver-"), driver, run, F.lit(".ndjson"))
+def shard_name(run_token: Column | str | None = None, prefix: str = DEFAULT_PREFIX) -> Column:
+    """The file name for the row's `session_token` and `driver_token`, and for a run unless that is null."""
+    return _name(prefix, *map(F.col, SHARD), F.lit(run_token))
 
-    plain = name(*map(F.col, SHARD))
-    short = (F.when(F.length(token) > _HASH_LENGTH, F.sha1(token)).otherwise(F.col(token)) for token in SHARD)
-    return F.when(F.octet_length(plain) <= _MAX_NAME_LENGTH, plain).otherwise(name(*short))
 
-
-def name_tokens(file_name: Column) -> dict[str, Column]:
+def name_tokens(file_name: Column, prefix: str = DEFAULT_PREFIX) -> dict[str, Column]:
     """The `session_token`, `driver_token` and `run_token` in a file name; null where it has none."""
+    pattern = rf"\A{re.escape(prefix)}\.session-{_TOKEN}\.driver-{_TOKEN}(?:\.run-{_TOKEN})?\.ndjson\z"
     return {
-        token: F.nullif(F.regexp_extract(file_name, _SHARD_NAME, group), F.lit(""))
+        token: F.nullif(F.regexp_extract(file_name, pattern, group), F.lit(""))
         for group, token in enumerate((*SHARD, "run_token"), start=1)
     }
 
 
-def is_shard_file(file_name: Column, run_id: str | None = None) -> Column:
-    """Whether the name matches `SHARD_GLOB` and, if a run is given, is that of one of the run's files."""
-    matches, run_token = file_name.like(SHARD_GLOB.replace("*", "%")), argument_token(run_id)
-    return matches & file_name.endswith(f".run-{run_token}.ndjson") if run_token else matches
+def is_shard_file(file_name: Column, run_id: str | None = None, prefix: str = DEFAULT_PREFIX) -> Column:
+    """Whether a name or its alias matches `PREFIX.session-*.driver-*.ndjson` and, if a run is given, is that run's."""
+    matches = file_name.startswith(f"{prefix}.session-") & file_name.like("%.session-%.driver-%.ndjson")
+    if (token := argument_token(run_id)) is None:
+        return matches
+    plain, short = (file_name.endswith(F.concat(F.lit(".run-"), each, F.lit(".ndjson"))) for each in _spellings(token))
+    return matches & (plain | short)
+
+
+def is_session_file(file_name: Column, session_token: str, prefix: str = DEFAULT_PREFIX) -> Column:
+    """Whether a name or its alias is that of one of the session's shards, for any driver and run."""
+    starts = (F.concat(F.lit(f"{prefix}.session-"), each, F.lit(".driver-")) for each in _spellings(session_token))
+    plain, short = map(file_name.startswith, starts)
+    return (plain | short) & file_name.endswith(".ndjson")
+
+
+def needs_alias(file_name: Column) -> Column:
+    """Whether a name is too long for file systems, would be hidden, or has characters that paths must escape."""
+    return ~file_name.rlike(rf"\A{_plain_name(_MAX_NAME_LENGTH)}\z")
+
+
+def alias(file_name: Column, prefix: str = DEFAULT_PREFIX) -> Column:
+    """A storable name that stands for any text. That of a shard is a shard name of the same session and run."""
+    session = F.substr(F.substring_index(file_name, ".driver-", 1), F.lit(len(f"{prefix}.session-") + 1))
+    run = F.nullif(F.regexp_extract(file_name, rf"\.run-{_TOKEN}\.ndjson\z", 1), F.lit(""))
+    as_shard = _name(prefix, _shortened(session), _hashed(file_name), _shortened(run))
+    return F.when(is_shard_file(file_name, prefix=prefix), as_shard).otherwise(_hashed(file_name))
+
+
+def _plain_name(max_length: int) -> str:
+    return f"[A-Za-z0-9][.{TOKEN_CHARACTERS}]{{0,{max_length - 1}}}"
+
+
+def _name(prefix: str, session: Column, driver: Column, run: Column) -> Column:
+    run_part = F.coalesce(F.concat(F.lit(".run-"), run), F.lit(""))
+    return F.concat(F.lit(f"{prefix}.session-"), session, F.lit(".driver-"), driver, run_part, F.lit(".ndjson"))
+
+
+def _spellings(token: str) -> tuple[Column, Column]:
+    return F.lit(token), _shortened(F.lit(token))
 
 
-def is_session_file(file_name: Column, session_token: str) -> Column:
-    """Whether the name is that of one of the session's shards, for any driver and run."""
-    return file_name.startswith(f"laps.ndjson.session-{session_token}.driver-") & file_name.endswith(".ndjson")
+def _shortened(token: Column) -> Column:
+    return F.when(token.rlike(rf"\A[{TOKEN_CHARACTERS}]{{1,{_HASH_LENGTH}}}\z"), token).otherwise(_hashed(token))
 
 
-def storable_name(file_name: Column) -> Column:
-    """Any text as one visible path segment. Shard names stay as they are, and no other becomes one."""
-    escaped = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    digest = F.sha1(file_name)
-    shortened = F.when(
-        is_shard_file(file_name), F.replace(F.lit(SHARD_GLOB), F.lit("*"), F.concat(F.lit("+"), digest))
-    ).otherwise(digest)
-    return (
-        F.when(F.length(escaped) > _MAX_NAME_LENGTH, shortened)
-        .when(escaped.rlike(r"\A[^._]"), escaped)
-        .otherwise(F.concat(F.lit("+"), escaped))
-    )
+def _hashed(text: Column) -> Column:
+    """No token has a plus sign, so a hash is never mistaken for one."""
+    return F.concat(F.lit("+"), F.sha1(text))

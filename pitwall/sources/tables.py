@@ -1,143 +1,200 @@
-"""Parquet tables that can be rebuilt whole or changed by key."""
+"""Plain Parquet tables that can be rebuilt whole or changed bucket by bucket."""
 
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.filesystem import Location
+from pitwall.filesystem import Location, OwnLocation
 from pitwall.operators.joins import join_on
-from pitwall.operators.picks import first_per_key
-from pitwall.sizing import reads_little
+from pitwall.scratch import scratch_scope, stage
 
-ACTION = "action"
-KEPT, INSERTED, UPDATED, UPSERTED, DELETED = "kept", "inserted", "updated", "upserted", "deleted"
+BUCKET = "bucket"
+BUCKETS_SETTING = "spark.pitwall.tableBuckets"
 
-_VERSION = "_version"
-_SNAPSHOT = "-snapshot"
-_MAX_LISTED_VALUES = 1000
+
+@dataclass(frozen=True)
+class _Layout:
+    bucket_by: Sequence[str]
+    buckets: int
+    schema: dict
+
+    def bucket(self) -> Column:
+        return F.pmod(F.hash(*(F.col(name).cast("string") for name in self.bucket_by)), F.lit(self.buckets)).alias(BUCKET)
+
+    def columns(self) -> T.StructType:
+        return T.StructType.fromJson(self.schema)
+
+    def locates(self, rows: DataFrame) -> bool:
+        return set(self.bucket_by) <= set(rows.columns)
 
 
 class Table:
-    """A Parquet folder, plus the numbered change sets under its `_changes`.
+    """A Parquet folder, partitioned into `bucket=N` by a hash of the columns `bucket_by`.
+
+    Any Parquet reader gets the current rows, with `bucket` as one more column. A change has Spark overwrite
+    the buckets that it touches, and no others. Their new rows are first stored beside the table, so that a
+    change which is interrupted is completed by the next. One job at a time may write to a table.
 
-    A rebuilt table is plain Parquet that any tool can read. A change writes only the changed rows
-    and appears all at once, so it costs the same however large the table is, and an interrupted one
-    leaves nothing behind. `read` lays the changes over the stored rows; other tools see them only
-    in the snapshot that `compact` writes. One job at a time may write to a table.
+    The number of buckets is fixed when the table is built: the setting `spark.pitwall.tableBuckets`, or one
+    per core. A table that was written without buckets gets them with its first change.
     """
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: object, bucket_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
         self.spark = spark
         self.location = Location(spark, path)
-        self._changes = self.location / "_changes"
-        self._layout = self._changes / "_layout.json"
+        self._bucket_by, self._sort_by = list(bucket_by), list(sort_by)
+        self._layout_file = self.location / "_layout.json"
+        self._changes = self.location.beside("_pending")
+
+    def bucketed_by(self, columns: Sequence[str]) -> "Table":
+        """This table, with `columns` to bucket it by unless it has some already."""
+        return Table(self.spark, self.location, self._bucket_by or columns, self._sort_by)
 
     def exists(self) -> bool:
         """Whether anything has been written, even if it had no rows."""
-        return bool(self._changes.names() or self.location.names())
-
-    def overwrite(self, rows: DataFrame, files: int | None = None, sort_by: Sequence[str] = ()) -> None:
-        """Replace the table. Adaptive execution sizes the files unless their number is given."""
+        return self._layout_file.exists() or bool(self.location.names()) or self._unfinished() is not None
+
+    def overwrite(self, rows: DataFrame, files: int | None = None) -> None:
+        """Replace the table. Given a number of `files`, it has exactly those and no buckets."""
+        self._finish_change()
+        if self._bucket_by and files is None:
+            layout = self._new_layout(rows.schema)
+            self._rebuild(self._arranged(rows, layout), layout)
+            return
         # Unlike `coalesce`, a shuffle keeps the work that produces the rows parallel.
-        if sort_by:
-            ranges = rows.repartitionByRange(*sort_by) if files is None else rows.repartitionByRange(files, *sort_by)
-            rows = ranges.sortWithinPartitions(*sort_by)
+        if files is not None and self._sort_by:
+            rows = rows.repartitionByRange(files, *self._sort_by).sortWithinPartitions(*self._sort_by)
         elif files is not None:
             rows = rows.repartition(files)
         rows.write.mode("overwrite").parquet(str(self.location))
 
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that equal a row of `matching` in all of its columns.
+
+        If those columns decide the bucket, no other bucket is opened.
+        """
+        rows, layout = self._stored()
+        if matching is None:
+            return rows.drop(BUCKET)
+        if layout and layout.locates(matching):
+            rows = rows.where(_in_buckets(_buckets_of(matching.select(layout.bucket()))))
+        return join_on(rows.drop(BUCKET), matching, matching.columns, "left_semi")
+
+    @scratch_scope()
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows`, one per key, in place of any stored rows with the same keys. Null equals null."""
-        self.apply(rows.withColumn(ACTION, F.lit(UPSERTED)), keys)
-
-    def replace(self, old: DataFrame, new: DataFrame, keys: Sequence[str]) -> None:
-        """Upsert `new` and, in the same change, delete the keys of `old` that it no longer has."""
-        candidates = new.withColumn(ACTION, F.lit(UPSERTED)).unionByName(
-            old.select(*keys, F.lit(DELETED).alias(ACTION)), allowMissingColumns=True
-        )
-        self.apply(first_per_key(candidates, keys, [F.col(ACTION) == DELETED]), keys)
-
-    def apply(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Store a change set: one row per key, whose `action` column says what happened to it."""
-        if not self._layout.exists():
-            self._layout.write_json({"keys": list(keys), "schema": changes.drop(ACTION).schema.jsonValue()})
-        version = self._next_version()
-        with (self._changes / version).draft() as draft:
-            changes.withColumn(_VERSION, F.lit(version)).write.parquet(str(draft))
-
-    def compact(self) -> Location:
-        """Store the current rows as a snapshot, so that reads skip everything older, and return its folder.
-
-        That folder is plain Parquet, for other tools to read.
-        """
-        if self._current_files()[1]:
-            with (self._changes / f"{self._next_version()}{_SNAPSHOT}").draft() as draft:
-                self.read().write.parquet(str(draft))
-        return self._current_files()[0]
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that equal a row of `matching` in all of its columns."""
-        return self.read_with_actions(matching).drop(ACTION)
-
-    def read_with_actions(self, matching: DataFrame | None = None) -> DataFrame:
-        """`read`, with the last `action` on each row since the table was rebuilt or compacted."""
-        wanted = _selector(matching)
-        base, change_sets = self._current_files()
-        if not change_sets:
-            return wanted(self.spark.read.parquet(str(base))).withColumn(ACTION, F.lit(KEPT))
-
-        layout = self._layout.read_json()
-        keys, schema = layout["keys"], T.StructType.fromJson(layout["schema"])
-        if matching is not None and not set(matching.columns) <= set(keys):
-            # An outdated row may match where the current one does not, so the filter must come last.
-            return wanted(self.read_with_actions())
-        log_schema = T.StructType([*schema, *(T.StructField(name, T.StringType()) for name in (ACTION, _VERSION))])
-        log = wanted(self.spark.read.schema(log_schema).parquet(*change_sets))
-        latest = log if len(change_sets) == 1 else first_per_key(log, keys, [F.desc(_VERSION)])
-        changed = latest.where(F.col(ACTION) != DELETED).drop(_VERSION)
-        if not base.names():
-            return changed
-        stored = wanted(self.spark.read.schema(schema).parquet(str(base)))
-        untouched = join_on(stored, log.select(*keys), keys, "left_anti")
-        return untouched.withColumn(ACTION, F.lit(KEPT)).unionByName(changed)
-
-    def _current_files(self) -> tuple[Location, list[str]]:
-        """The newest whole copy of the table, and the change sets made since."""
-        base, change_sets = self.location, []
-        for name in self._changes.names():
-            if name.endswith(_SNAPSHOT):
-                base, change_sets = self._changes / name, []
+        rows = stage(rows)
+        self.replace(rows.select(*keys), rows)
+
+    def replace(self, matching: DataFrame, rows: DataFrame) -> None:
+        """Store `rows` in place of those that `read(matching)` gives. Both are read more than once."""
+        layout = self.bucketed_by(matching.columns).prepare(rows.schema)
+        stored, _ = self._stored()
+        if not stored.inputFiles():
+            self._write(self._arranged(rows, layout), "dynamic")
+            self._keep_readable(layout)
+            return
+
+        located = matching if layout.locates(matching) else self.read(matching)
+        touched = located.select(layout.bucket(), F.lit(False)).union(rows.select(layout.bucket(), F.lit(True)))
+        gains = dict(touched.toDF(BUCKET, "gains").groupBy(BUCKET).agg(F.bool_or("gains")).collect())
+        if gains:
+            staying = join_on(stored.where(_in_buckets(gains)).drop(BUCKET), matching, matching.columns, "left_anti")
+            may_empty = [bucket for bucket, gained in gains.items() if not gained]
+            self._change(staying.unionByName(rows), layout, {"buckets": list(gains), "may_empty": may_empty})
+
+    def prepare(self, schema: T.StructType) -> _Layout:
+        """Make the table ready for changes. One without buckets is rebuilt, which drops all else in its folder."""
+        self._finish_change()
+        if not self._layout_file.exists():
+            if self.location.names():
+                rows = self.read()
+                self._change(rows, self._new_layout(rows.schema), {})
             else:
-                change_sets.append(f"{self._changes}/{name}")
-        return base, change_sets
-
-    def _next_version(self) -> str:
-        versions = [int(name.removesuffix(_SNAPSHOT)) for name in self._changes.names()]
-        return f"{max(versions, default=0) + 1:012d}"
-
-
-def _selector(matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows of a scan that equal a row of `matching`, or all rows for None."""
-    if matching is None:
-        return lambda rows: rows
-    listed = cache(lambda: _among_integers_of(matching))
-
-    def select(rows: DataFrame) -> DataFrame:
-        candidates = rows if reads_little(rows) else rows.where(listed())
-        return join_on(candidates, matching, matching.columns, "left_semi")
-
-    return select
-
-
-def _among_integers_of(matching: DataFrame) -> Column:
-    """A condition that all matches meet and that Parquet can skip files by, such as a short list of races."""
-    condition = F.lit(True)
-    names = [field.name for field in matching.schema if isinstance(field.dataType, T.IntegralType)]
-    if names and len(found := matching.select(*names).distinct().take(_MAX_LISTED_VALUES + 1)) <= _MAX_LISTED_VALUES:
-        for name in names:
-            values = {row[name] for row in found}
-            condition &= F.col(name).isin(values - {None}) | (F.isnull(name) & (None in values))
-    return condition
+                self._layout_file.write_json(asdict(self._new_layout(schema)))
+        return _Layout(**self._layout_file.read_json())
+
+    def _new_layout(self, schema: T.StructType) -> _Layout:
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
+        return _Layout(self._bucket_by, buckets, schema.jsonValue())
+
+    def _stored(self) -> tuple[DataFrame, _Layout | None]:
+        """All rows, as they will be once an interrupted change is complete."""
+        if change := self._unfinished():
+            plan = (change / "plan.json").read_json()
+            layout = _Layout(**plan["layout"])
+            rows = self._scan(change / "rows", layout)
+            if "buckets" in plan:
+                rows = rows.union(self._scan(self.location, layout).where(~_in_buckets(plan["buckets"])))
+            return rows, layout
+        if not self._layout_file.exists():
+            return self.spark.read.parquet(str(self.location)), None
+        layout = _Layout(**self._layout_file.read_json())
+        return self._scan(self.location, layout), layout
+
+    def _scan(self, folder: Location, layout: _Layout) -> DataFrame:
+        return self.spark.read.schema(layout.columns().add(BUCKET, T.IntegerType())).parquet(str(folder))
+
+    def _arranged(self, rows: DataFrame, layout: _Layout) -> DataFrame:
+        """Rows gathered by bucket. Adaptive execution spreads a large bucket over several tasks."""
+        return rows.select(*layout.columns().names, layout.bucket()).hint("rebalance", BUCKET)
+
+    def _change(self, rows: DataFrame, layout: _Layout, plan: dict) -> None:
+        """Make `rows` the content of the plan's `buckets`, or of the whole table if it names none."""
+        change = OwnLocation(self.spark, self._changes, "change")
+        try:
+            self._arranged(rows, layout).write.parquet(str(change / "rows"))
+        except Exception:
+            change.remove()
+            raise
+        (change / "plan.json").write_json({**plan, "layout": asdict(layout)})
+        self._finish_change()
+        change.remove()
+
+    def _unfinished(self) -> Location | None:
+        changes = (self._changes / name for name in self._changes.names())
+        return next((each for each in changes if (each / "plan.json").exists() and not (each / "done").exists()), None)
+
+    def _finish_change(self) -> None:
+        if not (change := self._unfinished()):
+            return
+        plan = (change / "plan.json").read_json()
+        layout = _Layout(**plan["layout"])
+        rows = self._scan(change / "rows", layout)
+        if "buckets" not in plan:
+            self._rebuild(rows, layout)
+        else:
+            self._write(rows, "dynamic")
+            if may_empty := set(plan["may_empty"]):
+                for bucket in may_empty - _buckets_of(rows.where(_in_buckets(may_empty))):
+                    self._empty(bucket, layout)
+        (change / "done").make_folder()
+
+    def _rebuild(self, bucketed: DataFrame, layout: _Layout) -> None:
+        self._write(bucketed, "static")
+        self._keep_readable(layout)
+        self._layout_file.write_json(asdict(layout))
+
+    def _write(self, bucketed: DataFrame, overwrite_mode: str) -> None:
+        writer = bucketed.sortWithinPartitions(BUCKET, *self._sort_by).write.partitionBy(BUCKET)
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(str(self.location), "overwrite")
+
+    def _keep_readable(self, layout: _Layout) -> None:
+        """Other readers take the schema from a file, so even a table without rows gets one."""
+        if not self.location.names():
+            self._empty(0, layout)
+
+    def _empty(self, bucket: int, layout: _Layout) -> None:
+        nothing = self.spark.range(0).to(layout.columns().toNullable())
+        nothing.write.parquet(f"{self.location}/{BUCKET}={bucket}", "overwrite")
+
+
+def _buckets_of(rows: DataFrame) -> set[int]:
+    return {bucket for (bucket,) in rows.select(BUCKET).distinct().collect()}
+
+
+def _in_buckets(buckets: Collection[int]) -> Column:
+    return F.col(BUCKET).isin(sorted(buckets))

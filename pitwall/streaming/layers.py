@@ -1,32 +1,41 @@
 """Silver and gold kept live. Every job here ends up equal to its batch twin, however late a lap comes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.plans.gold import DRIVER_PACE, GoldFolder, gold_totals
-from pitwall.plans.medallion import Lakehouse
-from pitwall.plans.silver import SILVER_KEY, arrival_rank, silver_changes, silver_laps, tie_breakers, valid_laps
-from pitwall.schemas import SESSION_DRIVER, SILVER
+from pitwall.plans.gold import GoldFolder, gold_totals
+from pitwall.plans.medallion import Lakehouse, refresh_gold
+from pitwall.plans.silver import (
+    ARRIVAL_ORDER,
+    SILVER_KEY,
+    SilverTable,
+    arrival_rank,
+    earliest_copies,
+    tie_breakers,
+    valid_laps,
+)
+from pitwall.schemas import SESSION, SILVER
 from pitwall.scratch import stage
-from pitwall.sources.tables import ACTION, UPDATED, Table
 from pitwall.sources.topics import Topic
-from pitwall.streaming.ingest import BronzeConsumer
-from pitwall.streaming.runner import checkpoint_in, for_each_batch, upsert_into
+from pitwall.streaming.ingest import BronzeConsumer, Downstream
+from pitwall.streaming.runner import checkpoint_in, for_each_batch
 
 # The time of landing depends on how messages fall into batches, so here it must not pick the copy.
 _SEND_ORDER = ("_kafka_timestamp", "_kafka_partition", "_kafka_offset", "_kafka_topic")
 
 
-def maintain_silver(records: DataFrame, silver: Table, interval: str | None = None) -> StreamingQuery:
-    """Keep silver at the earliest valid copy of each lap in a stream of bronze records.
+def maintain_silver(records: DataFrame, silver: SilverTable, interval: str | None = None) -> StreamingQuery:
+    """Keep silver at the earliest valid copy of each lap in a stream of bronze records."""
 
-    The best copy so far lives in Spark's state store, so a batch costs one lookup per id and never a
-    scan of the table. There is no watermark: a copy that comes weeks later must still be recognised.
-    """
-    earliest = F.min(arrival_rank(then=tie_breakers())).alias("lap")
-    kept = valid_laps(records).groupBy(*SILVER_KEY).agg(earliest).select(*SILVER_KEY, "lap.*")
-    return upsert_into(kept.select(*SILVER.names), silver, SILVER_KEY, interval)
+    def store(changed: DataFrame, _: int) -> None:
+        changed = stage(changed)
+        silver.replace(_places(changed), changed.drop("sessions"))
+
+    silver.prepare(SILVER)
+    return for_each_batch(_earliest_so_far(records, ARRIVAL_ORDER), checkpoint_in(silver.location), store, interval)
 
 
 def maintain_gold(laps: DataFrame, gold: GoldFolder, interval: str | None = None) -> StreamingQuery:
@@ -34,25 +43,35 @@ def maintain_gold(laps: DataFrame, gold: GoldFolder, interval: str | None = None
     return for_each_batch(gold_totals(laps), checkpoint_in(gold.path), lambda totals, _: gold.upsert(totals), interval)
 
 
-def live_pace_consumer(topic: Topic, lake: Lakehouse, group: str = "live-pace") -> BronzeConsumer:
-    """A consumer that carries every batch on from bronze into silver and the driver pace table."""
-    return BronzeConsumer(topic, lake.bronze, group, downstream=lambda records: _advance(records, lake))
-
-
-def _advance(records: DataFrame, lake: Lakehouse) -> None:
-    """Apply one batch. Silver comes last, so a repeat after a failure finds the same changes to make."""
-    pace = lake.gold.table(DRIVER_PACE)
-    incoming = stage(silver_laps(records, _SEND_ORDER))
-    if not lake.silver.exists():
-        pace.upsert(DRIVER_PACE.aggregate(incoming), DRIVER_PACE.keys)
-        lake.silver.apply(silver_changes(lake.silver, incoming), SILVER_KEY)
-        return
-
-    changes = stage(silver_changes(lake.silver, incoming, _SEND_ORDER))
-    # An earlier copy may name another driver or session, whose group then loses the lap.
-    replaced_ids = changes.where(F.col(ACTION) == UPDATED).select(*SILVER_KEY)
-    losing_groups = lake.silver.read(matching=replaced_ids).select(*SESSION_DRIVER)
-    groups = stage(changes.select(*SESSION_DRIVER).union(losing_groups).distinct())
-    staying = lake.silver.read(matching=groups).join(replaced_ids, list(SILVER_KEY), "left_anti")
-    pace.replace(groups, DRIVER_PACE.aggregate(staying.unionByName(changes.drop(ACTION))), DRIVER_PACE.keys)
-    lake.silver.apply(changes, SILVER_KEY)
+def live_consumer(topic: Topic, lake: Lakehouse, group: str = "live") -> BronzeConsumer:
+    """A consumer that carries every batch on from bronze into silver and the three gold tables.
+
+    A batch opens only the buckets of the sessions that it names. A copy that another job stored is therefore
+    recognised if it has the same session, as every copy with a correct id does.
+    """
+
+    def store(changed: DataFrame) -> None:
+        stored = lake.silver.read(matching=_places(changed))
+        earliest = stage(earliest_copies(stored.unionByName(changed.drop("sessions")), _SEND_ORDER))
+        lake.silver.replace(_places(changed), earliest)
+        refresh_gold(lake)
+
+    lake.silver.prepare(SILVER)
+    downstream = Downstream(lambda records: _earliest_so_far(records, _SEND_ORDER), store)
+    return BronzeConsumer(topic, lake.bronze, group, downstream=downstream)
+
+
+def _earliest_so_far(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """A stream of each id's earliest valid copy, and of all the `sessions` that its copies have named.
+
+    Both live in Spark's state store, so a batch costs one lookup per id and never a search of the table.
+    There is no watermark: a copy that comes weeks later must still be recognised.
+    """
+    earliest = F.min(arrival_rank(order, then=tie_breakers(order))).alias("lap")
+    kept = valid_laps(records).groupBy(*SILVER_KEY).agg(earliest, F.collect_set(F.struct(*SESSION)).alias("sessions"))
+    return kept.select(*SILVER_KEY, "lap.*", "sessions").select(*SILVER.names, "sessions")
+
+
+def _places(changed: DataFrame) -> DataFrame:
+    """Each id with every session under which an outdated copy of it may be stored."""
+    return changed.select(*SILVER_KEY, F.inline("sessions"))

@@ -1,7 +1,8 @@
 """What a timing screen shows: every driver's state, and each new fastest lap.
 
 Both can be revised backwards, by a correction or by a late lap, which a streaming aggregate cannot
-express. Each batch is therefore merged with what is stored for the drivers or sessions it touches.
+express. Each batch is therefore merged with what is stored for the drivers or sessions it touches,
+and opens only their buckets.
 """
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ def timing_board(current_laps: DataFrame) -> DataFrame:
 
 def maintain_timing_board(laps: DataFrame, board: Table, interval: str | None = None) -> StreamingQuery:
     """Keep `board` at the `timing_board` of a stream of silver laps. The laps behind it are kept inside it."""
-    known_laps = Table(board.spark, board.location / "_state/current_laps")
+    known_laps = Table(board.spark, board.location / "_state/current_laps", bucket_by=SESSION_DRIVER)
 
     def update(batch: DataFrame, _: int) -> None:
         versions = batch.withColumn("just_arrived", F.lit(True))
@@ -43,7 +44,8 @@ def maintain_timing_board(laps: DataFrame, board: Table, interval: str | None =
             versions = versions.unionByName(known, allowMissingColumns=True)
         current_laps = stage(latest_versions(versions))
         board.upsert(timing_board(current_laps), SESSION_DRIVER)
-        known_laps.upsert(current_laps.where("just_arrived").select(*BOARD_INPUT), LAP)
+        arrived = current_laps.where("just_arrived")
+        known_laps.replace(arrived.select(*LAP), arrived.select(*BOARD_INPUT))
 
     return for_each_batch(laps.select(*BOARD_INPUT), checkpoint_in(board.location), update, interval)
 
@@ -60,14 +62,11 @@ def maintain_best_lap_alerts(laps: DataFrame, alerts: Table, interval: str | Non
     More laps can take a record away but never give one, so the standing alerts are all that needs
     to be remembered. A late lap revises or withdraws those that follow it.
     """
-    keys = [*SESSION, "record_id"]
 
     def update(batch: DataFrame, _: int) -> None:
-        if not alerts.exists():
-            alerts.upsert(record_laps(batch), keys)
-            return
-        standing = stage(alerts.read(matching=batch.select(*SESSION).distinct()).select(*ALERT_INPUT))
-        alerts.replace(standing, record_laps(batch.union(standing)), keys)
+        sessions = stage(batch.select(*SESSION).distinct())
+        rivals = alerts.read(matching=sessions).select(*ALERT_INPUT).union(batch) if alerts.exists() else batch
+        alerts.replace(sessions, stage(record_laps(stage(rivals))))
 
     candidates = laps.where(F.col("lap_time_ms") >= PLAUSIBLE_LAP_MS[0]).select(*ALERT_INPUT)
     return for_each_batch(candidates, checkpoint_in(alerts.location), update, interval)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall.functions.timestamps import parse_timestamp
 from pitwall.plans.messages import decode, is_decodable
 from pitwall.plans.silver import is_rejected, with_required_fields
-from pitwall.schemas import MESSAGE_ID, SESSION
+from pitwall.schemas import MESSAGE_ID, SESSION, TOPIC_PARTITION
 from pitwall.sources.tables import Table
 from pitwall.streaming.runner import upsert_into
 
@@ -61,7 +61,7 @@ def maintain_deliveries(
         .otherwise("late")
     )
     reported = matched.where(F.isnotnull("sent_at")).withColumn("status", status).drop("sent_at")
-    return upsert_into(reported, deliveries, MESSAGE_ID, interval)
+    return upsert_into(reported, deliveries.bucketed_by(TOPIC_PARTITION), MESSAGE_ID, interval)
 
 
 def maintain_activity(records: DataFrame, activity: Table, interval: str | None = None) -> StreamingQuery:
@@ -76,7 +76,7 @@ def maintain_activity(records: DataFrame, activity: Table, interval: str | None
         .groupBy(*SESSION, (sent_ms - F.pmod(sent_ms, F.lit(BURST_IDLE_MS))).alias("slot_ms"))
         .agg(F.min(sent_ms).alias("first_sent_ms"), F.max(sent_ms).alias("last_sent_ms"), F.count("*").alias("records"))
     )
-    return upsert_into(slots, activity, [*SESSION, "slot_ms"], interval)
+    return upsert_into(slots, activity.bucketed_by(SESSION), [*SESSION, "slot_ms"], interval)
 
 
 def bursts(activity: DataFrame) -> DataFrame:

@@ -13,19 +13,20 @@ from pitwall.plans.medallion import Lakehouse
 from pitwall.schemas import MESSAGE_ID, RACE, SESSION, TRANSPORT
 from pitwall.scratch import scratch_scope, work_folder
 from pitwall.sources.catalog import load
-from pitwall.sources.replay import replay_as_sent, replay_table, replay_topic
+from pitwall.sources.replay import DEFAULT_BATCHES, replay_as_sent, replay_table, replay_topic
 from pitwall.sources.tables import Table
 from pitwall.streaming import layers, live_timing, monitors, watermarked, windows
+from pitwall.streaming.ingest import BronzeConsumer
 from pitwall.streaming.runner import finish
 
 
 def _empty_table(spark: SparkSession) -> Table:
-    return Table(spark, work_folder(spark, "live"))
+    return Table(spark, work_folder(spark, "live") / "table")
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, kept free of duplicates across batches as bronze records arrive."""
-    silver = _empty_table(spark)
+    silver = Lakehouse(spark, work_folder(spark, "lake")).silver
     with scratch_scope():
         finish(layers.maintain_silver(replay_table(spark, data_dir, "bronze_laps"), silver))
     return silver.read()
@@ -43,17 +44,26 @@ def stream_topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver pace, from one continuous job that takes the topic through bronze and silver."""
     lake = Lakehouse(spark, work_folder(spark, "lake"))
     with scratch_scope():
-        layers.live_pace_consumer(replay_topic(spark, data_dir), lake).run()
+        layers.live_consumer(replay_topic(spark, data_dir), lake).run()
     return lake.gold.table(DRIVER_PACE).read()
 
 
-def stream_gold_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold rows that the watermark has closed, stacked. `late_laps_dropped` is the whole job's count."""
-    gold = GoldFolder(spark, work_folder(spark, "gold"))
+def stream_gold_watermarked(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """The gold rows of the sessions that the watermark has closed, stacked, beside the whole job's lap counts."""
+    job = watermarked.WatermarkedGold(GoldFolder(spark, work_folder(spark, "gold")))
+    with scratch_scope():
+        finish(job.maintain(replay_as_sent(load(spark, data_dir, "bronze_laps"), batches)))
+    counts = {name: F.lit(count).cast("long") for name, count in job.ledger()._asdict().items()}
+    return job.gold.stacked().withColumns(counts)
+
+
+def ingest_flush_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the whole topic, and list what each flush to bronze took from each partition: records, shards, offsets."""
+    bronze = Lakehouse(spark, work_folder(spark, "lake")).bronze
     with scratch_scope():
-        watermarked.run_watermarked_gold(replay_as_sent(load(spark, data_dir, "bronze_laps")), gold)
-    dropped = watermarked.late_laps(gold).agg(F.zeroifnull(F.sum("dropped")))
-    return gold.stacked(watermarked.PERIOD).withColumn("late_laps_dropped", dropped.scalar())
+        consumer = BronzeConsumer(replay_topic(spark, data_dir), bronze)
+        consumer.run()
+    return consumer.batch_log()
 
 
 def stream_windowed_pace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def maintain_minute_pace(
         F.count_if(is_late).alias("late_laps"),
     )
     return (
-        upsert_into(totals, windows, ["window_start", *SESSION], interval),
+        upsert_into(totals, windows.bucketed_by(SESSION), ["window_start", *SESSION], interval),
         triggered(laps.where(is_late), checkpoint_in(late_path), interval).start(str(late_path), format="parquet"),
     )
 
@@ -52,4 +52,5 @@ def maintain_circuit_tire_pace(
         .groupBy(hour, "circuit_id", "circuit_name", "tire_compound")
         .agg(*gold_measures(["laps_run", "avg_lap_time_ms"]))
     )
-    return upsert_into(totals, windows, ["window_start", "circuit_id", "circuit_name", "tire_compound"], interval)
+    keys = ["window_start", "circuit_id", "circuit_name", "tire_compound"]
+    return upsert_into(totals, windows.bucketed_by(["window_start"]), keys, interval)

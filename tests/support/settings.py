@@ -5,11 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from pitwall.sizing import SLICE_ROWS_SETTING, SMALL_INPUT_SETTING
+from pitwall.sizing import BROADCAST_SETTING, SLICE_ROWS_SETTING
 
-# Nothing counts as small: results are staged, joins shuffle, and a group of a dozen rows is sliced.
+# Nothing counts as small: joins shuffle, and a group of a dozen rows is sliced.
 LARGE_DATA_PLANS = {
-    SMALL_INPUT_SETTING: "-1",
+    BROADCAST_SETTING: "-1",
     SLICE_ROWS_SETTING: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

@@ -1,14 +1,19 @@
 """The command line, used as the README describes."""
 
+import json
+import os
 import shlex
+import time
 
 import pytest
 
 from pitwall.cli import main
-from pitwall.plans.gold import DRIVER_PACE
+from pitwall.plans.gold import GOLD_TABLES
+from pitwall.plans.silver import silver_laps
 from pitwall.sources.bronze_folder import BronzeFolder
 from tests.support.comparison import assert_same_rows, defined, values
-from tests.support.rows import source_lap, write_tables
+from tests.support.rows import event, landed, source_lap, write_tables
+from tests.support.tables import read_plainly
 
 
 @pytest.fixture
@@ -37,12 +42,13 @@ def test_the_stages_can_be_run_one_by_one(pitwall, spark, lake):
     assert lake.rejected_records.read().isEmpty()
 
 
-def test_a_lake_grows_session_by_session_and_is_compacted(pitwall, spark, tmp_path):
+def test_a_lake_grows_session_by_session_and_is_compacted(pitwall, spark, lake, tmp_path):
     pitwall("run SOURCE TOPIC LAKE --session 2026/1/R")
     assert "laps added: 1" in pitwall("backfill SOURCE TOPIC LAKE --session 2026/1/Q")
     assert "laps added: 0" in pitwall("refresh LAKE")
-    for snapshot in pitwall(f"compact LAKE --bronze-copy {tmp_path}/copy --reroute").splitlines():
-        assert values(spark.read.parquet(snapshot), "session") == ["Q", "R"]
+    for table in (lake.silver, *map(lake.gold.table, GOLD_TABLES)):
+        assert values(read_plainly(table), "session") == ["Q", "R"]
+    pitwall(f"compact LAKE --bronze-copy {tmp_path}/copy --reroute")
     assert BronzeFolder(spark, tmp_path / "copy").records().count() == 2
 
 
@@ -54,10 +60,27 @@ def test_silver_follows_new_shards(pitwall, lake):
     assert values(lake.silver.read(), "session") == ["Q", "R"]
 
 
-def test_the_live_job_reaches_driver_pace(pitwall, lake):
+def test_a_month_old_shard_reaches_silver(pitwall, lake):
+    pitwall("deliver SOURCE TOPIC LAKE --prefix own")
+    pitwall("follow LAKE --prefix own")
+    old = lake.root / "bronze/own.session-S.driver-AAA.ndjson"
+    old.write_text(json.dumps(landed(event(session="S"))))
+    os.utime(old, (time.time() - 31 * 86_400,) * 2)
+    pitwall("follow LAKE --prefix own")
+    assert values(read_plainly(lake.silver), "session") == ["Q", "R", "S"]
+
+
+def test_the_live_job_keeps_all_gold_tables_of_an_existing_lake_equal_to_a_rebuild(pitwall, lake):
+    pitwall("run SOURCE TOPIC LAKE --session 2026/1/R --files 1")
     pitwall("publish SOURCE TOPIC")
     pitwall("live TOPIC LAKE")
-    assert values(lake.gold.table(DRIVER_PACE).read(), "session") == ["Q", "R"]
+    for each in GOLD_TABLES:
+        assert_same_rows(read_plainly(lake.gold.table(each)), each.aggregate(silver_laps(lake.bronze.records())))
+
+
+def test_kafka_needs_its_number_of_partitions(pitwall):
+    with pytest.raises(SystemExit):
+        pitwall("publish SOURCE --servers broker.invalid:9092")
 
 
 def test_a_named_query_is_written_out(pitwall, spark, odd_dir, tmp_path):

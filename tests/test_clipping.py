@@ -1,29 +1,17 @@
-"""Both ways of sigma clipping give the same, defined result."""
-
-import pytest
+"""Sigma clipping on outliers that hide each other, and on large groups."""
 
 from pitwall.analytics import clipping
-from pitwall.analytics.corrections import latest_versions
 from pitwall.schemas import SILVER
-from pitwall.sources.catalog import load
-from tests.support.comparison import assert_same_rows, defined, physical_plan, values
+from tests.support.comparison import physical_plan, values
 from tests.support.rows import frame, lap
 from tests.support.settings import LARGE_DATA_PLANS, settings
 
-either_way = pytest.mark.parametrize("clip", [clipping.clip_within_rows, clipping.clip_by_joins])
-
-
-@either_way
-def test_clipping_equals_its_definition(spark, odd_dir, clip):
-    laps = latest_versions(load(spark, odd_dir, "lap_times"))
-    assert_same_rows(clip(laps, 2.0), defined("sigma_clipped_pace", odd_dir))
-
 
-@either_way
-def test_an_outlier_that_hides_another_takes_a_pass_of_its_own(spark, clip):
+def test_an_outlier_that_hides_another_takes_a_pass_of_its_own(spark):
     times = {"HIDDEN": [90_000] * 9 + [91_000, 110_000, 900_000], "EVEN": [90_000] * 3, "ONCE": [0]}
     laps = [lap(driver, number, ms) for driver, own in times.items() for number, ms in enumerate(own)]
-    assert values(clip(frame(spark, SILVER, laps), 2.0), "driver", "laps_kept", "rounds", "slowest_kept_ms") == [
+    pace = clipping.clipped_pace(frame(spark, SILVER, laps))
+    assert values(pace, "driver", "laps_kept", "rounds", "slowest_kept_ms") == [
         ("EVEN", 3, 0, 90_000),
         ("HIDDEN", 9, 3, 90_000),
         ("ONCE", 1, 0, 0),

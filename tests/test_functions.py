@@ -185,6 +185,12 @@ def test_extending_an_object_keeps_its_other_members_on_one_line(spark, objects,
     assert not any("\n" in line or "\r" in line for line in lines)
 
 
+def test_members_that_do_not_clash_keep_their_spelling(spark):
+    others = '"big": 1e400, "inner": {"_a": [1, "},"]}, "text": "\\u00e9"'
+    extended = evaluated(spark, lambda text: extend_object(text, {"_a": F.lit(1)}), [f'{{"_a":{{"x":0,"y":1}},{others}}}'])
+    assert extended == [f'{{{others},"_a":1}}']
+
+
 @in_a_few_jobs
 @given(objects=st.lists(_JSON_OBJECTS, min_size=20))
 def test_an_outline_keeps_the_names_and_types_of_members(spark, objects):

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pitwall.plans import gold, maintenance, medallion, quality, silver
 from pitwall.schemas import BRONZE, SILVER, SOURCE_LAP, SchemaMismatch, require_schema
 from pitwall.sources.catalog import load
-from pitwall.sources.tables import Table
+from pitwall.sources.tables import BUCKETS_SETTING, Table
 from tests.support.comparison import assert_same_rows, values
 from tests.support.failures import CRASH, crash_after
 from tests.support.rows import NOON_MS, event, frame, landed, lap, record, source_lap
+from tests.support.settings import settings
+from tests.support.tables import data_files, read_plainly
 
 
 def parquet_files(table: Table) -> int:
@@ -25,16 +27,18 @@ def pace(lake) -> list[tuple]:
 
 
 def assert_gold_follows_silver(lake) -> None:
+    laps = read_plainly(lake.silver)
     for each in gold.GOLD_TABLES:
-        assert_same_rows(lake.gold.table(each).read(), each.aggregate(lake.silver.read()))
+        assert_same_rows(read_plainly(lake.gold.table(each)), each.aggregate(laps))
 
 
 @pytest.fixture
 def stored_lake(spark, lake):
     """A lake with one race lap, one qualifying lap and one lap of no session."""
     laps = [lap(record_id=event()["record_id"]), lap(session="Q"), lap(session=None)]
-    lake.silver.overwrite(frame(spark, SILVER, laps))
-    gold.rebuild_gold(lake.silver.read(), lake.gold)
+    with settings(spark, {BUCKETS_SETTING: "100"}):
+        lake.silver.overwrite(frame(spark, SILVER, laps))
+        gold.rebuild_gold(lake.silver.read(), lake.gold)
     return lake
 
 
@@ -93,24 +97,36 @@ def test_a_merge_takes_only_strictly_earlier_copies_and_can_be_repeated(spark, l
     lake.silver.overwrite(frame(spark, SILVER, [lap(record_id=name, _kafka_offset=5) for name in ("early", "tied")]))
     offsets = {"early": 4, "tied": 5, "new": 6}
     records = frame(spark, BRONZE, [record(event("NEW", record_id=name), offset) for name, offset in offsets.items()])
-    for _ in range(2):
-        silver.merge_into_silver(records, lake.silver)
-        merged = values(lake.silver.read_with_actions(), "record_id", "driver", "action")
-        assert merged == [("early", "NEW", "updated"), ("new", "NEW", "inserted"), ("tied", "AAA", "kept")]
+    for actions in ([("early", "updated"), ("new", "inserted")], []):
+        assert values(silver.merge_into_silver(records, lake.silver), "record_id", "action") == actions
+        merged = values(read_plainly(lake.silver), "record_id", "driver")
+        assert merged == [("early", "NEW"), ("new", "NEW"), ("tied", "AAA")]
+
+
+def test_a_refresh_catches_up_with_a_merge_that_emptied_a_session(spark, stored_lake):
+    moved = record(event("BBB", session="S", record_id=event()["record_id"]), 0)
+    records = frame(spark, BRONZE, [moved])
+    silver.merge_into_silver(records, stored_lake.silver)
+    assert medallion.add_new_laps(records, stored_lake).count() == 0
+    assert [row[:2] for row in pace(stored_lake)] == [(None, "AAA"), ("Q", "AAA"), ("S", "BBB")]
+    assert_gold_follows_silver(stored_lake)
 
 
 @pytest.mark.parametrize("writes_before_the_stop", [1, 3, 4])
 def test_a_refresh_that_stops_anywhere_can_be_repeated(spark, stored_lake, monkeypatch, writes_before_the_stop):
     records = frame(spark, BRONZE, map(record, [event(), event(number=3.0, ms=92_000), event(session=None)]))
-    crash_after(monkeypatch, Table, "apply", writes_before_the_stop)
+    tables = [stored_lake.silver, *map(stored_lake.gold.table, gold.GOLD_TABLES)]
+    before = list(map(data_files, tables))
+    crash_after(monkeypatch, Table, "_write", writes_before_the_stop)
     with pytest.raises(RuntimeError, match=CRASH):
         medallion.add_new_laps(records, stored_lake)
     medallion.add_new_laps(records, stored_lake)
 
     assert pace(stored_lake) == [(None, "AAA", 2, 90_000), ("Q", "AAA", 1, 90_000), ("R", "AAA", 2, 91_000)]
     assert_gold_follows_silver(stored_lake)
-    rows = stored_lake.gold.table(gold.TIRE_PERFORMANCE).read_with_actions()
-    assert values(rows.where(F.col("action") == "kept"), "session") == ["Q"]
+    for table, files in zip(tables, before):
+        [untouched] = files & data_files(table)
+        assert values(spark.read.parquet(str(untouched)), "session") == ["Q"]
 
 
 def test_a_backfill_adds_its_laps_once_even_to_an_empty_lake(spark, lake, topic):

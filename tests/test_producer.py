@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.plans import extract, queries
+from pitwall.plans import extract, medallion, queries
 from pitwall.schemas import LAP_EVENT, MESSAGE, SESSION, SOURCE_LAP
-from pitwall.sources.topics import LATEST, KafkaTopic
-from tests.support.comparison import assert_same_rows, defined, values
+from pitwall.sources.catalog import load
+from pitwall.sources.topics import LATEST, FolderTopic, KafkaTopic
+from pitwall.streaming.ingest import BronzeConsumer
+from tests.support.comparison import assert_same_rows, defined, physical_plan, values
 from tests.support.rows import NOON, frame, source_lap, table
 
 # In order of completion: B1 at 80 s, A1 at 90 s, A2 at 175 s, B2 at 180 s.
@@ -76,7 +78,7 @@ def test_kafka_gets_each_partition_from_one_task_in_order(spark, source_laps):
 
 
 def test_kafka_starts_at_the_given_offsets_and_reads_other_partitions_whole(spark):
-    kafka = KafkaTopic(spark, "broker.invalid:9092", "laps", partitions=2, batch_messages=500)
+    kafka = KafkaTopic(spark, "broker.invalid:9092", partitions=2, name="laps", batch_messages=500)
     options = kafka.source_options(kafka.pin({"laps": {"1": 7}, "other": {"0": 9}}))
     assert json.loads(options["startingOffsets"]) == {"laps": {"0": -2, "1": 7}}
     assert (options["subscribe"], options["maxOffsetsPerTrigger"]) == ("laps", "500")
@@ -90,8 +92,23 @@ def test_kafka_records_become_messages(spark):
     assert values(messages, "msg_partition", "msg_offset", "msg_value") == [(1, 2**40, b"{}")]
 
 
-def test_everything_sent_over_a_topic_lands(spark, odd_dir):
-    sessions = queries.broker_publish_consume(spark, odd_dir, start=LATEST, partitions=2).collect()
+def test_everything_sent_over_a_topic_lands(spark, odd_dir, topic, lake):
+    source_laps = load(spark, odd_dir, "source_laps")
+    medallion.publish_and_land(source_laps, BronzeConsumer(topic, lake.bronze, start=LATEST))
+    sessions = medallion.delivery_report(source_laps, lake.bronze.records()).collect()
     assert sum(each.sent for each in sessions) == defined("published_events", odd_dir).num_rows
     assert all(each.sent == each.landed == each.last_offset - each.first_offset + 1 for each in sessions)
-    assert {each.transport for each in sessions} == {"folder"}
+
+
+def test_a_late_start_opens_no_earlier_send_and_pushes_its_offset_into_the_scan(spark, source_laps, tmp_path, lake):
+    topic = FolderTopic(spark, tmp_path / "topic", partitions=1)
+    extract.publish_laps(source_laps, topic)
+    sent = topic.messages().count()
+    # The history is corrupted on purpose, so that opening it would fail.
+    for file in (tmp_path / "topic").rglob("*.parquet"):
+        file.write_bytes(b"unreadable")
+
+    start = topic.pin(LATEST)
+    assert f"GreaterThanOrEqual(msg_offset,{sent})" in physical_plan(topic.from_position(topic.messages(), start))
+    medallion.publish_and_land(source_laps, BronzeConsumer(topic, lake.bronze, start=LATEST))
+    assert values(lake.bronze.records(), "_kafka_offset") == list(range(sent, 2 * sent))

@@ -1,7 +1,7 @@
 """Updatable tables, the bronze folder and scratch space."""
 
 import json
-import os
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from pitwall.filesystem import Location
 from pitwall.plans.maintenance import compact_shards, rerouted
-from pitwall.scratch import SHARED_FOLDER_SETTING, scratch_scope, stage, work_folder
+from pitwall.scratch import SHARED_FOLDER_SETTING, LoopState, scratch_scope, stage, staged_result, work_folder
 from pitwall.sources import named_files
 from pitwall.sources.bronze_folder import BronzeFolder
-from pitwall.sources.tables import Table
+from pitwall.sources.tables import BUCKETS_SETTING, Table
 from tests.support.comparison import physical_plan, values
-from tests.support.failures import CRASH
+from tests.support.failures import CRASH, crash_after
 from tests.support.rows import event, landed, table
-from tests.support.settings import LARGE_DATA_PLANS, settings
+from tests.support.settings import settings
+from tests.support.tables import data_files, read_plainly
 
 RACE_A = "laps.ndjson.session-R.driver-A.ndjson"
 RACE_A_RUN = "laps.ndjson.session-R.driver-A.run-7.ndjson"
@@ -52,8 +53,8 @@ def bronze(request, spark, tmp_path, monkeypatch) -> BronzeFolder:
 def test_the_latest_change_of_a_key_wins(spark, stored, either_plan):
     stored.upsert(keyed(spark, (None, "first"), (3, "first")), ["key"])
     stored.upsert(keyed(spark, (3, "second")), ["key"])
-    stored.replace(keyed(spark, (1, ""), (2, "")), keyed(spark, (2, "third")), ["key"])
-    assert values(stored.read(), "key", "text") == [(None, "first"), (2, "third"), (3, "second")]
+    stored.replace(table(spark, "key int", [(1,), (2,)]), keyed(spark, (2, "third")))
+    assert values(read_plainly(stored), "key", "text") == [(None, "first"), (2, "third"), (3, "second")]
     assert values(stored.read(matching=table(spark, "key int", [(None,), (1,), (3,), (3,)])), "key") == [None, 3]
     assert values(stored.read(matching=table(spark, "text string", [("first",), ("old",)])), "key") == [None]
 
@@ -66,12 +67,32 @@ def test_a_failed_change_leaves_no_trace(spark, stored):
     assert values(stored.read(), "text") == ["old"] * 3
 
 
-def test_compaction_gives_other_tools_the_current_rows(spark, stored):
+def test_a_change_opens_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    stored = Table(spark, tmp_path / "table", bucket_by=["key"])
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        stored.overwrite(keyed(spark, *((key, "old") for key in range(50))))
+    before = data_files(stored)
+    stored.upsert(keyed(spark, (7, "new")), ["key"])
+    assert (len(before), len(before - data_files(stored))) == (5, 1)
+    assert values(read_plainly(stored), "text") == ["new"] + ["old"] * 49
+    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(stored.read(matching=table(spark, "key int", [(7,)])))
+
+
+def test_a_table_that_loses_all_its_rows_stays_readable(spark, stored):
+    stored.bucketed_by(["key"]).replace(table(spark, "text string", [("old",)]), keyed(spark))
+    assert read_plainly(stored).count() == 0
+
+
+@pytest.mark.parametrize("stopped_write", [1, 2], ids=["while getting buckets", "while changing one"])
+def test_rows_survive_a_stop_between_removing_old_files_and_moving_in_new_ones(spark, stored, monkeypatch, stopped_write):
+    crash_after(monkeypatch, Table, "_write", stopped_write)
+    with settings(spark, {BUCKETS_SETTING: "1"}), pytest.raises(RuntimeError, match=CRASH):
+        stored.upsert(keyed(spark, (1, "new")), ["key"])
+    for file in data_files(stored):
+        file.unlink()
+    assert values(stored.read(), "key") == [None, 1, 2]
     stored.upsert(keyed(spark, (1, "new")), ["key"])
-    snapshot = spark.read.parquet(str(stored.compact()))
-    assert values(snapshot, "key", "text") == [(None, "old"), (1, "new"), (2, "old")]
-    stored.upsert(keyed(spark, (2, "newer")), ["key"])
-    assert values(stored.read(), "text") == ["new", "newer", "old"]
+    assert values(read_plainly(stored), "key", "text") == [(None, "old"), (1, "new"), (2, "old")]
 
 
 def test_a_rebuild_forgets_earlier_changes(spark, stored):
@@ -80,13 +101,6 @@ def test_a_rebuild_forgets_earlier_changes(spark, stored):
     assert values(stored.read(), "key", "text") == [(1, "rebuilt")]
 
 
-def test_a_few_wanted_keys_reach_the_parquet_scan_and_many_are_still_found(spark, stored):
-    with settings(spark, LARGE_DATA_PLANS):
-        assert "EqualTo(key,2)" in physical_plan(stored.read(matching=table(spark, "key int", [(2,)])))
-        many = table(spark, "key int", [(key,) for key in range(5000, 0, -1)])
-        assert values(stored.read(matching=many), "key") == [1, 2]
-
-
 def test_only_shards_are_read_and_their_lines_are_unchanged(spark, bronze):
     shards = [(RACE_A, "", 0), (RACE_A, "cut\roff {", 1), (RACE_A_RUN, "é\u2028", 2)]
     strays = [(name, "stray", 3) for name in (f"{RACE_A}.tmp", RACE_A.upper(), "_notes", "../escape", "x" * 400)]
@@ -110,9 +124,52 @@ def test_clearing_withdraws_one_session_and_spares_what_lands_later(spark, bronz
 
     bronze.append(lines(spark, (QUALIFYING_A, "replayed")), "after")
     assert values(bronze.lines(), "line_text") == ["kept", "replayed"]
-    foreign.write_text("rewritten\n")
-    os.utime(foreign, (foreign.stat().st_mtime + 1,) * 2)
-    assert values(bronze.lines(), "line_text") == ["kept", "replayed", "rewritten"]
+    foreign.write_text("old\nappended\n")
+    assert values(bronze.lines(), "line_text") == ["appended", "kept", "replayed"]
+
+
+def test_copying_cleared_shards_does_not_revive_their_lines(spark, bronze, tmp_path):
+    bronze.append(lines(spark, (RACE_A, "kept"), (QUALIFYING_A, "own")), "before")
+    Path(str(bronze.location), QUALIFYING_A).write_text("foreign\n")
+    bronze.clear_session("Q")
+    copy = shutil.copytree(str(bronze.location), tmp_path / "copy", copy_function=shutil.copy)
+    (copy / QUALIFYING_B_RUN).write_text("own\nforeign\n")
+    assert values(BronzeFolder(spark, copy).lines(), "line_text") == ["kept"]
+
+
+def test_very_long_tokens_come_back_and_can_be_cleared(spark, bronze):
+    session, driver, run = (letter * 300 for letter in "SDR")
+    names = [f"laps.ndjson.session-{each}.driver-{driver}.run-{run}.ndjson" for each in ("Q", session, session + "2")]
+    bronze.append(lines(spark, *((name, "line") for name in names)), "long")
+    assert values(bronze.lines(run_id=run), "file_name") == names
+    assert [bronze.clear_session(each) for each in (session, "Q")] == [1, 1]
+    assert values(bronze.lines(), "file_name") == names[2:]
+
+
+def test_prefixes_share_a_folder_without_touching_each_other(spark, bronze):
+    other = BronzeFolder(spark, bronze.location, "replay.ndjson")
+    bronze.append(lines(spark, (QUALIFYING_A, "laps"), (QUALIFYING_A.replace("laps", "replay"), "replay")), "both")
+    assert values(other.lines(), "line_text") == ["replay"]
+    assert other.clear_session("Q") == 1
+    assert (values(bronze.lines(), "line_text"), other.lines().count()) == (["laps"], 0)
+
+
+def test_stock_spark_reads_the_shards_as_the_readme_says(spark, bronze):
+    bronze.restore(lines(spark, (RACE_A, '{"Driver":"A"}', 0), ("notes", '{"Driver":"stray"}', 1)))
+    records = spark.read.json(str(bronze.location), recursiveFileLookup=True)
+    shards = records.where(F.col("_metadata.file_path").rlike(r"[/=]laps\.ndjson\.session-.*\.driver-.*\.ndjson(/|$)"))
+    assert values(shards, "Driver") == ["A"]
+
+
+def test_a_shard_that_is_split_over_files_keeps_its_lines_in_a_second_compaction(spark, bronze, tmp_path):
+    rows = spark.range(3000, numPartitions=6).select(F.lit(RACE_A).alias("file_name"), F.sha1(F.bin("id")).alias("line_text"))
+    again = BronzeFolder(spark, tmp_path / "again")
+    tiny = {f"spark.sql.adaptive.{name}": "4k" for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")}
+    with settings(spark, tiny):
+        compact_shards(rows, bronze)
+        compact_shards(bronze.lines(), again)
+    assert len(bronze.lines().inputFiles()) > 1
+    assert values(again.lines(), "file_name", "line_text") == values(rows, "file_name", "line_text")
 
 
 def test_compaction_merges_runs_and_changes_nothing_the_second_time(spark, bronze, tmp_path):
@@ -160,6 +217,21 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not path.exists()
 
 
+def test_a_loop_and_a_finished_job_keep_only_their_last_table(spark):
+    @staged_result
+    def count_up(rows):
+        state = LoopState()
+        for _ in range(3):
+            rows = state.stage(rows.withColumn("id", F.col("id") + 1))
+            assert len(set(shared.glob("*-loop-*")) - before) == 1
+        return rows
+
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+    assert values(count_up(spark.range(1)), "id") == [3]
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):

@@ -7,17 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from pitwall.filesystem import Location
-from pitwall.plans.gold import DRIVER_PACE, TIRE_PERFORMANCE
+from pitwall.plans.gold import DRIVER_PACE, GOLD_TABLES, TIRE_PERFORMANCE
 from pitwall.registry import QUERIES
-from pitwall.schemas import BRONZE, SILVER
+from pitwall.schemas import BRONZE, MESSAGE, SESSION, SILVER
 from pitwall.sources.catalog import INPUT_SCHEMAS, table_path
-from pitwall.sources.tables import Table
+from pitwall.sources.tables import BUCKETS_SETTING, Table
 from pitwall.sql_definitions import has_definition
-from pitwall.streaming import live_timing, monitors, queries, watermarked, windows
+from pitwall.streaming import layers, live_timing, monitors, queries, watermarked, windows
 from pitwall.streaming.runner import finish
 from tests.support.comparison import assert_same_rows, defined, values
 from tests.support.failures import CRASH, crash_after
-from tests.support.rows import NOON_MS, at, deliver, event, lap, record
+from tests.support.rows import NOON_MS, at, deliver, event, lap, message, record
+from tests.support.settings import settings
+from tests.support.tables import data_files
 
 DAY = 86_400
 
@@ -55,7 +57,7 @@ def test_a_job_that_stops_between_write_and_commit_ends_at_its_definition(
     spark, odd_dir, shuffled_dir, tmp_path, monkeypatch, name
 ):
     monkeypatch.setattr(queries, "work_folder", lambda session, label: Location(session, tmp_path / label))
-    crash_after(monkeypatch, Table, "apply", 3)
+    crash_after(monkeypatch, Table, "replace", 3)
     with pytest.raises(Exception, match=CRASH):
         QUERIES[name](spark, shuffled_dir)
     assert_same_rows(QUERIES[name](spark, shuffled_dir), defined(name, odd_dir))
@@ -108,7 +110,7 @@ def test_late_laps_reach_the_side_table_once(spark, arrive, live, tmp_path: Path
     assert values(spark.read.parquet(str(tmp_path / "late")), "lap_number") == [601]
 
 
-def test_the_watermark_closes_sessions_and_counts_the_laps_it_drops(arrive, lake):
+def test_the_watermark_closes_sessions_and_counts_the_laps_it_drops(arrive, lake, monkeypatch):
     def published(second: int, number: float, clock_error: int = 0, **fields) -> dict:
         lap_event = event(number=number, event_ts=at(second + clock_error).isoformat(), **fields)
         return record(lap_event, _bronze_written_at=at(second + 1).isoformat())
@@ -116,17 +118,58 @@ def test_the_watermark_closes_sessions_and_counts_the_laps_it_drops(arrive, lake
     arrive(BRONZE, published(0, 1.0), published(60, 2.0, clock_error=999 * DAY))
     arrive(BRONZE, published(90, 1.0), published(120, 3.0, Compound="HARD"), published(3 * DAY, 1.0, session="Q"))
     arrive(BRONZE, published(3 * DAY, 2.0, session="Q"))
-    watermarked.run_watermarked_gold(arrive(BRONZE, published(180, 4.0)), lake.gold)
+    job = watermarked.WatermarkedGold(lake.gold)
+    stream = arrive(BRONZE, published(180, 4.0), published(181, 4.0), published(3 * DAY, 1.0))
+    crash_after(monkeypatch, Table, "replace", 5)
+    with pytest.raises(Exception, match=CRASH):
+        finish(job.maintain(stream))
+    finish(job.maintain(stream))
 
     assert values(lake.gold.table(DRIVER_PACE).read(), "session", "laps_completed") == [("R", 3)]
     assert values(lake.gold.table(TIRE_PERFORMANCE).read(), "tire_compound", "laps_run") == [("HARD", 1), ("SOFT", 2)]
-    assert sum(values(watermarked.late_laps(lake.gold), "dropped")) == 1
+    assert values(job.late_laps(), "lap_number") == [4]
+    assert job.ledger() == watermarked.Ledger(emitted_laps=3, late_laps_dropped=1, open_laps=2, repeated_records=3)
 
 
-def test_a_replay_of_history_loses_hardly_any_laps_to_the_watermark(spark, data_root):
+@pytest.mark.parametrize("batches", [3, 9])
+def test_watermarked_gold_accounts_for_every_record_of_a_replayed_history(spark, data_root, batches):
     data_dir = str(data_root / "sf0.01")
-    closed = queries.stream_gold_watermarked(spark, data_dir).toArrow().to_pandas()
-    laps = defined("silver_lap_times", data_dir).num_rows
-    assert closed.late_laps_dropped.max() < laps * 0.01
-    assert closed.laps_completed.sum() == pytest.approx(laps, rel=0.1)
-    assert closed.laps_run.sum() == pytest.approx(laps, rel=0.1)
+    closed = queries.stream_gold_watermarked(spark, data_dir, batches).toArrow().to_pandas()
+    ledger = watermarked.Ledger(*closed[list(watermarked.Ledger._fields)].iloc[0])
+    silver = defined("silver_lap_times", data_dir).to_pandas()
+    valid = pq.read_metadata(table_path(data_dir, "bronze_laps")).num_rows - defined("silver_rejects", data_dir).num_rows
+    assert (sum(ledger), sum(ledger) - ledger.repeated_records) == (valid, len(silver))
+
+    sessions = closed.groupby(list(SESSION), dropna=False)[["laps_completed", "laps_run"]].sum()
+    assert sessions.laps_completed.equals(sessions.laps_run)
+    assert sessions.laps_run.sum() == ledger.emitted_laps > 0
+    for each, count in ((DRIVER_PACE, "laps_completed"), (TIRE_PERFORMANCE, "laps_run")):
+        keys, rows = list(each.keys), closed[closed.gold_table == each.name]
+        compared = rows.merge(silver.groupby(keys, dropna=False, as_index=False).size(), "left", keys, validate="1:1")
+        assert (compared[count] <= compared["size"]).all()
+
+
+@pytest.mark.parametrize("job", ["layers", "timing board"])
+def test_twenty_batches_open_no_bucket_that_they_do_not_touch(spark, arrive, topic, lake, live, job):
+    def run(*sessions: str) -> None:
+        for number, session in enumerate(sessions):
+            stream = arrive(SILVER, lap(number=number, session=session))
+            deliver(topic.location, MESSAGE, [message(event(number=number, session=session), len(sessions) + number)])
+        if job == "layers":
+            layers.live_consumer(topic, lake).run()
+        else:
+            finish(live_timing.maintain_timing_board(stream, live))
+
+    board_tables = [live, Table(spark, live.location / "_state/current_laps")]
+    tables = [*map(lake.gold.table, GOLD_TABLES), lake.silver] if job == "layers" else board_tables
+    with settings(spark, {BUCKETS_SETTING: "100"}):
+        run("Q")
+    # Qualifying's files are corrupted on purpose while the race is streamed, so that opening one would fail.
+    intact = {file: file.read_bytes() for table in tables for file in data_files(table)}
+    assert len(intact) == len(tables)
+    for file in intact:
+        file.write_bytes(b"unreadable")
+    run(*"R" * 20)
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert values(tables[0].read(), "session", "laps_completed" if job == "layers" else "laps") == [("Q", 1), ("R", 20)]
