@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.operators.joins import broadcast_if_small
 from pitwall.operators.picks import first_per_key
+from pitwall.scratch import stage
 from pitwall.sources.catalog import table_path
 
 DOCUMENT = (
@@ -54,5 +56,5 @@ def text_bytes(rows: DataFrame, per_row: int = 0) -> int:
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of `documents`, with all their columns, whose `doc_id` is not one of those of `dropped`."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id"))
+    ids = broadcast_if_small(stage(dropped.select(F.col("doc_id").alias("dropped_id"))))
     return documents.join(ids, documents["doc_id"] == ids["dropped_id"], "left_anti")
