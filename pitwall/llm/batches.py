@@ -52,3 +52,13 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     flags = np.ones(len(values), bool)
     flags[1:] = values[1:] != values[:-1]
     return flags
+
+
+def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For every `window` hashes in a row, the place of the leftmost whose upper half is least."""
+    lower_half = np.uint64(2**32 - 1)
+    least, covered = (hashes & ~lower_half) | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < window:
+        step = min(covered, window - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return (least & lower_half).view(np.int64)

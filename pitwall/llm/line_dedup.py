@@ -1,63 +1,103 @@
-"""Removal of repeated lines or paragraphs, by digests that are grouped over the whole corpus."""
+"""Removal of repeated lines or paragraphs, by digests that are grouped over the whole corpus.
+
+Text that was pasted into the middle of a line changes that line's digest. So some runs of words are units
+too. These *passages* are chosen by their own content (winnowing; Schleimer et al., 2003), which picks the
+same ones wherever the text occurs.
+"""
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.batches import text_batches
+from pitwall.llm.batches import flat_bytes, starts_run, text_batches, window_minima
 from pitwall.llm.corpus import texts_by_id
 from pitwall.llm.spans import remove_spans
+from pitwall.llm.words import Words, run_hashes
 from pitwall.operators.joins import join_on
 from pitwall.scratch import stage, staged_result
 
 MIN_WORDS = 4
+PASSAGE_WORDS = 20
 
 # A unit includes the line ends that close it, so removing it leaves no blank behind.
-_UNIT_ENDS = {"line": re.compile(rb"\n|\Z"), "paragraph": re.compile(rb"\n(?:[ \t\r]*\n)+|\Z")}
-_UNIT = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "digest": pa.binary()})
+_UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[ \t\r]*\n)+")}
 _BATCH_BYTES = 4 * 1024 * 1024
 
 
-def remove_repeated_units(documents: DataFrame, unit: str = "line", min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_units(
+    documents: DataFrame, unit: str = "line", min_words: int = MIN_WORDS, passage_words: int | None = PASSAGE_WORDS
+) -> DataFrame:
     """Keep only the first occurrence of each `line` or `paragraph`, ranked by `doc_id` and then by offset.
 
-    Units are equal if they have the same words in lower case. One of fewer than `min_words` words always
-    stays, because such units coincide by chance. The result is that of `remove_spans`, with the remaining
-    `text` in place of its bytes.
+    Units are equal if they have the same words in lower case. One of fewer than `min_words` words is not
+    judged, because such units coincide by chance. Unless `passage_words` is None, any repeat of twice that
+    many words goes too, wherever it lies, except for fewer than `passage_words` at either end. The result is
+    that of `remove_spans`, with the remaining `text` in place of its bytes.
 
     Rows that share an id are one document, with the greatest of their texts. A row without an id takes no
     part and comes back whole, and a null text is empty.
     """
     rows = texts_by_id(documents)
-    cut = remove_spans(rows, _later_units(rows.where(F.col("doc_id").isNotNull()), _UNIT_ENDS[unit], min_words))
-    return cut.withColumn("text", F.col("kept").cast("string")).drop("kept")
+    later = _later_units(rows.where(F.col("doc_id").isNotNull()), _UNIT_ENDS[unit], max(min_words, 1), passage_words)
+    return remove_spans(rows, later).withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
 @staged_result
-def _later_units(rows: DataFrame, unit_end: re.Pattern, min_words: int) -> DataFrame:
+def _later_units(rows: DataFrame, unit_end: re.Pattern, min_words: int, passage_words: int | None) -> DataFrame:
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
-            documents = zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.large_binary()).to_pylist())
-            units = [(doc_id, *each) for doc_id, text in documents for each in _units(text, unit_end, min_words)]
-            if units:
-                yield pa.record_batch(list(zip(*units)), schema=_UNIT)
+            data, offsets = flat_bytes(batch["text"])
+            words = Words.of(data, offsets, _lower_case)
+            kinds = [_whole_units(data, offsets, words, unit_end, min_words)]
+            if passage_words:
+                kinds.append(_passages(data, offsets, words, passage_words))
+            for kind, (starts, ends) in enumerate(kinds):
+                owners = np.searchsorted(offsets, starts, "right") - 1
+                high, low = _digests(words, starts, ends, kind)
+                place = {"start": starts - offsets[owners], "end": ends - offsets[owners]}
+                yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), **place, "high": high, "low": low})
 
-    units = stage(rows.mapInArrow(digests, "doc_id long, start long, end long, digest binary"))
+    units = stage(rows.mapInArrow(digests, "doc_id long, start long, end long, high long, low long"))
+    # Most units occur once, and half a digest is enough to set them aside.
+    recurring = stage(units.groupBy("high").count().where(F.col("count") > 1).select("high"))
+    contested = stage(units.join(recurring, "high", "left_semi"))
     rank = F.struct("doc_id", "start")
-    repeated = units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return join_on(units, repeated, ["digest"]).where(rank > F.col("first")).select("doc_id", "start", "end")
-
-
-def _units(text: bytes, unit_end: re.Pattern, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """The start, end and digest of each unit that is long enough to judge."""
-    start = 0
-    for end in (match.end() for match in unit_end.finditer(text)):
-        words = text[start:end].split()
-        if words and len(words) >= min_words:
-            normalised = b" ".join(words).decode(errors="surrogateescape").lower()
-            yield start, end, xxhash.xxh3_128_digest(normalised.encode(errors="surrogateescape"))
-        start = end
+    firsts = contested.groupBy("high", "low").agg(F.min(rank).alias("first"))
+    return join_on(contested, firsts, ["high", "low"]).where(rank > F.col("first")).select("doc_id", "start", "end")
+
+
+def _lower_case(word: bytes) -> bytes:
+    return word.decode(errors="surrogateescape").lower().encode(errors="surrogateescape")
+
+
+def _whole_units(
+    data: np.ndarray, offsets: np.ndarray, words: Words, unit_end: re.Pattern, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the lines or paragraphs start and end that are long enough to judge."""
+    inner = [match.end() for text in pairwise(offsets.tolist()) for match in unit_end.finditer(data, *text)]
+    bounds = np.sort(np.concatenate([offsets, np.array(inner, np.int64)]))
+    is_judged = np.diff(np.searchsorted(words.starts, bounds)) >= min_words
+    return bounds[:-1][is_judged], bounds[1:][is_judged]
+
+
+def _passages(data: np.ndarray, offsets: np.ndarray, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of every `size` neighbouring runs of `size` words, the one with the least hash, and a blank after it."""
+    least = window_minima(run_hashes(words.hashes, size), size)
+    chosen = least[words.owners[: len(least)] == words.owners[2 * size - 2 :]]
+    chosen = chosen[starts_run(chosen)]
+    ends = words.ends[chosen + size - 1]
+    has_blank = (ends < offsets[words.owners[chosen] + 1]) & (data.take(ends, mode="clip") == ord(" "))
+    return words.starts[chosen], ends + has_blank
+
+
+def _digests(words: Words, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    """The two halves of a 128-bit digest of the words of each stretch of bytes."""
+    bounds = zip(*(np.searchsorted(words.starts, places).tolist() for places in (starts, ends)))
+    digests = b"".join([xxhash.xxh3_128_digest(words.hashes[first:last], seed) for first, last in bounds])
+    return np.frombuffer(digests, np.int64).reshape(-1, 2).T

@@ -67,8 +67,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that occurred before, and the byte offsets that those lines had."""
-    return line_dedup.remove_repeated_units(load_documents(spark, data_dir))
+    """Each document without the lines and passages that occurred before, and the byte offsets that those had."""
+    longest = F.array_max(F.transform("removed", lambda run: run["end"] - run["start"]))
+    cleaned = line_dedup.remove_repeated_units(load_documents(spark, data_dir))
+    return cleaned.withColumn("longest_removed", F.zeroifnull(longest))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 from pitwall.llm.line_dedup import remove_repeated_units
-from tests.llm.corpora import by_id, corpus, odd_rows, unordered
+from tests.llm.corpora import by_id, corpus, odd_rows, prose, unordered
 
 
 def remaining(documents, **options):
@@ -32,5 +32,17 @@ def test_odd_rows_equal_brute_force(spark):
     assert remaining(corpus(spark, odd_rows())) == unordered(wanted)
 
 
+def test_a_passage_within_a_line_is_found_wherever_it_begins(spark):
+    passages = [prose(seed, 40) for seed in range(20)]
+    around = {n: (prose(100 + n, 1 + n % 9), prose(200 + n, 1 + n % 30)) for n in range(60)}
+    rows = [(n, f"{before} {passages[n % 20]} {after}") for n, (before, after) in around.items()]
+    assert remaining(corpus(spark, rows), passage_words=None) == unordered(rows)
+    for n, text in remaining(corpus(spark, rows)):
+        removed_words = len(rows[n][1].split()) - len(text.split())
+        assert removed_words == 0 if n < 20 else 20 <= removed_words <= 40
+        assert text.startswith(around[n][0]) and text.endswith(around[n][1])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remaining(corpus(spark, [])) == []
+    assert remaining(corpus(spark, [(1, None)])) == [(1, "")]
