@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import extract, gold, maintenance, medallion, quality, silver
+from pitwall.audits.bronze import offset_gaps
+from pitwall.plans import extract, gold, maintenance, medallion, quality, repairs, silver
 from pitwall.registry import QUERIES
 from pitwall.scratch import scratch_scope
 from pitwall.session import build_session
@@ -15,6 +16,7 @@ from pitwall.sources.bronze_folder import BronzeFolder
 from pitwall.sources.shard_names import DEFAULT_PREFIX
 from pitwall.sources.topics import DEFAULT_TOPIC, EARLIEST, LATEST, FolderTopic, KafkaTopic, Topic
 from pitwall.streaming import layers
+from pitwall.streaming.appends import AppendFollower
 from pitwall.streaming.ingest import DEFAULT_GROUP, BronzeConsumer
 from pitwall.streaming.runner import finish
 
@@ -111,6 +113,29 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
     finish(layers.maintain_silver(lake.bronze.stream_records(args.batch_files), lake.silver, args.interval))
 
 
+def _tail(spark: SparkSession, args: Arguments) -> None:
+    """Merge into silver the lines that another program has appended to bronze files since the last time."""
+    lake = _lake(spark, args)
+    print(f"lines taken: {AppendFollower(lake.bronze, lake.silver).run_pass()}")
+
+
+def _refill(spark: SparkSession, args: Arguments) -> None:
+    """Land the messages that bronze missed and the topic still has."""
+    lake, messages = _lake(spark, args), _topic(spark, args).messages()
+    gaps = offset_gaps(lake.bronze.records()).toDF(*repairs.GAP, "length")
+    repairs.refill_gaps(messages, repairs.messages_in_gaps(messages, gaps), lake)
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Compare gold with silver, and correct the groups that differ."""
+    print(f"groups repaired: {repairs.repair_gold(_lake(spark, args)).count()}")
+
+
+def _retract(spark: SparkSession, args: Arguments) -> None:
+    """Take one session out of silver and gold, and copy bronze without it."""
+    repairs.retract_session(_lake(spark, args), BronzeFolder(spark, args.bronze_copy, args.prefix), *args.session)
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Copy bronze into fewer files, with all that its consumers need to carry on there."""
     copy = BronzeFolder(spark, args.bronze_copy, args.prefix)
@@ -135,6 +160,7 @@ _OPTIONS: dict[str, dict] = {
     "--lake": dict(required=True, help="root folder of bronze, silver and gold"),
     "--source": dict(required=True, help="Parquet export of the timing source"),
     "--session": dict(type=_session_key, metavar="YEAR/ROUND/SESSION", help="take only this session, as in 2026/1/Q"),
+    "session": dict(type=_session_key, metavar="YEAR/ROUND/SESSION"),
     "--topic": dict(default=DEFAULT_TOPIC, help="name of the topic"),
     "--partitions": dict(type=int, help="number of the topic's partitions; required with --servers"),
     "--batch-messages": dict(type=int, default=1_000_000, help="most messages per batch from Kafka"),
@@ -150,7 +176,7 @@ _OPTIONS: dict[str, dict] = {
     "--keep-rejects": dict(action="store_true", help="also store the invalid records with their reasons"),
     "--gate": dict(type=float, metavar="PERCENT", help="check laps first; hold back sessions with more failures"),
     "--retry-delay": dict(type=float, default=120, metavar="SECONDS", help="wait before retrying a failed stage"),
-    "--bronze-copy": dict(required=True, metavar="FOLDER", help="empty folder for the compacted bronze"),
+    "--bronze-copy": dict(required=True, metavar="FOLDER", help="empty folder for the new copy of bronze"),
     "--reroute": dict(action="store_true", help="in that copy, move misplaced records to their proper shards"),
     "name": dict(choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
     "--data": dict(required=True, help="folder of input tables"),
@@ -170,6 +196,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "refresh": (_refresh, ("--lake", "--run-id")),
     "live": (_live, ("--lake", *_TOPIC, *_PACING)),
     "follow": (_follow, ("--lake", "--batch-files", "--interval")),
+    "tail": (_tail, ("--lake",)),
+    "refill": (_refill, ("--lake", *_TOPIC)),
+    "repair": (_repair, ("--lake",)),
+    "retract": (_retract, ("session", "--lake", "--bronze-copy")),
     "compact": (_compact, ("--lake", "--bronze-copy", "--reroute")),
     "query": (_query, ("name", "--data", "--output")),
 }

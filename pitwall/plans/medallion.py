@@ -31,6 +31,7 @@ class Lakehouse:
         self.gold = GoldFolder(spark, f"{root}/gold")
         self.rejected_records = Table(spark, f"{root}/quarantine/records")
         self.failed_laps = Table(spark, f"{root}/quarantine/laps")
+        self.undecodable_messages = Table(spark, f"{root}/quarantine/messages")
 
 
 def new_run_id() -> str:

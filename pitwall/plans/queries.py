@@ -5,14 +5,16 @@ of your own, call the jobs that these functions call, or use the command line.
 """
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.audits.bronze import offset_gaps
 from pitwall.functions.identity import ID_FIELDS
 from pitwall.functions.text import argument_token
 from pitwall.operators.joins import join_on
-from pitwall.plans import extract, gold, maintenance, medallion, messages, quality, silver
+from pitwall.plans import extract, gold, maintenance, medallion, messages, quality, repairs, silver
 from pitwall.schemas import DURATION_TEXTS, LAP_EVENT, MESSAGE_ID, SESSION, SESSION_DRIVER, TOPIC_PARTITION, TRANSPORT
 from pitwall.scratch import scratch_scope, stage, work_folder
 from pitwall.sources.bronze_folder import parse_lines
@@ -278,3 +280,56 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope():
         medallion.run_medallion(load(spark, data_dir, "source_laps"), _empty_topic(spark), lake)
     return lake.gold.table(gold.DRIVER_PACE).read()
+
+
+def bronze_gap_refill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the messages that bronze missed and the topic still has, and report per gap what that brought."""
+    records, topic = load(spark, data_dir, "bronze_laps"), load(spark, data_dir, "lap_messages")
+    lake, gaps = _empty_lake(spark), stage(offset_gaps(records).toDF(*repairs.GAP, "length"))
+    missed = stage(repairs.messages_in_gaps(topic, gaps))
+    repairs.refill_gaps(topic, missed, lake)
+
+    refilled, report = stage(lake.bronze.records(repairs.REFILL_RUN)), gaps
+    gained = silver.valid_laps(refilled).join(silver.valid_laps(records), "record_id", "left_anti")
+    for rows, count in (
+        (repairs.message_ids(refilled), F.count("*").alias("landed")),
+        (lake.undecodable_messages.read(), F.count("*").alias("quarantined")),
+        (repairs.message_ids(gained, "record_id"), F.count_distinct("record_id").alias("laps_gained")),
+    ):
+        report = report.join(rows.join(missed, list(MESSAGE_ID)).groupBy(*repairs.GAP).agg(count), list(repairs.GAP), "left")
+    unavailable = (F.col("length") - F.col("landed") - F.col("quarantined")).alias("unavailable")
+    counts = report.fillna(0).select(*repairs.GAP, "landed", "quarantined", unavailable, "laps_gained")
+    return counts.withColumnsRenamed({"topic": "_kafka_topic", "msg_partition": "_kafka_partition"})
+
+
+def gold_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the bronze records into silver alone, repair gold, and list the groups that needed it as they now are."""
+    lake = _lake_with_history(spark, data_dir)
+    silver.merge_into_silver(load(spark, data_dir, "bronze_laps"), lake.silver)
+    group = ["gold_table", *SESSION_DRIVER, "tire_compound"]
+    findings = repairs.repair_gold(lake).select(*group, "finding")
+    return join_on(findings, lake.gold.stacked(), group, "left")
+
+
+def session_retraction(
+    spark: SparkSession, data_dir: str, race_year: int = 2026, race_round: int = 1, session: str = "Q"
+) -> DataFrame:
+    """Build all layers from the archived bronze folder, retract one session, and count what each session has left."""
+    lake, successor = _empty_lake(spark), _empty_lake(spark).bronze
+    lake.bronze.restore(load(spark, data_dir, "shard_lines"))
+    silver.rebuild_silver(lake.bronze, lake.silver)
+    gold.rebuild_gold(lake.silver.read(), lake.gold)
+    repairs.retract_session(lake, successor, race_year, race_round, session)
+
+    layers = {
+        "before": lake.bronze.records(),
+        "bronze_records": successor.records(),
+        "silver_laps": lake.silver.read(),
+        "pace_rows": lake.gold.table(gold.DRIVER_PACE).read(),
+        "tire_rows": lake.gold.table(gold.TIRE_PERFORMANCE).read(),
+        "sector_rows": lake.gold.table(gold.SECTOR_ANALYSIS).read(),
+    }
+    labelled = reduce(DataFrame.union, (rows.select(*SESSION, F.lit(name).alias("layer")) for name, rows in layers.items()))
+    counts = labelled.groupBy(*SESSION).agg(*(F.count_if(F.col("layer") == name).alias(name) for name in layers))
+    removed = (F.col("before") - F.col("bronze_records")).alias("records_removed")
+    return counts.select(*SESSION, removed, *layers).drop("before")

@@ -1,8 +1,2 @@
--- uses: gold_driver_pace, gold_tire_performance, gold_sector_analysis
-SELECT gold_table, race_year, race_round, session, driver, tire_compound, avg_lap_time_ms, fastest_lap_ms,
-       lap_std_dev_ms, laps_completed, laps_run, avg_sector1_ms, avg_sector2_ms, avg_sector3_ms
-FROM (
-    SELECT 'driver_pace' AS gold_table, * FROM gold_driver_pace
-    UNION ALL BY NAME SELECT 'tire_performance' AS gold_table, * FROM gold_tire_performance
-    UNION ALL BY NAME SELECT 'sector_analysis' AS gold_table, * FROM gold_sector_analysis
-)
+-- uses: gold = stacked_gold(lap_times)
+SELECT * FROM gold

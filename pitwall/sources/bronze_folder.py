@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.filesystem import Location
 from pitwall.functions.json_text import parse_object
 from pitwall.functions.text import argument_token, is_blank
+from pitwall.operators.joins import join_on
 from pitwall.operators.projection import compute_once
 from pitwall.schemas import BRONZE_RECORD
 from pitwall.sizing import input_bytes
@@ -42,7 +43,7 @@ class BronzeFolder:
         self.location = Location(spark, path)
         self.prefix = shard_names.checked_prefix(prefix)
         self._aliases = self.location / "_aliases"
-        self._clearings = self.location / f"_cleared/{prefix}"
+        self._clearings = self.location / "_cleared"
         self._folded = self.location / "_folded.json"
 
     def append(self, lines: DataFrame, segment: str, order: Sequence[str] = ()) -> None:
@@ -61,22 +62,35 @@ class BronzeFolder:
         """Recreate the files of a folder that was archived as `file_name`, `line_id` and `line_text`."""
         self.append(archive, "restored", ["line_id"])
 
+    def archive(self) -> DataFrame:
+        """The inverse of `restore`: the lines of all files, shards or not, but for those that were cleared."""
+        return self._with_true_names(self._stored_lines(F.lit(True)).withColumn("line_id", F.monotonically_increasing_id()))
+
     def succeed(self, source: "BronzeFolder") -> None:
         """Note that this folder holds the lines of all segments of `source`, so that none is appended again."""
-        self._folded.write_json(source._segments() + source._folded_segments())
+        if not self._folded.exists():
+            self._folded.write_json(source._segments() + source._folded_segments())
 
     def lines(self, run_id: str | None = None) -> DataFrame:
         """The `file_name` and `line_text` of every line in the shards of all runs, or of one."""
-        lines = self._stored_lines(run_id)
-        if not self._aliases.exists():
+        return self._with_true_names(self._stored_lines(self._is_shard(run_id)))
+
+    def files(self) -> DataFrame:
+        """The `path` and present `length` of each shard file. Lines read from them must pass `without_cleared`."""
+        files = self.spark.read.format("binaryFile").options(**_READ_OPTIONS).load(str(self.location))
+        return files.where(self._is_shard() & ~self._cleared_files()[0]).select("path", "length")
+
+    def without_cleared(self, lines: DataFrame) -> DataFrame:
+        """The rows of `path` and `line_text` that are not among the cleared lines of their file's session."""
+        if not self._clearings.names():
             return lines
-        aliases = self.spark.read.schema("file_name string, true_name string").parquet(str(self._aliases)).distinct()
-        named = lines.join(aliases, "file_name", "left")
-        return named.select(F.coalesce("true_name", "file_name").alias("file_name"), "line_text")
+        cleared = self.spark.read.schema("digest binary").parquet(str(self._clearings), recursiveFileLookup=True)
+        name = F.substring_index("path", "/", -1)
+        return lines.join(cleared, _line_digest(name) == F.col("digest"), "left_anti")
 
     def records(self, run_id: str | None = None) -> DataFrame:
         """The bronze records of all runs, or of one, typed by the fixed schema but not cleaned."""
-        return parse_lines(self._stored_lines(run_id).select("line_text"))
+        return parse_lines(self._stored_lines(self._is_shard(run_id)).select("line_text"))
 
     def stream_records(self, batch_files: int = 10_000) -> DataFrame:
         """`records` as a stream that picks up each new file."""
@@ -98,8 +112,8 @@ class BronzeFolder:
         cleared = lines.select("path").distinct().count()
         if cleared:
             with (self._clearings / uuid.uuid4().hex).draft() as draft:
-                lines.select(_line_digest().alias("digest")).distinct().write.parquet(str(draft))
-                (draft / "_note.json").write_json({"session_token": token, "segments": segments})
+                lines.select(_line_digest(F.col("file_name")).alias("digest")).distinct().write.parquet(str(draft))
+                (draft / "_note.json").write_json({"prefix": self.prefix, "session_token": token, "segments": segments})
         return cleared
 
     def _segments(self) -> list[str]:
@@ -114,11 +128,11 @@ class BronzeFolder:
     def _is_shard(self, run_id: str | None = None) -> Column:
         return shard_names.is_shard_file(scanned_name(), run_id, self.prefix)
 
-    def _stored_lines(self, run_id: str | None) -> DataFrame:
+    def _stored_lines(self, is_wanted: Column) -> DataFrame:
         text = self._text()
         # Spark gives a task only a few dozen files however small they are, and most shards are tiny.
         tasks = max(self.spark.sparkContext.defaultParallelism * 2, math.ceil(input_bytes(text) / _MIN_TASK_BYTES))
-        return self._visible(text, self._is_shard(run_id)).drop("path").coalesce(tasks)
+        return self._visible(text, is_wanted).drop("path").coalesce(tasks)
 
     def _visible(self, text: DataFrame, is_wanted: Column) -> DataFrame:
         """The lines of the wanted files that were not cleared. Files are skipped by their paths, unopened."""
@@ -127,19 +141,27 @@ class BronzeFolder:
             path, name = F.col("_metadata.file_path").alias("path"), scanned_name().alias("file_name")
             return text.where(is_wanted & condition).select(path, name, F.col("value").alias("line_text"))
 
-        clearings = [self._clearings / name for name in self._clearings.names()]
+        is_cleared, in_doubt = self._cleared_files()
+        certain = lines_where(~is_cleared & ~in_doubt)
+        return certain.union(self.without_cleared(lines_where(in_doubt))) if self._clearings.names() else certain
+
+    def _cleared_files(self) -> tuple[Column, Column]:
+        """In a scan: whether the file was cleared whole, and whether it is another tool's that may hold cleared lines."""
         is_cleared = in_doubt = F.lit(False)
-        for note in ((clearing / "_note.json").read_json() for clearing in clearings):
-            in_session = shard_names.is_session_file(scanned_name(), note["session_token"], self.prefix)
+        for note in ((self._clearings / name / "_note.json").read_json() for name in self._clearings.names()):
+            in_session = shard_names.is_session_file(scanned_name(), note["session_token"], note["prefix"])
             is_cleared |= in_session & scanned_folder().isNotNull() & scanned_folder().isin(note["segments"])
             in_doubt |= in_session & scanned_folder().isNull()
-        certain = lines_where(~is_cleared & ~in_doubt)
-        if not clearings:
-            return certain
-        digests = self.spark.read.schema("digest binary").parquet(*map(str, clearings))
-        return certain.union(lines_where(in_doubt).join(digests, _line_digest() == F.col("digest"), "left_anti"))
+        return is_cleared, in_doubt
+
+    def _with_true_names(self, lines: DataFrame) -> DataFrame:
+        if not self._aliases.exists():
+            return lines
+        aliases = self.spark.read.schema("file_name string, true_name string").parquet(str(self._aliases)).distinct()
+        named = join_on(lines, aliases, ["file_name"], "left")
+        return named.withColumn("file_name", F.coalesce("true_name", "file_name")).drop("true_name")
 
 
-def _line_digest() -> Column:
-    """The digest of a line together with the session that its file is named after."""
-    return F.unhex(F.sha1(F.concat_ws("\n", F.substring_index("file_name", ".driver-", 1), "line_text")))
+def _line_digest(file_name: Column) -> Column:
+    """The digest of a line together with the prefix and session that its file is named after."""
+    return F.unhex(F.sha1(F.concat_ws("\n", F.substring_index(file_name, ".driver-", 1), "line_text")))

@@ -17,7 +17,11 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str, rows: str = "") -> str:
     """The definition as one self-contained statement."""
-    text = _FILES[name].read_text().replace("$rows", rows)
+    return expanded(_FILES[name].read_text().replace("$rows", rows))
+
+
+def expanded(text: str) -> str:
+    """A statement together with the definitions that it uses."""
     uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     if uses is None:
         return text
