@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.batches import flat_bytes, starts_run, text_batches
 from pitwall.llm.corpus import texts_by_id
+from pitwall.llm.dealing import group_by_number
 from pitwall.llm.multikey_sort import DIGIT_BYTES, digits_of, sorted_ranks
 from pitwall.llm.spans import merged, remove_spans
 from pitwall.llm.suffix_runs import KEY_BYTES, MAX_WIDTH, Runs
@@ -28,7 +29,7 @@ BUCKET_SUFFIXES = 2_000_000
 MAX_SPLITTERS = 16_383
 
 _DRAWS_PER_SPLITTER = 32
-_BATCH_BYTES = 12 * 1024 * 1024
+_BATCH_BYTES = 8 * 1024 * 1024
 _RUNS_SPLIT_AT_ONCE = 16_384
 
 
@@ -64,6 +65,9 @@ class _Splitters:
     suffixes: Runs
     parts: int
 
+    def all_parts(self) -> int:
+        return (len(self.suffixes) + 1) * self.parts
+
     def deal(self, runs: Runs) -> Iterator[tuple[Runs, np.ndarray]]:
         """The runs, a portion at a time, with the number of the part of a bucket to which each goes."""
         boundaries, keys = self.suffixes.keys(), runs.keys()
@@ -76,7 +80,7 @@ class _Splitters:
         # runs, so their copies within the batch are settled first.
         runs = runs[straddles]
         copies = _copies(runs, buckets[straddles])
-        yield runs[copies].settled(), runs.fields["doc"][copies] % ((len(boundaries) + 1) * self.parts)
+        yield runs[copies].settled(), runs.fields["doc"][copies] % self.all_parts()
         runs, boundaries = runs[~copies], self.suffixes.sort_keys()
         for low in range(0, len(runs), _RUNS_SPLIT_AT_ONCE):
             singles = runs[low : low + _RUNS_SPLIT_AT_ONCE].singles()
@@ -131,8 +135,8 @@ def _repeated_spans(rows: DataFrame, splitters: _Splitters) -> DataFrame:
         spans = merged(repeats["doc"], starts, starts + repeats["suffixes"] + (width - 1))
         return pa.table(spans, ["doc_id", "start", "end"])
 
-    blocks = rows.mapInArrow(deal, "part long, fields binary, text binary")
-    return blocks.groupBy("part").applyInArrow(search, "doc_id long, start long, end long")
+    blocks = rows.mapInArrow(deal, "part int, fields binary, text binary")
+    return group_by_number(blocks, "part", splitters.all_parts()).applyInArrow(search, "doc_id long, start long, end long")
 
 
 def _blocks(runs: Runs, parts: np.ndarray) -> pa.RecordBatch:
@@ -140,7 +144,7 @@ def _blocks(runs: Runs, parts: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(parts, kind="stable")
     firsts = np.flatnonzero(starts_run(parts[order]))
     fields, text = zip(*(runs[order[low:high]].pack() for low, high in pairwise([*firsts, len(order)])))
-    return pa.record_batch({"part": parts[order[firsts]], "fields": fields, "text": text})
+    return pa.record_batch({"part": parts[order[firsts]].astype(np.int32), "fields": fields, "text": text})
 
 
 def _repeats(runs: Runs) -> np.ndarray:

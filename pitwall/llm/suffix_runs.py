@@ -12,7 +12,7 @@ import numpy as np
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from pitwall.llm.batches import offsets_of, ranges, starts_run
+from pitwall.llm.batches import offsets_of, ranges, starts_run, window_minima
 from pitwall.llm.multikey_sort import DIGIT_BYTES, digits_of
 
 KEY_BYTES = 16
@@ -22,7 +22,6 @@ MAX_WIDTH = 256
 # known to repeat an earlier document, and travels without its bytes.
 _RUN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("suffixes", "u1"), ("key", "u1"), ("settled", "?")])
 _STRIDE = 1 << 15
-_PLACE_BITS = np.uint64(2 * _STRIDE - 1)
 _HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -118,9 +117,4 @@ def _key_places(data: np.ndarray, width: int) -> np.ndarray:
     digits = digits_of(data).astype(np.uint64)
     hashes = digits[:-DIGIT_BYTES] * _HASH_FACTORS[0]
     hashes = (hashes ^ (hashes >> np.uint64(32)) ^ digits[DIGIT_BYTES:]) * _HASH_FACTORS[1]
-    least = (hashes & ~_PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
-    covered, wanted = 1, width - KEY_BYTES + 1
-    while covered < wanted:
-        step = min(covered, wanted - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return (least & _PLACE_BITS).view(np.int64)
+    return window_minima(hashes, width - KEY_BYTES + 1)
