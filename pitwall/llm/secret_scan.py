@@ -29,10 +29,11 @@ def find_secrets(
 ) -> DataFrame:
     """For every row, `doc_id` and its `secrets`: each a `kind`, `start` and exclusive `end` in code points.
 
-    They are ordered by start, then by kind: `assign` (a password, secret, token or key with a value of six
-    or more characters), `access` (an access key id), `hex` (24 or more digits) and `random`. The last is a
-    token of `min_length` or more characters, with a letter and outside the other spans, whose randomness
-    is not rejected. Of the tokens dismissed as orderly, at most about `false_discovery_rate` are random.
+    They are ordered by start, then by kind: `assign` (a value of six or more characters that is given to a
+    password, secret, token or key, without that name), `access` (an access key id), `hex` (24 or more digits)
+    and `random`. The last is a token of `min_length` or more characters, with a letter and not within another
+    span, whose randomness is not rejected. Of the tokens dismissed as orderly, at most about
+    `false_discovery_rate` are random.
 
     Rows are scanned as they come, so repeated rows and null ids each get their own result. A null or
     empty text has no secrets.
@@ -67,10 +68,13 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
 
 
 def _shaped(text: Column) -> Column:
+    def assigned_value(match: Column) -> Column:
+        length = F.length(F.regexp_extract(match["text"], _ASSIGNMENT, 2))
+        return match.withField("start", match["end"] - length)
+
     found = {kind: _matches(text, pattern) for kind, pattern in _SHAPES.items()}
-    found["assign"] = F.filter(
-        found["assign"], lambda match: F.length(F.regexp_extract(match["text"], _ASSIGNMENT, 2)) >= _MIN_ASSIGNED_LENGTH
-    )
+    values = F.transform(found["assign"], assigned_value)
+    found["assign"] = F.filter(values, lambda value: value["end"] - value["start"] >= _MIN_ASSIGNED_LENGTH)
     return F.concat(*(_spans(matches, kind) for kind, matches in found.items()))
 
 
@@ -96,7 +100,7 @@ def _tested(text: Column, min_length: int) -> Column:
 def _spans(matches: Column, kind: str) -> Column:
     """Spans whose fields are in the order in which they sort."""
     rank, name = F.lit(_KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind")
-    return F.transform(matches, lambda each: F.struct(each["start"].alias("start"), rank, each["end"].alias("end"), name))
+    return F.transform(matches, lambda at: F.struct(at["start"].alias("start"), rank, at["end"].alias("end"), name))
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -21,7 +21,7 @@ RULES = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex
 
 def by_shape(text):
     spans = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -68,14 +68,14 @@ def test_the_sample_is_summed_up_per_document(spark, data_root):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert ",".join(span for span in row.spans.split(",") if not span.startswith(RANDOM)) == listed
-        assert [row[f"n_{kind}"] for kind, *_ in RULES] == [sum(span[0] == kind for span in spans) for kind, *_ in RULES]
+        assert all(row[f"n_{kind}"] == listed.count(kind) for kind, *_ in RULES)
     assert not wanted
 
 
 def test_redaction_hides_overlapping_spans_once(spark):
     documents = corpus(spark, [(1, f"😀 token={'ab12' * 8} and {'c' * 24}!")])
     scanned = documents.join(find_secrets(documents), "doc_id")
-    assert scanned.select(redacted(F.col("text"), F.col("secrets"))).first()[0] == "😀 [SECRET] and [SECRET]!"
+    assert scanned.select(redacted(F.col("text"), F.col("secrets"))).first()[0] == "😀 token=[SECRET] and [SECRET]!"
 
 
 def test_an_empty_table_has_no_secrets(spark):
