@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.joins import join_on
+from pitwall.operators.joins import broadcast_if_small
 from pitwall.operators.picks import first_per_key, top_per_key
 from pitwall.scratch import stage
 
@@ -24,81 +24,87 @@ from pitwall.scratch import stage
 PairTest = Callable[[list[np.ndarray], np.ndarray], np.ndarray]
 
 _PANEL_SIZE = 16
+_PANEL_SPREAD = 1024
 _TILE = ["group", "low", "high"]
 _OUTCOME = pa.schema({"group": pa.int64(), "doc_id": pa.int64(), "root": pa.int64(), "settled": pa.bool_()})
 _ROWS_PER_BATCH = 10_000
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
-    """Links (`doc_id`, `root`) that connect exactly what `test` connects within each group.
-
-    `members` has a `group`, a `doc_id` and its `weight`, the share of a block that it fills. `payloads` has
-    the `payload` of each `doc_id`, an array of 64-bit words.
-    """
-    placed = stage(_in_blocks(members))
-    divided = placed.where(F.col("blocks") > 1)
-    tiles = placed.withColumn("on_panel", F.lit(False))
-    if divided.count() == 0:
-        return _links(_tested(_on_diagonal(tiles), payloads, test))
-
-    panel = top_per_key(divided, ["group"], [F.hash("doc_id"), "doc_id"], _PANEL_SIZE).drop("place")
-    panel = panel.withColumn("block", _each_block("blocks")).withColumn("on_panel", F.lit(True))
-    outcomes = stage(_tested(_on_diagonal(tiles.unionByName(panel)), payloads, test))
-    verdicts = outcomes.where(F.col("settled").isNotNull()).select("group", "doc_id", "settled")
-    rest = _tiles_of_unsettled(stage(divided.join(verdicts, ["group", "doc_id"])))
-    return _links(outcomes).union(_links(_tested(rest, payloads, test)))
-
-
-def _in_blocks(members: DataFrame) -> DataFrame:
+def in_blocks(members: DataFrame) -> DataFrame:
     """The members of groups of two or more, each in one `block` of its group's `blocks`.
 
-    Of groups that have the very same members, one is enough.
+    A member has a `group`, a `doc_id` and a `weight`, the share of a block that it fills. Of groups that have
+    the very same members, one is enough.
     """
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
         F.min("doc_id").alias("least"),
         F.bit_xor(F.xxhash64("doc_id")).alias("digest"),
-        F.ceil(F.sum(F.col("weight").cast("decimal(18,9)"))).cast("long").alias("blocks"),
+        _blocks_for(F.lit(True)).alias("blocks"),
     )
     distinct = first_per_key(groups.where(F.col("size") > 1), ["size", "least", "digest"], ["group"])
-    return join_on(members, distinct.select("group", "blocks"), ["group"]).withColumn("block", _own_block("blocks"))
+    wanted = broadcast_if_small(stage(distinct.select("group", "blocks")))
+    return members.join(wanted, "group").withColumn("block", _own_block(F.col("blocks")))
 
 
-def _on_diagonal(members: DataFrame) -> DataFrame:
-    return members.withColumns({"low": F.col("block"), "high": F.col("block"), "is_probe": F.lit(True)})
+def spanning_links(members: DataFrame, test: PairTest) -> DataFrame:
+    """Links (`doc_id`, `root`) that connect exactly what `test` connects within each group.
 
+    `members` are those of `in_blocks`, each with a `payload` of 64-bit words.
+    """
+    members = stage(members.withColumn("on_panel", F.lit(False)))
+    divided = members.where(F.col("blocks") > 1)
+    own_tile = {"low": F.col("block"), "high": F.col("block"), "is_probe": F.lit(True)}
+    outcomes = stage(_tested(members.unionByName(_panels(divided)).withColumns(own_tile), test))
+    unsettled = stage(outcomes.where(~F.col("settled")).select("group", "doc_id", F.lit(True).alias("is_probe")))
+    if unsettled.isEmpty():
+        return _links(outcomes)
+    judged = divided.join(broadcast_if_small(unsettled), ["group", "doc_id"], "left").fillna(False, ["is_probe"])
+    return _links(outcomes).union(_links(_tested(_tiles_of_probes(judged), test)))
+
+
+def _panels(members: DataFrame) -> DataFrame:
+    """A few members of each group, copied to all its blocks. That takes two steps, so no task makes all copies."""
+    last_block = F.col("blocks") - 1
+    return (
+        top_per_key(members, ["group"], [F.hash("doc_id"), "doc_id"], _PANEL_SIZE)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.least(last_block, F.lit(_PANEL_SPREAD - 1)))))
+        .repartition("group", "place")
+        .withColumn("block", F.explode(F.sequence("place", last_block, F.lit(_PANEL_SPREAD))))
+        .withColumn("on_panel", F.lit(True))
+        .drop("place")
+    )
 
-def _tiles_of_unsettled(members: DataFrame) -> DataFrame:
-    """Tiles in which each block of unsettled members meets each block of its group."""
-    is_settled, weight = F.col("settled"), F.col("weight").cast("decimal(18,9)")
+
+def _tiles_of_probes(members: DataFrame) -> DataFrame:
+    """Tiles in which each block of probes meets each block of its group."""
+    is_probe, probing, settled = map(F.col, ("is_probe", "probing", "settled"))
     groups = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(~is_settled, weight))).cast("long").alias("open_blocks"),
-        F.ceil(F.sum(F.when(is_settled, weight).otherwise(0))).cast("long").alias("settled_blocks"),
+        _blocks_for(is_probe).alias("probing"), _blocks_for(~is_probe).alias("settled")
     )
-    open_blocks = F.col("open_blocks")
-    block = F.when(is_settled, open_blocks + _own_block("settled_blocks")).otherwise(_own_block(open_blocks))
-    partners = F.when(is_settled, open_blocks).otherwise(open_blocks + F.col("settled_blocks"))
+    block = F.when(is_probe, _own_block(probing)).otherwise(probing + _own_block(settled))
+    partners = F.when(is_probe, probing + settled).otherwise(probing)
     return (
-        join_on(members, groups.where(open_blocks > 0), ["group"])
-        .withColumn("partner", _each_block(partners))
+        members.join(broadcast_if_small(stage(groups.where(probing > 0))), "group")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
-        .withColumns({"is_probe": ~is_settled, "on_panel": F.lit(False)})
     )
 
 
-def _own_block(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
+def _blocks_for(is_counted: Column) -> Column:
+    """The blocks that a group's counted members fill. Decimals make the sum independent of their order."""
+    return F.ceil(F.sum(F.when(is_counted, F.col("weight")).otherwise(0).cast("decimal(8,7)"))).cast("long")
 
 
-def _each_block(blocks: Column | str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.try_subtract(blocks, F.lit(1))))
+def _own_block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
 def _links(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("doc_id") != F.col("root")).select("doc_id", "root")
 
 
-def _tested(tiles: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
+def _tested(tiles: DataFrame, test: PairTest) -> DataFrame:
     """Each member's `root` within its tile and, for the block of a tile with a panel, whether it is `settled`."""
     columns = [*_TILE, "doc_id", "is_probe", "on_panel"]
 
@@ -120,8 +126,7 @@ def _tested(tiles: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
         if outcomes:
             yield pa.record_batch(list(zip(*outcomes)), schema=_OUTCOME)
 
-    loaded = tiles.select(*columns).join(payloads.select("doc_id", "payload"), "doc_id")
-    ordered = loaded.repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id")
+    ordered = tiles.select(*columns, "payload").repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id")
     return ordered.mapInArrow(run, "group long, doc_id long, root long, settled boolean")
 
 

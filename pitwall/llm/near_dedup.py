@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.batches import list_column, text_batches
 from pitwall.llm.corpus import texts_by_id, without
-from pitwall.llm.group_links import spanning_links
+from pitwall.llm.group_links import in_blocks, spanning_links
 from pitwall.llm.sketches import Threshold, minhash_samples, odd_sketches, shingle_sets
 from pitwall.operators.components import component_roots
+from pitwall.operators.joins import broadcast_if_small
 from pitwall.operators.picks import first_per_key
 from pitwall.scratch import stage, staged_result
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-BLOCK_DOCUMENTS = 1024
+BLOCK_DOCUMENTS = 256
 
 # A set of this size takes up as much of a block again as the document itself.
 _TYPICAL_SHINGLES = 512
@@ -53,14 +54,14 @@ def near_duplicates(
     distinct = stage(first_per_key(signed.where(F.col("digest").isNotNull()), ["digest"], ["doc_id"]))
 
     in_bands = distinct.select(F.explode("bands").alias("group"), "doc_id", F.lit(1 / block_documents).alias("weight"))
-    sketches = distinct.select("doc_id", F.col("sketch").alias("payload"))
-    clusters = component_roots(spanning_links(in_bands, sketches, threshold.sketches_agree))
+    sketched = distinct.select("doc_id", F.col("sketch").alias("payload")).join(_placed(in_bands), "doc_id")
+    clusters = component_roots(spanning_links(sketched, threshold.sketches_agree))
 
     candidates = clusters.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("doc_id"))
-    sets = stage(_with_sets(rows.join(stage(candidates.distinct()), "doc_id"), shingle_words))
-    weight = (1 + F.col("n_shingles") / _TYPICAL_SHINGLES) / block_documents
-    in_clusters = sets.select("group", "doc_id", F.least(weight, F.lit(1.0)).alias("weight"))
-    components = component_roots(spanning_links(in_clusters, sets, threshold.sets_agree))
+    weight = F.least((1 + F.col("n_shingles") / _TYPICAL_SHINGLES) / block_documents, F.lit(1.0))
+    in_clusters = stage(candidates.distinct().join(distinct.select("doc_id", weight.alias("weight")), "doc_id"))
+    shingled = _with_sets(rows.join(_placed(in_clusters), "doc_id"), shingle_words)
+    components = component_roots(spanning_links(shingled, threshold.sets_agree))
 
     roots = distinct.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left")
     component = F.coalesce("root", "node", "doc_id")
@@ -95,14 +96,19 @@ def _signatures(rows: DataFrame, threshold: Threshold, shingle_words: int) -> Da
     return rows.mapInArrow(sign, _SIGNATURE).withColumn("digest", F.when(can_link, F.col("digest")))
 
 
+def _placed(members: DataFrame) -> DataFrame:
+    return broadcast_if_small(stage(in_blocks(members)))
+
+
 def _with_sets(candidates: DataFrame, shingle_words: int) -> DataFrame:
+    """The same rows with their shingle set as `payload`, in place of their text."""
+
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
             shingles, offsets = shingle_sets(batch["text"], shingle_words)
-            sets = {"n_shingles": np.diff(offsets), "payload": list_column(shingles.view(np.int64), offsets)}
-            yield pa.record_batch({"group": batch["group"], "doc_id": batch["doc_id"], **sets})
+            yield batch.drop_columns("text").append_column("payload", list_column(shingles.view(np.int64), offsets))
 
-    return candidates.mapInArrow(shingle, "group long, doc_id long, n_shingles long, payload array<long>")
+    return candidates.mapInArrow(shingle, f"{candidates.drop('text').schema.toDDL()}, payload array<long>")
 
 
 def _rows_as_lists(matrix: np.ndarray) -> pa.Array:

@@ -11,10 +11,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 
-from pitwall.llm.batches import offsets_of, ranges, starts_run
+from pitwall.llm.batches import flat_bytes, offsets_of, ranges, starts_run
+from pitwall.llm.words import Words, mixed, run_hashes
 
 SAMPLES = 256
 SKETCH_BITS = 512
@@ -48,7 +47,8 @@ class Threshold:
         """For each of the `probes` among the sketches and each sketch, whether their sets may be similar."""
         odd_bits = sum(np.bitwise_count(word[probes, None] ^ word).astype(np.int16) for word in np.stack(sketches).T)
         error = math.sqrt(self.similarity * (1 - self.similarity) / SAMPLES)
-        return (estimated_similarity(np.arange(SKETCH_BITS + 1)) >= self.similarity - _STANDARD_ERRORS * error)[odd_bits]
+        is_plausible = estimated_similarity(np.arange(SKETCH_BITS + 1)) >= self.similarity - _STANDARD_ERRORS * error
+        return is_plausible[odd_bits]
 
     def sets_agree(self, sets: list[np.ndarray], probes: np.ndarray) -> np.ndarray:
         """For each of the `probes` among the sets and each set, whether they are similar, in whole numbers."""
@@ -62,22 +62,13 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     Words lie between ASCII white space, with A to Z in lower case. Fewer than `size` words make one shingle.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.not_equal(split.flatten(), "")
-    words = split.flatten().filter(is_word).cast(pa.large_binary()).dictionary_encode()
-    owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
-    spellings = words.dictionary.to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
+    words = Words.of(*flat_bytes(texts), bytes.lower)
     # Each text is followed by enough blanks that no shingle reaches the next.
-    padded = np.zeros(len(owners) + len(texts) * size, np.uint64)
-    padded[np.arange(len(owners)) + owners * size] = word_hashes[words.indices.to_numpy()]
-    counts = np.bincount(owners, minlength=len(texts))
+    padded = np.zeros(len(words.hashes) + len(texts) * size, np.uint64)
+    padded[np.arange(len(words.hashes)) + words.owners * size] = words.hashes
+    counts = np.bincount(words.owners, minlength=len(texts))
     shingles = np.maximum(counts - size + 1, counts > 0)
-    starts = ranges(offsets_of(counts + size)[:-1], shingles)
-    hashes = np.zeros(len(starts), np.uint64)
-    for word in range(size):
-        hashes = _mixed(hashes + padded[starts + word])
+    hashes = run_hashes(padded, size)[ranges(offsets_of(counts + size)[:-1], shingles)]
 
     offsets = offsets_of(shingles)
     for low, high in pairwise(offsets.tolist()):
@@ -89,11 +80,11 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def minhash_samples(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each set and each of `SAMPLES` permutations, a hash of the permutation and the set's least value in it."""
-    factors = (_mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
+    factors = (mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
     values, filled = shingles.astype(np.uint32) | np.uint32(1), np.diff(offsets) > 0
     starts, least = offsets[:-1][filled], np.zeros((len(filled), SAMPLES), np.uint64)
     least[filled] = np.stack([np.minimum.reduceat(values * factor, starts) for factor in factors], axis=1)
-    return _mixed(least + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)))
+    return mixed(least + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)))
 
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
@@ -128,10 +119,3 @@ def _intersections(sets: list[np.ndarray], probes: np.ndarray) -> np.ndarray:
         incidence[owners[part], columns[part] - first] = 1
         shared += (incidence[probes] @ incidence.T).astype(np.int32)
     return shared
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """The finalising permutation of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
