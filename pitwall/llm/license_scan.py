@@ -35,7 +35,7 @@ _NEGATIONS = {"not", "never"}
 _QUALIFIERS = {"lesser", "affero", "library", "noncommercial", "sharealike", "noderivatives", "neither", "endorse"}
 
 # These settings leave literals uncoded. On so few bytes, a Huffman table's cost would swamp the savings.
-_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4, "hash_log": 12, "window_log": 17}
+_COMPRESSION = dict(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=12, window_log=17)
 # The compressor does not index the last bytes of a dictionary.
 _DICTIONARY_TAIL = bytes(8)
 # A template is worth aligning if it saves this share of what it saves on its own wording.
@@ -140,7 +140,8 @@ class _Scanner:
         self._cues = re.compile(cues, re.IGNORECASE)
         self._max_difference = max_difference
         self._plain = _compressor()
-        qualifiers = _NEGATIONS | _QUALIFIERS | {word for name, _ in wordings for word in _words(name) if word.isalpha()}
+        in_names = {word for name, _ in wordings for word in _words(name) if word.isalpha()}
+        qualifiers = _NEGATIONS | _QUALIFIERS | in_names
         by_length = defaultdict(list)
         for name, wording in wordings:
             by_length[len(wording).bit_length() // 2].append((name, wording))

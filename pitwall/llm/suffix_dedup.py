@@ -98,7 +98,7 @@ class _Splitters:
 
 
 def _draw_splitters(rows: DataFrame, width: int, bucket_suffixes: int, max_splitters: int) -> _Splitters:
-    """Evenly spaced suffixes from a sample of at most `_DRAWS_PER_SPLITTER` times as many, twice over."""
+    """Evenly spaced suffixes of a bounded, sorted sample. It decides only where buckets end."""
     sized = rows.withColumn("suffixes", F.octet_length("text").cast("long") - (width - 1)).where("suffixes > 0")
     total = sized.agg(F.sum("suffixes")).first()[0] or 1
     buckets = min(ceil(total / bucket_suffixes), max_splitters + 1)
@@ -114,9 +114,8 @@ def _draw_splitters(rows: DataFrame, width: int, bucket_suffixes: int, max_split
     )
     drawn = Runs.of_texts(sample["doc_id"].to_numpy(), *flat_bytes(sample["suffix"].combine_chunks()), width)
     picks = np.unique(np.arange(1, min(buckets, len(drawn))) * len(drawn) // buckets)
-    return _Splitters(
-        Runs.unpack([drawn[np.argsort(drawn.sort_keys())[picks]].pack()], width), ceil(total / bucket_suffixes / buckets)
-    )
+    splitters = Runs.unpack([drawn[np.argsort(drawn.sort_keys())[picks]].pack()], width)
+    return _Splitters(splitters, parts=ceil(total / bucket_suffixes / buckets))
 
 
 @staged_result
@@ -136,7 +135,8 @@ def _repeated_spans(rows: DataFrame, splitters: _Splitters) -> DataFrame:
         return pa.table(spans, ["doc_id", "start", "end"])
 
     blocks = rows.mapInArrow(deal, "part int, fields binary, text binary")
-    return group_by_number(blocks, "part", splitters.all_parts()).applyInArrow(search, "doc_id long, start long, end long")
+    parts = group_by_number(blocks, "part", splitters.all_parts())
+    return parts.applyInArrow(search, "doc_id long, start long, end long")
 
 
 def _blocks(runs: Runs, parts: np.ndarray) -> pa.RecordBatch:

@@ -72,7 +72,9 @@ class Runs:
         return len(self.places)
 
     def __getitem__(self, chosen: np.ndarray | slice) -> "Runs":
-        return replace(self, fields=self.fields.view(f"V{_RUN.itemsize}")[chosen].view(_RUN), places=self.places[chosen])
+        # As opaque bytes the records are copied whole, not field by field.
+        fields = self.fields.view(f"V{_RUN.itemsize}")[chosen].view(_RUN)
+        return replace(self, fields=fields, places=self.places[chosen])
 
     def lengths(self) -> np.ndarray:
         return _lengths(self.fields, self.width)

@@ -6,6 +6,7 @@ any of those places, and its ids are those of its pieces in a row.
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable
 from itertools import islice
@@ -74,9 +75,10 @@ class Encoder:
         """
         left, right = data[:-1], data[1:]
         last_space = self._is_space.take(left) & self._is_solid.take(right)
+        ends_word = self._is_alphanumeric.take(left) & self._is_mark.take(right)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = last_space
-        is_cut[1:-1] |= (last_space & (left != ord(" "))) | (self._is_alphanumeric.take(left) & self._is_mark.take(right))
+        is_cut[1:-1] |= (last_space & (left != ord(" "))) | ends_word
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
@@ -106,7 +108,7 @@ def _special_tokens(definition: dict) -> list[str]:
     """The added tokens of a tokenizer, which must be of the kind whose texts can be cut into words."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    touches_space = any(token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+    touches_space = any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
     if not is_plain or definition["normalizer"] or touches_space:
         raise ValueError("only a byte-level BPE with the standard split pattern and no normaliser is supported")
     return [token["content"] for token in added]

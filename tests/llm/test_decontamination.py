@@ -22,7 +22,7 @@ CASES = {
     "twelve words": (" ".join(LONG.split()[20:32]), None, False),
     "part of a short item": (SHORT.removesuffix(" coast"), None, False),
     "inconsistent names": (QUESTION.format("Éva", "Li", 9, 7, "km", "Noor"), None, False),
-    "same slots, other words": ("Mara buys 12 miles of rope for a boat and Tom sells 5 miles. Who has more?", None, False),
+    "same slots, other words": ("Mara buys 12 miles of rope and Tom sells 5 miles. Who has more?", None, False),
 }
 
 
@@ -48,7 +48,8 @@ def test_a_list_of_other_numbers_is_no_leak(spark):
 
 def test_only_leaked_documents_are_dropped_from_odd_rows(spark):
     documents = corpus(spark, [*odd_rows(), (20, ITEM), (20, ITEM), (21, prose(2, 20))])
-    assert unordered(drop_contaminated(documents, corpus(spark, BENCHMARK, "item_id"))) == unordered(corpus(spark, odd_rows()))
+    kept = drop_contaminated(documents, corpus(spark, BENCHMARK, "item_id"))
+    assert unordered(kept) == unordered(corpus(spark, odd_rows()))
 
 
 def test_empty_tables_hold_no_leak(spark):

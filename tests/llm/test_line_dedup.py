@@ -7,7 +7,10 @@ def remaining(documents, **options):
 
 
 def test_the_first_occurrence_stays_and_offsets_are_those_of_the_original(spark):
-    rows = [(2, "Né\nONE two  three Fôur\r\nok\nfive six seven eight"), (1, "one two three fôur\nok\none two three fôur")]
+    rows = [
+        (2, "Né\nONE two  three Fôur\r\nok\nfive six seven eight"),
+        (1, "one two three fôur\nok\none two three fôur"),
+    ]
     result = {row.doc_id: row for row in remove_repeated_units(corpus(spark, rows)).collect()}
     assert result[1].text == "one two three fôur\nok\n"
     assert result[2].text == "Né\nok\nfive six seven eight"

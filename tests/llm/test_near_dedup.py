@@ -40,7 +40,7 @@ def related_rows():
     """A crowd on both sides of the threshold, a chain whose ends are far apart, and sets exactly at it."""
     crowd = [(100 + n, edited(prose(1, 150), 1 + n % 4, n)) for n in range(120)]
     chain = [(400 - n, " ".join(prose(2, 400).split()[6 * n : 6 * n + 100])) for n in range(40)]
-    edge = [(500 + seed * 2 + cut, prose(seed, 104 - cut * lost)) for seed, lost in ((3, 15), (4, 16)) for cut in (0, 1)]
+    edge = [(500, prose(3, 104)), (501, prose(3, 89)), (502, prose(4, 104)), (503, prose(4, 88))]
     return [*crowd, *chain, *edge, (600, "Two WORDS"), (601, "two\nwords "), (602, "words two"), (603, "É"), (604, "é")]
 
 

@@ -24,7 +24,8 @@ def test_counts_are_those_that_were_written(spark, tmp_path, id_type, block_toke
         ids = [each for length in lengths for each in [1] * length + [SEPARATOR]]
         (tmp_path / name).write_bytes(np.array(ids if closed else ids[:-1], id_type).tobytes() + b"\1" * (not closed))
         for ordinal, length in enumerate(lengths):
-            wanted.append((name, ordinal, sum(lengths[:ordinal]) + ordinal, length, closed or ordinal < len(lengths) - 1))
+            start = sum(lengths[:ordinal]) + ordinal
+            wanted.append((name, ordinal, start, length, closed or ordinal < len(lengths) - 1))
 
     files = list_token_files(spark, str(tmp_path))
     nulls = spark.createDataFrame([(None, 8), ("missing", None)], "path string, length long")
