@@ -36,9 +36,8 @@ def clipped_pace(laps: DataFrame, deviations: float = 2.0) -> DataFrame:
             .agg(*_summary(deviations))
         )
         groups = state.stage(groups.where(~has_outlier).unionByName(clipped))
-    return groups.select(
-        *SESSION_DRIVER, "laps", "laps_kept", "rounds", mean.alias("clipped_avg_ms"), F.col("high").alias("slowest_kept_ms")
-    )
+    pace = (mean.alias("clipped_avg_ms"), F.col("high").alias("slowest_kept_ms"))
+    return groups.select(*SESSION_DRIVER, "laps", "laps_kept", "rounds", *pace)
 
 
 def _summary(deviations: float) -> list[Column]:

@@ -116,7 +116,11 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Value]) ->
 
 
 def _measured(
-    sliced: DataFrame, large_groups: list[int], keys: Sequence[str], order: Sequence[Value], measures: dict[str, Measure]
+    sliced: DataFrame,
+    large_groups: list[int],
+    keys: Sequence[str],
+    order: Sequence[Value],
+    measures: Mapping[str, Measure],
 ) -> DataFrame:
     within_slices = sliced.withColumns(_over(Window.partitionBy(_SLICE, *keys).orderBy(*order), measures))
     # Only slices that touch a cut have a carry: at most twice `_MAX_CUTS` rows.

@@ -52,7 +52,8 @@ def sum_per_shard(*file_counts: DataFrame) -> DataFrame:
 
 def compact_bronze(source: BronzeFolder, target: BronzeFolder, reroute: bool = False) -> None:
     """Make an empty folder a compacted copy that can take the source's place, for silver and for its consumers."""
-    compact_shards(rerouted(source.lines(), source.prefix) if reroute else source.lines(), target)
+    lines = source.archive()
+    compact_shards(rerouted(lines, source.prefix) if reroute else lines, target)
     target.succeed(source)
     copy_groups(source, target)
 
@@ -66,7 +67,8 @@ def compact_shards(lines: DataFrame, target: BronzeFolder) -> None:
     """
     if target.location.names():
         raise FileExistsError(f"{target.location} is not empty")
-    distinct = in_shards(lines.where(~is_blank(F.col("line_text"))), target.prefix).select(*SHARD, "line_text").distinct()
+    filled = lines.where(~is_blank(F.col("line_text")))
+    distinct = in_shards(filled, target.prefix).select(*SHARD, "line_text").distinct()
     merged = distinct.select(shard_name(prefix=target.prefix).alias("file_name"), "line_text")
     others = lines.where(name_tokens(F.col("file_name"), target.prefix)["session_token"].isNull())
     order = ["line_id"] if "line_id" in lines.columns else []
@@ -83,8 +85,9 @@ def rerouted(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     old_name = F.col("file_name")
     address = F.when(is_shard_file(old_name, prefix=prefix), line_address(F.col("line_text")))
     proper = compute_once(lines, address=address).withColumns(route(F.col("address.session"), F.col("address.Driver")))
-    new_name = F.when(F.isnull("address"), old_name).otherwise(shard_name(name_tokens(old_name, prefix)["run_token"], prefix))
-    return proper.select(old_name.alias("old_file_name"), new_name.alias("file_name"), "line_text")
+    run_token = name_tokens(old_name, prefix)["run_token"]
+    new_name = F.when(F.isnull("address"), old_name).otherwise(shard_name(run_token, prefix))
+    return proper.select(old_name.alias("old_file_name"), new_name.alias("file_name"), *lines.drop("file_name").columns)
 
 
 def recover_quarantine(quarantined: DataFrame, bronze: BronzeFolder) -> None:

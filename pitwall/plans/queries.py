@@ -162,7 +162,7 @@ def bronze_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the archived bronze folder with every record in its proper shard, and count the lines that moved."""
     lines = stage(maintenance.rerouted(load(spark, data_dir, "shard_lines")))
     copy = _empty_lake(spark).bronze
-    copy.append(lines, "rerouted")
+    copy.append(lines, "rerouted", ["line_id"])
 
     moves = lines.groupBy("old_file_name", "file_name").count()
     moved = F.when(F.col("file_name") != F.col("old_file_name"), F.col("count"))
@@ -296,7 +296,8 @@ def bronze_gap_refill(spark: SparkSession, data_dir: str) -> DataFrame:
         (lake.undecodable_messages.read(), F.count("*").alias("quarantined")),
         (repairs.message_ids(gained, "record_id"), F.count_distinct("record_id").alias("laps_gained")),
     ):
-        report = report.join(rows.join(missed, list(MESSAGE_ID)).groupBy(*repairs.GAP).agg(count), list(repairs.GAP), "left")
+        per_gap = rows.join(missed, list(MESSAGE_ID)).groupBy(*repairs.GAP).agg(count)
+        report = report.join(per_gap, list(repairs.GAP), "left")
     unavailable = (F.col("length") - F.col("landed") - F.col("quarantined")).alias("unavailable")
     counts = report.fillna(0).select(*repairs.GAP, "landed", "quarantined", unavailable, "laps_gained")
     return counts.withColumnsRenamed({"topic": "_kafka_topic", "msg_partition": "_kafka_partition"})
@@ -329,7 +330,8 @@ def session_retraction(
         "tire_rows": lake.gold.table(gold.TIRE_PERFORMANCE).read(),
         "sector_rows": lake.gold.table(gold.SECTOR_ANALYSIS).read(),
     }
-    labelled = reduce(DataFrame.union, (rows.select(*SESSION, F.lit(name).alias("layer")) for name, rows in layers.items()))
-    counts = labelled.groupBy(*SESSION).agg(*(F.count_if(F.col("layer") == name).alias(name) for name in layers))
+    labelled = (rows.select(*SESSION, F.lit(name).alias("layer")) for name, rows in layers.items())
+    per_layer = (F.count_if(F.col("layer") == name).alias(name) for name in layers)
+    counts = reduce(DataFrame.union, labelled).groupBy(*SESSION).agg(*per_layer)
     removed = (F.col("before") - F.col("bronze_records")).alias("records_removed")
     return counts.select(*SESSION, removed, *layers).drop("before")

@@ -80,14 +80,15 @@ def _drift(table: GoldTable, stored: DataFrame, rebuilt: DataFrame) -> DataFrame
         is_off = F.abs(old - new) > _DRIFT_TOLERANCE * F.greatest(F.abs(old), F.abs(new))
         return F.coalesce(is_off, old.isNull() != new.isNull())
 
-    old, new = (rows.select(*table.keys, F.struct(*table.measures).alias("new")) for rows in (stored, rebuilt))
+    measures = F.struct(*table.measures)
+    old, new = stored.select(*table.keys, measures.alias("old")), rebuilt.select(*table.keys, measures.alias("new"))
     finding = (
         F.when(F.isnull("old"), "missing")
         .when(F.isnull("new"), "orphaned")
         .when((F.col("rows") > 1) | reduce(or_, map(differs, table.measures)), "stale")
     )
     return (
-        new.unionByName(old.withColumnRenamed("new", "old"), allowMissingColumns=True)
+        new.unionByName(old, allowMissingColumns=True)
         .groupBy(*table.keys)
         .agg(F.max("old").alias("old"), F.max("new").alias("new"), F.count("old").alias("rows"))
         .select(*table.keys, finding.alias("finding"))
@@ -103,7 +104,8 @@ def retract_session(lake: Lakehouse, successor: BronzeFolder, race_year: int, ra
     """
 
     def is_retracted(fields: Column) -> Column:
-        return reduce(and_, (fields[name].eqNullSafe(key) for name, key in zip(SESSION, (race_year, race_round, session))))
+        keys = zip(SESSION, (race_year, race_round, session))
+        return reduce(and_, (fields[name].eqNullSafe(key) for name, key in keys))
 
     is_read = is_shard_file(F.col("file_name"), prefix=lake.bronze.prefix)
     lines = compute_once(lake.bronze.archive(), event=F.when(is_read, parse_object(F.col("line_text"), LAP_EVENT)))

@@ -130,6 +130,7 @@ def merge_into_silver(records: DataFrame, silver: SilverTable, only_new: bool =
     stored = known.select(*keys, arrival_rank().alias("stored_rank"), F.struct(*SESSION).alias("stored_in"))
     is_earlier = F.lit(not only_new) & (arrival_rank() < F.col("stored_rank"))
     action = F.when(F.isnull("stored_rank"), "inserted").when(is_earlier, "updated").alias("action")
-    changes = stage(incoming.join(stored, keys, "left").select(*SILVER.names, action, "stored_in").dropna(subset="action"))
+    compared = incoming.join(stored, keys, "left").select(*SILVER.names, action, "stored_in")
+    changes = stage(compared.dropna(subset="action"))
     silver.replace(changes.dropna(subset="stored_in").select(*keys, "stored_in.*"), changes.select(*SILVER.names))
     return changes.drop("stored_in")

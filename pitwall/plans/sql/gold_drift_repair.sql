@@ -9,7 +9,8 @@ WITH compared AS (
     )
     GROUP BY ALL
 )
-SELECT * EXCLUDE (old, new), CASE WHEN old IS NULL THEN 'missing' WHEN new IS NULL THEN 'orphaned' ELSE 'stale' END AS finding,
+SELECT * EXCLUDE (old, new),
+       CASE WHEN old IS NULL THEN 'missing' WHEN new IS NULL THEN 'orphaned' ELSE 'stale' END AS finding,
        new[1] AS avg_lap_time_ms, new[2]::BIGINT AS fastest_lap_ms, new[3] AS lap_std_dev_ms,
        new[4]::BIGINT AS laps_completed, new[5]::BIGINT AS laps_run,
        new[6] AS avg_sector1_ms, new[7] AS avg_sector2_ms, new[8] AS avg_sector3_ms

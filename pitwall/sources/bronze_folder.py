@@ -64,7 +64,8 @@ class BronzeFolder:
 
     def archive(self) -> DataFrame:
         """The inverse of `restore`: the lines of all files, shards or not, but for those that were cleared."""
-        return self._with_true_names(self._stored_lines(F.lit(True)).withColumn("line_id", F.monotonically_increasing_id()))
+        lines = self._stored_lines(F.lit(True)).withColumn("line_id", F.monotonically_increasing_id())
+        return self._with_true_names(lines)
 
     def succeed(self, source: "BronzeFolder") -> None:
         """Note that this folder holds the lines of all segments of `source`, so that none is appended again."""
@@ -146,7 +147,7 @@ class BronzeFolder:
         return certain.union(self.without_cleared(lines_where(in_doubt))) if self._clearings.names() else certain
 
     def _cleared_files(self) -> tuple[Column, Column]:
-        """In a scan: whether the file was cleared whole, and whether it is another tool's that may hold cleared lines."""
+        """In a scan: whether the file was cleared whole, and whether it may hold some cleared lines."""
         is_cleared = in_doubt = F.lit(False)
         for note in ((self._clearings / name / "_note.json").read_json() for name in self._clearings.names()):
             in_session = shard_names.is_session_file(scanned_name(), note["session_token"], note["prefix"])

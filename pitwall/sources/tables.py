@@ -22,7 +22,9 @@ class _Layout:
     schema: dict
 
     def bucket(self) -> Column:
-        return F.pmod(F.hash(*(F.col(name).cast("string") for name in self.bucket_by)), F.lit(self.buckets)).alias(BUCKET)
+        # As text, a key has the same hash whatever the width of its numbers.
+        key_hash = F.hash(*(F.col(name).cast("string") for name in self.bucket_by))
+        return F.pmod(key_hash, F.lit(self.buckets)).alias(BUCKET)
 
     def columns(self) -> T.StructType:
         return T.StructType.fromJson(self.schema)

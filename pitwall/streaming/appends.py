@@ -35,7 +35,8 @@ class AppendFollower:
         merge_into_silver(records, self._silver)
 
         copies = valid_laps(records).groupBy(*SILVER_KEY).count().withColumn("pass", F.lit(len(self._passes) + 1))
-        positions = known.union(lines.select("path", "position")).groupBy("path").agg(F.max("position").alias("position"))
+        reached = known.union(lines.select("path", "position"))
+        positions = reached.groupBy("path").agg(F.max("position").alias("position"))
         with self._passes.next().draft() as draft:
             copies.write.parquet(str(draft / "copies"))
             positions.write.parquet(str(draft / "positions"))

@@ -187,7 +187,8 @@ def test_extending_an_object_keeps_its_other_members_on_one_line(spark, objects,
 
 def test_members_that_do_not_clash_keep_their_spelling(spark):
     others = '"big": 1e400, "inner": {"_a": [1, "},"]}, "text": "\\u00e9"'
-    extended = evaluated(spark, lambda text: extend_object(text, {"_a": F.lit(1)}), [f'{{"_a":{{"x":0,"y":1}},{others}}}'])
+    clashing = '{"_a":{"x":0,"y":1},' + others + "}"
+    extended = evaluated(spark, lambda text: extend_object(text, {"_a": F.lit(1)}), [clashing])
     assert extended == [f'{{{others},"_a":1}}']
 
 

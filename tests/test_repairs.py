@@ -1,4 +1,7 @@
-"""Refilling gaps, repairing gold, retracting a session and following appends, each done twice."""
+"""Refilling gaps, repairing gold, retracting a session and following appends, each done twice.
+
+The lines and messages that read "cut {" are corrupted on purpose.
+"""
 
 import json
 from pathlib import Path
@@ -30,7 +33,8 @@ def shard(lake) -> Path:
 
 def test_a_gap_is_refilled_once(lake, topic, shard):
     shard.write_text(line(0) + line(4))
-    deliver(topic.location, MESSAGE, [message(event(), 0), message(event(), 1), message("cut {", 2), message(event(), 5)])
+    retained = {0: event(), 1: event(), 2: "cut {", 5: event()}
+    deliver(topic.location, MESSAGE, [message(payload, offset) for offset, payload in retained.items()])
     for _ in range(2):
         main(["refill", "--lake", str(lake.root), "--topic-folder", str(topic.location)])
     assert values(lake.bronze.records(), "_kafka_offset") == [0, 1, 4]

@@ -84,7 +84,7 @@ def test_a_table_that_loses_all_its_rows_stays_readable(spark, stored):
 
 
 @pytest.mark.parametrize("stopped_write", [1, 2], ids=["while getting buckets", "while changing one"])
-def test_rows_survive_a_stop_between_removing_old_files_and_moving_in_new_ones(spark, stored, monkeypatch, stopped_write):
+def test_rows_survive_a_stop_that_leaves_a_bucket_without_files(spark, stored, monkeypatch, stopped_write):
     crash_after(monkeypatch, Table, "_write", stopped_write)
     with settings(spark, {BUCKETS_SETTING: "1"}), pytest.raises(RuntimeError, match=CRASH):
         stored.upsert(keyed(spark, (1, "new")), ["key"])
@@ -162,10 +162,10 @@ def test_stock_spark_reads_the_shards_as_the_readme_says(spark, bronze):
 
 
 def test_a_shard_that_is_split_over_files_keeps_its_lines_in_a_second_compaction(spark, bronze, tmp_path):
-    rows = spark.range(3000, numPartitions=6).select(F.lit(RACE_A).alias("file_name"), F.sha1(F.bin("id")).alias("line_text"))
+    rows = spark.range(3000, numPartitions=6).select(F.lit(RACE_A), F.sha1(F.bin("id"))).toDF("file_name", "line_text")
     again = BronzeFolder(spark, tmp_path / "again")
-    tiny = {f"spark.sql.adaptive.{name}": "4k" for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")}
-    with settings(spark, tiny):
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with settings(spark, {f"spark.sql.adaptive.{size}": "4k" for size in sizes}):
         compact_shards(rows, bronze)
         compact_shards(bronze.lines(), again)
     assert len(bronze.lines().inputFiles()) > 1

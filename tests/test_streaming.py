@@ -137,7 +137,8 @@ def test_watermarked_gold_accounts_for_every_record_of_a_replayed_history(spark,
     closed = queries.stream_gold_watermarked(spark, data_dir, batches).toArrow().to_pandas()
     ledger = watermarked.Ledger(*closed[list(watermarked.Ledger._fields)].iloc[0])
     silver = defined("silver_lap_times", data_dir).to_pandas()
-    valid = pq.read_metadata(table_path(data_dir, "bronze_laps")).num_rows - defined("silver_rejects", data_dir).num_rows
+    records = pq.read_metadata(table_path(data_dir, "bronze_laps")).num_rows
+    valid = records - defined("silver_rejects", data_dir).num_rows
     assert (sum(ledger), sum(ledger) - ledger.repeated_records) == (valid, len(silver))
 
     sessions = closed.groupby(list(SESSION), dropna=False)[["laps_completed", "laps_run"]].sum()
