@@ -23,18 +23,18 @@ class _Layout:
 
     def bucket(self) -> Column:
         # As text, a key has the same hash whatever the width of its numbers.
-        key_hash = F.hash(*(F.col(name).cast("string") for name in self.bucket_by))
+        key_hash = F.hash(*(F.expr(term).cast("string") for term in self.bucket_by))
         return F.pmod(key_hash, F.lit(self.buckets)).alias(BUCKET)
 
     def columns(self) -> T.StructType:
         return T.StructType.fromJson(self.schema)
 
     def locates(self, rows: DataFrame) -> bool:
-        return set(self.bucket_by) <= set(rows.columns)
+        return {term.split()[0] for term in self.bucket_by} <= set(rows.columns)
 
 
 class Table:
-    """A Parquet folder, partitioned into `bucket=N` by a hash of the columns `bucket_by`.
+    """A Parquet folder, partitioned into `bucket=N` by a hash of `bucket_by`: columns, or `column div N` for ranges.
 
     Any Parquet reader gets the current rows, with `bucket` as one more column. A change has Spark overwrite
     the buckets that it touches, and no others. Their new rows are first stored beside the table, so that a

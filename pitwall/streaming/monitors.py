@@ -13,6 +13,8 @@ from pitwall.streaming.runner import upsert_into
 
 BURST_IDLE_MS = 20_000
 
+_OFFSETS_PER_RANGE = 1_000_000
+
 
 def maintain_hourly_quality(
     messages: DataFrame, hours: Table, alert_percent: float = 2, interval: str | None = None
@@ -61,7 +63,9 @@ def maintain_deliveries(
         .otherwise("late")
     )
     reported = matched.where(F.isnotnull("sent_at")).withColumn("status", status).drop("sent_at")
-    return upsert_into(reported, deliveries.bucketed_by(TOPIC_PARTITION), MESSAGE_ID, interval)
+    # A batch holds neighbouring offsets, so it touches only a few of their ranges.
+    in_ranges = deliveries.bucketed_by([*TOPIC_PARTITION, f"msg_offset div {_OFFSETS_PER_RANGE}"])
+    return upsert_into(reported, in_ranges, MESSAGE_ID, interval)
 
 
 def maintain_activity(records: DataFrame, activity: Table, interval: str | None = None) -> StreamingQuery:
