@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from pitwall import scratch
 from pitwall.analytics import queries as analytics
 from pitwall.analytics import tires
 from pitwall.audits import queries as audits
@@ -23,6 +24,19 @@ def operators(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 
 
+@pytest.fixture
+def all_plans(spark, odd_dir, monkeypatch):
+    """A function that gives the plans of every table that a query stages, and of its result."""
+    plans, stage_in = [], scratch._stage_in
+
+    def noting_plan(folder, rows, *options):
+        plans.append(physical_plan(rows))
+        return stage_in(folder, rows, *options)
+
+    monkeypatch.setattr(scratch, "_stage_in", noting_plan)
+    return lambda query: "".join([physical_plan(query(spark, odd_dir)), *plans])
+
+
 def test_all_gold_tables_come_from_one_narrow_scan_and_one_shuffle(spark, odd_dir):
     plan = physical_plan(gold.gold_totals(load(spark, odd_dir, "lap_times")))
     assert operators(plan, "Scan") == operators(plan, "Exchange") == 1
@@ -50,10 +64,10 @@ def test_stints_take_one_shuffle_unless_a_lap_has_very_many_versions(spark, vers
         assert values(stints, "laps", "fastest_lap_ms") == [(1, 90_000), (2, 80_000 + versions - 1)]
 
 
-def test_race_reports_read_only_race_laps(spark, odd_dir):
-    assert "EqualTo(session,R)" in physical_plan(analytics.lap_chart(spark, odd_dir))
+def test_race_reports_read_only_race_laps(all_plans):
+    assert "EqualTo(session,R)" in all_plans(analytics.lap_chart)
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ in _REPORT_MODULES])
-def test_reports_need_no_cross_join_and_no_python(spark, odd_dir, name):
-    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", physical_plan(QUERIES[name](spark, odd_dir)))
+def test_reports_need_no_cross_join_and_no_python(all_plans, name):
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", all_plans(QUERIES[name]))
