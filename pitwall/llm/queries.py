@@ -74,7 +74,7 @@ def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets, counted and listed. `base_sha256` digests those found by shape alone."""
+    """Each document's secrets, counted and listed as whole matches. `base_sha256` digests those found by shape alone."""
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -83,7 +83,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     shaped = F.filter("secrets", lambda span: span["kind"] != secret_scan.RANDOM)
-    return secret_scan.find_secrets(load_documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(load_documents(spark, data_dir), whole_assignments=True).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         F.sha2(listed(shaped), 256).alias("base_sha256"),

@@ -25,23 +25,25 @@ _KINDS = [*_SHAPES, RANDOM]
 
 
 def find_secrets(
-    documents: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, min_length: int = MIN_RANDOM_LENGTH
+    documents: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    min_length: int = MIN_RANDOM_LENGTH,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """For every row, `doc_id` and its `secrets`: each a `kind`, `start` and exclusive `end` in code points.
 
     They are ordered by start, then by kind: `assign` (a value of six or more characters that is given to a
-    password, secret, token or key, without that name), `access` (an access key id), `hex` (24 or more digits)
-    and `random`. The last is a token of `min_length` or more characters, with a letter and not within another
-    span, whose randomness is not rejected. Of the tokens dismissed as orderly, at most about
-    `false_discovery_rate` are random.
+    password, secret, token or key), `access` (an access key id), `hex` (24 or more digits) and `random`. The
+    last is a token of `min_length` or more characters, with a letter and not within another span, whose
+    randomness is not rejected. Of the tokens dismissed as orderly, at most about `false_discovery_rate` are random.
+
+    An `assign` span is the value alone, which suits redaction. With `whole_assignments` it begins at the name.
 
     Rows are scanned as they come, so repeated rows and null ids each get their own result. A null or
     empty text has no secrets.
     """
-    text = F.col("text")
-    scanned = stage(
-        texts(documents).select("doc_id", _shaped(text).alias("shaped"), _tested(text, min_length).alias("tested"))
-    )
+    shaped, tested = _shaped(F.col("text"), whole_assignments), _tested(F.col("text"), min_length)
+    scanned = stage(texts(documents).select("doc_id", shaped.alias("shaped"), tested.alias("tested")))
     levels = randomness.rejection_levels(scanned.select(F.inline("tested")), false_discovery_rate)
     rejected_from = F.create_map(*(F.lit(part) for entry in levels.items() for part in entry)).cast("map<string,int>")
 
@@ -67,14 +69,14 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     return F.aggregate(secrets, nothing, hide, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
 
 
-def _shaped(text: Column) -> Column:
-    def assigned_value(match: Column) -> Column:
-        length = F.length(F.regexp_extract(match["text"], _ASSIGNMENT, 2))
-        return match.withField("start", match["end"] - length)
+def _shaped(text: Column, whole_assignments: bool) -> Column:
+    def value_length(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["text"], _ASSIGNMENT, 2))
 
     found = {kind: _matches(text, pattern) for kind, pattern in _SHAPES.items()}
-    values = F.transform(found["assign"], assigned_value)
-    found["assign"] = F.filter(values, lambda value: value["end"] - value["start"] >= _MIN_ASSIGNED_LENGTH)
+    assignments = F.filter(found["assign"], lambda match: value_length(match) >= _MIN_ASSIGNED_LENGTH)
+    values = F.transform(assignments, lambda match: match.withField("start", match["end"] - value_length(match)))
+    found["assign"] = assignments if whole_assignments else values
     return F.concat(*(_spans(matches, kind) for kind, matches in found.items()))
 
 

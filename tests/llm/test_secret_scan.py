@@ -3,6 +3,7 @@ import random
 import re
 import string
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import load_documents
@@ -19,9 +20,9 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?(
 RULES = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 
-def by_shape(text):
+def by_shape(text, whole):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -29,13 +30,14 @@ def by_shape(text):
     return sorted(spans, key=lambda span: span[1])
 
 
-def test_shaped_secrets_equal_those_of_plain_regular_expressions(spark):
+@pytest.mark.parametrize("whole", [False, True], ids=["values", "whole assignments"])
+def test_shaped_secrets_equal_those_of_plain_regular_expressions(spark, whole):
     draw = random.Random(0)
     rows = [*odd_rows(), (11, "😀 token=abcdef " * 3000), (12, "token=token=abcdef token=abc secret:123456")]
     rows += [(100 + n, "".join(draw.choices(FRAGMENTS, k=60))) for n in range(300)]
-    found = find_secrets(corpus(spark, rows)).collect()
+    found = find_secrets(corpus(spark, rows), whole_assignments=whole).collect()
     shaped = ((row.doc_id, [tuple(span) for span in row.secrets if span.kind != RANDOM]) for row in found)
-    assert unordered(shaped) == unordered((doc_id, by_shape(text)) for doc_id, text in rows)
+    assert unordered(shaped) == unordered((doc_id, by_shape(text, whole)) for doc_id, text in rows)
 
 
 def test_random_keys_are_found_and_orderly_tokens_are_not(spark):
@@ -61,7 +63,7 @@ def test_random_keys_are_found_and_orderly_tokens_are_not(spark):
 
 def test_the_sample_is_summed_up_per_document(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    wanted = {row.doc_id: by_shape(row.text) for row in load_documents(spark, data_dir).collect()}
+    wanted = {row.doc_id: by_shape(row.text, whole=True) for row in load_documents(spark, data_dir).collect()}
     assert any(wanted.values())
     for row in secret_spans(spark, data_dir).collect():
         spans = wanted.pop(row.doc_id)
