@@ -4,23 +4,32 @@ Both sides become *templates*: lower-case words without punctuation, with a type
 number, name and unit. Windows of the templates are hash-joined. The windows that match at one alignment
 of a document with an item then have to fill the slots consistently: wherever the item has the same
 value, so must the document.
+
+The corpus's windows first pass a Bloom filter of the benchmark's, so even where the benchmark is too
+large to broadcast, little more than the matching windows is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import texts, whole_text, without
-from pitwall.operators.joins import join_on
+from pitwall.llm.key_filter import possibly_among
+from pitwall.operators.joins import broadcast_if_small, join_on
 from pitwall.operators.projection import compute_once
 from pitwall.scratch import stage, staged_result
 
 WINDOW_TOKENS = 8
 PASSAGE_TOKENS = 13
 
-_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 _TOKEN = r"\p{L}[\p{L}\p{M}]*|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
 
+# The English numbers that are written as one word.
+_NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
+""".split()
+
 # Units of length, mass, volume, time, speed and money, and their usual symbols.
 _UNIT_NOUNS = """
     millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile
@@ -53,15 +62,13 @@ def benchmark_matches(
     share an id count as one text of several parts, and so do the rows without an id.
     """
     items = stage(_item_windows(benchmark, window))
-    size = items.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    known = F.broadcast(items) if size <= _MAX_BROADCAST_BYTES else items
 
     def filling(slot: Column) -> Column:
         return F.struct(slot["value"].alias("given"), F.lower(F.get("tokens", slot["index"])).alias("found"))
 
     hits = (
-        _windows(texts(documents), window)
-        .join(known, "key")
+        possibly_among(_windows(texts(documents), window), items, "key")
+        .join(broadcast_if_small(items), "key")
         .withColumn("fillings", F.transform("slots", filling))
         .withColumn("verbatim", F.forall("fillings", lambda each: each["given"] == each["found"]))
         .where(F.col("verbatim") | (2 * F.size("slots") < window))
@@ -112,12 +119,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def template(tokens: Column) -> Column:
-    """The tokens in lower case, with placeholders for numbers, units and capitalised words."""
+    """The tokens in lower case, with placeholders for numbers in digits or words, units and capitalised words."""
 
     def canonical(token: Column, lowered: Column) -> Column:
         is_name = (token != lowered) & token.rlike(r"^\p{Lu}\p{Ll}") & ~lowered.isin(_OPENERS)
         return (
-            F.when((token >= "0") & (token < ":"), _NUMBER)
+            F.when(((token >= "0") & (token < ":")) | lowered.isin(_NUMBER_WORDS), _NUMBER)
             .when(lowered.isin(_UNITS), _UNIT)
             .when(is_name, _NAME)
             .otherwise(lowered)

@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import load_benchmark, load_documents
-from pitwall.llm.decontamination import contamination, drop_contaminated
+from pitwall.llm.decontamination import benchmark_matches, contamination, drop_contaminated
 from pitwall.llm.queries import benchmark_contamination
 from tests.llm.corpora import corpus, odd_rows, prose, unordered
+from tests.support.settings import LARGE_DATA_PLANS, settings
 
 # The questions are made up for the tests.
 QUESTION = "{0} walks {2} {4} to the market and {1} walks {3} {4}. How much farther does {5} walk than {1} today?"
@@ -15,6 +17,7 @@ BENCHMARK = [(1, ITEM), (1, ITEM), (2, SHORT), (3, LONG), (4, None), (5, "too sh
 CASES = {
     "verbatim": (f"{prose(3, 30)}\n{ITEM} {prose(4, 30)}", 1, False),
     "other values": (QUESTION.format("Éva", "Li", "1,200.5", 7, "km", "Éva"), 1, True),
+    "numbers in words": (QUESTION.format("Éva", "Li", "forty", "seven", "yards", "Éva"), 1, True),
     "capitals and punctuation": (ITEM.upper().replace(" ", " | "), 1, False),
     "small letters": (ITEM.lower(), 1, False),
     "whole short item": (f"so, {SHORT}?", 2, False),
@@ -26,10 +29,11 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def verdicts(spark):
+@pytest.fixture(scope="module", params=[{}, LARGE_DATA_PLANS], ids=["small benchmark", "large benchmark"])
+def verdicts(spark, request):
     documents = corpus(spark, enumerate(text for text, *_ in CASES.values()))
-    rows = contamination(documents, corpus(spark, BENCHMARK, "item_id")).orderBy("doc_id").collect()
+    with settings(spark, request.param):
+        rows = contamination(documents, corpus(spark, BENCHMARK, "item_id")).orderBy("doc_id").collect()
     return dict(zip(CASES, rows, strict=True))
 
 
@@ -46,6 +50,13 @@ def test_a_list_of_other_numbers_is_no_leak(spark):
     assert unordered(kept.select("doc_id")) == [(1,)]
 
 
+def test_a_much_copied_leak_is_found_in_every_copy(spark):
+    documents = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(ITEM).alias("text"))
+    with settings(spark, LARGE_DATA_PLANS):
+        matches = benchmark_matches(documents, corpus(spark, BENCHMARK, "item_id"))
+    assert unordered(matches.select("doc_id", "item_id")) == unordered((doc_id, 1) for doc_id in range(3000))
+
+
 def test_only_leaked_documents_are_dropped_from_odd_rows(spark):
     documents = corpus(spark, [*odd_rows(), (20, ITEM), (20, ITEM), (21, prose(2, 20))])
     kept = drop_contaminated(documents, corpus(spark, BENCHMARK, "item_id"))
