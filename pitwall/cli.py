@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.audits.bronze import offset_gaps
+from pitwall.filesystem import Location
 from pitwall.plans import extract, gold, maintenance, medallion, quality, repairs, silver
 from pitwall.registry import QUERIES
 from pitwall.scratch import scratch_scope
@@ -142,6 +143,11 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     maintenance.compact_bronze(_lake(spark, args).bronze, copy, args.reroute)
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Copy bronze, without what was cleared, into one flat folder that other tools read by the shard pattern."""
+    _lake(spark, args).bronze.export(Location(spark, args.to))
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of input tables."""
     result = QUERIES[args.name](spark, args.data)
@@ -178,6 +184,7 @@ _OPTIONS: dict[str, dict] = {
     "--retry-delay": dict(type=float, default=120, metavar="SECONDS", help="wait before retrying a failed stage"),
     "--bronze-copy": dict(required=True, metavar="FOLDER", help="empty folder for the new copy of bronze"),
     "--reroute": dict(action="store_true", help="in that copy, move misplaced records to their proper shards"),
+    "--to": dict(required=True, metavar="FOLDER", help="where the flat copy goes; it must not exist yet"),
     "name": dict(choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
     "--data": dict(required=True, help="folder of input tables"),
     "--output": dict(help="new Parquet folder for the result; default: print its first rows"),
@@ -201,6 +208,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "repair": (_repair, ("--lake",)),
     "retract": (_retract, ("session", "--lake", "--bronze-copy")),
     "compact": (_compact, ("--lake", "--bronze-copy", "--reroute")),
+    "export": (_export, ("--lake", "--to")),
     "query": (_query, ("name", "--data", "--output")),
 }
 

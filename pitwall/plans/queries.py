@@ -17,10 +17,10 @@ from pitwall.operators.joins import join_on
 from pitwall.plans import extract, gold, maintenance, medallion, messages, quality, repairs, silver
 from pitwall.schemas import DURATION_TEXTS, LAP_EVENT, MESSAGE_ID, SESSION, SESSION_DRIVER, TOPIC_PARTITION, TRANSPORT
 from pitwall.scratch import scratch_scope, stage, work_folder
-from pitwall.sources.bronze_folder import parse_lines
+from pitwall.sources.bronze_folder import BronzeFolder, parse_lines
 from pitwall.sources.catalog import load, table_path
 from pitwall.sources.replay import replay_topic
-from pitwall.sources.shard_names import SHARD, is_session_file, name_tokens
+from pitwall.sources.shard_names import DEFAULT_PREFIX, SHARD, is_session_file, name_tokens
 from pitwall.sources.tables import Table
 from pitwall.sources.topics import FolderTopic, collect_offsets, committed_positions, end_offsets, offsets_frame
 from pitwall.streaming.ingest import DEFAULT_GROUP, BronzeConsumer
@@ -137,6 +137,30 @@ def bronze_session_replace(spark: SparkSession, data_dir: str, session: str = "Q
     return maintenance.sum_per_shard(before, after)
 
 
+def bronze_shared_folder(
+    spark: SparkSession, data_dir: str, prefix: str = "replay.ndjson", session: str = "Q"
+) -> DataFrame:
+    """Land two runs under their own `prefix` beside the archived shards, the second after clearing `session`.
+
+    The folder is then exported for outside tools. The result counts what those find by each prefix's pattern.
+    """
+    archived, exported = _empty_lake(spark).bronze, work_folder(spark, "export") / "bronze"
+    archived.restore(load(spark, data_dir, "shard_lines"))
+    own = BronzeFolder(spark, archived.location, prefix)
+    with scratch_scope():
+        topic = replay_topic(spark, data_dir)
+        BronzeConsumer(topic, own, "bronze-A", run_id="A").run()
+        BronzeConsumer(topic, own, "bronze-B", run_id="B").run(clear_session=session)
+    own.export(exported)
+
+    def found_under(file_prefix: str) -> DataFrame:
+        text = spark.read.text(str(exported), lineSep="\n", pathGlobFilter=f"{file_prefix}.session-*.driver-*.ndjson")
+        return text.select(F.lit(file_prefix).alias("file_prefix"), F.col("value").alias("line_text"))
+
+    records = parse_lines(reduce(DataFrame.union, map(found_under, {DEFAULT_PREFIX, prefix})))
+    return records.groupBy("file_prefix", "session", "driver").agg(F.count("*").alias("records"))
+
+
 def bronze_shard_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived bronze folder and read its shards with the fixed schema."""
     bronze = _empty_lake(spark).bronze

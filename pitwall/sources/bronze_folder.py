@@ -16,6 +16,7 @@ from pitwall.schemas import BRONZE_RECORD
 from pitwall.sizing import input_bytes
 from pitwall.sources import shard_names
 from pitwall.sources.file_streams import file_stream_reader
+from pitwall.sources.flat_export import FILE_BYTES, write_flat_folder
 from pitwall.sources.named_files import scanned_folder, scanned_name, write_named_files
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -67,6 +68,13 @@ class BronzeFolder:
         lines = self._stored_lines(F.lit(True)).withColumn("line_id", F.monotonically_increasing_id())
         return self._with_true_names(lines)
 
+    def export(self, target: Location, file_bytes: int = FILE_BYTES) -> None:
+        """Copy the files of every prefix directly into a new folder, with segments merged and cleared lines left out.
+
+        There the plain pattern `PREFIX.session-*.driver-*.ndjson` finds all shards, those with aliases included.
+        """
+        write_flat_folder(self._stored_lines(F.lit(True)), target, file_bytes)
+
     def succeed(self, source: "BronzeFolder") -> None:
         """Note that this folder holds the lines of all segments of `source`, so that none is appended again."""
         if not self._folded.exists():

@@ -50,6 +50,8 @@ def test_a_lake_grows_session_by_session_and_is_compacted(pitwall, spark, lake,
         assert values(read_plainly(table), "session") == ["Q", "R"]
     pitwall(f"compact LAKE --bronze-copy {tmp_path}/copy --reroute")
     assert BronzeFolder(spark, tmp_path / "copy").records().count() == 2
+    pitwall(f"export LAKE --to {tmp_path}/flat")
+    assert values(spark.read.json(f"{tmp_path}/flat/laps.ndjson.session-*.driver-*.ndjson"), "session") == ["Q", "R"]
 
 
 def test_silver_follows_new_shards(pitwall, lake):
