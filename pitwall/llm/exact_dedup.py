@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import texts, whole_text
-from pitwall.operators.joins import join_on
+from pitwall.operators.joins import broadcast_if_small, join_on
 from pitwall.operators.picks import first_per_key
 from pitwall.scratch import stage, staged_result
 
@@ -58,11 +58,23 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The one row of each group that `exact_duplicates` keeps, with all its columns."""
-    kept = exact_duplicates(documents).where("kept").select(_row_key(F.col("text_key")).alias("key"))
+    """The one row of each group that `exact_duplicates` keeps, with all its columns.
+
+    Rows are told apart by id and text. Where those repeat, the other columns decide which row stays. No
+    other text is shuffled as long as the keys of the dropped rows are few enough to broadcast.
+    """
+    losing = stage(
+        exact_duplicates(documents)
+        .where(F.col("group_size") > 1)
+        .groupBy(_row_key(F.col("text_key")).alias("key"))
+        .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+        .where(~F.col("all_stay"))
+    )
+    repeated = stage(losing.where("one_stays").select("key"))
     rows = documents.select(_row_key(F.xxhash64(whole_text())).alias("key"), F.struct("*").alias("row"))
-    distinct = first_per_key(rows, ["key"], [F.to_json(F.col("row").dropFields("text"))])
-    return distinct.join(kept, "key", "left_semi").select("row.*")
+    rivals = rows.join(broadcast_if_small(repeated), "key", "left_semi")
+    winners = first_per_key(rivals, ["key"], [F.to_json(F.col("row").dropFields("text"))])
+    return rows.join(broadcast_if_small(losing), "key", "left_anti").union(winners).select("row.*")
 
 
 def _row_key(text_key: Column) -> Column:

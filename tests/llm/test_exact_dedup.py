@@ -43,12 +43,17 @@ def test_groups_equal_those_of_whole_texts(spark, options):
     assert unordered(found) == unordered(expected(ROWS))
 
 
-def test_dropping_leaves_one_whole_row_of_each_group(spark):
+def test_dropping_leaves_one_whole_row_of_each_group(spark, either_plan):
     documents = corpus(spark, ROWS)
     kept = drop_exact_duplicates(documents)
     assert kept.columns == documents.columns
     assert unordered(kept.select("doc_id")) == unordered(row[:1] for row in expected(ROWS) if row[3])
 
 
+def test_the_other_columns_decide_between_rows_of_one_id_and_text(spark):
+    documents = corpus(spark, [(1, TEXT, "fr"), (1, TEXT, "de"), (2, TEXT, "de"), (2, TEXT, "de"), (3, "lone", "en")])
+    assert unordered(drop_exact_duplicates(documents).select("doc_id", "lang")) == [(1, "de"), (3, "en")]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_exact_duplicates(corpus(spark, [])).count() == 0
