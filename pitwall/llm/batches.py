@@ -34,7 +34,11 @@ def slices(column: pa.Array, size: int) -> Iterator[slice]:
 
 def text_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `size` bytes of `text`, which bounds a task's working memory."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], size))
+    for batch in batches:
+        for rows in slices(batch["text"], size):
+            yield batch[rows]
+            # Arrow keeps what it has freed, and a worker lives on from one job to the next.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

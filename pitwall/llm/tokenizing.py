@@ -8,8 +8,7 @@ import json
 import os
 import re
 import string
-from collections.abc import Callable
-from itertools import islice
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +24,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_WORD_BYTES = 48
 _WORDS_PER_CALL = 8192
+_WORD = pa.schema({"word": pa.binary(), "ids": pa.large_binary()})
 
 
 def default_tokenizer_file() -> str:
@@ -47,7 +47,7 @@ class Encoder:
         self.special_ids = {token: tokenizer.token_to_id(token) for token in specials}
         self._specials_as_text = specials_as_text
         # A worker keeps a broadcast value between tasks, and with it the words that it has met.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, _RememberedWords()))
 
         # C2, E1, E2 and E3 lead the characters outside ASCII that are white space.
         doubtful = {0xC2, 0xE1, 0xE2, 0xE3, *(token.encode()[0] for token in specials)}
@@ -62,8 +62,7 @@ class Encoder:
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(data, offsets)
         words = pc.dictionary_encode(binary_column(data, cuts))
-        encoded = pa.array(self._word_ids(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, word_offsets = flat_bytes(encoded.take(words.indices))
+        ids, word_offsets = flat_bytes(self._word_ids(words.dictionary).take(words.indices))
         text_offsets = word_offsets[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
         return np.insert(ids.view(self.id_type), text_offsets[1:], end_id), text_offsets + np.arange(len(offsets))
 
@@ -82,26 +81,38 @@ class Encoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _word_ids(self, words: np.ndarray) -> list[bytes]:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
         tokenizer, remembered = self._shared.value
+        places = pc.index_in(words, remembered.table["word"]).fill_null(-1).to_numpy()
+        unknown = words.filter(places < 0)
+        fresh = pa.table([unknown, pa.array(self._tokenized(tokenizer, unknown), pa.large_binary())], schema=_WORD)
+        places = np.where(places < 0, len(remembered.table) + np.cumsum(places < 0) - 1, places)
+        ids = pa.concat_tables([remembered.table, fresh])["ids"].take(places).combine_chunks()
+        remembered.add(fresh)
+        return ids
+
+    def _tokenized(self, tokenizer: Tokenizer, words: pa.Array) -> Iterator[bytes]:
         tokenizer.encode_special_tokens = self._specials_as_text
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if len(remembered) > _MAX_REMEMBERED_WORDS:
-            # Frequent words are met first, so the later half is the one to forget.
-            for word in list(islice(remembered, _MAX_REMEMBERED_WORDS // 2, None)):
-                del remembered[word]
-
-        ids = list(map(remembered.get, words))
-        unknown = [index for index, known in enumerate(ids) if known is None]
-        for low in range(0, len(unknown), _WORDS_PER_CALL):
-            chosen = unknown[low : low + _WORDS_PER_CALL]
-            spelled = [words[index].decode(errors="replace") for index in chosen]
-            for index, encoding in zip(chosen, tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-                ids[index] = np.array(encoding.ids, self.id_type).tobytes()
-                if len(words[index]) <= _MAX_REMEMBERED_WORD_BYTES:
-                    remembered[words[index]] = ids[index]
-        return ids
+        for low in range(0, len(words), _WORDS_PER_CALL):
+            spelled = [word.decode(errors="replace") for word in words[low : low + _WORDS_PER_CALL].to_numpy(False)]
+            for encoding in tokenizer.encode_batch_fast(spelled, add_special_tokens=False):
+                yield np.array(encoding.ids, self.id_type).tobytes()
+
+
+class _RememberedWords:
+    """A bounded table of words and their ids. As Arrow columns they take a fraction of a dictionary's memory."""
+
+    def __init__(self) -> None:
+        self.table = _WORD.empty_table()
+
+    def add(self, fresh: pa.Table) -> None:
+        # Frequent words are met first, so the later half is the one to forget.
+        kept = self.table[: _MAX_REMEMBERED_WORDS // 2] if len(self.table) > _MAX_REMEMBERED_WORDS else self.table
+        is_short = pc.less_equal(pc.binary_length(fresh["word"]), _MAX_REMEMBERED_WORD_BYTES)
+        self.table = pa.concat_tables([kept, fresh.filter(is_short)]).combine_chunks()
 
 
 def _special_tokens(definition: dict) -> list[str]:
