@@ -1,5 +1,7 @@
 """The corpus tables, and the views of them that the operators start from."""
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,9 @@ DOCUMENT = (
 )
 BENCHMARK_ITEM = T.StructType().add("item_id", T.LongType()).add("text", T.StringType())
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8 * 1024 * 1024
+
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENT).parquet(table_path(data_dir, "documents"))
@@ -49,6 +54,22 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
     return first_per_key(named, ["doc_id"], [F.desc("text")]).unionByName(rows.where(F.col("doc_id").isNull()))
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python `ARROW_BATCH_BYTES` at a time, unless the session has a bound of its own.
+
+    An executor holds each batch several times over, outside its heap, and Spark's default suits short rows. The
+    setting is read only when a plan runs, so it stays on the session. It changes no result.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
+
+def map_texts(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """`mapInArrow` for rows that carry whole texts, in batches of bounded size."""
+    bound_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def text_bytes(rows: DataFrame, per_row: int = 0) -> int:
     """The UTF-8 size of all texts, with `per_row` added to each."""
     return rows.agg(F.sum(F.octet_length("text").cast("long") + per_row)).first()[0] or 0

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import flat_bytes, ranges
-from pitwall.llm.corpus import whole_text
+from pitwall.llm.corpus import bound_arrow_batches, whole_text
 from pitwall.llm.gru import PADDING, ByteGru, train
 from pitwall.operators.picks import top_per_key
 
@@ -93,6 +93,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
     Only the text is read. One that is null or has no letter is `und` with score 0, as is every text if there
     is no model. Repeated rows and null ids each get their own result; a tie goes to the first language by name.
     """
+    bound_arrow_batches(documents.sparkSession)
     return documents.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
 
 
@@ -101,6 +102,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel | None, min_score
 
     Without a model nothing can be held against a text that has a letter, so it stays.
     """
+    bound_arrow_batches(documents.sparkSession)
     lettered = documents.where(_has_letter())
     return lettered if model is None else lettered.where(_prediction(model)["score"] >= min_score)
 

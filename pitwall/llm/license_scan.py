@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from pitwall.llm.corpus import texts
+from pitwall.llm.corpus import map_texts, texts
 from pitwall.llm.license_templates import TEMPLATES
 
 CUES = r"licen[cs]e|copyright|rights|permission|redistribut|public\s+domain|creative\s+commons"
@@ -79,7 +79,7 @@ def find_licenses(
             ]
             yield pa.record_batch({"doc_id": batch["doc_id"], "notices": pa.array(found, notices_type)})
 
-    return texts(documents).mapInArrow(scan, schema)
+    return map_texts(texts(documents), scan, schema)
 
 
 def _normalised(word: str) -> str:

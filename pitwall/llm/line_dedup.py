@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import flat_bytes, starts_run, text_batches, window_minima
-from pitwall.llm.corpus import texts_by_id
+from pitwall.llm.corpus import map_texts, texts_by_id
 from pitwall.llm.spans import remove_spans
 from pitwall.llm.words import Words, run_hashes
 from pitwall.operators.joins import join_on
@@ -63,7 +63,7 @@ def _later_units(rows: DataFrame, unit_end: re.Pattern, min_words: int, passage_
                 place = {"start": starts - offsets[owners], "end": ends - offsets[owners]}
                 yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), **place, "high": high, "low": low})
 
-    units = stage(rows.mapInArrow(digests, "doc_id long, start long, end long, high long, low long"))
+    units = stage(map_texts(rows, digests, "doc_id long, start long, end long, high long, low long"))
     # Most units occur once, and half a digest is enough to set them aside.
     recurring = stage(units.groupBy("high").count().where(F.col("count") > 1).select("high"))
     contested = stage(units.join(recurring, "high", "left_semi"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import list_column, text_batches
-from pitwall.llm.corpus import texts_by_id, without
+from pitwall.llm.corpus import map_texts, texts_by_id, without
 from pitwall.llm.group_links import in_blocks, spanning_links
 from pitwall.llm.sketches import Threshold, minhash_samples, odd_sketches, shingle_sets
 from pitwall.operators.components import component_roots
@@ -93,7 +93,7 @@ def _signatures(rows: DataFrame, threshold: Threshold, shingle_words: int) -> Da
             )
 
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    return rows.mapInArrow(sign, _SIGNATURE).withColumn("digest", F.when(can_link, F.col("digest")))
+    return map_texts(rows, sign, _SIGNATURE).withColumn("digest", F.when(can_link, F.col("digest")))
 
 
 def _placed(members: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _with_sets(candidates: DataFrame, shingle_words: int) -> DataFrame:
             shingles, offsets = shingle_sets(batch["text"], shingle_words)
             yield batch.drop_columns("text").append_column("payload", list_column(shingles.view(np.int64), offsets))
 
-    return candidates.mapInArrow(shingle, f"{candidates.drop('text').schema.toDDL()}, payload array<long>")
+    return map_texts(candidates, shingle, f"{candidates.drop('text').schema.toDDL()}, payload array<long>")
 
 
 def _rows_as_lists(matrix: np.ndarray) -> pa.Array:

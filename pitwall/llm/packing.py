@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import binary_column, flat_bytes, offsets_of, ranges, text_batches
-from pitwall.llm.corpus import text_bytes, texts_by_id
+from pitwall.llm.corpus import map_texts, text_bytes, texts_by_id
 from pitwall.llm.dealing import group_by_number
 from pitwall.llm.tokenizing import Encoder
 
@@ -84,7 +84,7 @@ def pack_documents(
             }
         )
 
-    pieces = rows.mapInArrow(cut, "doc_id long, start long, doc_tokens long, ids binary")
+    pieces = map_texts(rows, cut, "doc_id long, start long, doc_tokens long, ids binary")
     pooled = pieces.withColumn("pool", F.pmod(F.hash("doc_id", "start", "ids"), F.lit(pools)))
     return group_by_number(pooled, "pool", pools).applyInArrow(pack, _PIECE)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import binary_column, flat_bytes, list_column, offsets_of, text_batches
+from pitwall.llm.corpus import map_texts
 
 _BATCH_BYTES = 8 * 1024 * 1024
 _CUT_TEXT = "doc_id long, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
@@ -21,7 +22,7 @@ def remove_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     per_document = spans.groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
-    return rows.join(per_document, "doc_id", "left").mapInArrow(_cut, _CUT_TEXT)
+    return map_texts(rows.join(per_document, "doc_id", "left"), _cut, _CUT_TEXT)
 
 
 def merged(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import flat_bytes, starts_run, text_batches
-from pitwall.llm.corpus import texts_by_id
+from pitwall.llm.corpus import map_texts, texts_by_id
 from pitwall.llm.dealing import group_by_number
 from pitwall.llm.multikey_sort import DIGIT_BYTES, digits_of, sorted_ranks
 from pitwall.llm.spans import merged, remove_spans
@@ -134,7 +134,7 @@ def _repeated_spans(rows: DataFrame, splitters: _Splitters) -> DataFrame:
         spans = merged(repeats["doc"], starts, starts + repeats["suffixes"] + (width - 1))
         return pa.table(spans, ["doc_id", "start", "end"])
 
-    blocks = rows.mapInArrow(deal, "part int, fields binary, text binary")
+    blocks = map_texts(rows, deal, "part int, fields binary, text binary")
     parts = group_by_number(blocks, "part", splitters.all_parts())
     return parts.applyInArrow(search, "doc_id long, start long, end long")
 
