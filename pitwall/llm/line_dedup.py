@@ -23,6 +23,7 @@ from pitwall.operators.joins import join_on
 from pitwall.scratch import stage, staged_result
 
 MIN_WORDS = 4
+SHORT_COPIES = 3
 PASSAGE_WORDS = 20
 
 # A unit includes the line ends that close it, so removing it leaves no blank behind.
@@ -31,12 +32,17 @@ _BATCH_BYTES = 4 * 1024 * 1024
 
 
 def remove_repeated_units(
-    documents: DataFrame, unit: str = "line", min_words: int = MIN_WORDS, passage_words: int | None = PASSAGE_WORDS
+    documents: DataFrame,
+    unit: str = "line",
+    min_words: int = MIN_WORDS,
+    passage_words: int | None = PASSAGE_WORDS,
+    short_copies: int = SHORT_COPIES,
 ) -> DataFrame:
     """Keep only the first occurrence of each `line` or `paragraph`, ranked by `doc_id` and then by offset.
 
-    Units are equal if they have the same words in lower case. One of fewer than `min_words` words is not
-    judged, because such units coincide by chance. Unless `passage_words` is None, any repeat of twice that
+    Units are equal if they have the same words in lower case. One of fewer than `min_words` words may
+    coincide with another by chance, so it counts as repeated once the corpus has it `short_copies` times.
+    Blank units stay. Unless `passage_words` is None, any repeat of twice that
     many words goes too, wherever it lies, except for fewer than `passage_words` at either end. The result is
     that of `remove_spans`, with the remaining `text` in place of its bytes.
 
@@ -44,31 +50,37 @@ def remove_repeated_units(
     part and comes back whole, and a null text is empty.
     """
     rows = texts_by_id(documents)
-    later = _later_units(rows.where(F.col("doc_id").isNotNull()), _UNIT_ENDS[unit], max(min_words, 1), passage_words)
+    named = rows.where(F.col("doc_id").isNotNull())
+    later = _later_units(named, _UNIT_ENDS[unit], min_words, passage_words, short_copies)
     return remove_spans(rows, later).withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
 @staged_result
-def _later_units(rows: DataFrame, unit_end: re.Pattern, min_words: int, passage_words: int | None) -> DataFrame:
+def _later_units(
+    rows: DataFrame, unit_end: re.Pattern, min_words: int, passage_words: int | None, short_copies: int
+) -> DataFrame:
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
             data, offsets = flat_bytes(batch["text"])
             words = Words.of(data, offsets, _lower_case)
-            kinds = [_whole_units(data, offsets, words, unit_end, min_words)]
+            kinds = [_whole_units(data, offsets, words, unit_end)]
             if passage_words:
                 kinds.append(_passages(data, offsets, words, passage_words))
             for kind, (starts, ends) in enumerate(kinds):
                 owners = np.searchsorted(offsets, starts, "right") - 1
                 high, low = _digests(words, starts, ends, kind)
                 place = {"start": starts - offsets[owners], "end": ends - offsets[owners]}
-                yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), **place, "high": high, "low": low})
+                sizes = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
+                content = {"high": high, "low": low, "short": (sizes < min_words) & (kind == 0)}
+                yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), **place, **content})
 
-    units = stage(map_texts(rows, digests, "doc_id long, start long, end long, high long, low long"))
+    units = stage(map_texts(rows, digests, "doc_id long, start long, end long, high long, low long, short boolean"))
     # Most units occur once, and half a digest is enough to set them aside.
     recurring = stage(units.groupBy("high").count().where(F.col("count") > 1).select("high"))
     contested = stage(units.join(recurring, "high", "left_semi"))
     rank = F.struct("doc_id", "start")
-    firsts = contested.groupBy("high", "low").agg(F.min(rank).alias("first"))
+    groups = contested.groupBy("high", "low", "short").agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
+    firsts = groups.where(~F.col("short") | (F.col("copies") >= short_copies)).select("high", "low", "first")
     return join_on(contested, firsts, ["high", "low"]).where(rank > F.col("first")).select("doc_id", "start", "end")
 
 
@@ -77,13 +89,13 @@ def _lower_case(word: bytes) -> bytes:
 
 
 def _whole_units(
-    data: np.ndarray, offsets: np.ndarray, words: Words, unit_end: re.Pattern, min_words: int
+    data: np.ndarray, offsets: np.ndarray, words: Words, unit_end: re.Pattern
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Where the lines or paragraphs start and end that are long enough to judge."""
+    """Where the lines or paragraphs start and end that are not blank."""
     inner = [match.end() for text in pairwise(offsets.tolist()) for match in unit_end.finditer(data, *text)]
     bounds = np.sort(np.concatenate([offsets, np.array(inner, np.int64)]))
-    is_judged = np.diff(np.searchsorted(words.starts, bounds)) >= min_words
-    return bounds[:-1][is_judged], bounds[1:][is_judged]
+    has_words = np.diff(np.searchsorted(words.starts, bounds)) > 0
+    return bounds[:-1][has_words], bounds[1:][has_words]
 
 
 def _passages(data: np.ndarray, offsets: np.ndarray, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

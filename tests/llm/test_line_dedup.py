@@ -17,6 +17,14 @@ def test_the_first_occurrence_stays_and_offsets_are_those_of_the_original(spark)
     assert [tuple(run) for run in result[2].removed] == [(4, 26)]
 
 
+def test_short_lines_go_when_they_are_frequent_and_stay_when_two_coincide(spark):
+    bodies = [f"{prose(n, 6)}\n\n \n" for n in range(5)]
+    endings = ["Home\nyes\n", "HOME\nyes\n", "home\n", "no\n", ""]
+    rows = [(n, f"{bodies[n]}{endings[n]}All rights reserved.") for n in range(5)]
+    wanted = [rows[0], (1, f"{bodies[1]}yes\n"), (2, bodies[2]), (3, f"{bodies[3]}no\n"), (4, bodies[4])]
+    assert remaining(corpus(spark, rows)) == wanted
+
+
 def test_paragraphs_are_judged_whole(spark):
     rows = [(1, "a b\nc d\n\ne f g h"), (2, "x y z w\n \n\nA b c\nd\n\ne f g h\ni")]
     assert remaining(corpus(spark, rows), unit="paragraph") == [rows[0], (2, "x y z w\n \n\ne f g h\ni")]
