@@ -55,8 +55,9 @@ def benchmark_matches(
 
     An item has leaked if a document has as many of its windows as a passage of `passage` tokens does, or
     all of a shorter item's. `matched_windows` counts them, out of `item_windows`, and `verbatim_windows`
-    counts those that also keep the item's own values. A window in which half the tokens or more are
-    placeholders counts only if it is verbatim. Copies wholly in small or capital letters are found too.
+    counts those that also keep the item's own values. Windows with other values count if all that match at
+    their alignment together hold more than `window / 2` words that are no placeholders, so a bare list of
+    other numbers is no leak. Copies wholly in small or capital letters are found too.
 
     Texts of fewer than `window` tokens, null ones among them, match nothing. On either side, the rows that
     share an id count as one text of several parts, and so do the rows without an id.
@@ -66,21 +67,24 @@ def benchmark_matches(
     def filling(slot: Column) -> Column:
         return F.struct(slot["value"].alias("given"), F.lower(F.get("tokens", slot["index"])).alias("found"))
 
+    literal_indices = F.array_except(F.sequence(F.lit(0), F.lit(window - 1)), F.col("slots.index"))
     hits = (
         possibly_among(_windows(texts(documents), window), items, "key")
         .join(broadcast_if_small(items), "key")
         .withColumn("fillings", F.transform("slots", filling))
         .withColumn("verbatim", F.forall("fillings", lambda each: each["given"] == each["found"]))
-        .where(F.col("verbatim") | (2 * F.size("slots") < window))
+        .withColumn("literals", F.transform(literal_indices, lambda index: F.col("item_place") + index))
     )
     pair = ["doc_id", "item_id", "item_windows"]
     alignments = hits.groupBy(*pair, (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("places"),
         F.collect_set(F.when(F.col("verbatim"), F.col("item_place"))).alias("verbatim_places"),
         _union("fillings").alias("fillings"),
+        F.size(_union("literals")).alias("literal_words"),
     )
     consistent = F.size("fillings") == F.size(F.array_distinct(F.col("fillings.given")))
-    counted = F.when(consistent, F.col("places")).otherwise(F.col("verbatim_places"))
+    worded = 2 * F.col("literal_words") > window
+    counted = F.when(consistent & worded, F.col("places")).otherwise(F.col("verbatim_places"))
     return (
         alignments.groupBy(*pair)
         .agg(

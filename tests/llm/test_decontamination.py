@@ -50,6 +50,21 @@ def test_a_list_of_other_numbers_is_no_leak(spark):
     assert unordered(kept.select("doc_id")) == [(1,)]
 
 
+def test_a_question_dense_in_values_is_found_with_other_values(spark, either_plan):
+    # The questions are made up for the test.
+    savings = "{} has {} dollars and {} has {} dollars. How much do they have?"
+    debts = "{} owes {} {} euros, {} owes {} {} euros and {} pays {} {} euros back"
+    items = [savings.format("Tom", 5, "Mary", 7), debts.format("Tom", "Mary", 5, "Mary", "Bo", 7, "Bo", "Tom", 3)]
+    documents = [
+        savings.format("Ana", 9, "Li", 4),
+        debts.format("Ana", "Li", 9, "Li", "Noor", 4, "Noor", "Ana", 2),
+        debts.format("Ana", "Li", 9, "Kim", "Noor", 4, "Ravi", "Éva", 2),
+    ]
+    matches = benchmark_matches(corpus(spark, enumerate(documents)), corpus(spark, enumerate(items), "item_id"))
+    counts = matches.select("doc_id", "item_id", "matched_windows", "verbatim_windows")
+    assert unordered(counts) == [(0, 0, 7, 0), (1, 1, 10, 0)]
+
+
 def test_a_much_copied_leak_is_found_in_every_copy(spark):
     documents = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(ITEM).alias("text"))
     with settings(spark, LARGE_DATA_PLANS):
