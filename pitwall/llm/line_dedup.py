@@ -2,7 +2,8 @@
 
 Text that was pasted into the middle of a line changes that line's digest. So some runs of words are units
 too. These *passages* are chosen by their own content (winnowing; Schleimer et al., 2003), which picks the
-same ones wherever the text occurs.
+same ones wherever the text occurs. They cover a repeat except for its ends, so a second pass digests every
+run near a recurring passage whose surroundings differ from one occurrence to another.
 """
 
 import re
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from pitwall.llm.batches import flat_bytes, starts_run, text_batches, window_minima
 from pitwall.llm.corpus import map_texts, texts_by_id
 from pitwall.llm.spans import remove_spans
-from pitwall.llm.words import Words, run_hashes
-from pitwall.operators.joins import join_on
+from pitwall.llm.words import Words, mixed, run_hashes
+from pitwall.operators.joins import broadcast_if_small, join_on
 from pitwall.scratch import stage, staged_result
 
 MIN_WORDS = 4
@@ -29,6 +30,7 @@ PASSAGE_WORDS = 20
 # A unit includes the line ends that close it, so removing it leaves no blank behind.
 _UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[ \t\r]*\n)+")}
 _BATCH_BYTES = 4 * 1024 * 1024
+_UNIT = "doc_id long, start long, end long, high long, low long"
 
 
 def remove_repeated_units(
@@ -42,46 +44,83 @@ def remove_repeated_units(
 
     Units are equal if they have the same words in lower case. One of fewer than `min_words` words may
     coincide with another by chance, so it counts as repeated once the corpus has it `short_copies` times.
-    Blank units stay. Unless `passage_words` is None, any repeat of twice that
-    many words goes too, wherever it lies, except for fewer than `passage_words` at either end. The result is
-    that of `remove_spans`, with the remaining `text` in place of its bytes.
+    Blank units stay. Unless `passage_words` is None, any repeat of twice that many words goes too, wherever
+    it lies and from its first word to its last; one of half that length or more may go. The result is that
+    of `remove_spans`, with the remaining `text` in place of its bytes.
 
     Rows that share an id are one document, with the greatest of their texts. A row without an id takes no
     part and comes back whole, and a null text is empty.
     """
     rows = texts_by_id(documents)
     named = rows.where(F.col("doc_id").isNotNull())
-    later = _later_units(named, _UNIT_ENDS[unit], min_words, passage_words, short_copies)
+    repeats = _repeats(named, _UNIT_ENDS[unit], min_words, passage_words, short_copies)
+    later = repeats.where("is_later").select("doc_id", "start", "end")
+    if passage_words:
+        later = later.union(_later_runs_near(named, repeats.where("at_edge"), passage_words))
     return remove_spans(rows, later).withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
 @staged_result
-def _later_units(
+def _repeats(
     rows: DataFrame, unit_end: re.Pattern, min_words: int, passage_words: int | None, short_copies: int
 ) -> DataFrame:
+    """The place of each unit that `is_later` than an equal one, or is a passage `at_edge` of a repeat."""
+
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
             data, offsets = flat_bytes(batch["text"])
             words = Words.of(data, offsets, _lower_case)
-            kinds = [_whole_units(data, offsets, words, unit_end)]
+            starts, ends = _whole_units(data, offsets, words, unit_end)
+            short = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts) < min_words
+            units = _unit_columns(batch, offsets, words, starts, ends, seed=0)
+            yield pa.record_batch({**units, "short": short, "around": np.zeros(len(starts), np.int64)})
             if passage_words:
-                kinds.append(_passages(data, offsets, words, passage_words))
-            for kind, (starts, ends) in enumerate(kinds):
-                owners = np.searchsorted(offsets, starts, "right") - 1
-                high, low = _digests(words, starts, ends, kind)
-                place = {"start": starts - offsets[owners], "end": ends - offsets[owners]}
-                sizes = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
-                content = {"high": high, "low": low, "short": (sizes < min_words) & (kind == 0)}
-                yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), **place, **content})
-
-    units = stage(map_texts(rows, digests, "doc_id long, start long, end long, high long, low long, short boolean"))
-    # Most units occur once, and half a digest is enough to set them aside.
-    recurring = stage(units.groupBy("high").count().where(F.col("count") > 1).select("high"))
-    contested = stage(units.join(recurring, "high", "left_semi"))
+                chosen, around = _passages(words, passage_words)
+                starts, ends = _runs(data, offsets, words, chosen, passage_words)
+                units = _unit_columns(batch, offsets, words, starts, ends, seed=1)
+                yield pa.record_batch({**units, "short": np.zeros(len(chosen), bool), "around": around})
+
+    units = stage(map_texts(rows, digests, f"{_UNIT}, short boolean, around long"))
+    contested, rank, copies = _contested(units), F.struct("doc_id", "start"), F.count("*")
+    groups = contested.groupBy("high", "low").agg(
+        F.min(rank).alias("first"),
+        (F.bool_or("short") & (copies < short_copies)).alias("by_chance"),
+        ((F.count("around") < copies) | (F.min("around") != F.max("around"))).alias("at_edge"),
+    )
+    return (
+        join_on(contested, groups.where(~F.col("by_chance")), ["high", "low"])
+        .select("doc_id", "start", "end", (rank > F.col("first")).alias("is_later"), "at_edge")
+        .where(F.col("is_later") | F.col("at_edge"))
+    )
+
+
+@staged_result
+def _later_runs_near(rows: DataFrame, passages: DataFrame, size: int) -> DataFrame:
+    """Of all runs of `size` words that overlap one of `passages`, the places of those that equal an earlier one."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, _BATCH_BYTES // 4):
+            data, offsets = flat_bytes(batch["text"])
+            words = Words.of(data, offsets, _lower_case)
+            starts = batch["starts"].flatten().to_numpy() + np.repeat(offsets[:-1], batch["starts"].value_lengths())
+            chosen = np.sort(np.searchsorted(words.starts, starts))
+            runs = np.flatnonzero(words.owners[: len(words.owners) - size + 1] == words.owners[size - 1 :])
+            near = runs[np.searchsorted(chosen, runs - size, "right") < np.searchsorted(chosen, runs + size)]
+            starts, ends = _runs(data, offsets, words, near, size)
+            yield pa.record_batch(_unit_columns(batch, offsets, words, starts, ends, seed=1))
+
+    per_document = stage(passages.groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+    units = stage(map_texts(rows.join(broadcast_if_small(per_document), "doc_id"), digests, _UNIT))
     rank = F.struct("doc_id", "start")
-    groups = contested.groupBy("high", "low", "short").agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
-    firsts = groups.where(~F.col("short") | (F.col("copies") >= short_copies)).select("high", "low", "first")
-    return join_on(contested, firsts, ["high", "low"]).where(rank > F.col("first")).select("doc_id", "start", "end")
+    groups = units.groupBy("high", "low").agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
+    firsts = stage(groups.where(F.col("copies") > 1).drop("copies"))
+    return units.join(firsts, ["high", "low"]).where(rank > F.col("first")).select("doc_id", "start", "end")
+
+
+def _contested(units: DataFrame) -> DataFrame:
+    """Most units occur once, and half a digest is enough to set them aside."""
+    recurring = stage(units.groupBy("high").count().where(F.col("count") > 1).select("high"))
+    return stage(units.join(recurring, "high", "left_semi"))
 
 
 def _lower_case(word: bytes) -> bytes:
@@ -98,14 +137,41 @@ def _whole_units(
     return bounds[:-1][has_words], bounds[1:][has_words]
 
 
-def _passages(data: np.ndarray, offsets: np.ndarray, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of every `size` neighbouring runs of `size` words, the one with the least hash, and a blank after it."""
-    least = window_minima(run_hashes(words.hashes, size), size)
+def _passages(words: Words, size: int) -> tuple[np.ndarray, pa.Array]:
+    """Of every `size` neighbouring runs of `size` words, the first word of the one with the least hash.
+
+    With each comes a hash of the `size` words on either side of it, which is null where the text has fewer.
+    """
+    hashes = run_hashes(words.hashes, size)
+    least = window_minima(hashes, size)
     chosen = least[words.owners[: len(least)] == words.owners[2 * size - 2 :]]
     chosen = chosen[starts_run(chosen)]
-    ends = words.ends[chosen + size - 1]
-    has_blank = (ends < offsets[words.owners[chosen] + 1]) & (data.take(ends, mode="clip") == ord(" "))
-    return words.starts[chosen], ends + has_blank
+    # Passages that only touch would leave the white space between them, so one more run bridges it.
+    touches = (np.diff(chosen) == size) & (np.diff(words.owners[chosen]) == 0)
+    chosen = np.union1d(chosen, chosen[:-1][touches] + 1)
+
+    owners = np.pad(words.owners, size, constant_values=-1)
+    is_inner = (owners[chosen] == words.owners[chosen]) & (owners[chosen + 3 * size - 1] == words.owners[chosen])
+    around = mixed(hashes.take(chosen - size, mode="clip")) + hashes.take(chosen + size, mode="clip")
+    return chosen, pa.array(around.view(np.int64), mask=~is_inner)
+
+
+def _runs(
+    data: np.ndarray, offsets: np.ndarray, words: Words, firsts: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the `size` words from each of `firsts` start and end, with a blank after them."""
+    ends = words.ends[firsts + size - 1]
+    has_blank = (ends < offsets[words.owners[firsts] + 1]) & (data.take(ends, mode="clip") == ord(" "))
+    return words.starts[firsts], ends + has_blank
+
+
+def _unit_columns(
+    batch: pa.RecordBatch, offsets: np.ndarray, words: Words, starts: np.ndarray, ends: np.ndarray, seed: int
+) -> dict:
+    owners = np.searchsorted(offsets, starts, "right") - 1
+    high, low = _digests(words, starts, ends, seed)
+    place = {"start": starts - offsets[owners], "end": ends - offsets[owners]}
+    return {"doc_id": batch["doc_id"].take(owners), **place, "high": high, "low": low}
 
 
 def _digests(words: Words, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:

@@ -48,10 +48,23 @@ def test_a_passage_within_a_line_is_found_wherever_it_begins(spark):
     around = {n: (prose(100 + n, 1 + n % 9), prose(200 + n, 1 + n % 30)) for n in range(60)}
     rows = [(n, f"{before} {passages[n % 20]} {after}") for n, (before, after) in around.items()]
     assert remaining(corpus(spark, rows), passage_words=None) == unordered(rows)
-    for n, text in remaining(corpus(spark, rows)):
-        removed_words = len(rows[n][1].split()) - len(text.split())
-        assert removed_words == 0 if n < 20 else 20 <= removed_words <= 40
-        assert text.startswith(around[n][0]) and text.endswith(around[n][1])
+    # Documents 4 and 44 also share the word before their passage, which makes that repeat 41 words long.
+    own_words, shared_word = around[44][0].rsplit(" ", 1)
+    assert around[4][0].split()[-1] == shared_word
+    around[44] = (own_words, around[44][1])
+    wanted = [*rows[:20], *((n, " ".join(around[n])) for n in range(20, 60))]
+    assert remaining(corpus(spark, rows)) == unordered(wanted)
+
+
+def test_a_repeat_goes_as_one_span_from_its_first_word_to_its_last(spark):
+    source = prose(1, 400, "ba fi go hu ja we xo zy").split()
+    around = {n: (prose(100 + n, n % 25), prose(200 + n, n % 7)) for n in range(1, 60)}
+    excerpts = {n: "\t".join(source[5 * n : 6 * n + 38]) for n in around}
+    rows = [(0, " ".join(source)), *((n, f"{before} {excerpts[n]} {after}") for n, (before, after) in around.items())]
+    result = {row.doc_id: row for row in remove_repeated_units(corpus(spark, rows)).collect()}
+    assert result[0].text == rows[0][1]
+    for n, (before, after) in around.items():
+        assert (result[n].text, len(result[n].removed)) == (f"{before} {after}", 1)
 
 
 def test_an_empty_table_stays_empty(spark):
