@@ -22,6 +22,7 @@ _MIN_ASSIGNED_LENGTH = 6
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _SHAPES = {"assign": _ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
 _KINDS = [*_SHAPES, RANDOM]
+_PATH_STEPS = "^(?:[a-z0-9]{2,}+/)*+"
 
 
 def find_secrets(
@@ -36,6 +37,7 @@ def find_secrets(
     password, secret, token or key), `access` (an access key id), `hex` (24 or more digits) and `random`. The
     last is a token of `min_length` or more characters, with a letter and not within another span, whose
     randomness is not rejected. Of the tokens dismissed as orderly, at most about `false_discovery_rate` are random.
+    A token that fits no encoding, such as a path with a key in it, is tested in its parts that fit one.
 
     An `assign` span is the value alone, which suits redaction. With `whole_assignments` it begins at the name.
 
@@ -52,7 +54,7 @@ def find_secrets(
         known = F.exists("shaped", lambda span: (span["start"] <= token["start"]) & (token["end"] <= span["end"]))
         return ~orderly & ~known
 
-    spans = F.sort_array(F.concat("shaped", _spans(F.filter("tested", is_new_secret), RANDOM)))
+    spans = F.sort_array(F.concat("shaped", _spans(_merged(F.filter("tested", is_new_secret)), RANDOM)))
     secrets = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     return scanned.select("doc_id", secrets.alias("secrets"))
 
@@ -96,7 +98,43 @@ def _tested(text: Column, min_length: int) -> Column:
     def in_its_encoding(match: Column) -> Column:
         return let(randomness.inferred_encoding(match["text"]), lambda encoding: test(match, encoding))
 
-    return F.array_compact(F.transform(_matches(text, f"[A-Za-z0-9+/_-]{{{min_length},}}"), in_its_encoding))
+    def candidates(run: Column) -> Column:
+        fits_none = randomness.inferred_encoding(run["text"]).isNull()
+        return F.when(fits_none, _parts(run, min_length)).otherwise(F.array(run))
+
+    runs = _matches(text, f"[A-Za-z0-9+/_-]{{{min_length},}}")
+    return F.array_compact(F.transform(F.flatten(F.transform(runs, candidates)), in_its_encoding))
+
+
+def _parts(run: Column, min_length: int) -> Column:
+    """The long parts of a run between its signs, and between either pair of signs, since a key may hold the other."""
+
+    def without_path(part: Column) -> Column:
+        text = part["text"]
+        ahead, behind = (F.length(F.regexp_extract(each, _PATH_STEPS, 0)) for each in (text, F.reverse(text)))
+        return F.struct(
+            F.substring(text, ahead + 1, F.length(text) - ahead - behind).alias("text"),
+            (run["start"] + part["start"] + ahead).alias("start"),
+            (run["start"] + part["end"] - behind).alias("end"),
+        )
+
+    parts = F.concat(*(_matches(run["text"], f"[A-Za-z0-9{signs}]{{{min_length},}}") for signs in ("", "+/", "_-")))
+    return F.array_distinct(F.filter(F.transform(parts, without_path), lambda at: F.length(at["text"]) >= min_length))
+
+
+def _merged(matches: Column) -> Column:
+    """The `start` and `end` of each stretch that overlapping matches cover."""
+
+    def stretches(starts: Column, ends: Column) -> Column:
+        opening = F.filter(starts, lambda start, index: start >= F.coalesce(F.get(ends, index - 1), start))
+        closing = F.filter(ends, lambda end, index: end <= F.coalesce(F.get(starts, index + 1), end))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    def in_order(found: Column) -> Column:
+        starts, ends = F.sort_array(found["start"]), F.sort_array(found["end"])
+        return let(starts, lambda starts: let(ends, lambda ends: stretches(starts, ends)))
+
+    return let(matches, in_order)
 
 
 def _spans(matches: Column, kind: str) -> Column:

@@ -61,6 +61,31 @@ def test_random_keys_are_found_and_orderly_tokens_are_not(spark):
     assert sum(caught) >= 0.98 * len(keys)
 
 
+def test_a_key_is_found_in_a_run_that_fits_no_encoding(spark):
+    draw, base62 = random.Random(2), string.ascii_letters + string.digits
+    places = [
+        ("é example.com/api_v2/", "", ""),
+        ("example.com/api_v2/", "", "/items/by-name"),
+        ("example.com/hooks/", "-", "/send"),
+        ("signing-key_", "+", "-old"),
+    ]
+    rows, wanted = [(0, "example.com/api_v2/internationalisations/test_that_the_parser_accepts_empty_input")], {}
+    for before, sign, after in places * 25:
+        key = sign.join("".join(draw.choices(base62, k=length)) for length in (draw.choice((16, 30)), 16))
+        wanted[len(rows)] = (len(before), len(before + key))
+        rows.append((len(rows), before + key + after))
+    found = {row.doc_id: row.secrets for row in find_secrets(corpus(spark, rows)).collect()}
+    assert found[0] == []
+
+    def is_caught(doc_id, start, end):
+        # Words that a dash joins to a key could be part of it, whereas the steps of a path are not.
+        if "/" in rows[doc_id][1]:
+            return found[doc_id] == [(RANDOM, start, end)]
+        return [span.start <= start and end <= span.end for span in found[doc_id]] == [True]
+
+    assert sum(is_caught(doc_id, *place) for doc_id, place in wanted.items()) >= 0.98 * len(wanted)
+
+
 def test_the_sample_is_summed_up_per_document(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     wanted = {row.doc_id: by_shape(row.text, whole=True) for row in load_documents(spark, data_dir).collect()}
