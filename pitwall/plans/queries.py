@@ -19,8 +19,10 @@ from pitwall.schemas import DURATION_TEXTS, LAP_EVENT, MESSAGE_ID, SESSION, SESS
 from pitwall.scratch import scratch_scope, stage, work_folder
 from pitwall.sources.bronze_folder import BronzeFolder, parse_lines
 from pitwall.sources.catalog import load, table_path
+from pitwall.sources.growing_files import all_lines
+from pitwall.sources.listing import list_files
 from pitwall.sources.replay import replay_topic
-from pitwall.sources.shard_names import DEFAULT_PREFIX, SHARD, is_session_file, name_tokens
+from pitwall.sources.shard_names import DEFAULT_PREFIX, SHARD, is_session_file, is_shard_file, name_tokens
 from pitwall.sources.tables import Table
 from pitwall.sources.topics import FolderTopic, collect_offsets, committed_positions, end_offsets, offsets_frame
 from pitwall.streaming.ingest import DEFAULT_GROUP, BronzeConsumer
@@ -152,10 +154,11 @@ def bronze_shared_folder(
         BronzeConsumer(topic, own, "bronze-A", run_id="A").run()
         BronzeConsumer(topic, own, "bronze-B", run_id="B").run(clear_session=session)
     own.export(exported)
+    files = stage(list_files(exported, recursive=False))
 
     def found_under(file_prefix: str) -> DataFrame:
-        text = spark.read.text(str(exported), lineSep="\n", pathGlobFilter=f"{file_prefix}.session-*.driver-*.ndjson")
-        return text.select(F.lit(file_prefix).alias("file_prefix"), F.col("value").alias("line_text"))
+        shards = files.where(is_shard_file(F.col("_metadata.file_name"), prefix=file_prefix))
+        return all_lines(shards).select(F.lit(file_prefix).alias("file_prefix"), "line_text")
 
     records = parse_lines(reduce(DataFrame.union, map(found_under, {DEFAULT_PREFIX, prefix})))
     return records.groupBy("file_prefix", "session", "driver").agg(F.count("*").alias("records"))

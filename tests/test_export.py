@@ -5,7 +5,10 @@ from pathlib import Path
 import pytest
 
 from pitwall.filesystem import Location
+from pitwall.sources import bronze_folder
 from pitwall.sources.bronze_folder import BronzeFolder
+from pitwall.sources.growing_files import all_lines
+from pitwall.sources.listing import list_files
 from tests.support.comparison import values
 from tests.support.rows import table
 
@@ -53,3 +56,42 @@ def test_an_empty_folder_is_exported_and_a_target_is_never_replaced(spark, bronz
     assert contents(tmp_path / "flat") == {}
     with pytest.raises(FileExistsError):
         bronze.export(Location(spark, tmp_path / "flat"))
+
+
+def test_clearing_and_exporting_leave_the_listing_to_the_tasks(spark, bronze, tmp_path, monkeypatch):
+    monkeypatch.setattr(BronzeFolder, "_text", lambda _: pytest.fail("the folder was listed and scanned as text"))
+    bronze.append(lines(spark, (OWN_QUALIFYING, "old", 0), (RACE, "kept", 1)), "first")
+    foreign = tmp_path / "bronze/own.session-Q.driver-B.ndjson"
+    foreign.write_text("old\n")
+    assert bronze.clear_session("Q") == 2
+    foreign.write_text("old\nz\na")
+    bronze.export(Location(spark, tmp_path / "flat"))
+    assert contents(tmp_path / "flat") == {RACE: b"kept\n", foreign.name: b"z\na\n"}
+
+
+def test_a_large_shard_is_cut_at_line_ends_and_stays_in_order(spark, bronze, tmp_path):
+    for segment, text in {"1": "a\nlonger than a file\nb", "2": "c\nd\ne\n"}.items():
+        (tmp_path / "bronze" / segment).mkdir()
+        (tmp_path / "bronze" / segment / "shard.txt").write_text(text)
+    bronze.export(Location(spark, tmp_path / "flat"), file_bytes=8)
+    parts = {"shard.txt": b"a\nlonger than a file\n", "shard+2.txt": b"b\nc\n", "shard+3.txt": b"d\ne\n"}
+    assert contents(tmp_path / "flat") == parts
+
+
+def test_a_folder_that_only_spark_reaches_is_exported_too(spark, bronze, tmp_path, monkeypatch):
+    monkeypatch.setattr(bronze_folder, "arrow_reaches", lambda folder: False)
+    (tmp_path / "bronze/a+b 100%25.txt").write_text("z\na\n")
+    bronze.export(Location(spark, tmp_path / "flat"))
+    assert contents(tmp_path / "flat") == {"a+b 100%25.txt": b"z\na\n"}
+
+
+@pytest.mark.parametrize("block_bytes", [1, 100])
+def test_listed_files_give_the_lines_of_a_text_scan(spark, tmp_path, block_bytes):
+    texts = {"marked": "\ufeffa\n\ufeffb\n", "1/2/3/4/deep é%20": "\nc\r\nunended", "empty": "", "_key=1/seen": "d\n"}
+    hidden = dict.fromkeys(("_notes", ".crc", "1/2/_draft/file", "file._COPYING_"), "hidden\n")
+    for name, text in {**texts, **hidden}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    scanned = spark.read.text(str(tmp_path), lineSep="\n", recursiveFileLookup=True)
+    listed = all_lines(list_files(Location(spark, tmp_path)), block_bytes)
+    assert values(listed, "line_text") == values(scanned, "value") == ["", "a", "c\r", "d", "unended", "\ufeffb"]
