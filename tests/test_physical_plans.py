@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from pitwall import scratch
@@ -11,11 +12,14 @@ from pitwall.audits import queries as audits
 from pitwall.dimensions import queries as dimensions
 from pitwall.plans import gold, messages, silver
 from pitwall.registry import QUERIES
-from pitwall.schemas import SILVER
+from pitwall.schemas import BRONZE, SILVER
+from pitwall.sizing import BROADCAST_SETTING
 from pitwall.sources.catalog import load
+from pitwall.sources.tables import Table
 from tests.support.comparison import physical_plan, values
-from tests.support.rows import at, frame, lap
+from tests.support.rows import at, event, frame, lap, record
 from tests.support.settings import LARGE_DATA_PLANS, settings
+from tests.support.tables import data_files, read_plainly
 
 _REPORT_MODULES = {module.__name__ for module in (analytics, audits, dimensions)}
 
@@ -50,6 +54,40 @@ def test_silver_drops_copies_before_its_only_shuffle(spark, odd_dir):
     assert "row_number(), 1, Partial" in plan and "IsNotNull(record_id)" in plan
 
 
+@pytest.mark.parametrize(("stored_laps", "picks_matches"), [(2, False), (5000, True)])
+def test_only_a_small_merge_picks_its_matches_in_a_join_of_its_own(spark, lake, all_plans, stored_laps, picks_matches):
+    laps = [lap(_kafka_offset=5) for _ in range(stored_laps)]
+    lake.silver.overwrite(frame(spark, SILVER, laps))
+    offsets = {laps[0]["record_id"]: 4, laps[1]["record_id"]: 5, "new": 6}
+    copies = [record(event("NEW", record_id=name), offset) for name, offset in offsets.items()] * 2
+    records = scratch.stage(frame(spark, BRONZE, copies).coalesce(1))
+    with settings(spark, LARGE_DATA_PLANS):
+        assert ("LeftSemi" in all_plans(lambda *_: silver.merge_into_silver(records, lake.silver))) == picks_matches
+    merged = [("AAA", 5)] * (stored_laps - 1) + [("NEW", 4), ("NEW", 6)]
+    assert values(read_plainly(lake.silver), "driver", "_kafka_offset") == merged
+
+
+def test_the_laps_that_stay_in_a_large_table_are_compressed_and_not_shuffled(spark, lake, monkeypatch):
+    lake.silver.overwrite(frame(spark, SILVER, [lap(record_id=name, _kafka_offset=5) for name in ("goes", "stays")]))
+    plans, change = [], Table._change
+
+    def noting_plan(table, rows, *rest):
+        plans.append(physical_plan(rows))
+        change(table, rows, *rest)
+
+    monkeypatch.setattr(Table, "_change", noting_plan)
+    with settings(spark, {BROADCAST_SETTING: "-1"}):
+        silver.merge_into_silver(frame(spark, BRONZE, [record(event(record_id="goes"), 4)]), lake.silver)
+    [plan] = plans
+    assert re.findall(r"^\(\d+\) (Exchange|Union|\w+Join)", plan, re.MULTILINE) == [
+        "BroadcastHashJoin",
+        "Exchange",
+        "Union",
+    ]
+    assert values(read_plainly(lake.silver), "record_id", "_kafka_offset") == [("goes", 4), ("stays", 5)]
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(lake.silver)} == {"ZSTD"}
+
+
 def test_a_filter_on_decoded_messages_does_not_parse_them_again(spark, odd_dir):
     decoded = messages.decode(load(spark, odd_dir, "lap_messages")).where(messages.is_decodable())
     assert physical_plan(decoded).count("from_json(StructField(Driver") == 1
